@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import magnitude_class
 from tremorlake.functions.sphere import great_circle_km, squared_chord
 from tremorlake.functions.times import SECOND
-from tremorlake.operators.graph import connected_components
+from tremorlake.operators.graph import describe_components
 from tremorlake.operators.grid import Grid
-from tremorlake.operators.joins import join_groups
-from tremorlake.operators.proximity import CROWD, Limit, Search, locate, number
+from tremorlake.operators.proximity import CROWD, Limit, Search, locate
+from tremorlake.operators.ranking import number
 from tremorlake.sources.scratch import materialize
 
 ORIGIN = ("date_time", "latitude", "longitude")
@@ -77,18 +77,8 @@ def merge_duplicates(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
     origins = number(events.groupBy(*ORIGIN).agg(F.count("*").alias("events"), F.min(choice).alias("best")), *ORIGIN)
     solutions = materialize(events.select(*ORIGIN, "net").distinct().join(origins.select(*ORIGIN, "rank"), [*ORIGIN]))
     links = _across_networks(solutions, "rank", crowd=crowd).select("rank", "member.rank").toDF("a", "b")
-    origins = origins.join(connected_components(links).toDF("rank", "component"), "rank", "left").withColumn(
-        "component", F.coalesce("component", "rank")
-    )
-    groups = origins.groupBy("component").agg(
-        F.min("best")["id"].alias("preferred_id"), F.sum("events").alias("group_size"), F.count("*").alias("origins")
-    )
-    described = join_groups(
-        origins.drop("best"), materialize(groups, "groups"), ["component"], size="origins", spread_by="rank"
-    )
-    return join_groups(
-        events.select("id", *ORIGIN), materialize(described, "origins"), ORIGIN, size="events", spread_by="id"
-    ).select("id", "preferred_id", "group_size")
+    summary = {"preferred_id": F.min("best")["id"], "group_size": F.sum("events")}
+    return describe_components(events, origins, ORIGIN, links, summary)
 
 
 def preferred_events(events: DataFrame, merged: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
 from tremorlake.functions.numbers import sum_or_zero
 from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, squared_chord, sum_of_squares
 from tremorlake.functions.times import DAY, time_slot
-from tremorlake.operators.graph import connected_components, follow_to_roots
+from tremorlake.operators.graph import describe_components, follow_to_roots
 from tremorlake.operators.grid import Grid
-from tremorlake.operators.joins import join_groups
-from tremorlake.operators.proximity import CROWD, Limit, Search, locate, number
+from tremorlake.operators.proximity import CROWD, Limit, Search, locate
+from tremorlake.operators.ranking import number
 from tremorlake.sources.scratch import materialize
 
+_KNOT = ("slot", "cube_x", "cube_y", "cube_z")
+
 
 def aftershock_counts(
     events: DataFrame, *, min_magnitude: float = 6.0, km: float = 100.0, days: int = 30, crowd: int = CROWD
@@ -126,73 +128,53 @@ def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY,
     linked. Only knots are then chained, and two knots need one linked pair of events, not all of them.
     """
     edge = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) / math.sqrt(3) * 0.999
-    cell = F.struct(
-        time_slot(F.col("time"), pause).alias("slot"), *(F.floor(F.col(axis) / edge).alias(axis) for axis in AXES)
-    )
-    located = locate(events, "id", "magnitude").withColumn("cell", cell)
-    bounds = (
-        F.struct(*(extreme(name).alias(name) for name in (*AXES, "time"))).alias(side)
-        for side, extreme in (("low", F.min), ("high", F.max))
-    )
-    knots = located.groupBy("cell").agg(
+    cell = [time_slot(F.col("time"), pause), *(F.floor(F.col(axis) / edge) for axis in AXES)]
+    located = locate(events, "id", "magnitude").withColumns(dict(zip(_KNOT, cell)))
+    knots = located.groupBy(*_KNOT).agg(
         F.count("*").alias("events"),
         F.max("magnitude").alias("largest"),
         F.min(F.struct("time", "id", "latitude", "longitude")).alias("earliest"),
-        *bounds,
+        *(F.min(name).alias(f"low_{name}") for name in (*AXES, "time")),
+        *(F.max(name).alias(f"high_{name}") for name in (*AXES, "time")),
     )
-    knots = number(knots, "cell")
-    components = connected_components(_linked_knots(knots, located, km, pause, crowd)).toDF("rank", "component")
-    knots = knots.join(components, "rank", "left").withColumn("component", F.coalesce("component", "rank"))
-    sequences = knots.groupBy("component").agg(
-        F.min("earliest")["id"].alias("sequence_id"),
-        F.sum("events").alias("sequence_size"),
-        F.max("largest").alias("sequence_max"),
-        F.count("*").alias("knots"),
-    )
-    described = join_groups(
-        knots.select("cell", "events", "component", "rank"),
-        materialize(sequences, "sequences"),
-        ["component"],
-        size="knots",
-        spread_by="rank",
-    )
-    return join_groups(
-        located.select("id", "cell"), materialize(described, "knots"), ["cell"], size="events", spread_by="id"
-    ).select("id", "sequence_id", "sequence_size", "sequence_max")
+    knots = number(knots, *_KNOT)
+    summary = {
+        "sequence_id": F.min("earliest")["id"],
+        "sequence_size": F.sum("events"),
+        "sequence_max": F.max("largest"),
+    }
+    return describe_components(located, knots, _KNOT, _linked_knots(knots, located, km, pause, crowd), summary)
 
 
 def _linked_knots(knots: DataFrame, located: DataFrame, km: float, pause: int, crowd: int) -> DataFrame:
     """The pairs of knots (a, b) that hold two linked events. A bucket has room for only so many knots."""
-    reach = squared_chord(F.lit(km))
-    placed = knots.select(
-        F.struct("rank", "cell", "low", "high").alias("knot"), "earliest.latitude", "earliest.longitude", "low.time"
-    )
-    diagonal = F.sqrt(sum_of_squares(F.col(f"knot.high.{axis}") - F.col(f"knot.low.{axis}") for axis in AXES))
-    until = F.col("knot.high.time") - F.col("time") + pause
+    reach, time = squared_chord(F.lit(km)), F.col("time")
+    placed = knots.select("*", "earliest.*").drop("earliest")
+    width = F.sqrt(sum_of_squares(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES))
     grid = Grid(6 * km, 4 * pause)
-    earlier = grid.around(placed, 2 * km + diagonal * (1.01 * EARTH_RADIUS_KM), -pause, until)
-    sides = [
-        (F.col(f"a.low.{axis}") - F.col(f"b.high.{axis}"), F.col(f"b.low.{axis}") - F.col(f"a.high.{axis}"))
+    earlier = grid.around(placed, 2 * km + width * (1.01 * EARTH_RADIUS_KM), -pause, F.col("high_time") - time + pause)
+    gaps = [
+        (F.col(f"a.low_{axis}") - F.col(f"b.high_{axis}"), F.col(f"b.low_{axis}") - F.col(f"a.high_{axis}"))
         for axis in AXES
     ]
     close = materialize(
-        earlier.select("bucket", F.col("knot").alias("a"))
-        .join(grid.home(placed).select("bucket", F.col("knot").alias("b")).hint("merge"), "bucket")
+        earlier.alias("a")
+        .join(grid.home(placed).hint("merge").alias("b"), "bucket")
         .where(F.col("a.rank") < F.col("b.rank"))
-        .where(F.col("b.low.time") - F.col("a.high.time") <= pause)
-        .where(sum_of_squares(F.greatest(*pair, F.lit(0.0)) for pair in sides) <= reach)
+        .where(F.col("b.low_time") - F.col("a.high_time") <= pause)
+        .where(sum_of_squares(F.greatest(*gap, F.lit(0.0)) for gap in gaps) <= reach)
         .select(
             F.col("a.rank").alias("a"),
             F.col("b.rank").alias("b"),
-            F.col("a.cell").alias("cell"),
-            F.xxhash64("b.cell").alias("bucket"),
-            (sum_of_squares(F.least(*pair) for pair in sides) <= reach).alias("certain"),
+            *(f"a.{name}" for name in _KNOT),
+            F.xxhash64(*(f"b.{name}" for name in _KNOT)).alias("bucket"),
+            (sum_of_squares(F.least(*gap) for gap in gaps) <= reach).alias("certain"),
         ),
         "close-knots",
     )
-    unsure, time = close.where(~F.col("certain")), F.col("time")
-    members = located.select(F.xxhash64("cell").alias("bucket"), *AXES, "time", F.xxhash64("id").alias("rank"))
     witnessed = Search(reach, [Limit("time", le, time + pause)], crowd).first(
-        located.join(unsure, "cell").select("a", "b", "bucket", *AXES, "time"), members, by=["a", "b"]
+        located.join(close.where(~F.col("certain")), [*_KNOT]).select("a", "b", "bucket", *AXES, "time"),
+        located.select(F.xxhash64(*_KNOT).alias("bucket"), *AXES, "time", F.xxhash64("id").alias("rank")),
+        by=["a", "b"],
     )
     return close.where("certain").select("a", "b").union(witnessed.select("a", "b"))

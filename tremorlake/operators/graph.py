@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators import edge_labels
+from tremorlake.operators.joins import join_groups
 from tremorlake.sources.scratch import materialize, materialize_counted
 
 # The task's code travels with it, so executors need not have this package installed.
@@ -43,6 +45,24 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labelled.select("node", F.coalesce("merged", "lowest").alias("component")), "components")
 
 
+def describe_components(
+    events: DataFrame, nodes: DataFrame, keys: Sequence[str], edges: DataFrame, summary: Mapping[str, Column]
+) -> DataFrame:
+    """Each event's id with the ``summary`` of its component, where a node stands for a group of events.
+
+    ``nodes`` has the ``keys`` that its events share, their number as ``events``, and the ``rank`` that edges
+    refer to. The summary aggregates a component's nodes. Large nodes and components are salted.
+    """
+    components = connected_components(edges).toDF("rank", "component")
+    nodes = nodes.join(components, "rank", "left").withColumn("component", F.coalesce("component", "rank"))
+    summaries = nodes.groupBy("component").agg(
+        F.count("*").alias("nodes"), *(value.alias(name) for name, value in summary.items())
+    )
+    described = join_groups(nodes, materialize(summaries, "components"), ["component"], size="nodes", spread_by="rank")
+    described = materialize(described.select(*keys, "events", *summary), "nodes")
+    return join_groups(events, described, keys, size="events", spread_by="id").select("id", *summary)
+
+
 def follow_to_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
     """From a forest's links (node, parent) to (node, root, steps), for the nodes that have a parent.
 

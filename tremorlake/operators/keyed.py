@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A way to combine (stored rows, incoming rows, key) into the rows that are stored next.
+Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -26,4 +29,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows replace the stored rows of their key whole, nulls included; all others stay."""
-    return incoming.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
+    return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming).select(*stored.columns)
+
+
+def keep_first_by(order: Sequence[Column | str]) -> Merge:
+    """Like ``upsert``, but a stored row stays if it comes before the incoming one in the given order."""
+    return lambda stored, incoming, keys: first_per_key(stored.unionByName(incoming), keys, order)

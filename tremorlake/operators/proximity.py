@@ -41,11 +41,6 @@ def locate(events: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def number(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Store rows with a ``rank`` that rises in the given total order, by a distributed sort. It has gaps."""
-    return materialize(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()), "ranked")
-
-
 class Limit(NamedTuple):
     """The condition ``compare(member's column, bound)``, where the bound is made of the probe's columns."""
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tremorlake.analytics import changes
 from tremorlake.operators.country_stats import country_stats
-from tremorlake.operators.keyed import upsert
 from tremorlake.plans import bronze, full_run, gold, maintenance, refresh, silver
 from tremorlake.plans.publish import Publisher
 from tremorlake.queries import sql_parts as sql
 from tremorlake.queries.workspace import (
     catalog_copy,
     catalog_in_place,
+    catalog_with_deliveries,
     fresh_names,
     geocoder_of,
     landing_folder,
@@ -151,7 +151,7 @@ def serve_gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(gold.EVENTS_WITH_COUNTRY_STATS)
 
 
-SERVE_GOLD_SQL = f"""
+SERVED_EVENTS_SQL = f"""
     SELECT id, country, magnitude, {sql.MAG_CLASS} AS mag_class, eq_count, avg_magnitude, max_magnitude, tsunami_count
     FROM quake_catalog LEFT JOIN {sql.country_stats("quake_catalog")} USING (country)"""
 
@@ -222,8 +222,7 @@ EVENT_VERSION_HISTORY_SQL = f"""
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalog's published statistics that no longer hold once the deliveries are in silver."""
     data = Dataset(spark, data_dir)
-    delivered = silver.clean_deliveries(data.reports, geocoder_of(data)).events.drop("origin")
-    return changes.reconcile(country_stats(data.catalog), country_stats(upsert(data.catalog, delivered, ["id"])))
+    return changes.reconcile(country_stats(data.catalog), country_stats(catalog_with_deliveries(data)))
 
 
 GOLD_RECONCILIATION_SQL = f"""

@@ -41,8 +41,7 @@ CSV_HEADER_CHECK_SQL = f"""
     WITH {sql.CSV}
     SELECT file_id, coalesce(array_to_string(names, ','), '') AS column_names,
         coalesce(array_to_string(missing, ','), '') AS missing_columns,
-        coalesce(array_to_string(list_sort(list_distinct(
-            list_filter(names, lambda c: NOT list_contains({list(SOURCE_COLUMNS)}, c)))), ','), '') AS extra_columns,
+        coalesce(array_to_string(extra, ','), '') AS extra_columns,
         (SELECT count(*) FROM quake_csv_lines l
          WHERE l.file_id = headers.file_id AND line_no > header_no AND line_text <> '') AS record_count,
         len(missing) = 0 AS complete

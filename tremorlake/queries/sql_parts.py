@@ -147,7 +147,8 @@ CSV = f"""
         SELECT file_id, line_no AS header_no, fields AS header,
             coalesce(list_transform(
                 fields, lambda f: replace(lower(if(f = 'magType', 'mag_type', f)), ' ', '_')), []) AS names,
-            list_sort(list_filter({list(SOURCE_COLUMNS)}, lambda c: NOT list_contains(names, c))) AS missing
+            list_sort(list_filter({list(SOURCE_COLUMNS)}, lambda c: NOT list_contains(names, c))) AS missing,
+            list_sort(list_distinct(list_filter(names, lambda c: c NOT IN {SOURCE_COLUMNS}))) AS extra
         FROM fields QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id)),
     split AS MATERIALIZED (
         SELECT file_id, line_no, line_text, names,

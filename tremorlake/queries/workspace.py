@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.cleaning import null_non_finite
 from tremorlake.operators.geocoding import Geocoder
+from tremorlake.operators.keyed import upsert
 from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, silver_table
+from tremorlake.plans.silver import clean_deliveries
 from tremorlake.sources.csv_files import restore_files
 from tremorlake.sources.datasets import Dataset
 from tremorlake.sources.files import absolute
@@ -62,3 +64,8 @@ def landing_folder(data: Dataset) -> str:
 def geocoder_of(data: Dataset) -> Geocoder:
     """A geocoder over the dataset's gazetteer and country lookup."""
     return Geocoder.build(data.places, data.countries)
+
+
+def catalog_with_deliveries(data: Dataset) -> DataFrame:
+    """The rows that the catalog has once the deliveries are upserted into it."""
+    return upsert(data.catalog, clean_deliveries(data.reports, geocoder_of(data)).events.drop("origin"), ["id"])

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -53,6 +54,9 @@ RENAMED_COLUMNS = {"magType": "mag_type"}
 # The columns that identify an event. A revised magnitude therefore makes a new event.
 NATURAL_KEY = ("magnitude", "date_time", "latitude", "longitude")
 
+_FILE = schema_of(source_file=TEXT, file_id=LONG, missing_columns=TEXT, ingest_timestamp=TIME)
+FILE_STATUS = schema_of(_FILE, status=TEXT, reason=TEXT)
+BRONZE = schema_of(SOURCE, _FILE, line_no=LONG, extra_columns=MapType(TEXT, TEXT))
 REPORTS = schema_of(schema_of(report_id=LONG), SOURCE, ingest_timestamp=TIME)
 SILVER = schema_of(schema_of(id=TEXT), SOURCE, date_time=TIME)
 GOLD_DETAIL = schema_of(SILVER, mag_class=TEXT)

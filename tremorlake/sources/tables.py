@@ -7,7 +7,7 @@ there. Tables of events are partitioned by year, and only the years that a batch
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -22,8 +22,6 @@ from tremorlake.sources.scratch import cached
 
 YEAR = "event_year"
 
-Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
 
 def quote_name(name: str) -> str:
     """A dotted table or namespace name, safe to put into SQL."""
@@ -82,7 +80,7 @@ class KeyedTable:
         rows = self.spark.table(quote_name(self.name))
         return (rows if years is None else rows.where(F.col(YEAR).isin(*years))).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, *, merge: Merge = keyed.upsert, cache: bool = True) -> list[int]:
+    def upsert(self, rows: DataFrame, *, merge: keyed.Merge = keyed.upsert, cache: bool = True) -> list[int]:
         """Insert rows and replace the stored rows of their keys; return the years that were written.
 
         ``merge(stored, incoming, key)`` may choose the winners differently. Turn ``cache`` off for rows
@@ -91,9 +89,9 @@ class KeyedTable:
         rows = conform(rows, self.schema)
         if self._is_new():
             return self._write(rows)
-        if not self.time_column:
-            return self._write(merge(self.read(), rows, self.key))
         with cached(rows) if cache else nullcontext(rows) as incoming:
+            if not self.time_column:
+                return self._write(merge(self.read(), incoming, self.key))
             gaining, only_losing = self._years_touched(incoming)
             if not gaining:
                 return []
