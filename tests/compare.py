@@ -20,7 +20,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -27,7 +27,7 @@ KNOWN_LABELS = {"alert": (*ALERT_LEVELS, NO_ALERT), "continent": tuple(CONTINENT
 
 def plausible(name: str) -> Column:
     """A numeric column with everything outside its plausible range as null."""
-    return within(F.col(name), *PLAUSIBLE_RANGES[name])
+    return within(name, *PLAUSIBLE_RANGES[name])
 
 
 def rule_findings(events: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def rule_findings(events: DataFrame) -> DataFrame:
         )
 
     findings = [
-        F.when(~finite(F.col(name)).between(*bounds), finding(name, number=F.col(name)))
+        F.when(~finite(name).between(*bounds), finding(name, number=F.col(name)))
         for name, bounds in PLAUSIBLE_RANGES.items()
     ] + [F.when(~F.col(name).isin(*labels), finding(name, text=F.col(name))) for name, labels in KNOWN_LABELS.items()]
     return events.select("id", F.inline(F.array(*findings))).where(F.col("column_name").isNotNull())

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.csv_fields import is_number
-from tremorlake.operators.csv_records import first_lines, parse_headers, sorted_list, split_records
+from tremorlake.operators.csv_records import field_values, first_lines, join_headers, parse_headers, sorted_list
 from tremorlake.operators.joins import measure
-from tremorlake.schemas import SOURCE_COLUMNS
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         "file_id",
         F.array_join("names", ",").alias("column_names"),
         "missing_columns",
-        sorted_list(F.array_except("names", F.lit(list(SOURCE_COLUMNS)))).alias("extra_columns"),
+        sorted_list("extra_names").alias("extra_columns"),
         "record_count",
         (F.col("missing_columns") == "").alias("complete"),
     )
@@ -30,11 +29,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """
     headers = measure(parse_headers(first_lines(lines, "file_id")))
     value = F.col("value")
-    padded = F.transform("header", lambda _, position: F.get("values", position))
+    well_formed = F.col("fields").isNotNull() & (F.size("fields") <= F.size("header"))
+    padded = F.transform("header", lambda _, position: F.get("fields", position))
     counts = (
-        split_records(lines, headers.join_side, "file_id")
-        .where(F.col("layout_fault").isNull())
-        .select("file_id", F.posexplode(padded).alias("position", "value"))
+        join_headers(lines, headers.join_side, "file_id")
+        .withColumn("fields", field_values())
+        .select("file_id", F.posexplode(F.when(well_formed, padded)).alias("position", "value"))
         .groupBy("file_id", "position")
         .agg(
             F.count("*").alias("records"),

@@ -60,11 +60,10 @@ def cross_network_pairs(events: DataFrame, *columns: str, crowd: int = CROWD) ->
     names = ("id", *columns)
     own, other = F.struct(*names), F.struct(*(f"member.{name}" for name in names))
     ordered = {"a": F.least(own, other), "b": F.greatest(own, other)}
-    position = [F.col(name) for name in ("latitude", "longitude", "member.latitude", "member.longitude")]
     return _across_networks(events, *names, crowd=crowd).select(
         *(event[name].alias(f"{name}_{side}") for name in names for side, event in ordered.items()),
         (F.abs(F.col("member.time") - F.col("time")) / SECOND).cast("long").alias("seconds_apart"),
-        great_circle_km(*position).alias("distance_km"),
+        great_circle_km("latitude", "longitude", "member.latitude", "member.longitude").alias("distance_km"),
     )
 
 

@@ -42,12 +42,12 @@ def lineage(reports: DataFrame) -> DataFrame:
     kept = F.when(F.row_number().over(newest_first) == 1, "current").otherwise("replaced")
     fates = (
         firsts.join(cleaning.rejected_deliveries(reports).join_side, "ingest_timestamp", "left")
-        .withColumn("dropped", dropped)
-        .withColumn("id", F.when(F.col("dropped").isNull(), event_id(parse_event_time(F.col("date_time")))))
+        .withColumns({"dropped": dropped, "event_time": parse_event_time()})
+        .withColumn("id", F.when(F.col("dropped").isNull(), event_id("event_time")))
         .select(*_KEY_IN_DELIVERY, "first_report", "reports", "id", F.coalesce("dropped", kept).alias("fate"))
     )
     is_first = F.col("report_id") == F.col("first_report")
-    return join_groups(keys, materialize(fates, "fates"), _KEY_IN_DELIVERY, size="reports", spread_by="report_id").select(
+    return join_groups(keys, materialize(fates, "fates"), _KEY_IN_DELIVERY, size="reports", spread_by=["report_id"]).select(
         "report_id",
         F.when(is_first, F.col("fate")).otherwise("duplicate").alias("fate"),
         F.when(is_first, F.col("id")).alias("id"),
@@ -74,7 +74,7 @@ def delivery_metrics(reports: DataFrame) -> DataFrame:
             F.count("*").alias("after_dedup"),
             F.count_if(cleaning.has_key()).alias("after_null_filter"),
             F.count_if(survives).alias("after_magnitude_filter"),
-            F.count_if(survives & parse_event_time(F.col("date_time")).isNull()).alias("bad_dates"),
+            F.count_if(survives & parse_event_time().isNull()).alias("bad_dates"),
             F.count_if(survives & F.col("no_alert")).alias("alerts_filled"),
             F.count_if(survives & F.col("no_location")).alias("needing_location"),
         )
@@ -120,7 +120,7 @@ def column_profile(reports: DataFrame) -> DataFrame:
         numeric = name in NUMERIC_COLUMNS
         return F.struct(
             F.lit(name).alias("column_name"),
-            (finite(F.col(name).cast("double")) if numeric else F.lit(None).cast("double")).alias("number"),
+            (finite(name).cast("double") if numeric else F.lit(None).cast("double")).alias("number"),
             (F.lit(None).cast("string") if numeric else F.col(name)).alias("text"),
         )
 

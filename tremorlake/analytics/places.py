@@ -17,26 +17,21 @@ from tremorlake.operators.proximity import CROWD, Search, locate
 
 def with_coordinates(reports: DataFrame) -> DataFrame:
     """The reports that can be geocoded. Their coordinates need not be in range."""
-    return reports.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
+    return reports.where(is_finite("latitude") & is_finite("longitude"))
 
 
 def nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     """Add the place nearest in raw degrees, as the geocoder picks it, and distance_deg."""
     details = places.select("place_id", F.col("name").alias("place_name"), "admin1", "cc")
-    found = PlaceIndex.build(places).with_place(points, details)
+    found = PlaceIndex.build(places).join_nearest(points, details)
     return found.select(*points.columns, *details.columns, F.col("distance").alias("distance_deg"))
 
 
 def nearest_on_globe(events: DataFrame, places: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` places nearest to each event by great circle, which is right at poles and antimeridian too."""
-    index = PlaceIndex.build(places, spherical=True, k=k)
-    ranked = (
-        index.with_neighbours(events.where(on_globe()).select("id", "latitude", "longitude"))
-        .select("id", F.posexplode_outer("neighbours").alias("position", "neighbour"))
-        .where(F.col("position").isNotNull())
-        .select("id", (F.col("position") + 1).alias("place_rank"), "neighbour.*")
-    )
-    return ranked.join(index.gazetteer_side(places), "place_id", "left").select(
+    points = events.where(on_globe()).select("id", "latitude", "longitude")
+    found = PlaceIndex.build(places, spherical=True, k=k).join_nearest(points, places.select("place_id", "cc"))
+    return found.where(F.col("place_rank").isNotNull()).select(
         "id", "place_rank", "place_id", "cc", F.col("distance").alias("distance_km")
     )
 
@@ -68,7 +63,7 @@ def regeocoded(events: DataFrame, old_places: DataFrame, new_places: DataFrame)
     """The events whose nearest place or country code differs between two gazetteers, in one pass."""
     rows = events.select("id", "latitude", "longitude")
     for edition, places in (("old", old_places), ("new", new_places)):
-        found = PlaceIndex.build(places).with_place(rows, places.select("place_id", "cc"))
+        found = PlaceIndex.build(places).join_nearest(rows, places.select("place_id", "cc"))
         rows = found.select(*rows.columns, F.struct("place_id", "cc").alias(edition))
     both = (F.col(f"{edition}.{name}").alias(f"{edition}_{name}") for name in ("place_id", "cc") for edition in ("old", "new"))
     return rows.where(F.col("old") != F.col("new")).select("id", *both)
@@ -92,7 +87,7 @@ def match_location_text(events: DataFrame, places: DataFrame) -> DataFrame:
         .join(index.gazetteer_side(names), "plain_name", "left")
         .fillna({"candidate_count": 0})
     )
-    return index.with_place(points, named.select("place_id", "cc")).select(
+    return index.join_nearest(points, named.select("place_id", "cc")).select(
         "id", "candidate_count", "place_id", "cc", F.col("distance").alias("distance_km")
     )
 
@@ -108,7 +103,7 @@ def place_exposure(events: DataFrame, places: DataFrame, *, km: float = 100.0, c
         F.col("date_time").alias("last_time"),
     )
     sites = places.select("place_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    sites = sites.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
+    sites = sites.withColumns(unit_vector())
     measures = dict.fromkeys(counted, F.sum) | {"max_magnitude": F.max, "last_time": F.max}
     grid = Grid(km)
     totals = Search(squared_chord(F.lit(km)), crowd=crowd).totals(

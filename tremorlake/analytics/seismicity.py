@@ -82,7 +82,7 @@ def strongest(events: DataFrame, count: int = 10) -> DataFrame:
 
 def tsunami_risk(events: DataFrame) -> DataFrame:
     """The share of events flagged for a tsunami by country, class and depth, beside the worldwide share."""
-    depth = finite(F.col("depth"))
+    depth = finite("depth")
     band = (
         F.when(depth.isNull(), "unknown").when(depth < 70, "shallow").when(depth < 300, "intermediate").otherwise("deep")
     )
@@ -134,9 +134,9 @@ def _waiting_times(events: DataFrame, keys: list[str]) -> DataFrame:
     """
     time = F.col("time")
     instants = (
-        events.groupBy(*keys, epoch_micros(F.col("date_time")).alias("time"))
+        events.groupBy(*keys, epoch_micros().alias("time"))
         .agg(F.count("*").alias("events"))
-        .withColumn("day", time_slot(time, DAY))
+        .withColumn("day", time_slot("time", DAY))
     )
     since_previous = time - F.lag(time).over(Window.partitionBy(*keys, "day").orderBy(time))
     one = F.lit(1).cast("long")
@@ -191,8 +191,8 @@ def approximate_quantiles(events: DataFrame, rank_error: float = 0.001) -> DataF
     measures = ["magnitude", "depth"]
     summaries = (
         F.struct(
-            F.count(finite(F.col(name))).alias("count"),
-            F.percentile_approx(finite(F.col(name)), list(fractions.values()), round(1 / rank_error)).alias("at"),
+            F.count(finite(name)).alias("count"),
+            F.percentile_approx(finite(name), list(fractions.values()), round(1 / rank_error)).alias("at"),
         ).alias(name)
         for name in measures
     )

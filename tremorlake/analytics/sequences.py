@@ -36,7 +36,7 @@ def aftershock_counts(
     grid = Grid(2 * km, days * DAY)
     limits = [Limit("time", gt, time + since), Limit("time", le, time + until), Limit("magnitude", lt, magnitude)]
     found = Search(squared_chord(F.lit(km)), limits, crowd).totals(
-        grid.around(mains.select("*", F.inline(F.array(*periods))), km, since, until),
+        grid.around(mains.select("*", F.inline(F.array(*periods))), km, "since", "until"),
         grid.home(located).select("bucket", *AXES, "time", "magnitude", F.lit(1).cast("long").alias("events")),
         by=["id", "since"],
         measures={"events": F.sum, "magnitude": F.max},
@@ -79,7 +79,7 @@ def decluster(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
     limits = [Limit("magnitude", gt, magnitude), Limit("time", le, time), Limit("end", ge, time)]
     covered = Search("reach", limits, crowd).first(
         grid.home(ranked).select(*columns),
-        grid.around(windows, F.col("km"), 0, F.col("length")).select(*columns, "reach", "end"),
+        grid.around(windows, "km", 0, "length").select(*columns, "reach", "end"),
         by=["rank"],
     )
     mainshocks = covered.join(_ids(ranked, "found", "mainshock_id"), "found")
@@ -128,7 +128,7 @@ def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY,
     linked. Only knots are then chained, and two knots need one linked pair of events, not all of them.
     """
     edge = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) / math.sqrt(3) * 0.999
-    cell = [time_slot(F.col("time"), pause), *(F.floor(F.col(axis) / edge) for axis in AXES)]
+    cell = [time_slot("time", pause), *(F.floor(F.col(axis) / edge) for axis in AXES)]
     located = locate(events, "id", "magnitude").withColumns(dict(zip(_KNOT, cell)))
     knots = located.groupBy(*_KNOT).agg(
         F.count("*").alias("events"),
@@ -152,7 +152,8 @@ def _linked_knots(knots: DataFrame, located: DataFrame, km: float, pause: int, c
     placed = knots.select("*", "earliest.*").drop("earliest")
     width = F.sqrt(sum_of_squares(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES))
     grid = Grid(6 * km, 4 * pause)
-    earlier = grid.around(placed, 2 * km + width * (1.01 * EARTH_RADIUS_KM), -pause, F.col("high_time") - time + pause)
+    extent = {"km": 2 * km + width * (1.01 * EARTH_RADIUS_KM), "until": F.col("high_time") - time + pause}
+    earlier = grid.around(placed.withColumns(extent), "km", -pause, "until")
     gaps = [
         (F.col(f"a.low_{axis}") - F.col(f"b.high_{axis}"), F.col(f"b.low_{axis}") - F.col(f"a.high_{axis}"))
         for axis in AXES

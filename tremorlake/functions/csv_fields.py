@@ -8,34 +8,49 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from tremorlake.schemas import INT, RENAMED_COLUMNS, TEXT
+from tremorlake.schemas import RENAMED_COLUMNS
 
 # Field texts that mean "no value", quoted or not. They are the ones that pandas writes and reads.
 MISSING_TOKENS = (
-    *("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
-    *("#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#N/A",
+    "#NA",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
+# A field and its comma, directly after the one before; the second group is the text inside the quotes.
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+_NEXT_FIELD = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^",]*+)\1,'
+
+# No line holds a line break, so it can serve as a last field that only a well-quoted line gets through to.
+_END = "\n"
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quoting is broken."""
 
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    def if_whole_line(fields: Column) -> Column:
-        matched = F.octet_length(F.array_join(fields, ","))
-        return F.when(matched == F.octet_length(line), F.transform(fields, unquote))
+    def if_complete(found: Column) -> Column:
+        fields = F.transform(F.array_remove(found, _END), lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+        return F.when(F.try_element_at(found, F.lit(-1)) == _END, fields)
 
-    found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(F.array(found), if_whole_line)[0]
+    matched = F.regexp_extract_all(F.concat(line, F.lit(f",{_END},")), F.lit(_NEXT_FIELD), 2)
+    return F.transform(F.array(matched), if_complete)[0]
 
 
 def unless_missing(field: Column) -> Column:
@@ -43,16 +58,16 @@ def unless_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def is_number(text: Column, data_type: DataType | None = None) -> Column:
-    """Whether text is a bare, finite decimal number; for an int column, a whole one within 32 bits."""
-    number = text.try_cast("double")
-    fits = number.eqNullSafe(number.try_cast("int")) if data_type == INT else F.abs(number) < float("inf")
-    return text.rlike(_NUMBER) & fits
+def is_number(text: Column) -> Column:
+    """Whether text is a bare, finite decimal number. A cast alone would also take ``' 7'``, ``7d`` and ``0x7p0``."""
+    finite = F.coalesce(F.abs(text.try_cast("double")) < float("inf"), F.lit(False))
+    return ~text.rlike("[^-+.eE0-9]") & finite
 
 
-def typed(text: Column, data_type: DataType) -> Column:
-    """Text as a value of its column. Whole numbers go through double, as ``117.0`` is one."""
-    return text if data_type == TEXT else text.try_cast("double").try_cast(data_type)
+def is_int(text: Column) -> Column:
+    """Whether text is a whole number within 32 bits; ``117.0`` is one."""
+    number = text.try_cast("double")
+    return is_number(text) & number.eqNullSafe(number.try_cast("int"))
 
 
 def normal_name(name: Column) -> Column:

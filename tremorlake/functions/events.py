@@ -20,17 +20,10 @@ ALERT_LEVELS = ("green", "yellow", "orange", "red")
 NO_ALERT = "not available"
 
 
-def event_id(time: Column) -> Column:
-    """The hex MD5 of ``magnitude|yyyy-MM-dd HH:mm|latitude|longitude``, given the row's parsed time."""
-    return F.md5(
-        F.concat_ws(
-            "|",
-            shortest_text(F.col("magnitude")),
-            format_event_time(time),
-            shortest_text(F.col("latitude")),
-            shortest_text(F.col("longitude")),
-        )
-    )
+def event_id(time: str = "date_time") -> Column:
+    """The hex MD5 of ``magnitude|yyyy-MM-dd HH:mm|latitude|longitude``, given the column with the parsed time."""
+    magnitude, latitude, longitude = map(shortest_text, ("magnitude", "latitude", "longitude"))
+    return F.md5(F.concat_ws("|", magnitude, format_event_time(time), latitude, longitude))
 
 
 def magnitude_class(magnitude: Column) -> Column:

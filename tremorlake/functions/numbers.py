@@ -5,20 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def is_finite(number: Column) -> Column:
+_IS_FINITE = "{0} > double('-inf') AND {0} < double('inf')"
+
+# Spark's own cast is right from 0.001 up to ten million, but writes 5.0E-4 outside that range. There the
+# number is printed with as few digits as read back the same, and trailing zeros are removed.
+_SHORTEST_TEXT = r"""
+    CASE WHEN {0} = 0 OR abs({0}) >= 1e-3 AND abs({0}) < 1e7 OR {0} IS NULL THEN string({0})
+    ELSE regexp_replace(
+        format_string(
+            CASE WHEN abs({0}) >= 1e-4 AND abs({0}) < 1e16 THEN '%.20f'
+                 WHEN double(format_string('%.14e', {0})) = {0} THEN '%.14e'
+                 WHEN double(format_string('%.15e', {0})) = {0} THEN '%.15e'
+                 ELSE '%.16e' END,
+            {0}),
+        r'(\.\d+?)0+$|\.?0*(e)', '$1$2')
+    END"""
+
+
+def is_finite(name: str) -> Column:
     """False for NaN and the infinities. Written as two comparisons so that it reaches a Parquet scan."""
-    return (number > float("-inf")) & (number < float("inf"))
+    return F.expr(_IS_FINITE.format(name))
 
 
-def finite(number: Column) -> Column:
-    """The number, or null where it is NaN or infinite."""
-    return F.when(is_finite(number), number)
+def finite(name: str) -> Column:
+    """The column's number, or null where it is NaN or infinite."""
+    return F.expr(f"if({_IS_FINITE.format(name)}, {name}, NULL)")
 
 
-def within(number: Column, low: float, high: float) -> Column:
-    """The number, or null where it lies outside the closed range, as placeholders like -999 do."""
-    return F.when(number.between(low, high), number)
+def within(name: str, low: float, high: float) -> Column:
+    """The column's number, or null where it lies outside the closed range, as placeholders like -999 do."""
+    return F.expr(f"if({name} >= double('{low}') AND {name} <= double('{high}'), {name}, NULL)")
 
 
 def sum_or_zero(number: Column | str) -> Column:
@@ -26,21 +42,6 @@ def sum_or_zero(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def shortest_text(number: Column) -> Column:
-    """A finite double as Python prints it: ``7.0``, ``0.0005``, ``5e-05``, ``1e+16``.
-
-    Spark's own cast agrees from 0.001 up to ten million, but writes ``5.0E-4`` outside that range.
-    """
-    size = F.abs(number)
-    short, longer, longest = (F.format_string(f"%.{places}e", number) for places in (14, 15, 16))
-    digits = (
-        F.when(short.cast("double") == number, short)
-        .when(longer.cast("double") == number, longer)
-        .otherwise(longest)
-    )
-    positional = F.regexp_replace(digits.try_cast("decimal(38,21)").cast("string"), r"(?<=\d)0+$", "")
-    return (
-        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), number.cast("string"))
-        .when((size >= 1e-4) & (size < 1e16), positional)
-        .otherwise(F.regexp_replace(digits, r"\.?0*e", "e"))
-    )
+def shortest_text(name: str) -> Column:
+    """A finite double as Python prints it: ``7.0``, ``0.0005``, ``5e-05``, ``1e+16``."""
+    return F.expr(_SHORTEST_TEXT.format(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 from operator import add
@@ -15,13 +16,16 @@ AXES = ("x", "y", "z")
 
 def on_globe() -> Column:
     """Whether a row's latitude and longitude are in range. Cleaning never checks this."""
-    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return F.expr("latitude >= -90 AND latitude <= 90 AND longitude >= -180 AND longitude <= 180")
 
 
-def unit_vector(lat: Column, lon: Column) -> dict[str, Column]:
-    """A position as x, y and z on the unit sphere, where neither poles nor antimeridian are special."""
-    phi, lam = F.radians(lat), F.radians(lon)
-    return {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+def unit_vector() -> dict[str, Column]:
+    """A row's position as x, y and z on the unit sphere, where neither poles nor antimeridian are special."""
+    return {
+        "x": F.expr("cos(radians(latitude)) * cos(radians(longitude))"),
+        "y": F.expr("cos(radians(latitude)) * sin(radians(longitude))"),
+        "z": F.expr("sin(radians(latitude))"),
+    }
 
 
 def sum_of_squares(terms: Iterable[Column]) -> Column:
@@ -29,14 +33,23 @@ def sum_of_squares(terms: Iterable[Column]) -> Column:
     return reduce(add, (term * term for term in terms))
 
 
-def squared_chord(km: Column) -> Column:
-    """The squared distance between two unit vectors that are ``km`` apart along the surface."""
-    return F.pow(2 * F.sin(km / (2 * EARTH_RADIUS_KM)), 2)
+def chord(km: float) -> float:
+    """The straight distance between two unit vectors that are ``km`` apart along the surface."""
+    return 2 * math.sin(km / (2 * EARTH_RADIUS_KM))
 
 
-def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The haversine distance between two positions in degrees."""
-    along = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    across = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    haversine = along + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+def squared_chord(km: Column | float) -> Column:
+    """The square of ``chord``, as a column."""
+    return F.pow(2 * F.sin(F.lit(km) / (2 * EARTH_RADIUS_KM)), 2)
+
+
+def great_circle_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """The haversine distance in km between two positions in degrees, as SQL."""
+    return f"""{2 * EARTH_RADIUS_KM}D * asin(sqrt(least(1D,
+        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))))"""
+
+
+def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The haversine distance between two positions in degrees, given by the names of their columns."""
+    return F.expr(great_circle_sql(lat_a, lon_a, lat_b, lon_b))

@@ -17,32 +17,38 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# The delivered format: day, month, year, hour and minute, with or without leading zeros.
-_DAY_FIRST = r"\A(\d{1,2})-(\d{1,2})-(?!0000)(\d{4}) (\d{1,2}):(\d{1,2})\z"
+# The delivered format is day, month, year, hour and minute, with or without leading zeros. Most texts
+# have the zeros, and are put into year-first order by position, which takes half the time.
+_PADDED = r"\A\d\d-\d\d-(?!0000)\d{4} \d\d:\d\d\z"
+_DAY_FIRST = r"\A(\d\d?)-(\d\d?)-(?!0000)(\d{4}) (\d\d?):(\d\d?)\z"
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(name: str = "date_time") -> Column:
     """Read ``d-M-yyyy H:m``; null for any other text and for dates or times that don't exist."""
-    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4:$5:00")
-    return F.when(text.rlike(_DAY_FIRST), year_first.try_cast("timestamp_ntz"))
+    return F.expr(f"""
+        try_cast(
+            CASE WHEN {name} RLIKE r'{_PADDED}'
+                 THEN concat(substr({name}, 7, 4), substr({name}, 3, 4), substr({name}, 1, 2), substr({name}, 11))
+                 WHEN {name} RLIKE r'{_DAY_FIRST}'
+                 THEN regexp_replace({name}, r'{_DAY_FIRST}', '$3-$2-$1 $4:$5') END
+            AS timestamp_ntz)""")
 
 
-def format_event_time(time: Column) -> Column:
+def format_event_time(name: str = "date_time") -> Column:
     """Write ``yyyy-MM-dd HH:mm``."""
-    return F.substring_index(time.cast("string"), ":", 2)
+    return F.expr(f"substring_index(string({name}), ':', 2)")
 
 
 def time_literal(time: datetime) -> Column:
     """A constant wall-clock time."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time.replace(tzinfo=None).isoformat()}'")
 
 
-def epoch_micros(time: Column) -> Column:
+def epoch_micros(name: str = "date_time") -> Column:
     """Microseconds since 1970 on a clock whose days all have 24 hours."""
-    seconds = (time - time_literal(datetime(1970, 1, 1))).cast("decimal(18,6)")
-    return (seconds * SECOND).cast("long")
+    return F.expr(f"bigint(cast({name} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * {SECOND})")
 
 
-def time_slot(micros: Column, length: int) -> Column:
+def time_slot(micros: str, length: int) -> Column:
     """The number of the interval of ``length`` microseconds that holds a time; exact before 1970 too."""
-    return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
+    return F.expr(f"(({micros}) - pmod({micros}, {length})) div {length}")

@@ -44,7 +44,7 @@ def depth_km() -> Column:
 
 def station_degrees() -> Column:
     """The distance to the nearest station, or null. Stations are on land, so it tells how remote an event is."""
-    return within(F.col("dmin"), 0, 180)
+    return within("dmin", 0, 180)
 
 
 def station_km() -> Column:

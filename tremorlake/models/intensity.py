@@ -17,7 +17,7 @@ LOWEST, HIGHEST = 1.0, 12.0
 
 def on_scale(name: str) -> Column:
     """An intensity column, with everything off the scale as null."""
-    return within(F.col(name), LOWEST, HIGHEST)
+    return within(name, LOWEST, HIGHEST)
 
 
 def _inputs() -> list[Column]:

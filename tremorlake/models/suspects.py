@@ -39,7 +39,7 @@ class UsualEvents:
     @classmethod
     def fit(cls, events: DataFrame) -> UsualEvents:
         """Learn from all plausible values in one pass; each covariance uses the events that have both."""
-        scaled = events.select(*(_scaled(name, within(F.col(name), *_RANGES[name])).alias(name) for name in MEASUREMENTS))
+        scaled = events.select(*(_scaled(name, within(name, *_RANGES[name])).alias(name) for name in MEASUREMENTS))
         pairs = combinations_with_replacement(MEASUREMENTS, 2)
         moments = scaled.agg(F.array(*map(F.avg, MEASUREMENTS)), F.array(*(F.covar_pop(*pair) for pair in pairs)))
         mean, upper = (np.nan_to_num(np.array(values, float)) for values in moments.first())
@@ -62,7 +62,7 @@ class UsualEvents:
     def score(self, events: DataFrame) -> DataFrame:
         """Add ``score``, in standard deviations, and ``suspect_column``, the value that fits the others least."""
         size = len(MEASUREMENTS)
-        values = [_scaled(name, finite(F.col(name).cast("double"))) for name in MEASUREMENTS]
+        values = [_scaled(name, finite(name).cast("double")) for name in MEASUREMENTS]
         offsets = F.array(*(F.coalesce(value - float(mean), F.lit(0.0)) for value, mean in zip(values, self.mean)))
         pattern = sum(value.isNotNull().cast("long") * 2**index for index, value in enumerate(values))
         pulls = F.array(

@@ -61,34 +61,28 @@ def rename_columns(rows: DataFrame, names: Mapping[str, str] = RENAMED_COLUMNS)
 def normalize_names(rows: DataFrame) -> DataFrame:
     """Lower-case the column names and turn spaces into underscores; of equal names the first stays."""
     names = [name.lower().replace(" ", "_") for name in rows.columns]
+    distinct = list(dict.fromkeys(names))
     by_position = rows.toDF(*(f"_{position}" for position in range(len(names))))
-    return by_position.select(*(f"_{names.index(name)}" for name in dict.fromkeys(names))).toDF(
-        *dict.fromkeys(names)
-    )
+    return by_position.selectExpr(*(f"_{names.index(name)}" for name in distinct)).toDF(*distinct)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep exactly the declared columns, in their order and with their types."""
     require_columns(rows, schema.names)
-    types = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *(
-            field.name if types[field.name] == field.dataType else F.col(field.name).cast(field.dataType)
-            for field in schema
-        )
+    return rows.selectExpr(
+        *(f"cast(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
     )
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null, the only form of a missing number from here on."""
     doubles = (field.name for field in rows.schema if field.dataType == DOUBLE)
-    return rows.withColumns({name: finite(F.col(name)) for name in doubles})
+    return rows.withColumns({name: finite(name) for name in doubles})
 
 
 def has_key() -> Column:
     """Whether all four parts of the natural key are present. Null counts as no."""
-    magnitude, date_time, latitude, longitude = map(F.col, NATURAL_KEY)
-    return is_finite(magnitude) & date_time.isNotNull() & is_finite(latitude) & is_finite(longitude)
+    return is_finite("magnitude") & F.col("date_time").isNotNull() & is_finite("latitude") & is_finite("longitude")
 
 
 def drop_incomplete_keys(reports: DataFrame) -> DataFrame:
@@ -98,7 +92,7 @@ def drop_incomplete_keys(reports: DataFrame) -> DataFrame:
 
 def keep_positive_magnitudes(reports: DataFrame) -> DataFrame:
     """Keep finite magnitudes above 0. Spark sorts NaN above every number, hence the upper bound."""
-    return reports.where((F.col("magnitude") > 0) & (F.col("magnitude") < float("inf")))
+    return reports.where("magnitude > 0 AND magnitude < double('inf')")
 
 
 def usable(reports: DataFrame) -> DataFrame:
@@ -113,7 +107,7 @@ def drop_repeats(reports: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> DataF
 
 def parse_times(reports: DataFrame) -> DataFrame:
     """Replace the date text by its time, or by null if it isn't valid."""
-    return reports.withColumn("date_time", parse_event_time(F.col("date_time")))
+    return reports.withColumn("date_time", parse_event_time())
 
 
 def fill_alert(reports: DataFrame) -> DataFrame:
@@ -123,12 +117,14 @@ def fill_alert(reports: DataFrame) -> DataFrame:
 
 def with_id(reports: DataFrame) -> DataFrame:
     """Add the event id to reports whose time is parsed."""
-    return reports.withColumn("id", event_id(F.col("date_time")))
+    return reports.withColumn("id", event_id())
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:
     """Usable reports with parsed times, for jobs that skip a bad date instead of rejecting its delivery."""
-    return parse_times(usable(reports)).where(F.col("date_time").isNotNull())
+    # Coming out of a generator, the time is parsed once; a plain filter on it would parse it again.
+    parsed = usable(reports).withColumn("date_time", F.explode(F.array(parse_event_time())))
+    return parsed.where(F.col("date_time").isNotNull())
 
 
 def rejected_deliveries(reports: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> Measured:
@@ -136,8 +132,7 @@ def rejected_deliveries(reports: DataFrame, ordering: Ordering = BY_LOAD_TIME) -
 
     One invalid date on a usable report rejects a delivery, and so does a file without a needed column.
     """
-    text = F.col("date_time")
-    reason = F.when(parse_event_time(text).isNull(), F.format_string("invalid date_time '%s'", text))
+    reason = F.when(parse_event_time().isNull(), F.format_string("invalid date_time '%s'", "date_time"))
     if "missing_columns" in reports.columns:
         missing = F.col("missing_columns")
         reason = F.when(missing != "", F.concat(F.lit("missing columns: "), missing)).otherwise(reason)

@@ -1,26 +1,37 @@
 """From the lines of many CSV files, each with its own header, to typed records.
 
-Lines come as (file columns, line_no, line_text). Headers are joined to them, so the lines of one file
-never have to meet in one task.
+Lines come as (a file column, line_no, line_text). Headers are joined to them, so the lines of one file
+never have to meet in one task. The functions that return columns apply to the result of ``join_headers``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.csv_fields import is_number, normal_name, split_fields, typed, unless_missing
-from tremorlake.schemas import NUMERIC_COLUMNS, SOURCE, SOURCE_COLUMNS
+from tremorlake.functions.csv_fields import is_int, is_number, normal_name, split_fields, unless_missing
+from tremorlake.schemas import DOUBLE_COLUMNS, INT_COLUMNS, SOURCE, SOURCE_COLUMNS, TEXT
 
 QUOTING, SURPLUS_FIELDS, BAD_NUMBER = "quoting", "surplus_fields", "bad_number"
 
+# Fields that are certainly readable. They make up a pattern per file that clears most lines in one match.
+_PLAIN_INT = r"(?:-?\d{1,9}+(?:\.0)?)?"
+_PLAIN_DOUBLE = r"(?:-?\d{1,9}+\.?\d*+)?"
+_PLAIN_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+
+
+def _array_of(names: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(names)), ",")
 
-def _once(value: Column) -> Column:
-    """A costly value as a generator of one row, which keeps later filters from each recomputing it."""
-    return F.explode(F.array(value))
 
+def _positions(names: Column | str) -> Column:
+    """Where each name first stands in the header, from 0; -1 for an absent one."""
+    return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
 
-def sorted_list(names: Column) -> Column:
+
+def sorted_list(names: Column | str) -> Column:
     """An array of names as sorted, comma-separated text."""
     return F.array_join(F.sort_array(names), ",")
 
@@ -35,66 +46,78 @@ def first_lines(lines: DataFrame, file: str) -> DataFrame:
 
 
 def parse_headers(header_lines: DataFrame) -> DataFrame:
-    """Turn each file's first line into its ``header`` fields, column ``names`` and ``missing_columns``.
+    """Turn each file's first line into what is needed to read the rest.
 
-    A header with broken quoting is null and has no names.
+    That is its ``header`` fields, their normalised ``names``, the ``missing_columns`` and ``extra_names``,
+    and where each column stands. A header with broken quoting is null and has no names.
     """
-    names = F.coalesce(F.transform("header", normal_name), F.array())
+
+    def plain_field(name: Column) -> Column:
+        number = F.when(name.isin(*INT_COLUMNS), _PLAIN_INT).when(name.isin(*DOUBLE_COLUMNS), _PLAIN_DOUBLE)
+        return number.otherwise(_PLAIN_TEXT)
+
+    source_names = _array_of(SOURCE_COLUMNS)
+    extra_names = F.array_except("names", source_names)
     return (
         header_lines.withColumn("header", split_fields(F.col("line_text")))
-        .withColumn("names", names)
-        .withColumn("missing_columns", sorted_list(F.array_except(F.lit(list(SOURCE_COLUMNS)), "names")))
+        .withColumn("names", F.coalesce(F.transform("header", normal_name), F.array()))
+        .withColumns(
+            {
+                "missing_columns": sorted_list(F.array_except(source_names, "names")),
+                "extra_names": extra_names,
+                "source_at": _positions(source_names),
+                "extra_at": _positions(extra_names),
+                "plain_line": F.format_string(r"\A%s\z", F.array_join(F.transform("names", plain_field), ",")),
+            }
+        )
         .withColumnRenamed("line_no", "header_line_no")
         .drop("line_text")
     )
 
 
-def split_records(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
-    """The non-empty lines after the header, with their file's header columns and their ``values``.
+def join_headers(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
+    """The records, which are the non-empty lines after the header, each with its file's parsed header."""
+    return lines.where(F.col("line_text") != "").join(headers, file).where(F.col("line_no") > F.col("header_line_no"))
 
-    ``layout_fault`` says why a line's fields can't be matched to the header, if they can't.
-    """
-    values = F.transform(split_fields(F.col("line_text")), unless_missing)
-    fault = F.when(F.col("header").isNull() | F.col("values").isNull(), QUOTING).when(
-        F.size("values") > F.size("header"), SURPLUS_FIELDS
-    )
-    return (
-        lines.where(F.col("line_text") != "")
-        .join(headers, file)
-        .where(F.col("line_no") > F.col("header_line_no"))
-        .withColumn("values", _once(values))
-        .withColumn("layout_fault", fault)
-    )
 
+def field_values() -> Column:
+    """A record's fields with missing-value tokens as null; null itself if the quoting is broken."""
+    return F.transform(split_fields(F.col("line_text")), unless_missing)
 
-def parse_records(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
-    """One row per record: its line, the 19 typed source columns and its other fields as ``extra_columns``.
 
-    An unreadable record has a ``fault``, and for a bad number the leftmost ``fault_column``. Absent
-    columns and the tail of a short record are null. Of columns with equal names the first counts.
-    """
-    source_names = F.lit(list(SOURCE_COLUMNS))
+def record_fault() -> Column:
+    """Why a record is unreadable, or null: a ``reason`` and, for a bad number, the leftmost ``column_name``."""
 
-    def positions(names: Column | str) -> Column:
-        return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    def fault(reason: str, column_name: Column | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
 
-    layouts = headers.withColumn("extra_names", F.array_except("names", source_names)).withColumns(
-        {"source_at": positions(source_names), "extra_at": positions("extra_names")}
-    )
-    position = {name: F.col("source_at")[index] for index, name in enumerate(SOURCE_COLUMNS)}
-    text = {name: F.get("values", position[name]) for name in SOURCE_COLUMNS}
-    unfit = (F.when(~is_number(text[name], SOURCE[name].dataType), position[name]) for name in NUMERIC_COLUMNS)
-    fault_column = F.when(F.col("layout_fault").isNull(), F.get("names", F.least(*unfit)))
-    extras = F.map_from_arrays("extra_names", F.transform("extra_at", lambda at: F.get("values", at)))
-    return (
-        split_records(lines, layouts, file)
-        .withColumn("fault_column", fault_column)
-        .select(
-            *lines.columns,
-            *(typed(text[field.name], field.dataType).alias(field.name) for field in SOURCE),
-            extras.alias("extra_columns"),
-            "missing_columns",
-            F.coalesce("layout_fault", F.when(F.col("fault_column").isNotNull(), BAD_NUMBER)).alias("fault"),
-            "fault_column",
+    def diagnose(values: Column) -> Column:
+        def is_unfit(name: Column) -> Column:
+            text = F.get(values, (F.array_position("names", name) - 1).cast("int"))
+            fits = F.when(name.isin(*INT_COLUMNS), is_int(text)).when(name.isin(*DOUBLE_COLUMNS), is_number(text))
+            return text.isNotNull() & ~fits
+
+        unfit = F.get(F.filter("names", is_unfit), 0)
+        return (
+            F.when(F.col("header").isNull() | values.isNull(), fault(QUOTING))
+            .when(F.size(values) > F.size("header"), fault(SURPLUS_FIELDS))
+            .when(unfit.isNotNull(), fault(BAD_NUMBER, unfit))
         )
-    )
+
+    doubtful = F.regexp_instr("line_text", F.col("plain_line")) == 0
+    return F.when(doubtful, F.transform(F.array(field_values()), diagnose)[0])
+
+
+def typed_records(records: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of readable records, their 19 typed source columns and the map ``extra_columns``.
+
+    Absent columns and the tail of a short record are null. Of columns with equal names the first counts.
+    """
+    typed = []
+    for index, column in enumerate(SOURCE):
+        value = f"get(fields, source_at[{index}])"
+        if column.dataType != TEXT:
+            value = f"try_cast(try_cast({value} AS double) AS {column.dataType.simpleString()})"
+        typed.append(f"{value} AS {column.name}")
+    extras = "map_from_arrays(extra_names, transform(extra_at, position -> get(fields, position))) AS extra_columns"
+    return records.withColumn("fields", field_values()).selectExpr(*kept, *typed, extras)

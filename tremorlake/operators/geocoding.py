@@ -73,7 +73,7 @@ class Geocoder:
 
     def with_label(self, rows: DataFrame, wanted: Column | None = None) -> DataFrame:
         """Add the nearest place's ``label`` to the rows where ``wanted`` holds."""
-        return self.index.with_place(rows, self.labels, wanted).drop("place_id", "distance")
+        return self.index.join_nearest(rows, self.labels, wanted).drop("place_rank", "place_id", "distance")
 
     def backfill(self, rows: DataFrame) -> DataFrame:
         """Complete continent and country, and add their ``origin``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators import edge_labels
 from tremorlake.operators.joins import join_groups
-from tremorlake.sources.scratch import materialize, materialize_counted
+from tremorlake.sources.scratch import materialize, materialize_counted, observed
 
 # The task's code travels with it, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(edge_labels)
@@ -58,9 +58,9 @@ def describe_components(
     summaries = nodes.groupBy("component").agg(
         F.count("*").alias("nodes"), *(value.alias(name) for name, value in summary.items())
     )
-    described = join_groups(nodes, materialize(summaries, "components"), ["component"], size="nodes", spread_by="rank")
+    described = join_groups(nodes, materialize(summaries, "components"), ["component"], size="nodes", spread_by=["rank"])
     described = materialize(described.select(*keys, "events", *summary), "nodes")
-    return join_groups(events, described, keys, size="events", spread_by="id").select("id", *summary)
+    return join_groups(events, described, keys, size="events", spread_by=["id"]).select("id", *summary)
 
 
 def follow_to_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
@@ -83,5 +83,5 @@ def follow_to_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
         progress = Observation()
         advanced = known.where("done").unionByName(moving)
         known = materialize(advanced.observe(progress, F.count_if(~F.col("done")).alias("open")), "ancestors")
-        if not progress.get["open"]:
+        if not observed(progress, open=0)["open"]:
             return known.drop("done")

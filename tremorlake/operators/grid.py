@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import EARTH_RADIUS_KM
@@ -24,47 +24,44 @@ class Grid:
 
     def home(self, rows: DataFrame) -> DataFrame:
         """Add the one ``bucket`` that each row lies in."""
-        band = self._band(F.col("latitude"))
-        cell = self._cell(band, F.col("longitude"))
-        return rows.withColumn("bucket", self._bucket(band, cell, self._slot(F.col("time"))))
+        band = self._band("latitude")
+        slots = [time_slot("time", self.slot)] if self.slot else []
+        return rows.withColumn("bucket", F.xxhash64(F.expr(self._address(band, self._cell(band, "longitude"))), *slots))
 
-    def around(self, rows: DataFrame, km: Column | float, since: Column | int = 0, until: Column | int = 0) -> DataFrame:
+    def around(self, rows: DataFrame, km: float | str, since: int | str = 0, until: int | str = 0) -> DataFrame:
         """Repeat each row for every ``bucket`` within ``km`` of it, from ``since`` to ``until`` after its time.
 
-        Whatever lies in that window meets the row in exactly one bucket, across poles and antimeridian too.
+        Each of the three is a number or the name of a column. Whatever lies in that window meets the row
+        in exactly one bucket, across poles and antimeridian too.
         """
-        lat, lon, time, band = F.col("latitude"), F.col("longitude"), F.col("time"), F.col("_band")
-        angle = F.lit(km) / EARTH_RADIUS_KM + 1e-9
-        height = F.degrees(angle)
-        width = F.when(F.abs(lat) + height >= 89.9, 180.0).otherwise(
-            F.degrees(F.asin(F.sin(angle) / F.cos(F.radians(lat))))
-        )
-        south, north = F.greatest(lat - height, F.lit(-90.0)), F.least(lat + height, F.lit(90.0))
-        west = self._cell(band, lon - width)
-        east = F.least(self._cell(band, lon + width), west + self._cells_in(band) - 1)
-        return (
-            rows.withColumn("_band", F.explode(F.sequence(self._band(south), self._band(north))))
-            .withColumn("_cell", F.explode(F.sequence(west, east)))
-            .withColumn("_slot", F.explode(F.sequence(self._slot(time + since), self._slot(time + until))))
-            .select(*rows.columns, self._bucket(band, F.col("_cell"), F.col("_slot")).alias("bucket"))
-        )
+        angle = f"(double({km}) / {EARTH_RADIUS_KM}D + 1e-9)"
+        south, north = f"greatest(latitude - degrees({angle}), -90D)", f"least(latitude + degrees({angle}), 90D)"
+        near_pole = f"abs(latitude) + degrees({angle}) >= 89.9D"
+        width = f"if({near_pole}, 180D, degrees(asin(sin({angle}) / cos(radians(latitude)))))"
+        west = self._cell("_band", "longitude - _width")
+        east = f"least({self._cell('_band', 'longitude + _width')}, {west} + {self._cells_in('_band')} - 1)"
+        bands = f"explode(sequence({self._band(south)}, {self._band(north)})) AS _band"
+        spread = rows.selectExpr("*", f"{width} AS _width").selectExpr("*", bands)
+        spread = spread.selectExpr("*", f"explode(sequence({west}, {east})) AS _cell")
+        parts = [F.expr(self._address("_band", "_cell"))]
+        if self.slot:
+            first, last = (time_slot(f"time + {offset}", self.slot) for offset in (since, until))
+            spread = spread.withColumn("_slot", F.explode(F.sequence(first, last)))
+            parts.append("_slot")
+        return spread.withColumn("bucket", F.xxhash64(*parts)).drop("_width", "_band", "_cell", "_slot")
 
     @property
     def _bands(self) -> int:
         return math.ceil(math.pi * EARTH_RADIUS_KM / self.cell_km)
 
-    def _band(self, latitude: Column) -> Column:
-        return F.floor((latitude + 90) * (self._bands / 180))
+    def _band(self, latitude: str) -> str:
+        return f"floor(({latitude} + 90) * {self._bands / 180}D)"
 
-    def _cells_in(self, band: Column) -> Column:
-        circumference = F.sin((band + 0.5) * (math.pi / self._bands))
-        return F.greatest(F.rint(circumference * (2 * self._bands)).cast("long"), F.lit(1))
+    def _cells_in(self, band: str) -> str:
+        return f"greatest(floor(sin(({band} + 0.5D) * {math.pi / self._bands}D) * {2 * self._bands}), 1)"
 
-    def _cell(self, band: Column, longitude: Column) -> Column:
-        return F.floor((longitude + 180) / 360 * self._cells_in(band))
+    def _cell(self, band: str, longitude: str) -> str:
+        return f"floor(({longitude} + 180) / 360 * {self._cells_in(band)})"
 
-    def _slot(self, time: Column) -> Column:
-        return F.lit(0) if self.slot is None else time_slot(time, self.slot)
-
-    def _bucket(self, band: Column, cell: Column, slot: Column) -> Column:
-        return F.xxhash64(band, F.pmod(cell, self._cells_in(band)), slot)
+    def _address(self, band: str, cell: str) -> str:
+        return f"{band} * {2 * self._bands} + pmod({cell}, {self._cells_in(band)})"

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from tremorlake.sources.scratch import materialize
 
+# The bounds on what is broadcast: whole rows, bytes, and rows that hold little more than a key.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 128 * 2**20
+BROADCAST_KEYS = 1_000_000
+
 ROWS_PER_SALT = 20_000
 HOT_GROUPS = 10_000
 
@@ -39,7 +43,7 @@ def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
     Up to ``max_rows`` rows are held for a broadcast. A larger result is stored whole and joined by shuffle.
     """
     probe = rows.limit(max_rows + 1).toArrow()
-    if probe.num_rows > max_rows:
+    if probe.num_rows > max_rows or probe.nbytes > BROADCAST_BYTES:
         return Measured(materialize(rows), False)
     return Measured(rows.sparkSession.createDataFrame(probe, rows.schema), True)
 
@@ -50,31 +54,31 @@ def join_groups(
     keys: Sequence[str],
     *,
     size: str,
-    spread_by: str,
+    spread_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Give each row the columns of its group, spreading the rows of large groups over many tasks.
 
     ``groups`` has one row per key (null equals null) with the group's row count in ``size``, and should be
-    cheap to read twice. ``spread_by`` is a column that differs between a group's rows. Only the largest
+    cheap to read twice. ``spread_by`` names columns that differ between a group's rows. Only the largest
     ``HOT_GROUPS`` groups are salted, which bounds the broadcast; no other can hold more than a
     ten-thousandth of the rows.
     """
+    key_hash = F.xxhash64(*keys)
     hot = F.broadcast(
         groups.where(F.col(size) > rows_per_salt)
         .orderBy(F.desc(size), *keys)
         .limit(HOT_GROUPS)
-        .select(F.xxhash64(*keys).alias("_hot"), F.ceil(F.col(size) / rows_per_salt).alias("_salts"))
-        .groupBy("_hot")
-        .agg(F.max("_salts").alias("_salts"))
+        .groupBy(key_hash.alias("_hot"))
+        .agg(F.expr(f"ceil(max({size}) / {rows_per_salt}) AS _salts"))
     )
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left").fillna({"_salts": 1})
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot"), "left")
+        return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
 
-    left = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(spread_by), "_salts").alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    right = with_salts(groups).select(*groups.columns, every_salt.alias("_salt"))
-    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"groups.{name}")) for name in (*keys, "_salt")]
-    added = (f"groups.{name}" for name in groups.columns if name not in keys)
-    return left.alias("rows").join(right.alias("groups"), same).select("rows.*", *added).drop("_salt")
+    left = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
+    right = salted(groups, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    same = " AND ".join(f"one.{name} <=> whole.{name}" for name in (*keys, "_salt"))
+    added = (f"whole.{name}" for name in groups.columns if name not in keys)
+    return left.alias("one").join(right.alias("whole"), F.expr(same)).selectExpr("one.* EXCEPT (_salt)", *added)

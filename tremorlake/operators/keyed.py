@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A way to combine (stored rows, incoming rows, key) into the rows that are stored next.
-Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -27,11 +24,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_turn").drop("_turn")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows replace the stored rows of their key whole, nulls included; all others stay."""
-    return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming).select(*stored.columns)
+def not_outranked(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """The incoming rows whose ``rank`` is at least that of the stored row of their key, if there is one."""
+    ranks = stored.select(*keys, rank.alias("_to_match"))
+    compared = incoming.join(ranks, list(keys), "left")
+    return compared.where(F.col("_to_match").isNull() | (rank >= F.col("_to_match"))).drop("_to_match")
 
 
-def keep_first_by(order: Sequence[Column | str]) -> Merge:
-    """Like ``upsert``, but a stored row stays if it comes before the incoming one in the given order."""
-    return lambda stored, incoming, keys: first_per_key(stored.unionByName(incoming), keys, order)
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows replace the stored rows of their key whole, nulls included; all others stay.
+
+    Keys are unique and never null on either side. Each side is read once.
+    """
+    same_key = " AND ".join(f"stored.{name} = incoming.{name}" for name in keys)
+    chosen = (f"if(incoming.{keys[0]} IS NULL, stored.{name}, incoming.{name}) AS {name}" for name in stored.columns)
+    return stored.alias("stored").join(incoming.alias("incoming"), F.expr(same_key), "full").selectExpr(*chosen)

@@ -11,23 +11,24 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import is_finite
-from tremorlake.functions.sphere import great_circle_km, on_globe
+from tremorlake.functions.sphere import great_circle_sql, on_globe
 from tremorlake.operators import place_cells
-from tremorlake.operators.place_cells import DEPTH, ORIGIN, OUTSIDE, SPAN, cell_number, list_candidates
+from tremorlake.operators.joins import join_groups
+from tremorlake.operators.place_cells import DEPTH, NOWHERE, ORIGIN, OUTSIDE, SPAN, list_candidates
 from tremorlake.sources.scratch import materialize
 
 # The task's code travels with it, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(place_cells)
 
-# The most places that one task indexes, and the most whose cells (about 300 bytes a place) are broadcast.
+# The most places that one task indexes, and the most whose cells (about 330 bytes a place) are broadcast.
 SHARD_PLACES = 250_000
 
 _CELLS = "place_group long, cell long, ids array<long>, lats array<double>, lons array<double>"
-_NOWHERE = OUTSIDE - 1
+_SQUARED_DEGREES = "(latitude - lat) * (latitude - lat) + (longitude - lon) * (longitude - lon)"
 
 
 @dataclass(frozen=True)
@@ -57,23 +58,19 @@ class PlaceIndex:
         matched within its own group only.
         """
         shards = math.ceil(places.count() / shard_places)
-        group = F.col("place_group") if grouped else F.lit(0)
-        same_spot = Window.partitionBy("shard", "place_group", "lat", "lon").orderBy("place_id")
 
         def index_shard(shard: pa.Table) -> pa.Table:
             return list_candidates(shard, spherical, k)
 
         cells = (
-            places.select(
-                F.pmod(F.xxhash64("lat", "lon"), F.lit(max(shards, 1))).alias("shard"),
-                group.cast("long").alias("place_group"),
-                F.col("place_id").cast("long"),
-                F.col("lat").cast("double"),
-                F.col("lon").cast("double"),
+            places.selectExpr(
+                f"pmod(xxhash64(place_id), {max(shards, 1)}) AS shard",
+                f"bigint({'place_group' if grouped else 0}) AS place_group",
+                "bigint(place_id) AS place_id",
+                "double(lat) AS lat",
+                "double(lon) AS lon",
             )
             .repartition(max(shards, 1), "shard")
-            .withColumn("turn", F.row_number().over(same_spot))
-            .where(F.col("turn") <= k)
             .groupBy("shard")
             .applyInArrow(index_shard, _CELLS)
         )
@@ -83,29 +80,30 @@ class PlaceIndex:
         """The same index, computed once, for jobs that use it repeatedly."""
         return replace(self, cells=materialize(self.cells, "place-cells"))
 
-    def with_neighbours(self, points: DataFrame, wanted: Column | None = None) -> DataFrame:
-        """Add ``neighbours``, an array of (distance, place_id), nearest first, by latitude and longitude.
+    def join_nearest(self, points: DataFrame, details: DataFrame, wanted: Column | None = None) -> DataFrame:
+        """One row per point and near place, with place_rank, distance and the place's row from ``details``.
 
-        Every row stays. The array is null where ``wanted`` doesn't hold, a coordinate is missing, there
-        are no places, or ``place_group`` is null, as it must be for a point whose group has no places.
+        ``details`` has one row per place_id. A point stays, once and without a place, where ``wanted``
+        doesn't hold, latitude or longitude is missing, there are no places, or ``place_group`` is null,
+        as it must be for a point whose group has no places.
         """
-        searched = is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
+        searched = is_finite("latitude") & is_finite("longitude")
         if wanted is not None:
             searched &= wanted
         if self.grouped:
             searched &= F.col("place_group").isNotNull()
-        if self.shards == 1:
-            return self._search_in_place(points, searched)
-        return self._search_by_shuffle(points, searched)
-
-    def with_nearest(self, points: DataFrame, wanted: Column | None = None) -> DataFrame:
-        """Add the ``place_id`` of the nearest place and the ``distance`` to it."""
-        nearest = F.inline_outer(F.slice("neighbours", 1, 1))
-        return self.with_neighbours(points, wanted).select("*", nearest).drop("neighbours")
-
-    def with_place(self, points: DataFrame, details: DataFrame, wanted: Column | None = None) -> DataFrame:
-        """``with_nearest``, plus that place's columns from ``details``, which has one row per place_id."""
-        return self.with_nearest(points, wanted).join(self.gazetteer_side(details), "place_id", "left")
+        search = self._search_in_place if self.shards == 1 else self._search_by_shuffle
+        return (
+            search(points, searched)
+            .selectExpr("*", "posexplode_outer(_closest) AS (_position, _place)")
+            .selectExpr(
+                "* EXCEPT (_closest, _position, _place)",
+                "_position + 1 AS place_rank",
+                "_place.place_id",
+                f"{'_place.measure' if self.spherical else 'sqrt(_place.measure)'} AS distance",
+            )
+            .join(self.gazetteer_side(details), "place_id", "left")
+        )
 
     def gazetteer_side(self, rows: DataFrame) -> DataFrame:
         """Mark a table with at most one row per indexed place for broadcast, if the gazetteer is that small."""
@@ -113,63 +111,45 @@ class PlaceIndex:
 
     def _search_in_place(self, points: DataFrame, searched: Column) -> DataFrame:
         """Broadcast the cells. Points aren't shuffled, so it doesn't matter how they crowd."""
-        nowhere = points.sparkSession.range(1, numPartitions=1).select(
-            F.lit(cell_number(_NOWHERE, 0, 0)).alias("cell")
-        )
-        cells = self.cells.unionByName(nowhere, allowMissingColumns=True)
-        return self._search(points, F.broadcast(cells), searched)
+        return self._search(points, F.broadcast(self.cells), searched)
 
     def _search_by_shuffle(self, points: DataFrame, searched: Column) -> DataFrame:
         """Search every shard for each distinct point, keep the best of their answers and join them back."""
-        spot = ["latitude", "longitude", *(["place_group"] if self.grouped else [])]
-        spots = points.where(searched).select(*spot).distinct()
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k)
-        found = (
-            self._search(spots, self.cells.hint("merge"), F.lit(True))
-            .groupBy(*spot)
-            .agg(best.alias("neighbours"))
-        )
-        return points.join(materialize(found, "neighbours"), spot, "left").select(
-            *points.columns, F.when(searched, F.col("neighbours")).alias("neighbours")
-        )
+        spot = ["latitude", "longitude", "_searched", *(["place_group"] if self.grouped else [])]
+        marked = points.withColumn("_searched", F.coalesce(searched, F.lit(False)))
+        spots = materialize(marked.groupBy(*spot).agg(F.count("*").alias("_points")), "spots")
+        answers = self._search(spots.where("_searched"), self.cells.hint("merge"), F.lit(True))
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("_closest"))), 1, self.k).alias("_closest")
+        found = answers.unionByName(spots, allowMissingColumns=True).groupBy(*spots.columns).agg(best)
+        hashable = [f"`{name}`" for name, data_type in points.dtypes if "map<" not in data_type]
+        joined = join_groups(marked, materialize(found, "closest"), spot, size="_points", spread_by=hashable)
+        return joined.drop("_searched", "_points")
 
     def _search(self, points: DataFrame, cells: DataFrame, searched: Column) -> DataFrame:
-        """Try a point's cell at every level; each shard holds exactly one of them."""
-        offsets = [(F.col(name) - ORIGIN) / SPAN for name in ("latitude", "longitude")]
-        in_top_cell = (F.least(*offsets) >= 0) & (F.greatest(*offsets) < 1)
+        """Add ``_closest``. A point's cell is tried at every level; each shard holds exactly one of them."""
+        row, col = (f"({name} - {ORIGIN}D) / {SPAN}D * {2**DEPTH}" for name in ("latitude", "longitude"))
+        in_top_cell = F.expr(f"least({row}, {col}) >= 0 AND greatest({row}, {col}) < {2**DEPTH}")
         inside = searched & (on_globe() if self.spherical else in_top_cell)
-        row, col = (F.when(inside, F.floor(offset * 2**DEPTH)).otherwise(0) for offset in offsets)
-        levels = (
-            F.when(inside, F.sequence(F.lit(0), F.lit(DEPTH)))
-            .when(searched, F.array(F.lit(OUTSIDE)))
-            .otherwise(F.array(F.lit(_NOWHERE)))
-        )
-        level = F.col("_level")
-        coarse = (F.call_function("shiftright", F.col(name), DEPTH - level) for name in ("_row", "_col"))
-        matches = cell_number(level.cast("long"), *coarse) == F.col("cells.cell")
+        address = {
+            "_row": F.when(inside, F.expr(f"floor({row})")).otherwise(0),
+            "_col": F.when(inside, F.expr(f"floor({col})")).otherwise(0),
+            "_top": F.when(inside, 0).when(searched, OUTSIDE).otherwise(NOWHERE),
+        }
+        levels = f"explode(if(_top = 0, sequence(0, {DEPTH}), array(_top))) AS _level"
+        matches = f"""cells.cell = _level * {4**DEPTH}L
+            + shiftright(_row, {DEPTH} - _level) * {2**DEPTH} + shiftright(_col, {DEPTH} - _level)"""
         if self.grouped:
-            matches &= F.col("points.place_group").eqNullSafe(F.col("cells.place_group"))
+            matches += f" AND cells.place_group = if(_top = {NOWHERE}, 0, points.place_group)"
         return (
-            points.withColumns({"_row": row, "_col": col})
-            .withColumn("_level", F.explode(levels))
+            points.withColumns(address)
+            .selectExpr("*", levels)
             .alias("points")
-            .join(cells.alias("cells"), matches)
-            .select("points.*", self._closest_listed().alias("neighbours"))
-            .drop("_row", "_col", "_level")
+            .join(cells.alias("cells"), F.expr(matches))
+            .selectExpr("points.* EXCEPT (_row, _col, _top, _level)", f"{self._closest_listed()} AS _closest")
         )
 
-    def _closest_listed(self) -> Column:
-        latitude, longitude = F.col("latitude"), F.col("longitude")
-
-        def measure(lat: Column, lon: Column) -> Column:
-            if self.spherical:
-                return great_circle_km(latitude, longitude, lat, lon)
-            return F.pow(latitude - lat, 2) + F.pow(longitude - lon, 2)
-
-        def neighbour(entry: Column) -> Column:
-            distance = entry["0"] if self.spherical else F.sqrt(entry["0"])
-            return F.struct(distance.alias("distance"), entry["ids"].alias("place_id"))
-
-        listed = F.arrays_zip(F.zip_with("cells.lats", "cells.lons", measure), F.col("cells.ids"))
-        closest = F.array(F.array_min(listed)) if self.k == 1 else F.slice(F.sort_array(listed), 1, self.k)
-        return F.when(F.col("cells.ids").isNotNull(), F.transform(closest, neighbour))
+    def _closest_listed(self) -> str:
+        measure = great_circle_sql("latitude", "longitude", "lat", "lon") if self.spherical else _SQUARED_DEGREES
+        listed = f"arrays_zip(zip_with(cells.lats, cells.lons, (lat, lon) -> {measure}), cells.ids)"
+        closest = f"array(array_min({listed}))" if self.k == 1 else f"slice(sort_array({listed}), 1, {self.k})"
+        return f"if(size(cells.ids) > 0, cast({closest} AS array<struct<measure double, place_id long>>), NULL)"

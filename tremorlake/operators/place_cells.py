@@ -17,10 +17,11 @@ import pyarrow as pa
 # like -999, and placed so that the globe falls into a single cell three levels down.
 ORIGIN, SPAN = -1728.0, 3072.0
 DEPTH = 20
-LIST_LENGTH = 32
+LIST_LENGTH = 16
 
-# The level of the one cell that lists every place, for points beyond the top cell.
-OUTSIDE = -1
+# Two levels with one cell each: it lists every place for points beyond the top cell, and none for points
+# that are not to be searched.
+OUTSIDE, NOWHERE = -1, -2
 
 
 class _Cells(NamedTuple):
@@ -37,11 +38,6 @@ class _Cells(NamedTuple):
         return _Cells(self.group[chosen], self.row[chosen], self.col[chosen], self.size[chosen], members)
 
 
-def cell_number(level, row, col):
-    """One number for a cell; takes Spark columns as well as arrays."""
-    return (level * 2**DEPTH + row) * 2**DEPTH + col
-
-
 def _axes(lat: np.ndarray, lon: np.ndarray, spherical: bool) -> list[np.ndarray]:
     if not spherical:
         return [lat, lon]
@@ -82,21 +78,32 @@ def _strike_off(cells: _Cells, side: float, places: list[np.ndarray], spherical:
     return cells._replace(size=np.add.reduceat(keep, starts, dtype=np.int64), members=cells.members[keep])
 
 
+def _first_on_each_spot(shard: pa.Table, k: int) -> pa.Table:
+    """Of places that share their coordinates, only the ``k`` with the lowest ids can ever be chosen."""
+    spot = ("place_group", "lat", "lon")
+    shard = shard.sort_by([(name, "ascending") for name in (*spot, "place_id")])
+    keep = np.arange(len(shard)) < k
+    for values in (shard[name].to_numpy() for name in spot):
+        keep[k:] |= values[k:] != values[:-k]
+    return shard.filter(keep)
+
+
 def list_candidates(shard: pa.Table, spherical: bool, k: int) -> pa.Table:
     """Cover the map, once per ``place_group``, with cells that list their possible ``k`` nearest places."""
-    shard = shard.sort_by("place_group")
+    shard = _first_on_each_spot(shard, k)
     ids, lat, lon = (shard[name].to_numpy() for name in ("place_id", "lat", "lon"))
 
     def as_table(cells: _Cells, level: int) -> pa.Table:
         offsets = pa.array(np.append(0, np.cumsum(cells.size)), pa.int32())
         lists = [pa.ListArray.from_arrays(offsets, values[cells.members]) for values in (ids, lat, lon)]
-        columns = [cells.group, cell_number(level, cells.row, cells.col), *lists]
+        columns = [cells.group, (level * 2**DEPTH + cells.row) * 2**DEPTH + cells.col, *lists]
         return pa.table(columns, names=["place_group", "cell", "ids", "lats", "lons"])
 
     groups, sizes = np.unique(shard["place_group"].to_numpy(), return_counts=True)
     cells = _Cells(groups, np.zeros_like(groups), np.zeros_like(groups), sizes, np.arange(len(ids)))
     places = _axes(lat, lon, spherical)
-    finished = [as_table(cells, OUTSIDE)]
+    zero = np.zeros(1, np.int64)
+    finished = [as_table(cells, OUTSIDE), as_table(_Cells(zero, zero, zero, zero, zero[:0]), NOWHERE)]
     for level in range(DEPTH + 1):
         short = (cells.size <= LIST_LENGTH + 4 * (k - 1)) | (level == DEPTH)
         finished.append(as_table(cells.where(short), level))

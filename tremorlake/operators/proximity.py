@@ -31,13 +31,12 @@ Aggregate = Callable[[Column], Column]
 
 def locate(events: DataFrame, *columns: Column | str) -> DataFrame:
     """The events that lie on the globe: ``columns``, latitude, longitude, x, y, z and ``time``."""
-    axes = unit_vector(F.col("latitude"), F.col("longitude"))
     return events.where(on_globe()).select(
         *columns,
         "latitude",
         "longitude",
-        *(axis.alias(name) for name, axis in axes.items()),
-        epoch_micros(F.col("date_time")).alias("time"),
+        *(axis.alias(name) for name, axis in unit_vector().items()),
+        epoch_micros().alias("time"),
     )
 
 

@@ -26,7 +26,7 @@ def steps_from_bronze(
     load_silver(spark, bronze_path, names.silver, geocoder)
     yield names.silver
     silver = read_silver(spark, names.silver)
-    load_detail(silver, names.detail)
+    load_detail(silver, names.detail, regroup=False)
     yield names.detail
     load_stats(silver, names.stats)
     yield names.stats

@@ -10,7 +10,7 @@ from tremorlake import schemas
 from tremorlake.operators.cleaning import conform, null_non_finite
 from tremorlake.operators.country_stats import classify, country_stats
 from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, detail_table, stats_table
-from tremorlake.sources.tables import create_namespace, quote_name
+from tremorlake.sources.tables import YEAR, create_namespace, quote_name
 
 EVENTS_WITH_COUNTRY_STATS = """
 SELECT event.id, event.country, event.magnitude, event.mag_class,
@@ -32,10 +32,10 @@ def read_silver(spark: SparkSession, table_name: str) -> DataFrame:
     return null_non_finite(conform(spark.table(quote_name(table_name)), schemas.SILVER))
 
 
-def load_detail(silver: DataFrame, table_name: str) -> DataFrame:
-    """Classify events and upsert them into the detail table, by id."""
+def load_detail(silver: DataFrame, table_name: str, *, regroup: bool = True) -> DataFrame:
+    """Classify events and upsert them into the detail table, by id. See ``KeyedTable.upsert`` for ``regroup``."""
     table = detail_table(silver.sparkSession, table_name)
-    table.upsert(classify(silver), cache=False)
+    table.upsert(classify(silver), regroup=regroup)
     return table.read()
 
 
@@ -53,7 +53,8 @@ def load_stats(silver: DataFrame, table_name: str) -> DataFrame:
 def load_gold(spark: SparkSession, names: TableNames = DEFAULT_NAMES) -> Gold:
     """Bring both gold tables up to date with the silver table. Running it again changes nothing."""
     silver = read_silver(spark, names.silver)
-    return Gold(load_detail(silver, names.detail), load_stats(silver, names.stats))
+    by_year = YEAR in spark.table(quote_name(names.silver)).columns
+    return Gold(load_detail(silver, names.detail, regroup=not by_year), load_stats(silver, names.stats))
 
 
 def serve_gold(spark: SparkSession, stored: TableNames, served: TableNames = DEFAULT_NAMES) -> None:

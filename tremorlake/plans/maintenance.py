@@ -13,8 +13,7 @@ from tremorlake.functions.numbers import finite
 from tremorlake.functions.times import parse_event_time
 from tremorlake.operators.cleaning import conform, null_non_finite
 from tremorlake.operators.keyed import first_per_key
-from tremorlake.sources.files import escape_glob
-from tremorlake.sources.scratch import write_parquet
+from tremorlake.sources.parquet import read_parquet, write_parquet
 from tremorlake.sources.tables import YEAR
 
 
@@ -34,14 +33,14 @@ class Rekeyed(NamedTuple):
 
 def report_faults() -> Column:
     """All that is wrong with one report, separated by commas; empty for a valid one."""
-    magnitude, date_time = finite(F.col("magnitude")), F.col("date_time")
+    magnitude, date_time = finite("magnitude"), F.col("date_time")
     faults = {
         "missing_magnitude": magnitude.isNull(),
         "missing_date_time": date_time.isNull(),
-        "missing_latitude": finite(F.col("latitude")).isNull(),
-        "missing_longitude": finite(F.col("longitude")).isNull(),
+        "missing_latitude": finite("latitude").isNull(),
+        "missing_longitude": finite("longitude").isNull(),
         "nonpositive_magnitude": magnitude <= 0,
-        "bad_date": date_time.isNotNull() & parse_event_time(date_time).isNull(),
+        "bad_date": date_time.isNotNull() & parse_event_time().isNull(),
     }
     return F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items()))
 
@@ -60,7 +59,7 @@ def export_by_year(silver: DataFrame, path: str) -> DataFrame:
     rows = null_non_finite(conform(silver, schemas.SILVER)).withColumn(YEAR, F.year("date_time"))
     writer = rows.hint("rebalance", YEAR).write.partitionBy(YEAR).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(path)
-    return silver.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return read_parquet(silver.sparkSession, path, rows.schema)
 
 
 def describe_export(exported: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def id_repairs(silver: DataFrame) -> DataFrame:
 
     Of the rows of one event, the one already stored under the right id survives, or else the lowest id.
     """
-    ids = silver.select(F.col("id").alias("old_id"), event_id(F.col("date_time")).alias("new_id"))
+    ids = silver.select(F.col("id").alias("old_id"), event_id().alias("new_id"))
     misfits = ids.where(F.col("old_id") != F.col("new_id"))
     taken = ids.where(F.col("old_id") == F.col("new_id")).select(F.col("old_id").alias("new_id"))
     heirs = first_per_key(misfits, ["new_id"], ["old_id"]).join(taken, "new_id", "left_anti")

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
+MAX_LOG_LINES = 1000
+
 
 def log_rejections(rejected: DataFrame, name: str) -> None:
-    """Log one warning per row, with its ``name`` column and ``reason``, a partition at a time."""
-    for row in rejected.select(name, "reason").toLocalIterator():
+    """Log a warning per row, with its ``name`` column and ``reason``. The jobs also return the whole list."""
+    listed = rejected.select(name, "reason").take(MAX_LOG_LINES + 1)
+    for row in listed[:MAX_LOG_LINES]:
         log.warning("Rejected %s: %s", *row)
+    if len(listed) > MAX_LOG_LINES:
+        log.warning("%d more were rejected; the job's result lists them all.", rejected.count() - MAX_LOG_LINES)

@@ -14,6 +14,7 @@ from tremorlake.operators.cleaning import Ordering
 from tremorlake.operators.geocoding import UNRESOLVED, Geocoder
 from tremorlake.plans.layers import silver_table
 from tremorlake.plans.rejections import log_rejections
+from tremorlake.sources.scratch import observed
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ class ObservedBatch:
 
     def report(self) -> BatchMetrics:
         """Log and return the counts. The rows must have been written first."""
-        counts = self._observation.get
+        counts = observed(self._observation, rows=0, unresolved=0)
         metrics = BatchMetrics(counts["rows"], len(self.rows.drop("origin").columns), counts["unresolved"])
         log.info("The batch has %d rows and %d columns.", metrics.rows, metrics.columns)
         if metrics.unresolved_locations:

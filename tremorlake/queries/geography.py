@@ -9,7 +9,8 @@ from tremorlake.plans.silver import ObservedBatch
 from tremorlake.queries import sql_parts as sql
 from tremorlake.queries.workspace import geocoder_of
 from tremorlake.sources.datasets import Dataset
-from tremorlake.sources.scratch import materialize, scratch_path, write_parquet
+from tremorlake.sources.parquet import write_parquet
+from tremorlake.sources.scratch import materialize, scratch_path
 
 _LOCATABLE = "locatable AS (SELECT * FROM quake_reports WHERE isfinite(latitude) AND isfinite(longitude))"
 

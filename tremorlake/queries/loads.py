@@ -22,7 +22,8 @@ from tremorlake.queries.workspace import (
 from tremorlake.schemas import SOURCE_COLUMNS
 from tremorlake.sources.database import Database
 from tremorlake.sources.datasets import Dataset
-from tremorlake.sources.scratch import scratch_path, write_parquet
+from tremorlake.sources.parquet import write_parquet
+from tremorlake.sources.scratch import scratch_path
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ PARSE_EVENT_TIME_SQL = f"SELECT report_id, {sql.EVENT_TIME} AS date_time FROM qu
 
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's time as it is spelled inside its id."""
-    return Dataset(spark, data_dir).catalog.select("id", times.format_event_time(F.col("date_time")).alias("time_text"))
+    return Dataset(spark, data_dir).catalog.select("id", times.format_event_time().alias("time_text"))
 
 
 FORMAT_EVENT_TIME_SQL = "SELECT id, strftime(date_time, '%Y-%m-%d %H:%M') AS time_text FROM quake_catalog"
@@ -114,7 +114,7 @@ CONFORM_SCHEMA_SQL = f"WITH {sql.VALID_EVENTS} SELECT id, {sql.COLUMNS} FROM val
 def _looked_up(data: Dataset, column: str) -> DataFrame:
     index = geocoder_of(data).index
     details = data.places.join(data.countries, "cc", "left").select("place_id", "cc", column)
-    return index.with_place(places.with_coordinates(data.reports), details).select("report_id", "cc", column)
+    return index.join_nearest(places.with_coordinates(data.reports), details).select("report_id", "cc", column)
 
 
 def continent_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

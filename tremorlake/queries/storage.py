@@ -21,7 +21,8 @@ from tremorlake.queries.workspace import (
 from tremorlake.schemas import SOURCE_COLUMNS
 from tremorlake.sources.csv_files import scan_folder
 from tremorlake.sources.datasets import Dataset
-from tremorlake.sources.scratch import materialize, scratch_path, write_parquet
+from tremorlake.sources.parquet import write_parquet
+from tremorlake.sources.scratch import materialize, scratch_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -46,7 +47,9 @@ SOURCE = schema_of(
     country=TEXT,
 )
 SOURCE_COLUMNS = tuple(SOURCE.names)
-NUMERIC_COLUMNS = tuple(field.name for field in SOURCE if field.dataType != TEXT)
+DOUBLE_COLUMNS = tuple(field.name for field in SOURCE if field.dataType == DOUBLE)
+INT_COLUMNS = tuple(field.name for field in SOURCE if field.dataType == INT)
+NUMERIC_COLUMNS = DOUBLE_COLUMNS + INT_COLUMNS
 
 # Header names that deliveries spell differently from the tables.
 RENAMED_COLUMNS = {"magType": "mag_type"}
@@ -68,3 +71,8 @@ COUNTRY_STATS = schema_of(
     min_magnitude=DOUBLE,
     tsunami_count=LONG,
 )
+
+CSV_LINES = schema_of(file_id=LONG, line_no=LONG, line_text=TEXT)
+PLACES = schema_of(place_id=LONG, lat=DOUBLE, lon=DOUBLE, name=TEXT, admin1=TEXT, cc=TEXT)
+PLACE_UPDATES = schema_of(schema_of(update_id=LONG), PLACES, removed=BooleanType())
+COUNTRIES = schema_of(cc=TEXT, country_name=TEXT, continent_code=TEXT)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import measure
+from tremorlake.operators.joins import BROADCAST_KEYS, measure
 from tremorlake.sources.scratch import cached
 
 
@@ -50,7 +50,7 @@ def numbered_lines(located: DataFrame) -> Iterator[DataFrame]:
             .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
             .select("source_file", "split_start", (so_far - F.col("last_position")).alias("offset"))
         )
-        yield scanned.join(measure(splits).join_side, ["source_file", "split_start"]).select(
+        yield scanned.join(measure(splits, BROADCAST_KEYS).join_side, ["source_file", "split_start"]).select(
             "source_file", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
         )
 

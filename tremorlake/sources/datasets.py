@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake import schemas
+from tremorlake.sources.parquet import read_parquet
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -27,29 +30,29 @@ class Dataset:
     @cached_property
     def reports(self) -> DataFrame:
         """Raw reports: report_id, the source columns and the ingest_timestamp of their delivery."""
-        return self.spark.read.parquet(self.reports_path)
+        return read_parquet(self.spark, self.reports_path, schemas.REPORTS)
 
     @cached_property
     def csv_lines(self) -> DataFrame:
         """The archive of delivered CSV files: file_id, line_no and line_text."""
-        return self.spark.read.parquet(self.path("quake_csv_lines"))
+        return read_parquet(self.spark, self.path("quake_csv_lines"), schemas.CSV_LINES)
 
     @cached_property
     def catalog(self) -> DataFrame:
         """Silver as earlier loads left it."""
-        return self.spark.read.parquet(self.path("quake_catalog"))
+        return read_parquet(self.spark, self.path("quake_catalog"), schemas.SILVER)
 
     @cached_property
     def places(self) -> DataFrame:
         """The gazetteer: place_id, lat, lon, name, admin1 and cc."""
-        return self.spark.read.parquet(self.path("places"))
+        return read_parquet(self.spark, self.path("places"), schemas.PLACES)
 
     @cached_property
     def place_updates(self) -> DataFrame:
         """Changes to the gazetteer: update_id, a place's columns and whether it is removed."""
-        return self.spark.read.parquet(self.path("place_updates"))
+        return read_parquet(self.spark, self.path("place_updates"), schemas.PLACE_UPDATES)
 
     @cached_property
     def countries(self) -> DataFrame:
         """The lookup from cc to country_name and continent_code."""
-        return self.spark.read.parquet(self.path("countries"))
+        return read_parquet(self.spark, self.path("countries"), schemas.COUNTRIES)

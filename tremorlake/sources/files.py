@@ -30,6 +30,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
+    file_system, target = _resolve(spark, path)
+    file_system.createNewFile(target)
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     file_system, target = _resolve(spark, path)

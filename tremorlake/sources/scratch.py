@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.sources import files
+from tremorlake.sources.parquet import write_parquet
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,12 +46,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet folder at ``path``, creating its parents, and return the rows read back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))
-
-
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute rows once and cut their lineage.
 
@@ -62,7 +58,12 @@ def materialize_counted(rows: DataFrame, label: str = "step") -> tuple[DataFrame
     """``materialize``, together with the number of rows, which is counted during the write."""
     observation = Observation()
     stored = materialize(rows.observe(observation, F.count("*").alias("rows")), label)
-    return stored, observation.get["rows"]
+    return stored, observed(observation, rows=0)["rows"]
+
+
+def observed(observation: Observation, **if_empty: Any) -> dict[str, Any]:
+    """An observation's values, or ``if_empty`` where Spark skipped it because it knew there were no rows."""
+    return observation.get if observation._jo.getRow().size() else if_empty
 
 
 @contextmanager

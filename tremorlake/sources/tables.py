@@ -1,41 +1,46 @@
 """Catalog tables of plain Parquet that can be upserted safely.
 
 Spark has no MERGE for Parquet, and overwriting a folder that a job also reads loses data when the job
-fails. So an upsert writes the merged rows to a new version folder and only then points the catalog
-there. Tables of events are partitioned by year, and only the years that a batch touches are rewritten.
+fails. So an upsert writes to a new version folder and only then points the catalog there. Tables of
+events are partitioned by year, and only the years that a batch touches are rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.operators import keyed
 from tremorlake.operators.cleaning import conform
+from tremorlake.operators.joins import BROADCAST_KEYS
 from tremorlake.sources import files
-from tremorlake.sources.scratch import cached
+from tremorlake.sources.parquet import read_parquet
+from tremorlake.sources.scratch import materialize, observed
 
 YEAR = "event_year"
 
+# The empty version that a table starts with, and the file that marks a version as completely written.
+_FIRST_VERSION = "v00000000"
+_COMPLETE = "_COMPLETE"
+
 
 def quote_name(name: str) -> str:
     """A dotted table or namespace name, safe to put into SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _quote_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(path: str) -> str:
+    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a namespace if it is absent, by default in the session's warehouse folder."""
-    where = f" LOCATION {_quote_text(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)}{where}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} {_location(location) if location else ''}")
 
 
 @dataclass(frozen=True)
@@ -54,21 +59,26 @@ class KeyedTable:
     time_column: str | None = None
 
     def create(self) -> KeyedTable:
-        """Create namespace and table if absent. A catalog that is new takes over what earlier runs stored."""
-        create_namespace(self.spark, self.name.rpartition(".")[0])
-        if self.spark.catalog.tableExists(quote_name(self.name)):
+        """Create namespace, table and columns where absent. A new catalog takes over what earlier runs stored."""
+        namespace, _, table = self.name.rpartition(".")
+        if not namespace or not table:
+            raise ValueError(f"not a namespace.table name: {self.name!r}")
+        create_namespace(self.spark, namespace)
+        if self.spark.catalog.tableExists(self._sql_name):
+            present = self._stored().columns
+            if absent := StructType([column for column in self.schema if column.name not in present]):
+                self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({absent.toDDL()})")
             return self
-        empty = f"{self.folder}/{self._version(0)}"
-        files.make_folder(self.spark, empty)
+        files.make_folder(self.spark, f"{self.folder}/{_FIRST_VERSION}")
         partitioning = f"PARTITIONED BY ({YEAR} INT)" if self.time_column else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({self.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_quote_text(empty)}"
+            f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({self.schema.toDDL()}) "
+            f"USING parquet {partitioning} {_location(f'{self.folder}/{_FIRST_VERSION}')}"
         )
         self._point_at(self._current_folders())
         return self
 
-    @property
+    @cached_property
     def folder(self) -> str:
         """Where the table's versions lie: inside its namespace's location."""
         namespace, _, table = self.name.rpartition(".")
@@ -77,94 +87,116 @@ class KeyedTable:
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The declared columns of all rows, or of some years' rows."""
-        rows = self.spark.table(quote_name(self.name))
-        return (rows if years is None else rows.where(F.col(YEAR).isin(*years))).select(*self.schema.names)
+        rows = self._stored()
+        return conform(rows if years is None else rows.where(F.col(YEAR).isin(*years)), self.schema)
 
-    def upsert(self, rows: DataFrame, *, merge: keyed.Merge = keyed.upsert, cache: bool = True) -> list[int]:
-        """Insert rows and replace the stored rows of their keys; return the years that were written.
+    def upsert(self, rows: DataFrame, *, regroup: bool = True) -> list[int]:
+        """Insert rows, one per key, and replace the stored rows of their keys; return the years rewritten.
 
-        ``merge(stored, incoming, key)`` may choose the winners differently. Turn ``cache`` off for rows
-        that are as cheap to read again as to keep.
+        The rows are computed once. They are shuffled by year to keep the files large, which ``regroup``
+        turns off for rows that come straight from another table partitioned by year.
         """
         rows = conform(rows, self.schema)
-        if self._is_new():
-            return self._write(rows)
-        with cached(rows) if cache else nullcontext(rows) as incoming:
-            if not self.time_column:
-                return self._write(merge(self.read(), incoming, self.key))
-            gaining, only_losing = self._years_touched(incoming)
-            if not gaining:
-                return []
-            return self._write(merge(self.read(gaining + only_losing), incoming, self.key), only_losing)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only rows."""
-        self._write(conform(rows, self.schema), self._years() if self.time_column else ())
+        if not self.time_column:
+            stored = self.read()
+            return self.replace(keyed.upsert(stored, rows, self.key) if stored.inputFiles() else rows)
+        version = self._new_version()
+        self._append(version, rows, regroup)
+        if self._years() and self._folders_in(version):
+            self._carry_over(version)
+        return self._commit(version)
+
+    def replace(self, rows: DataFrame) -> list[int]:
+        """Make ``rows`` the table's only rows; return the years rewritten."""
+        version = self._new_version()
+        self._append(version, conform(rows, self.schema), regroup=True)
+        self._claim(version, self._years())
+        return self._commit(version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Once their last reader is done, they can be expired."""
-        unused = set(self._written_folders()) - set(self._current_folders())
+        unused = set(self._folders_in("v[0-9]*")) - {_FIRST_VERSION, *self._current_folders()}
         return [f"{self.folder}/{folder}" for folder in sorted(unused)]
 
-    @staticmethod
-    def _version(number: int) -> str:
-        return f"v{number:08d}"
-
-    def _years(self) -> list[int]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
-        return [_year_of(row.partition) for row in listed]
-
-    def _is_new(self) -> bool:
-        return not (self._years() if self.time_column else self.read().inputFiles())
-
-    def _years_touched(self, incoming: DataFrame) -> tuple[list[int], list[int]]:
-        """The years of the incoming rows, and any others in which their keys are stored at present."""
-        stored = self.spark.table(quote_name(self.name))
-        replaced = stored.join(incoming.select(*self.key), list(self.key), "left_semi")
-        years = (
-            incoming.select(F.year(self.time_column).alias(YEAR), F.lit(True).alias("gains"))
-            .union(replaced.select(YEAR, F.lit(False)))
-            .groupBy(YEAR)
-            .agg(F.bool_or("gains"))
-            .collect()
-        )
-        return [year for year, gains in years if gains], [year for year, gains in years if not gains]
-
-    def _write(self, rows: DataFrame, maybe_emptied: Sequence[int] = ()) -> list[int]:
-        folder = self.folder
-        taken = files.find(self.spark, folder, "v[0-9]*")
-        version = self._version(max((int(name[1:]) for name in taken), default=0) + 1)
-        for year in maybe_emptied:
-            files.make_folder(self.spark, f"{folder}/{version}/{YEAR}={year}")
+    @property
+    def _sql_name(self) -> str:
+        return quote_name(self.name)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self._sql_name)
+
+    def _years(self) -> set[int]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect() if self.time_column else ()
+        return {_year_of(row.partition) for row in listed}
+
+    def _new_version(self) -> str:
+        return f"v{int(max(files.find(self.spark, self.folder, 'v[0-9]*'), default=_FIRST_VERSION)[1:]) + 1:08d}"
+
+    def _append(self, version: str, rows: DataFrame, regroup: bool) -> None:
+        writer = rows.write
         if self.time_column:
-            writer = rows.withColumn(YEAR, F.year(self.time_column)).hint("rebalance", YEAR).write.partitionBy(YEAR)
-        else:
-            writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").parquet(f"{folder}/{version}")
-        written = self._written_folders(version)
+            rows = rows.withColumn(YEAR, F.year(self.time_column))
+            writer = (rows.hint("rebalance", YEAR) if regroup else rows).write.partitionBy(YEAR)
+        writer.mode("append").parquet(f"{self.folder}/{version}")
+
+    def _claim(self, version: str, years: Iterable[int]) -> None:
+        """Have the version take over these years, even those for which it has no rows."""
+        for year in years:
+            files.make_folder(self.spark, f"{self.folder}/{version}/{YEAR}={year}")
+
+    def _carry_over(self, version: str) -> None:
+        """Add to a version's new rows the stored rows that they don't replace, in the years that they touch.
+
+        Only keys are shuffled to find the replaced rows. While these are few enough to broadcast, the
+        other stored rows go from file to file without a shuffle.
+        """
+        stored, key = self._stored(), list(self.key)
+        incoming = read_parquet(self.spark, f"{self.folder}/{version}", self.schema).selectExpr(*key, "true AS hit")
+        census = Observation()
+        compared = (
+            stored.select(*key, YEAR)
+            .join(incoming, key, "left")
+            .observe(
+                census,
+                F.expr("count(hit) AS replaced"),
+                F.expr(f"collect_set(if(hit, {YEAR}, NULL)) AS losing"),
+                F.expr(f"collect_set(if(hit, NULL, {YEAR})) AS keeping"),
+            )
+        )
+        replaced = materialize(compared.where("hit").select(*key), "replaced")
+        found = observed(census, replaced=0, losing=[], keeping=[])
+        self._claim(version, found["losing"])
+        touched = {_year_of(folder) for folder in self._folders_in(version)}
+        if years := touched.intersection(found["keeping"]):
+            few = found["replaced"] <= BROADCAST_KEYS
+            kept = stored.where(F.col(YEAR).isin(*years))
+            self._append(version, kept.join(F.broadcast(replaced) if few else replaced, key, "left_anti"), not few)
+
+    def _commit(self, version: str) -> list[int]:
+        files.touch(self.spark, f"{self.folder}/{version}/{_COMPLETE}")
+        written = self._folders_in(version)
         self._point_at(written)
-        return [_year_of(name) for name in written] if self.time_column else []
+        return sorted(map(_year_of, written)) if self.time_column else []
 
-    def _written_folders(self, version: str = "v[0-9]*") -> list[str]:
-        return files.find(self.spark, self.folder, f"{version}/{YEAR}=*" if self.time_column else version)
+    def _folders_in(self, versions: str) -> list[str]:
+        return files.find(self.spark, self.folder, f"{versions}/{YEAR}=*" if self.time_column else versions)
 
     def _current_folders(self) -> list[str]:
         """The newest completely written folder of each year, or of the whole table."""
-        complete = {path.partition("/")[0] for path in files.find(self.spark, self.folder, "v[0-9]*/_SUCCESS")}
+        complete = {path.partition("/")[0] for path in files.find(self.spark, self.folder, f"v[0-9]*/{_COMPLETE}")}
         newest = {}
-        for folder in self._written_folders():
+        for folder in self._folders_in("v[0-9]*") if complete else ():
             version, _, year = folder.partition("/")
-            if version in complete or version == self._version(0):
+            if version in complete:
                 newest[year] = folder
         return list(newest.values())
 
     def _point_at(self, folders: Sequence[str]) -> None:
-        alter, root = f"ALTER TABLE {quote_name(self.name)}", self.folder
-        known = set(self._years()) if self.time_column and folders else set()
+        alter = f"ALTER TABLE {self._sql_name}"
+        known = self._years() if folders else set()
         added = []
         for folder in folders:
-            location = f"LOCATION {_quote_text(f'{root}/{folder}')}"
+            location = _location(f"{self.folder}/{folder}")
             if not self.time_column:
                 self.spark.sql(f"{alter} SET {location}")
             elif _year_of(folder) in known:

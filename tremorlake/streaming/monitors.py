@@ -5,6 +5,10 @@ Each counts an event once, however often and however late it is reported.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from tremorlake.operators.country_stats import classify
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.nearest import PlaceIndex
 from tremorlake.schemas import DOUBLE, INT, LONG, NATURAL_KEY, TEXT, TIME, schema_of
-from tremorlake.sources.files import escape_glob
+from tremorlake.sources.parquet import read_parquet
 from tremorlake.sources.tables import KeyedTable
 from tremorlake.streaming.batch_folders import BatchFolders
 from tremorlake.streaming.runner import StreamJob
@@ -35,25 +39,25 @@ ALERTS = schema_of(
 WINDOWS = schema_of(window_start=TIME, mag_class=TEXT, event_count=LONG, max_magnitude=DOUBLE)
 BURSTS = schema_of(cell_row=INT, cell_col=INT, first_time=TIME, last_time=TIME, event_count=LONG, max_magnitude=DOUBLE)
 
-_SALTS = 256
-
 
 def first_sightings(valid: DataFrame) -> DataFrame:
     """Each event's natural key once, with the id of a report that brought it.
 
-    A stream's de-duplication doesn't combine rows before it shuffles them. The copies of a much resent
-    event are therefore first thinned out under many salts, and only the few survivors meet in one task.
+    A stream's de-duplication doesn't combine rows before it shuffles them, so all copies of a much resent
+    event would meet in one task. Every task therefore first drops the repeats among its own rows.
     """
     # State compares bytes, and adding zero makes -0.0 and 0.0 the same.
     position = {"north": F.col("latitude") + 0.0, "east": F.col("longitude") + 0.0}
     key = ["magnitude", "date_time", *position]
-    return (
-        valid.select(*NATURAL_KEY, "report_id")
-        .withColumns({**position, "salt": F.pmod(F.xxhash64("report_id"), F.lit(_SALTS))})
-        .dropDuplicates([*key, "salt"])
-        .dropDuplicates(key)
-        .select(*NATURAL_KEY, "report_id")
-    )
+
+    def drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    sightings = valid.select(*NATURAL_KEY, "report_id").withColumns(position)
+    return sightings.mapInArrow(drop_local_repeats, sightings.schema).dropDuplicates(key).drop(*position)
 
 
 def strong_event_alerts(reports: DataFrame, places: DataFrame, alerts_path: str) -> StreamJob:
@@ -119,11 +123,11 @@ def aftershock_pairs(reports: DataFrame, pairs_path: str, *, km: float = 50.0, w
 
     def events(wanted: DataFrame) -> DataFrame:
         sighted = first_sightings(valid_reports(wanted.where(on_globe())))
-        return with_id(sighted).withColumn("time", epoch_micros(F.col("date_time"))).drop("date_time", "report_id")
+        return with_id(sighted).withColumn("time", epoch_micros()).drop("date_time", "report_id")
 
     mains = grid.around(events(reports.where(F.col("magnitude") >= STRONG_FROM)), km, MINUTE, within)
     later = F.col("after.time") - F.col("main.time")
-    apart = great_circle_km(*(F.col(f"{side}.{name}") for side in ("main", "after") for name in NATURAL_KEY[2:]))
+    apart = great_circle_km("main.latitude", "main.longitude", "after.latitude", "after.longitude")
     pairs = (
         mains.alias("main")
         .join(grid.home(events(reports)).alias("after"), "bucket")
@@ -136,4 +140,4 @@ def aftershock_pairs(reports: DataFrame, pairs_path: str, *, km: float = 50.0, w
         )
     )
     writer = pairs.writeStream.format("parquet").option("path", pairs_path)
-    return StreamJob(spark, writer, lambda: spark.read.schema(pairs.schema).parquet(escape_glob(pairs_path)))
+    return StreamJob(spark, writer, lambda: read_parquet(spark, pairs_path, pairs.schema))

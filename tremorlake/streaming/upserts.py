@@ -15,7 +15,7 @@ from tremorlake import schemas
 from tremorlake.operators import cleaning
 from tremorlake.operators.country_stats import summarize_tallies, tally_magnitudes
 from tremorlake.operators.geocoding import Geocoder
-from tremorlake.operators.keyed import first_per_key, keep_first_by
+from tremorlake.operators.keyed import first_per_key, not_outranked
 from tremorlake.plans.layers import stats_table
 from tremorlake.schemas import DOUBLE, INT, LONG, NATURAL_KEY, TEXT, TIME, schema_of
 from tremorlake.sources.tables import YEAR, KeyedTable
@@ -28,9 +28,9 @@ _TALLIES = schema_of(event_year=INT, country=TEXT, magnitude=DOUBLE, events=LONG
 
 def _upsert_reports(table: KeyedTable, reports: DataFrame, geocoder: Geocoder) -> Sequence[int]:
     """Keep for each key the first report of the latest delivery; return the years that were touched."""
-    precedence = [F.desc("ingest_timestamp"), "report_id"]
-    winners = first_per_key(reports, table.key, precedence)
-    return table.upsert(geocoder.backfill(winners), merge=keep_first_by(precedence))
+    best = first_per_key(reports, table.key, [F.desc("ingest_timestamp"), "report_id"])
+    rank = F.struct("ingest_timestamp", F.bitwise_not("report_id"))
+    return table.upsert(geocoder.backfill(not_outranked(best, table.read(), table.key, rank)))
 
 
 def upsert_silver(reports: DataFrame, table_name: str, geocoder: Geocoder) -> StreamJob:
