@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.csv_fields import is_number
-from tremorlake.operators.csv_records import field_values, first_lines, join_headers, parse_headers, sorted_list
+from tremorlake.functions import csv_fields as csv
+from tremorlake.functions.evaluation import once
+from tremorlake.operators.csv_records import first_lines, join_headers, parse_headers
 from tremorlake.operators.joins import measure
 
 
@@ -16,7 +17,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         "file_id",
         F.array_join("names", ",").alias("column_names"),
         "missing_columns",
-        sorted_list("extra_names").alias("extra_columns"),
+        F.array_join(F.sort_array("extra_names"), ",").alias("extra_columns"),
         "record_count",
         (F.col("missing_columns") == "").alias("complete"),
     )
@@ -28,25 +29,26 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Whole numbers only make a bigint column if none is missing, and a column without any value is double.
     """
     headers = measure(parse_headers(first_lines(lines, "file_id")))
-    value = F.col("value")
-    well_formed = F.col("fields").isNotNull() & (F.size("fields") <= F.size("header"))
-    padded = F.transform("header", lambda _, position: F.get("fields", position))
+    kind = rf"""CASE WHEN NOT {csv.is_present("field")} THEN 'missing'
+        WHEN NOT {csv.is_number("field")} THEN 'text'
+        WHEN NOT contains(field, '.') AND field RLIKE r'\A[+-]?\d{{1,18}}\z' THEN 'whole' END"""
     counts = (
-        join_headers(lines, headers.join_side, "file_id")
-        .withColumn("fields", field_values())
-        .select("file_id", F.posexplode(F.when(well_formed, padded)).alias("position", "value"))
+        join_headers(lines.where(csv.is_well_quoted("line_text")), headers.join_side, "file_id")
+        .withColumn("fields", once(F.expr(csv.split_fields("line_text"))))
+        .where(F.size("fields") <= F.size("header"))
+        .select("file_id", F.posexplode("fields").alias("position", "field"))
+        .withColumn("kind", F.expr(kind))
         .groupBy("file_id", "position")
         .agg(
-            F.count("*").alias("records"),
-            F.count(value).alias("present"),
-            F.count_if(is_number(value)).alias("numbers"),
-            F.count_if(value.rlike(r"\A[+-]?\d{1,18}\z")).alias("integers"),
+            F.count("*").alias("fields"),
+            *(F.count_if(F.col("kind") == name).alias(name) for name in ("missing", "text", "whole")),
         )
     )
-    records, present = F.col("records"), F.col("present")
+    # Every record has a first field, so the largest count is that of the records.
+    records, present = F.max("fields").over(Window.partitionBy("file_id")), F.col("fields") - F.col("missing")
     inferred = (
-        F.when((records == 0) | (F.col("numbers") < present), "string")
-        .when(F.col("integers") == records, "bigint")
+        F.when((records == 0) | (F.col("text") > 0), "string")
+        .when(F.col("whole") == records, "bigint")
         .otherwise("double")
     )
     return (

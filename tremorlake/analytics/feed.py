@@ -66,7 +66,7 @@ def delivery_metrics(reports: DataFrame) -> DataFrame:
             F.min_by(needs_location(), "report_id").alias("no_location"),
         )
     )
-    survives = cleaning.has_key() & (F.col("magnitude") > 0)
+    survives = cleaning.is_usable()
     return (
         firsts.groupBy("ingest_timestamp")
         .agg(
@@ -86,10 +86,6 @@ def repeat_conflicts(reports: DataFrame) -> DataFrame:
     """The natural keys that were reported more than once, and the columns in which their reports disagree."""
     keyed = cleaning.null_non_finite(cleaning.drop_incomplete_keys(reports))
     others = sorted(set(SOURCE_COLUMNS) - set(NATURAL_KEY))
-
-    def varies(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-
     repeated = (
         keyed.groupBy(*NATURAL_KEY)
         .agg(
@@ -99,17 +95,19 @@ def repeat_conflicts(reports: DataFrame) -> DataFrame:
         )
         .where(F.col("report_count") > 1)
     )
-    versions = (
-        keyed.select(*SOURCE_COLUMNS)
+    # Values are only compared within one key, so a 64-bit digest can stand in for kilobytes of text.
+    varying = (F.expr(f"if(min({name}) < max({name}), '{name}', NULL)") for name in others)
+    conflicts = (
+        keyed.selectExpr(*NATURAL_KEY, *(f"xxhash64({name}) AS {name}" for name in others))
         .distinct()
         .groupBy(*NATURAL_KEY)
-        .agg(
-            F.count("*").alias("version_count"),
-            F.concat_ws(",", *(F.when(varies(name), name) for name in others)).alias("conflicting_fields"),
-        )
+        .agg(F.count("*").alias("version_count"), F.concat_ws(",", *varying).alias("conflicting_fields"))
+        .where(F.col("version_count") > 1)
     )
-    return repeated.join(versions, [*NATURAL_KEY]).select(
-        "first_report_id", *NATURAL_KEY, "report_count", "delivery_count", "version_count", "conflicting_fields"
+    return (
+        repeated.join(conflicts, [*NATURAL_KEY], "left")
+        .fillna({"version_count": 1, "conflicting_fields": ""})
+        .select("first_report_id", *NATURAL_KEY, "report_count", "delivery_count", "version_count", "conflicting_fields")
     )
 
 

@@ -1,4 +1,4 @@
-"""Fields and values of a CSV line.
+"""SQL expressions for the fields and values of a CSV line.
 
 Spark's CSV reader wants one header for all files, knows one missing-value token and silently mends
 broken quoting. Deliveries need the opposite on all three counts, so lines are split by expression.
@@ -6,8 +6,7 @@ broken quoting. Deliveries need the opposite on all three counts, so lines are s
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 from tremorlake.schemas import RENAMED_COLUMNS
 
@@ -34,45 +33,51 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# A field and its comma, directly after the one before; the second group is the text inside the quotes.
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_NEXT_FIELD = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^",]*+)\1,'
+# A field has no double quote, or is wrapped in them with inner ones doubled. Possessive quantifiers keep
+# the match linear and off the stack, however long a field is.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# No line holds a line break, so it can serve as a last field that only a well-quoted line gets through to.
-_END = "\n"
+# In a well-quoted line, a field and its comma; the group is the text without the wrapping quotes.
+_FIELD_TEXT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken."""
+def text_list(texts: Iterable[str]) -> str:
+    """Constant texts, none of which has a quote or backslash, as a list for ``IN`` or ``array``."""
+    return ", ".join(f"'{text}'" for text in texts)
 
-    def if_complete(found: Column) -> Column:
-        fields = F.transform(F.array_remove(found, _END), lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-        return F.when(F.try_element_at(found, F.lit(-1)) == _END, fields)
 
-    matched = F.regexp_extract_all(F.concat(line, F.lit(f",{_END},")), F.lit(_NEXT_FIELD), 2)
-    return F.transform(F.array(matched), if_complete)[0]
+def is_well_quoted(line: str) -> str:
+    """Whether a line consists of fields and commas."""
+    return rf"{line} RLIKE r'\A{FIELD}(?:,{FIELD})*+\z'"
 
 
-def unless_missing(field: Column) -> Column:
-    """The field, or null for a missing-value token."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+def split_fields(line: str) -> str:
+    """The fields of a well-quoted line, with their inner quotes still doubled."""
+    return f"regexp_extract_all({line} || ',', r'{_FIELD_TEXT}', 1)"
 
 
-def is_number(text: Column) -> Column:
-    """Whether text is a bare, finite decimal number. A cast alone would also take ``' 7'``, ``7d`` and ``0x7p0``."""
-    finite = F.coalesce(F.abs(text.try_cast("double")) < float("inf"), F.lit(False))
-    return ~text.rlike("[^-+.eE0-9]") & finite
+def unescaped(field: str) -> str:
+    """A field with its doubled quotes made single."""
+    return f"""replace({field}, '""', '"')"""
 
 
-def is_int(text: Column) -> Column:
-    """Whether text is a whole number within 32 bits; ``117.0`` is one."""
-    number = text.try_cast("double")
-    return is_number(text) & number.eqNullSafe(number.try_cast("int"))
+def is_present(field: str) -> str:
+    """Whether a field is there and isn't a missing-value token. Null counts as no."""
+    return f"{field} NOT IN ({text_list(MISSING_TOKENS)})"
 
 
-def normal_name(name: Column) -> Column:
+def is_number(field: str) -> str:
+    """Whether a field is a bare, finite decimal number. A cast alone would also take ``' 7'`` and ``7d``."""
+    return f"({field} NOT RLIKE '[^-+.eE0-9]' AND (abs(try_cast({field} AS double)) < double('inf')) IS TRUE)"
+
+
+def is_int(field: str) -> str:
+    """Whether a field is a whole number within 32 bits; ``117.0`` is one."""
+    number = f"try_cast({field} AS double)"
+    return f"({is_number(field)} AND {number} <=> try_cast({number} AS int))"
+
+
+def normal_name(field: str) -> str:
     """A header field as a column name: renamed if need be, lower case, underscores for spaces."""
-    normal = F.replace(F.lower(name), F.lit(" "), F.lit("_"))
-    for delivered, stored in RENAMED_COLUMNS.items():
-        normal = F.when(name == delivered, stored).otherwise(normal)
-    return normal
+    renamed = " ".join(f"WHEN '{delivered}' THEN '{stored}'" for delivered, stored in RENAMED_COLUMNS.items())
+    return f"CASE {field} {renamed} ELSE replace(lower({field}), ' ', '_') END"

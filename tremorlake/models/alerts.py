@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import ALERT_LEVELS
 from tremorlake.models import features
-from tremorlake.models.features import TRAINING_END, NothingToLearnError
+from tremorlake.models.features import TRAINING_END
 from tremorlake.models.intensity import fit_intensity, on_scale
 
 
 def _featured(events: DataFrame, training_end: datetime) -> DataFrame:
-    try:
-        expected = fit_intensity(events, training_end)
-    except NothingToLearnError:
-        expected = features.magnitude()
+    expected = fit_intensity(events, training_end)
     estimate = F.col("expected")
     best_guess = F.coalesce(on_scale("mmi"), (on_scale("cdi") + 2 * estimate) / 3, estimate)
     shaking, measured = F.col("shaking") - 5, on_scale("mmi").isNotNull().cast("double")
@@ -31,8 +28,12 @@ def impute_alerts(events: DataFrame, training_end: datetime = TRAINING_END) -> D
     levels, has_level = F.lit(list(ALERT_LEVELS)), F.col("alert").isin(*ALERT_LEVELS)
     featured = _featured(events, training_end)
     label = F.when(has_level, F.array_position(levels, F.col("alert")) - 1)
-    learner = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4, maxIter=50)
-    model = learner.fit(features.training_set(featured, label, training_end))
-    return model.transform(featured.where(~(features.is_before(training_end) & has_level))).select(
-        "id", "alert", has_level.alias("held_out"), levels[F.col("prediction").cast("int")].alias("predicted_alert")
-    )
+    training = features.training_set(featured, label, training_end)
+    unseen = featured.where(~(features.is_before(training_end) & has_level))
+    if training is None:
+        scored = unseen.withColumn("prediction", F.lit(0))
+    else:
+        learner = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4, maxIter=50)
+        scored = learner.fit(training).transform(unseen)
+    predicted = levels[F.col("prediction").cast("int")]
+    return scored.select("id", "alert", has_level.alias("held_out"), predicted.alias("predicted_alert"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,6 +15,8 @@ from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
 from tremorlake.functions.numbers import within
 from tremorlake.functions.times import time_literal
 
+log = logging.getLogger(__name__)
+
 # Models learn from the events before this time, and are judged on those from then on.
 TRAINING_END = datetime(2020, 1, 1)
 
@@ -21,10 +24,6 @@ _KM_PER_DEGREE = 111.2
 _USUAL_DEPTH_KM, _USUAL_STATION_DEGREES = 15.0, 1.0
 
 
-class NothingToLearnError(ValueError):
-    """No event has the label that a model needs."""
-
-
 def is_before(end: datetime) -> Column:
     """Whether an event belongs to the training period."""
     return F.col("date_time") < time_literal(end)
@@ -57,9 +56,10 @@ def with_features(events: DataFrame, inputs: Sequence[Column]) -> DataFrame:
     return events.withColumn("features", array_to_vector(F.array(*(value.cast("double") for value in inputs))))
 
 
-def training_set(featured: DataFrame, label: Column, end: datetime) -> DataFrame:
-    """The features and ``label`` of the events before ``end`` that have one. Fails if there are none."""
+def training_set(featured: DataFrame, label: Column, end: datetime) -> DataFrame | None:
+    """The features and ``label`` of the events before ``end`` that have one; None, and a warning, if none has."""
     rows = featured.where(is_before(end) & label.isNotNull()).select("features", label.cast("double").alias("label"))
     if rows.isEmpty():
-        raise NothingToLearnError(f"no labelled event before {end}")
+        log.warning("No event before %s is labelled, so the model falls back on a fixed guess.", end)
+        return None
     return rows

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import on_globe
 from tremorlake.models import features
-from tremorlake.models.features import NothingToLearnError
 from tremorlake.sources.scratch import materialize
 
 # Ages in days at the start of the week, and exponents a of an event's productivity 10^(a * magnitude).
 AGES = {"day": (1, 1), "week": (2, 7), "month": (8, 28)}
 EXPONENTS = {"gentle": 0.4, "steep": 1.0}
 
+RATES = """cell_row int, cell_col int, week_start date,
+    background_events double, triggered_events double, expected_events double, probability double"""
+
 _CELL = ["cell_row", "cell_col"]
 _CELLS_ON_GLOBE = 180 * 360
 _TRIGGERS = [f"{age}_{exponent}" for age, exponent in product(AGES, EXPONENTS)]
@@ -148,7 +150,7 @@ def forecast_week(
         known = known.where(F.to_date("date_time") < start)
     total, first, last = known.agg(F.count("*"), F.min("date_time"), F.max("date_time")).first()
     if not total:
-        raise NothingToLearnError("no event to fit the forecast to")
+        return Forecast(events.sparkSession.createDataFrame([], RATES), {})
     start = start or last.date() + timedelta(days=1)
 
     activity = materialize(_weekly_activity(known, start), "activity")

@@ -28,12 +28,17 @@ def _inputs() -> list[Column]:
 
 
 def fit_intensity(events: DataFrame, training_end: datetime = TRAINING_END) -> Column:
-    """Fit the law by least squares, in one pass, and return it as an expression over an event's columns."""
-    inputs = _inputs()
+    """Fit the law by least squares, in one pass, and return it as an expression over an event's columns.
+
+    With nothing to learn from, the intensity is taken to equal the magnitude.
+    """
+    inputs, estimate = _inputs(), features.magnitude()
     training = features.training_set(features.with_features(events, inputs), on_scale("mmi"), training_end)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-    terms = (value.cast("double") * float(weight) for value, weight in zip(inputs, model.coefficients))
-    return F.least(F.greatest(sum(terms, F.lit(model.intercept)), F.lit(LOWEST)), F.lit(HIGHEST))
+    if training is not None:
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
+        terms = (value.cast("double") * float(weight) for value, weight in zip(inputs, model.coefficients))
+        estimate = sum(terms, F.lit(model.intercept))
+    return F.least(F.greatest(estimate, F.lit(LOWEST)), F.lit(HIGHEST))
 
 
 def estimate_intensity(events: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:

@@ -7,6 +7,7 @@ that is fine alone and contradicts the others, like violent shaking from a tiny
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -38,13 +39,16 @@ class UsualEvents:
 
     @classmethod
     def fit(cls, events: DataFrame) -> UsualEvents:
-        """Learn from all plausible values in one pass; each covariance uses the events that have both."""
+        """Learn from all plausible values in two passes; each covariance uses the events that have both."""
         scaled = events.select(*(_scaled(name, within(name, *_RANGES[name])).alias(name) for name in MEASUREMENTS))
-        pairs = combinations_with_replacement(MEASUREMENTS, 2)
-        moments = scaled.agg(F.array(*map(F.avg, MEASUREMENTS)), F.array(*(F.covar_pop(*pair) for pair in pairs)))
-        mean, upper = (np.nan_to_num(np.array(values, float)) for values in moments.first())
+
+        def averages(terms: Iterable[str]) -> np.ndarray:
+            return np.array(scaled.selectExpr(*(f"coalesce(avg({term}), 0)" for term in terms)).first())
+
+        mean = averages(MEASUREMENTS)
+        offsets = [f"({name} - {centre!r}D)" for name, centre in zip(MEASUREMENTS, mean.tolist())]
         covariance = np.zeros((len(mean), len(mean)))
-        covariance[np.triu_indices(len(mean))] = upper
+        covariance[np.triu_indices(len(mean))] = averages(map(" * ".join, combinations_with_replacement(offsets, 2)))
         # Covariances from different sets of events need not fit together, so no direction gets less than this.
         variances, directions = np.linalg.eigh(covariance, UPLO="U")
         return cls(mean, directions * np.maximum(variances, 0.01) @ directions.T)
@@ -56,35 +60,34 @@ class UsualEvents:
             present = np.ix_(*[[index for index in range(size) if pattern >> index & 1]] * 2)
             matrix = np.zeros((size, size))
             matrix[present] = np.linalg.inv(self.covariance[present])
-            matrices.append(matrix.ravel())
+            matrices.append(matrix.tolist())
         return pa.table({"pattern": range(2**size), "precision": matrices})
 
     def score(self, events: DataFrame) -> DataFrame:
         """Add ``score``, in standard deviations, and ``suspect_column``, the value that fits the others least."""
-        size = len(MEASUREMENTS)
+        indices = range(len(MEASUREMENTS))
         values = [_scaled(name, finite(name).cast("double")) for name in MEASUREMENTS]
         offsets = F.array(*(F.coalesce(value - float(mean), F.lit(0.0)) for value, mean in zip(values, self.mean)))
-        pattern = sum(value.isNotNull().cast("long") * 2**index for index, value in enumerate(values))
-        pulls = F.array(
-            *(F.expr(" + ".join(f"precision[{i * size + j}] * offsets[{j}]" for j in range(size))) for i in range(size))
-        )
-        squared_distance = F.expr(" + ".join(f"pulls[{i}] * offsets[{i}]" for i in range(size)))
-        surprises = (
-            F.expr(f"struct(try_divide(pow(pulls[{i}], 2), precision[{i * size + i}]) AS surprise, '{name}' AS name)")
-            for i, name in enumerate(MEASUREMENTS)
-        )
+        pattern = sum(finite(name).isNotNull().cast("long") * 2**index for index, name in enumerate(MEASUREMENTS))
+
+        def times_offsets(vector: str) -> str:
+            return " + ".join(f"{vector}[{index}] * offsets[{index}]" for index in indices)
+
+        surprises = F.expr("transform(pulls, (pull, i) -> try_divide(pull * pull, precision[i][i]))")
+        worst = F.array_position("surprises", F.array_max("surprises")).cast("int")
         # The Wilson-Hilferty cube root makes distances over different numbers of measurements comparable.
         measured = F.bit_count("pattern")
         spread = 2 / (9 * measured)
-        score = (F.cbrt(squared_distance / measured) - 1 + spread) / F.sqrt(spread)
+        score = (F.cbrt(F.expr(times_offsets("pulls")) / measured) - 1 + spread) / F.sqrt(spread)
         return (
             events.withColumns({"offsets": offsets, "pattern": pattern})
-            .join(F.broadcast(events.sparkSession.createDataFrame(self._precisions())), "pattern")
-            .withColumn("pulls", pulls)
+            .join(F.broadcast(events.sparkSession.createDataFrame(self._precisions())), "pattern", "left")
+            .withColumn("pulls", F.expr(f"transform(precision, weights -> {times_offsets('weights')})"))
+            .withColumn("surprises", surprises)
             .select(
                 *events.columns,
                 F.when(measured > 0, score).otherwise(0.0).alias("score"),
-                F.greatest(*surprises)["name"].alias("suspect_column"),
+                F.get(F.lit(list(MEASUREMENTS)), worst - 1).alias("suspect_column"),
             )
         )
 

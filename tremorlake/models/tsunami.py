@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.analytics.catalog_checks import plausible
@@ -14,26 +14,31 @@ from tremorlake.models import features
 from tremorlake.models.features import TRAINING_END
 
 
-def _featured(events: DataFrame) -> DataFrame:
+def _inputs() -> list[Column]:
     """A title gives the distance to the nearest town, unless the event lies in the open sea."""
-    town_km = F.regexp_extract("title", r" - (\d{1,5}) km ", 1).try_cast("double")
-    inputs = [
+    town_km = F.regexp_extract("title", r" - (\d{1,5}) km ", 1).try_cast("int")
+    return [
         features.magnitude(),
         features.depth_km() / 100,
         F.log(features.station_km() + 10),
-        F.log(F.coalesce(town_km, F.lit(300.0)) + 10),
+        F.log(F.coalesce(town_km, F.lit(300)) + 10),
         town_km.isNull(),
     ]
-    return features.with_features(events, inputs)
 
 
 def train(events: DataFrame, model_path: str, training_end: datetime = TRAINING_END) -> None:
-    """Fit a logistic regression to the earlier events and save it to a path that must be new."""
-    training = features.training_set(_featured(events), plausible("tsunami"), training_end)
+    """Fit a logistic regression to the earlier events and save it to a path that must be new.
+
+    With nothing to learn from, the model gives even odds.
+    """
+    inputs = _inputs()
+    training = features.training_set(features.with_features(events, inputs), plausible("tsunami"), training_end)
+    if training is None:
+        training = features.with_features(events.sparkSession.range(2).toDF("label"), [F.lit(0)] * len(inputs))
     LogisticRegression(regParam=1e-4, tol=1e-5).fit(training).save(model_path)
 
 
 def score(events: DataFrame, model_path: str) -> DataFrame:
     """Each event's stored flag, and the ``probability`` of a flag according to a saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(_featured(events))
+    scored = LogisticRegressionModel.load(model_path).transform(features.with_features(events, _inputs()))
     return scored.select("id", "tsunami", vector_to_array(F.col("probability"))[1].alias("probability"))

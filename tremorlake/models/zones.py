@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import AXES
@@ -13,19 +13,17 @@ from tremorlake.operators.proximity import locate
 from tremorlake.sources.scratch import materialize_counted
 
 
-def _nearest_zone(centres: np.ndarray) -> Column:
-    """The number of the centre that is closest to a row's x, y and z."""
-    scores = (
-        f"struct(x * {x!r}D + y * {y!r}D + z * {z!r}D AS closeness, {zone} AS zone)"
-        for zone, (x, y, z) in enumerate(centres.tolist())
-    )
-    return F.expr(f"array_max(array({', '.join(scores)})).zone")
+def _with_zone(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``zone_no``, the number of the centre that is closest to a row's x, y and z."""
+    cosines = ", ".join(f"x * {x!r}D + y * {y!r}D + z * {z!r}D" for x, y, z in centres.tolist())
+    closest = F.expr("int(array_position(cosines, array_max(cosines))) - 1")
+    return points.withColumn("cosines", F.expr(f"array({cosines})")).withColumn("zone_no", closest)
 
 
 def _settle(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
     """Move the centres to their events' means until that would lower the cost by less than ``tolerance``."""
     while True:
-        zones = points.groupBy(_nearest_zone(centres)).agg(F.count("*"), *map(F.sum, AXES)).collect()
+        zones = _with_zone(points, centres).groupBy("zone_no").agg(F.count("*"), *map(F.sum, AXES)).collect()
         used, counts, sums = [row[0] for row in zones], np.array(zones)[:, 1], np.array(zones)[:, 2:]
         lengths, reached = np.linalg.norm(sums, axis=1), (sums * centres[used]).sum()
         if lengths.sum() - reached <= tolerance * (counts.sum() - reached) + 1e-13 * counts.sum():
@@ -53,5 +51,5 @@ def source_zones(events: DataFrame, zones: int = 32, *, tolerance: float = 0.005
         centres = _settle(points, np.array(rough) / np.linalg.norm(rough, axis=1)[:, None], tolerance)
     x, y, z = centres.T
     degrees = {"centre_lat": np.degrees(np.arctan2(z, np.hypot(x, y))), "centre_lon": np.degrees(np.arctan2(y, x))}
-    assigned = points.select("id", _nearest_zone(centres).alias("zone_no"))
+    assigned = _with_zone(points, centres).select("id", "zone_no")
     return assigned.withColumns({name: F.lit(values.tolist())[F.col("zone_no")] for name, values in degrees.items()})

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.functions.evaluation import once
 from tremorlake.functions.events import NO_ALERT, event_id
 from tremorlake.functions.numbers import finite, is_finite
 from tremorlake.functions.times import parse_event_time, time_literal
@@ -85,6 +86,11 @@ def has_key() -> Column:
     return is_finite("magnitude") & F.col("date_time").isNotNull() & is_finite("latitude") & is_finite("longitude")
 
 
+def is_usable() -> Column:
+    """Whether a report describes an event, if its date turns out to be valid. Null counts as no."""
+    return has_key() & (F.col("magnitude") > 0)
+
+
 def drop_incomplete_keys(reports: DataFrame) -> DataFrame:
     """Drop reports that lack a part of the natural key."""
     return reports.where(has_key())
@@ -96,7 +102,7 @@ def keep_positive_magnitudes(reports: DataFrame) -> DataFrame:
 
 
 def usable(reports: DataFrame) -> DataFrame:
-    """The reports that describe an event, if their date turns out to be valid."""
+    """The reports for which ``is_usable`` holds."""
     return keep_positive_magnitudes(drop_incomplete_keys(reports))
 
 
@@ -122,9 +128,12 @@ def with_id(reports: DataFrame) -> DataFrame:
 
 def valid_reports(reports: DataFrame) -> DataFrame:
     """Usable reports with parsed times, for jobs that skip a bad date instead of rejecting its delivery."""
-    # Coming out of a generator, the time is parsed once; a plain filter on it would parse it again.
-    parsed = usable(reports).withColumn("date_time", F.explode(F.array(parse_event_time())))
-    return parsed.where(F.col("date_time").isNotNull())
+    return usable(reports).withColumn("date_time", once(parse_event_time())).where("date_time IS NOT NULL")
+
+
+def missing_columns_reason() -> Column:
+    """For a row of a file that lacks source columns, a text that names them; otherwise null."""
+    return F.expr("'missing columns: ' || nullif(missing_columns, '')")
 
 
 def rejected_deliveries(reports: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> Measured:
@@ -132,11 +141,10 @@ def rejected_deliveries(reports: DataFrame, ordering: Ordering = BY_LOAD_TIME) -
 
     One invalid date on a usable report rejects a delivery, and so does a file without a needed column.
     """
-    reason = F.when(parse_event_time().isNull(), F.format_string("invalid date_time '%s'", "date_time"))
+    reason = F.when(is_usable() & parse_event_time().isNull(), F.format_string("invalid date_time '%s'", "date_time"))
     if "missing_columns" in reports.columns:
-        missing = F.col("missing_columns")
-        reason = F.when(missing != "", F.concat(F.lit("missing columns: "), missing)).otherwise(reason)
-    faults = usable(reports).select(*ordering.delivery, reason.alias("reason")).dropna(subset="reason")
+        reason = F.coalesce(missing_columns_reason(), reason)
+    faults = reports.select(*ordering.delivery, reason.alias("reason")).where("reason IS NOT NULL")
     return measure(faults.groupBy(*ordering.delivery).agg(F.min("reason").alias("reason")))
 
 

@@ -6,34 +6,28 @@ never have to meet in one task. The functions that return columns apply to the r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tremorlake.functions.csv_fields import is_int, is_number, normal_name, split_fields, unless_missing
+from tremorlake.functions import csv_fields as csv
 from tremorlake.schemas import DOUBLE_COLUMNS, INT_COLUMNS, SOURCE, SOURCE_COLUMNS, TEXT
 
 QUOTING, SURPLUS_FIELDS, BAD_NUMBER = "quoting", "surplus_fields", "bad_number"
 
-# Fields that are certainly readable. They make up a pattern per file that clears most lines in one match.
-_PLAIN_INT = r"(?:-?\d{1,9}+(?:\.0)?)?"
-_PLAIN_DOUBLE = r"(?:-?\d{1,9}+\.?\d*+)?"
-_PLAIN_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Numeric fields that are certainly readable. They make up a pattern per file that clears nearly all its
+# lines in one match, so that only the others have to be examined field by field.
+_TOKENS = "|".join(map(re.escape, csv.MISSING_TOKENS))
+_PLAIN_INT = rf"(?:-?\d{{1,9}}+(?:\.0)?|{_TOKENS})"
+_PLAIN_DOUBLE = rf"(?:-?\d{{1,9}}+(?:\.\d++)?|{_TOKENS})"
 
 
-def _array_of(names: Sequence[str]) -> Column:
-    return F.split(F.lit(",".join(names)), ",")
-
-
-def _positions(names: Column | str) -> Column:
-    """Where each name first stands in the header, from 0; -1 for an absent one."""
-    return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
-
-
-def sorted_list(names: Column | str) -> Column:
-    """An array of names as sorted, comma-separated text."""
-    return F.array_join(F.sort_array(names), ",")
+def _by_type(name: str, if_int: str, if_double: str, otherwise: str) -> str:
+    """SQL that chooses by the type of the source column called ``name``."""
+    return f"""CASE WHEN {name} IN ({csv.text_list(INT_COLUMNS)}) THEN {if_int}
+        WHEN {name} IN ({csv.text_list(DOUBLE_COLUMNS)}) THEN {if_double} ELSE {otherwise} END"""
 
 
 def first_lines(lines: DataFrame, file: str) -> DataFrame:
@@ -51,27 +45,20 @@ def parse_headers(header_lines: DataFrame) -> DataFrame:
     That is its ``header`` fields, their normalised ``names``, the ``missing_columns`` and ``extra_names``,
     and where each column stands. A header with broken quoting is null and has no names.
     """
-
-    def plain_field(name: Column) -> Column:
-        number = F.when(name.isin(*INT_COLUMNS), _PLAIN_INT).when(name.isin(*DOUBLE_COLUMNS), _PLAIN_DOUBLE)
-        return number.otherwise(_PLAIN_TEXT)
-
-    source_names = _array_of(SOURCE_COLUMNS)
-    extra_names = F.array_except("names", source_names)
+    header = f"transform({csv.split_fields('line_text')}, field -> {csv.unescaped('field')})"
+    source_names = f"array({csv.text_list(SOURCE_COLUMNS)})"
+    plain_field = _by_type("name", f"r'{_PLAIN_INT}'", f"r'{_PLAIN_DOUBLE}'", f"r'{csv.FIELD}'")
     return (
-        header_lines.withColumn("header", split_fields(F.col("line_text")))
-        .withColumn("names", F.coalesce(F.transform("header", normal_name), F.array()))
-        .withColumns(
-            {
-                "missing_columns": sorted_list(F.array_except(source_names, "names")),
-                "extra_names": extra_names,
-                "source_at": _positions(source_names),
-                "extra_at": _positions(extra_names),
-                "plain_line": F.format_string(r"\A%s\z", F.array_join(F.transform("names", plain_field), ",")),
-            }
+        header_lines.selectExpr("*", f"if({csv.is_well_quoted('line_text')}, {header}, NULL) AS header")
+        .selectExpr("*", f"coalesce(transform(header, field -> {csv.normal_name('field')}), array()) AS names")
+        .selectExpr(
+            "* EXCEPT (line_no, line_text)",
+            "line_no AS header_line_no",
+            f"array_join(sort_array(array_except({source_names}, names)), ',') AS missing_columns",
+            f"array_except(names, {source_names}) AS extra_names",
+            f"transform({source_names}, name -> int(array_position(names, name)) - 1) AS source_at",
+            rf"r'\A' || array_join(transform(names, name -> {plain_field}), ',') || r'\z' AS plain_line",
         )
-        .withColumnRenamed("line_no", "header_line_no")
-        .drop("line_text")
     )
 
 
@@ -80,32 +67,23 @@ def join_headers(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
     return lines.where(F.col("line_text") != "").join(headers, file).where(F.col("line_no") > F.col("header_line_no"))
 
 
-def field_values() -> Column:
-    """A record's fields with missing-value tokens as null; null itself if the quoting is broken."""
-    return F.transform(split_fields(F.col("line_text")), unless_missing)
-
-
 def record_fault() -> Column:
     """Why a record is unreadable, or null: a ``reason`` and, for a bad number, the leftmost ``column_name``."""
+    field = "get(fields, i)"
+    fits = _by_type("name", csv.is_int(field), csv.is_number(field), "true")
+    is_unfit = f"{csv.is_present(field)} AND NOT {fits} AND array_position(names, name) = i + 1"
+    unfit = f"get(filter(names, (name, i) -> {is_unfit}), 0)"
 
-    def fault(reason: str, column_name: Column | None = None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
-
-    def diagnose(values: Column) -> Column:
-        def is_unfit(name: Column) -> Column:
-            text = F.get(values, (F.array_position("names", name) - 1).cast("int"))
-            fits = F.when(name.isin(*INT_COLUMNS), is_int(text)).when(name.isin(*DOUBLE_COLUMNS), is_number(text))
-            return text.isNotNull() & ~fits
-
-        unfit = F.get(F.filter("names", is_unfit), 0)
-        return (
-            F.when(F.col("header").isNull() | values.isNull(), fault(QUOTING))
-            .when(F.size(values) > F.size("header"), fault(SURPLUS_FIELDS))
-            .when(unfit.isNotNull(), fault(BAD_NUMBER, unfit))
-        )
+    def fault(reason: str, column_name: str = "string(NULL)") -> str:
+        return f"named_struct('reason', '{reason}', 'column_name', {column_name})"
 
-    doubtful = F.regexp_instr("line_text", F.col("plain_line")) == 0
-    return F.when(doubtful, F.transform(F.array(field_values()), diagnose)[0])
+    return F.expr(f"""
+        CASE WHEN regexp_instr(line_text, plain_line) > 0 THEN NULL
+             WHEN header IS NULL OR NOT {csv.is_well_quoted("line_text")} THEN {fault(QUOTING)}
+             ELSE transform(array({csv.split_fields("line_text")}), fields ->
+                 CASE WHEN size(fields) > size(header) THEN {fault(SURPLUS_FIELDS)}
+                      WHEN {unfit} IS NOT NULL THEN {fault(BAD_NUMBER, unfit)} END)[0]
+        END""")
 
 
 def typed_records(records: DataFrame, *kept: str) -> DataFrame:
@@ -113,11 +91,15 @@ def typed_records(records: DataFrame, *kept: str) -> DataFrame:
 
     Absent columns and the tail of a short record are null. Of columns with equal names the first counts.
     """
-    typed = []
-    for index, column in enumerate(SOURCE):
-        value = f"get(fields, source_at[{index}])"
-        if column.dataType != TEXT:
-            value = f"try_cast(try_cast({value} AS double) AS {column.dataType.simpleString()})"
-        typed.append(f"{value} AS {column.name}")
-    extras = "map_from_arrays(extra_names, transform(extra_at, position -> get(fields, position))) AS extra_columns"
-    return records.withColumn("fields", field_values()).selectExpr(*kept, *typed, extras)
+
+    def value(position: str, data_type: DataType = TEXT) -> str:
+        field = f"get(fields, {position})"
+        number = f"try_cast(try_cast({field} AS double) AS {data_type.simpleString()})"
+        return f"if({csv.is_present(field)}, {csv.unescaped(field) if data_type == TEXT else number}, NULL)"
+
+    extras = f"transform(extra_names, name -> {value('int(array_position(names, name)) - 1')})"
+    return records.selectExpr("*", f"{csv.split_fields('line_text')} AS fields").selectExpr(
+        *kept,
+        *(f"{value(f'source_at[{index}]', column.dataType)} AS {column.name}" for index, column in enumerate(SOURCE)),
+        f"map_from_arrays(extra_names, {extras}) AS extra_columns",
+    )

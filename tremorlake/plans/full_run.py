@@ -6,44 +6,54 @@ Every step is an upsert that can be repeated, so a run that stopped anywhere is
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.geocoding import Geocoder
 from tremorlake.plans.bronze import load_bronze
-from tremorlake.plans.gold import Gold, load_detail, load_stats, read_silver
-from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, detail_table, stats_table
+from tremorlake.plans.gold import load_detail, load_stats
+from tremorlake.plans.layers import DEFAULT_NAMES, TableNames
+from tremorlake.plans.rejections import rejected_files, with_silver_verdicts
 from tremorlake.plans.silver import load_silver
 
 log = logging.getLogger(__name__)
 
 
-def steps_from_bronze(
-    spark: SparkSession, bronze_path: str, geocoder: Geocoder, names: TableNames = DEFAULT_NAMES
-) -> Iterator[str]:
-    """Write silver, gold detail and statistics in turn, yielding each table's name once it is written."""
-    load_silver(spark, bronze_path, names.silver, geocoder)
-    yield names.silver
-    silver = read_silver(spark, names.silver)
-    load_detail(silver, names.detail, regroup=False)
-    yield names.detail
-    load_stats(silver, names.stats)
-    yield names.stats
+class Run(NamedTuple):
+    """Both gold tables after a run, and the deliveries that were turned away, each with its reason."""
+
+    detail: DataFrame
+    stats: DataFrame
+    rejected: DataFrame
+
+
+def _log_written(table_name: str) -> None:
+    log.info("%s is up to date.", table_name)
 
 
 def run_from_bronze(
-    spark: SparkSession, bronze_path: str, geocoder: Geocoder, names: TableNames = DEFAULT_NAMES
-) -> Gold:
-    """Load silver from a bronze folder, then gold from all of silver."""
-    for table in steps_from_bronze(spark, bronze_path, geocoder, names):
-        log.info("%s is up to date.", table)
-    return Gold(detail_table(spark, names.detail).read(), stats_table(spark, names.stats).read())
+    spark: SparkSession,
+    bronze_path: str,
+    geocoder: Geocoder,
+    names: TableNames = DEFAULT_NAMES,
+    on_written: Callable[[str], None] = _log_written,
+) -> Run:
+    """Load silver from a bronze folder, then gold from all of silver. ``on_written`` hears of each table."""
+    silver = load_silver(spark, bronze_path, names.silver, geocoder)
+    on_written(names.silver)
+    detail = load_detail(silver.table, names.detail, regroup=False)
+    on_written(names.detail)
+    stats = load_stats(silver.table, names.stats)
+    on_written(names.stats)
+    return Run(detail, stats, silver.rejected)
 
 
 def run_from_csv(
     spark: SparkSession, source_path: str, bronze_path: str, geocoder: Geocoder, names: TableNames = DEFAULT_NAMES
-) -> Gold:
+) -> Run:
     """Take delivered CSV files, each of them one delivery, through bronze and silver to gold."""
-    load_bronze(spark, source_path, bronze_path)
-    return run_from_bronze(spark, bronze_path, geocoder, names)
+    files = load_bronze(spark, source_path, bronze_path).files
+    run = run_from_bronze(spark, bronze_path, geocoder, names)
+    return run._replace(rejected=rejected_files(with_silver_verdicts(files, run.rejected)))

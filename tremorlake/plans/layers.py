@@ -34,3 +34,8 @@ def detail_table(spark: SparkSession, name: str) -> KeyedTable:
 def stats_table(spark: SparkSession, name: str) -> KeyedTable:
     """The table of country statistics, created if absent."""
     return KeyedTable(spark, name, schemas.COUNTRY_STATS, ("country",)).create()
+
+
+def all_tables(spark: SparkSession, names: TableNames = DEFAULT_NAMES) -> tuple[KeyedTable, KeyedTable, KeyedTable]:
+    """Silver, gold detail and statistics, each created if absent."""
+    return silver_table(spark, names.silver), detail_table(spark, names.detail), stats_table(spark, names.stats)

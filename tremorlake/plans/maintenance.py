@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
+from tremorlake.functions.evaluation import once
 from tremorlake.functions.events import event_id
 from tremorlake.functions.numbers import finite
 from tremorlake.functions.times import parse_event_time
 from tremorlake.operators.cleaning import conform, null_non_finite
-from tremorlake.operators.keyed import first_per_key
 from tremorlake.sources.parquet import read_parquet, write_parquet
+from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import YEAR
 
 
@@ -78,10 +79,10 @@ def id_repairs(silver: DataFrame) -> DataFrame:
 
     Of the rows of one event, the one already stored under the right id survives, or else the lowest id.
     """
-    ids = silver.select(F.col("id").alias("old_id"), event_id().alias("new_id"))
-    misfits = ids.where(F.col("old_id") != F.col("new_id"))
-    taken = ids.where(F.col("old_id") == F.col("new_id")).select(F.col("old_id").alias("new_id"))
-    heirs = first_per_key(misfits, ["new_id"], ["old_id"]).join(taken, "new_id", "left_anti")
+    stored_id = F.col("id").alias("old_id")
+    misfits = materialize(silver.select(stored_id, once(event_id()).alias("new_id")).where("old_id != new_id"), "misfits")
+    taken = silver.select(stored_id).join(misfits, "old_id", "left_anti").toDF("new_id")
+    heirs = misfits.groupBy("new_id").agg(F.min("old_id").alias("old_id")).join(taken, "new_id", "left_anti")
     outcomes = heirs.select("old_id", F.lit("rekeyed").alias("outcome"))
     return misfits.join(outcomes, "old_id", "left").fillna({"outcome": "dropped"})
 

@@ -4,13 +4,33 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tremorlake.operators.cleaning import missing_columns_reason
 
 log = logging.getLogger(__name__)
 
+LOADED, REJECTED = "loaded", "rejected"
 MAX_LOG_LINES = 1000
 
 
+def with_verdict(files: DataFrame, reason: Column) -> DataFrame:
+    """Set each file's ``reason`` and its ``status``, which is rejected if there is a reason."""
+    return files.withColumns({"status": F.when(reason.isNull(), LOADED).otherwise(REJECTED), "reason": reason})
+
+
+def with_silver_verdicts(files: DataFrame, refused: DataFrame) -> DataFrame:
+    """Bronze's list of files, in which those that silver has ``refused`` or can't use are rejected as well."""
+    judged = files.join(refused.selectExpr("source_file", "reason AS refusal"), "source_file", "left")
+    return with_verdict(judged, F.coalesce("reason", missing_columns_reason(), "refusal")).drop("refusal")
+
+
+def rejected_files(files: DataFrame) -> DataFrame:
+    """The source_file, file_id and reason of each rejected file."""
+    return files.where(F.col("status") == REJECTED).select("source_file", "file_id", "reason")
+
+
 def log_rejections(rejected: DataFrame, name: str) -> None:
     """Log a warning per row, with its ``name`` column and ``reason``. The jobs also return the whole list."""
     listed = rejected.select(name, "reason").take(MAX_LOG_LINES + 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,13 +116,16 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     names, bronze_path, geocoder = fresh_names(spark), scratch_path(spark, "bronze"), geocoder_of(data).stored()
     newest = F.col("ingest_timestamp") == data.reports.agg(F.max("ingest_timestamp")).scalar()
 
+    def stop_after_detail(table_name: str) -> None:
+        if table_name == names.detail:
+            raise InterruptedError
+
     write_parquet(data.reports.where(~newest), bronze_path)
     full_run.run_from_bronze(spark, bronze_path, geocoder, names)
 
     write_parquet(data.reports.where(newest), bronze_path)
-    for written in full_run.steps_from_bronze(spark, bronze_path, geocoder, names):
-        if written == names.detail:
-            break
+    with suppress(InterruptedError):
+        full_run.run_from_bronze(spark, bronze_path, geocoder, names, on_written=stop_after_detail)
 
     full_run.run_from_bronze(spark, bronze_path, geocoder, names)
     return changes.layer_agreement(*map(spark.table, names))

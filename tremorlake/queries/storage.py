@@ -28,7 +28,7 @@ from tremorlake.sources.scratch import materialize, scratch_path
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the readable CSV files."""
     with bronze.read_deliveries(scan_folder(spark, landing_folder(Dataset(spark, data_dir)))) as delivered:
-        return materialize(delivered.records.select("file_id", *SOURCE_COLUMNS), "records")
+        return materialize(delivered.records, "records").select("file_id", *SOURCE_COLUMNS)
 
 
 CSV_SCAN_SQL = f"WITH {sql.CSV} SELECT file_id, {sql.COLUMNS} FROM bronze"
@@ -61,8 +61,7 @@ TABLE_SCAN_SQL = f"WITH {sql.CATALOG} SELECT * FROM catalog"
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the three tables after creating those that are absent; silver is there and keeps its rows."""
     names = catalog_copy(Dataset(spark, data_dir))
-    creators = (layers.silver_table, layers.detail_table, layers.stats_table)
-    tables = {layer: create(spark, name).read() for layer, create, name in zip(names._fields, creators, names)}
+    tables = {layer: table.read() for layer, table in zip(names._fields, layers.all_tables(spark, names))}
     sizes = (
         rows.agg(F.lit(layer).alias("layer"), F.lit(len(rows.columns)).alias("columns"), F.count("*").alias("rows"))
         for layer, rows in tables.items()

@@ -13,7 +13,7 @@ from tremorlake.sources.scratch import cached
 
 
 def file_number(path: Column) -> Column:
-    """A file's place in the order of arrival: N of a folder ``file_id=N``, else the number ending its name.
+    """A file's place in the order of arrival: N of a folder ``file_id=N``, else the one number in its name.
 
     Files without a number come first. Ties go by path.
     """

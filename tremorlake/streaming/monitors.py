@@ -68,7 +68,7 @@ def strong_event_alerts(reports: DataFrame, places: DataFrame, alerts_path: str)
     strong = with_id(first_sightings(valid_reports(reports.where(F.col("magnitude") >= STRONG_FROM))))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        alerts.append(index.with_place(batch, details).withColumnRenamed("date_time", "event_time"), batch_id)
+        alerts.append(index.join_nearest(batch, details).withColumnRenamed("date_time", "event_time"), batch_id)
 
     return StreamJob(reports.sparkSession, strong.writeStream.foreachBatch(alert), alerts.read)
 
@@ -117,20 +117,27 @@ def swarm_sessions(reports: DataFrame, table_name: str, *, pause: str = "6 hours
     return StreamJob(reports.sparkSession, bursts.writeStream.outputMode("complete").foreachBatch(store), table.read)
 
 
-def aftershock_pairs(reports: DataFrame, pairs_path: str, *, km: float = 50.0, within: int = HOUR) -> StreamJob:
-    """Append each pair of a Strong event and a smaller one soon after nearby, once both have been reported."""
-    spark, grid = reports.sparkSession, Grid(2 * km, within)
+def aftershock_pairs(
+    reports: DataFrame, pairs_path: str, *, km: float = 50.0, within: int = HOUR, salts: int = 16
+) -> StreamJob:
+    """Append each pair of a Strong event and a smaller one soon after nearby, once both have been reported.
+
+    The events of one place and hour are spread over ``salts`` keys, and the rare Strong ones go to each.
+    """
+    spark, grid = reports.sparkSession, Grid(4 * km, 2 * within)
 
     def events(wanted: DataFrame) -> DataFrame:
         sighted = first_sightings(valid_reports(wanted.where(on_globe())))
         return with_id(sighted).withColumn("time", epoch_micros()).drop("date_time", "report_id")
 
-    mains = grid.around(events(reports.where(F.col("magnitude") >= STRONG_FROM)), km, MINUTE, within)
+    strong = events(reports.where(F.col("magnitude") >= STRONG_FROM))
+    mains = grid.around(strong, km, MINUTE, within).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    others = grid.home(events(reports)).selectExpr("*", f"pmod(hash(id), {salts}) AS salt")
     later = F.col("after.time") - F.col("main.time")
     apart = great_circle_km("main.latitude", "main.longitude", "after.latitude", "after.longitude")
     pairs = (
         mains.alias("main")
-        .join(grid.home(events(reports)).alias("after"), "bucket")
+        .join(others.alias("after"), ["bucket", "salt"])
         .where(later.between(MINUTE, within) & (F.col("after.magnitude") < F.col("main.magnitude")) & (apart <= km))
         .select(
             F.col("main.id").alias("main_id"),
