@@ -13,7 +13,6 @@ from tremorlake.functions.times import SECOND
 from tremorlake.operators.graph import describe_components
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.proximity import CROWD, Limit, Search, locate
-from tremorlake.operators.ranking import number
 from tremorlake.sources.scratch import materialize
 
 ORIGIN = ("date_time", "latitude", "longitude")
@@ -47,7 +46,7 @@ def _across_networks(solutions: DataFrame, id_column: str, *columns: str, crowd:
     time, apart = F.col("time"), SAME_QUAKE_SECONDS * SECOND
     grid = Grid(10 * SAME_QUAKE_KM, 30 * apart)
     limits = [Limit("net_no", gt, F.col("net_no")), Limit("time", ge, time - apart), Limit("time", le, time + apart)]
-    search = Search(squared_chord(F.lit(SAME_QUAKE_KM)), limits, crowd)
+    search = Search(squared_chord(SAME_QUAKE_KM), limits, crowd)
     return search.pairs(grid.around(located, SAME_QUAKE_KM, -apart, apart), grid.home(located), id_column)
 
 
@@ -72,14 +71,15 @@ def merge_duplicates(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
 
     Events with the same origin are one node from the start, so copies add no links however many there are.
     """
-    choice = F.struct(F.col("nst").isNull().alias("unknown"), (-F.col("nst").cast("long")).alias("fewer"), "id")
-    origins = number(events.groupBy(*ORIGIN).agg(F.count("*").alias("events"), F.min(choice).alias("best")), *ORIGIN)
-    solutions = materialize(events.select(*ORIGIN, "net").distinct().join(origins.select(*ORIGIN, "rank"), [*ORIGIN]))
-    links = _across_networks(solutions, "rank", crowd=crowd).select("rank", "member.rank").toDF("a", "b")
-    summary = {"preferred_id": F.min("best")["id"], "group_size": F.sum("events")}
-    return describe_components(events, origins, ORIGIN, links, summary)
+    # Adding zero makes -0.0 and 0.0 the same.
+    origins = events.withColumn("node", F.expr("concat_ws(' ', date_time, latitude + 0, longitude + 0)"))
+    solutions = materialize(origins.select("node", *ORIGIN, "net").distinct(), "solutions")
+    links = _across_networks(solutions, "node", crowd=crowd).selectExpr("node AS a", "member.node AS b")
+    best = F.expr("min(struct(nst IS NULL AS unknown, -bigint(nst) AS fewer, id)).id")
+    summary = {"preferred_id": best, "group_size": F.count("*")}
+    return describe_components(origins.select("id", "nst", "node"), links, summary)
 
 
 def preferred_events(events: DataFrame, merged: DataFrame) -> DataFrame:
     """The catalog with one event per quake."""
-    return events.join(merged.where(F.col("id") == F.col("preferred_id")), "id", "left_semi")
+    return events.join(merged.where(F.col("id") != F.col("preferred_id")), "id", "left_anti")

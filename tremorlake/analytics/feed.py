@@ -10,7 +10,7 @@ from tremorlake.functions.numbers import finite, sum_or_zero
 from tremorlake.functions.times import parse_event_time
 from tremorlake.operators import cleaning
 from tremorlake.operators.geocoding import needs_location
-from tremorlake.operators.joins import join_groups, measure
+from tremorlake.operators.joins import join_lookup, measure
 from tremorlake.operators.keyed import first_per_key
 from tremorlake.schemas import NATURAL_KEY, NUMERIC_COLUMNS, SOURCE_COLUMNS
 from tremorlake.sources.scratch import materialize
@@ -26,7 +26,6 @@ def lineage(reports: DataFrame) -> DataFrame:
         keys.groupBy(*_KEY_IN_DELIVERY)
         .agg(
             F.min("report_id").alias("first_report"),
-            F.count("*").alias("reports"),
             *(F.min_by(name, "report_id").alias(f"own_{name}") for name in ("latitude", "longitude")),
         )
         .withColumns({"latitude": F.col("own_latitude"), "longitude": F.col("own_longitude")})
@@ -44,10 +43,10 @@ def lineage(reports: DataFrame) -> DataFrame:
         firsts.join(cleaning.rejected_deliveries(reports).join_side, "ingest_timestamp", "left")
         .withColumns({"dropped": dropped, "event_time": parse_event_time()})
         .withColumn("id", F.when(F.col("dropped").isNull(), event_id("event_time")))
-        .select(*_KEY_IN_DELIVERY, "first_report", "reports", "id", F.coalesce("dropped", kept).alias("fate"))
+        .select(*_KEY_IN_DELIVERY, "first_report", "id", F.coalesce("dropped", kept).alias("fate"))
     )
     is_first = F.col("report_id") == F.col("first_report")
-    return join_groups(keys, materialize(fates, "fates"), _KEY_IN_DELIVERY, size="reports", spread_by=["report_id"]).select(
+    return join_lookup(keys, fates, _KEY_IN_DELIVERY, spread_by=["report_id"]).select(
         "report_id",
         F.when(is_first, F.col("fate")).otherwise("duplicate").alias("fate"),
         F.when(is_first, F.col("id")).alias("id"),

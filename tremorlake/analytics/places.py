@@ -106,7 +106,7 @@ def place_exposure(events: DataFrame, places: DataFrame, *, km: float = 100.0, c
     sites = sites.withColumns(unit_vector())
     measures = dict.fromkeys(counted, F.sum) | {"max_magnitude": F.max, "last_time": F.max}
     grid = Grid(km)
-    totals = Search(squared_chord(F.lit(km)), crowd=crowd).totals(
+    totals = Search(squared_chord(km), crowd=crowd).totals(
         grid.around(sites, km).select("bucket", "place_id", *AXES),
         grid.home(felt).select("bucket", *AXES, *measures),
         by=["place_id"],

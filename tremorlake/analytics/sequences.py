@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
 from tremorlake.functions.numbers import sum_or_zero
-from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, squared_chord, sum_of_squares
+from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, chord, squared_chord
 from tremorlake.functions.times import DAY, time_slot
 from tremorlake.operators.graph import describe_components, follow_to_roots
 from tremorlake.operators.grid import Grid
@@ -18,7 +18,8 @@ from tremorlake.operators.proximity import CROWD, Limit, Search, locate
 from tremorlake.operators.ranking import number
 from tremorlake.sources.scratch import materialize
 
-_KNOT = ("slot", "cube_x", "cube_y", "cube_z")
+# One linked pair settles two knots, and boxes find it sooner than a join, so knots are cut early.
+_KNOT_CROWD = 128
 
 
 def aftershock_counts(
@@ -35,7 +36,7 @@ def aftershock_counts(
     since, until = F.col("since"), F.col("until")
     grid = Grid(2 * km, days * DAY)
     limits = [Limit("time", gt, time + since), Limit("time", le, time + until), Limit("magnitude", lt, magnitude)]
-    found = Search(squared_chord(F.lit(km)), limits, crowd).totals(
+    found = Search(squared_chord(km), limits, crowd).totals(
         grid.around(mains.select("*", F.inline(F.array(*periods))), km, "since", "until"),
         grid.home(located).select("bucket", *AXES, "time", "magnitude", F.lit(1).cast("long").alias("events")),
         by=["id", "since"],
@@ -100,7 +101,7 @@ def trigger_chains(events: DataFrame, *, km: float = 50.0, days: int = 7, crowd:
     grid = Grid(3 * km, 2 * days * DAY)
     columns = ["bucket", *AXES, "time", "magnitude", "rank"]
     limits = [Limit("time", lt, time), Limit("time", ge, time - days * DAY), Limit("magnitude", gt, magnitude)]
-    parents = Search(squared_chord(F.lit(km)), limits, crowd).first(
+    parents = Search(squared_chord(km), limits, crowd).first(
         grid.around(ranked, km, -days * DAY, 0).select(*columns), grid.home(ranked).select(*columns), by=["rank"]
     )
     links = materialize(parents.toDF("node", "parent"), "parents")
@@ -121,61 +122,64 @@ def trigger_chains(events: DataFrame, *, km: float = 50.0, days: int = 7, crowd:
     )
 
 
-def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY, crowd: int = CROWD) -> DataFrame:
+def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY, crowd: int = _KNOT_CROWD) -> DataFrame:
     """Chain events at most ``km`` and ``pause`` microseconds apart into sequences, named after their first event.
 
     Events are first gathered into *knots*: cells of space and time so small that all their events are
     linked. Only knots are then chained, and two knots need one linked pair of events, not all of them.
     """
-    edge = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) / math.sqrt(3) * 0.999
-    cell = [time_slot("time", pause), *(F.floor(F.col(axis) / edge) for axis in AXES)]
-    located = locate(events, "id", "magnitude").withColumns(dict(zip(_KNOT, cell)))
-    knots = located.groupBy(*_KNOT).agg(
-        F.count("*").alias("events"),
-        F.max("magnitude").alias("largest"),
-        F.min(F.struct("time", "id", "latitude", "longitude")).alias("earliest"),
-        *(F.min(name).alias(f"low_{name}") for name in (*AXES, "time")),
-        *(F.max(name).alias(f"high_{name}") for name in (*AXES, "time")),
+    edge = chord(km) / math.sqrt(3) * 0.999
+    knot = F.concat_ws(" ", time_slot("time", pause), *(F.floor(F.col(axis) / edge) for axis in AXES))
+    located = locate(events, "id", "magnitude").withColumn("node", knot)
+    close = materialize(_close_knots(located, km, pause), "close-knots")
+    doubtful = located.join(close.where("NOT certain"), F.col("node") == F.col("a"))
+    witnessed = Search(squared_chord(km), [Limit("time", le, F.col("time") + pause)], crowd).first(
+        doubtful.selectExpr("a", "b", "xxhash64(b) AS bucket", *AXES, "time"),
+        located.selectExpr("xxhash64(node) AS bucket", *AXES, "time", "xxhash64(id) AS rank"),
+        by=["a", "b"],
     )
-    knots = number(knots, *_KNOT)
     summary = {
-        "sequence_id": F.min("earliest")["id"],
-        "sequence_size": F.sum("events"),
-        "sequence_max": F.max("largest"),
+        "sequence_id": F.expr("min(struct(time, id)).id"),
+        "sequence_size": F.count("*"),
+        "sequence_max": F.max("magnitude"),
     }
-    return describe_components(located, knots, _KNOT, _linked_knots(knots, located, km, pause, crowd), summary)
-
-
-def _linked_knots(knots: DataFrame, located: DataFrame, km: float, pause: int, crowd: int) -> DataFrame:
-    """The pairs of knots (a, b) that hold two linked events. A bucket has room for only so many knots."""
-    reach, time = squared_chord(F.lit(km)), F.col("time")
-    placed = knots.select("*", "earliest.*").drop("earliest")
-    width = F.sqrt(sum_of_squares(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES))
-    grid = Grid(6 * km, 4 * pause)
-    extent = {"km": 2 * km + width * (1.01 * EARTH_RADIUS_KM), "until": F.col("high_time") - time + pause}
-    earlier = grid.around(placed.withColumns(extent), "km", -pause, "until")
-    gaps = [
-        (F.col(f"a.low_{axis}") - F.col(f"b.high_{axis}"), F.col(f"b.low_{axis}") - F.col(f"a.high_{axis}"))
-        for axis in AXES
-    ]
-    close = materialize(
-        earlier.alias("a")
-        .join(grid.home(placed).hint("merge").alias("b"), "bucket")
-        .where(F.col("a.rank") < F.col("b.rank"))
-        .where(F.col("b.low_time") - F.col("a.high_time") <= pause)
-        .where(sum_of_squares(F.greatest(*gap, F.lit(0.0)) for gap in gaps) <= reach)
-        .select(
-            F.col("a.rank").alias("a"),
-            F.col("b.rank").alias("b"),
-            *(f"a.{name}" for name in _KNOT),
-            F.xxhash64(*(f"b.{name}" for name in _KNOT)).alias("bucket"),
-            (sum_of_squares(F.least(*gap) for gap in gaps) <= reach).alias("certain"),
-        ),
-        "close-knots",
+    links = close.where("certain").select("a", "b").union(witnessed.select("a", "b"))
+    return describe_components(located.select("id", "magnitude", "time", "node"), links, summary)
+
+
+def _close_knots(located: DataFrame, km: float, pause: int) -> DataFrame:
+    """The pairs of knots (a, b) whose bounds allow a link, and whether they make it ``certain``.
+
+    b lies in a's time slot or a later one. A bucket has room for only so many knots, however full they are.
+    """
+    bounds = (F.expr(f"{end}({name}) AS {end}_{name}") for name in (*AXES, "time") for end in ("min", "max"))
+    x, y, z = (f"(min_{axis} + max_{axis})" for axis in AXES)
+    diagonal = " + ".join(f"pow(max_{axis} - min_{axis}, 2)" for axis in AXES)
+    # Two centres are at most the link and half of each knot's diagonal apart, and no diagonal exceeds km.
+    knots = (
+        located.groupBy("node")
+        .agg(*bounds)
+        .withColumns(
+            {
+                "latitude": F.expr(f"degrees(atan2({z}, hypot({x}, {y})))"),
+                "longitude": F.expr(f"degrees(atan2({y}, {x}))"),
+                "km": F.expr(f"1.01 * ({1.5 * km} + sqrt({diagonal}) * {EARTH_RADIUS_KM / 2})"),
+                "time": F.col("min_time"),
+                "slot": time_slot("min_time", pause),
+                "until": F.col("max_time") - F.col("min_time") + pause,
+            }
+        )
     )
-    witnessed = Search(reach, [Limit("time", le, time + pause)], crowd).first(
-        located.join(close.where(~F.col("certain")), [*_KNOT]).select("a", "b", "bucket", *AXES, "time"),
-        located.select(F.xxhash64(*_KNOT).alias("bucket"), *AXES, "time", F.xxhash64("id").alias("rank")),
-        by=["a", "b"],
+    gaps = [f"a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}" for axis in AXES]
+    nearest = F.expr(" + ".join(f"pow(greatest({gap}, 0), 2)" for gap in gaps))
+    farthest = F.expr(" + ".join(f"pow(least({gap}), 2)" for gap in gaps))
+    grid = Grid(10 * km, 4 * pause)
+    return (
+        grid.around(knots, "km", 0, "until")
+        .alias("a")
+        .join(grid.home(knots).hint("merge").alias("b"), "bucket")
+        .where("(a.slot, a.node) < (b.slot, b.node)")
+        .where((F.col("b.min_time") - F.col("a.max_time") <= pause) & (nearest <= squared_chord(km)))
+        .select("a.node", "b.node", farthest <= squared_chord(km))
+        .toDF("a", "b", "certain")
     )
-    return close.where("certain").select("a", "b").union(witnessed.select("a", "b"))

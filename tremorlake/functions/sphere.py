@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +25,6 @@ def unit_vector() -> dict[str, Column]:
     }
 
 
-def sum_of_squares(terms: Iterable[Column]) -> Column:
-    """The squared length of a vector."""
-    return reduce(add, (term * term for term in terms))
-
-
 def chord(km: float) -> float:
     """The straight distance between two unit vectors that are ``km`` apart along the surface."""
     return 2 * math.sin(km / (2 * EARTH_RADIUS_KM))

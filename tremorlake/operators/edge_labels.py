@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -13,12 +14,13 @@ def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     if not (batches := list(batches)):
         return
     edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    a, b = np.split(ends, 2)
+    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
+    nodes = pc.unique(ends).sort()
+    a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
     root = np.arange(len(nodes))
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, higher := root[root]):
             root = higher
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+    yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])

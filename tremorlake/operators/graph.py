@@ -1,16 +1,16 @@
-"""Following links between events, however long the chains are. Nodes are numbers."""
+"""Following links between events, however long the chains are."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators import edge_labels
-from tremorlake.operators.joins import join_groups
+from tremorlake.operators.joins import join_lookup
 from tremorlake.sources.scratch import materialize, materialize_counted, observed
 
 # The task's code travels with it, so executors need not have this package installed.
@@ -23,19 +23,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """From edges (a, b) to (node, component), the lowest node that each linked node is connected with.
 
     Every task shrinks its own edges to one node per piece. Pieces that share a node are linked, and that
-    much smaller graph is solved in the same way. Edges are cut by ranges of node numbers, so numbering
-    the nodes by time keeps most links inside a task, while a node with very many edges is spread out.
+    much smaller graph is solved in the same way. Edges are cut by ranges of nodes, so names that start
+    with the time keep most links inside a task, while a node with very many edges is spread out.
     """
     edges, count = materialize_counted(edges.select("a", "b").where(F.col("a") != F.col("b")), "edges")
     tasks = max(math.ceil(count / edges_per_task), 1)
-    # Filing each edge under a random one of its ends makes even an unluckily numbered chain shrink.
+    # Filing each edge under a random one of its ends makes even an unluckily named chain shrink.
     end = F.when(F.xxhash64("a", F.lit(count)) > F.xxhash64("b", F.lit(count)), F.col("a")).otherwise(F.col("b"))
-    pieces = materialize(
-        edges.repartitionByRange(tasks, end, "a", "b").mapInArrow(
-            edge_labels.label_partition, "node long, component long"
-        ),
-        "pieces",
-    )
+    parts = edges.repartitionByRange(tasks, end, "a", "b")
+    labels = edges.toDF("node", "component").schema
+    pieces = materialize(parts.mapInArrow(edge_labels.label_partition, labels), "pieces")
     if tasks == 1:
         return pieces
     pieces = pieces.withColumn("lowest", F.min("component").over(Window.partitionBy("node")))
@@ -45,22 +42,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labelled.select("node", F.coalesce("merged", "lowest").alias("component")), "components")
 
 
-def describe_components(
-    events: DataFrame, nodes: DataFrame, keys: Sequence[str], edges: DataFrame, summary: Mapping[str, Column]
-) -> DataFrame:
-    """Each event's id with the ``summary`` of its component, where a node stands for a group of events.
+def describe_components(events: DataFrame, edges: DataFrame, summary: Mapping[str, Column]) -> DataFrame:
+    """Each event's id with a ``summary`` that aggregates the events of its component.
 
-    ``nodes`` has the ``keys`` that its events share, their number as ``events``, and the ``rank`` that edges
-    refer to. The summary aggregates a component's nodes. Large nodes and components are salted.
+    ``edges`` refer to the events' column ``node``. Events that are known to be linked can share one.
     """
-    components = connected_components(edges).toDF("rank", "component")
-    nodes = nodes.join(components, "rank", "left").withColumn("component", F.coalesce("component", "rank"))
-    summaries = nodes.groupBy("component").agg(
-        F.count("*").alias("nodes"), *(value.alias(name) for name, value in summary.items())
-    )
-    described = join_groups(nodes, materialize(summaries, "components"), ["component"], size="nodes", spread_by=["rank"])
-    described = materialize(described.select(*keys, "events", *summary), "nodes")
-    return join_groups(events, described, keys, size="events", spread_by=["id"]).select("id", *summary)
+    linked = join_lookup(events, connected_components(edges), ["node"], spread_by=["id"])
+    labelled = materialize(linked.withColumn("component", F.coalesce("component", "node")).drop("node"), "labelled")
+    summaries = labelled.groupBy("component").agg(*(value.alias(name) for name, value in summary.items()))
+    return join_lookup(labelled, summaries, ["component"], spread_by=["id"]).select("id", *summary)
 
 
 def follow_to_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
@@ -68,6 +58,7 @@ def follow_to_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
 
     Each pass replaces a node's ancestor by that ancestor's own, several times over, so the number of
     passes grows with the logarithm of the longest chain. Nodes that have reached their root stay put.
+    No step relies on a join's partitioning, so Spark is free to split that of a much shared ancestor.
     """
     known = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("steps"), F.lit(False).alias("done"))
     while True:

@@ -16,7 +16,7 @@ BROADCAST_BYTES = 128 * 2**20
 BROADCAST_KEYS = 1_000_000
 
 ROWS_PER_SALT = 20_000
-HOT_GROUPS = 10_000
+HOT_KEYS = 10_000
 
 
 class Measured(NamedTuple):
@@ -48,37 +48,34 @@ def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
     return Measured(rows.sparkSession.createDataFrame(probe, rows.schema), True)
 
 
-def join_groups(
+def join_lookup(
     rows: DataFrame,
-    groups: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
     *,
-    size: str,
     spread_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Give each row the columns of its group, spreading the rows of large groups over many tasks.
+    """Left-join a large ``lookup`` with one row per key (null equals null), spreading hot keys over many tasks.
 
-    ``groups`` has one row per key (null equals null) with the group's row count in ``size``, and should be
-    cheap to read twice. ``spread_by`` names columns that differ between a group's rows. Only the largest
-    ``HOT_GROUPS`` groups are salted, which bounds the broadcast; no other can hold more than a
-    ten-thousandth of the rows.
+    A first pass over ``rows``, without a shuffle, sketches their ``HOT_KEYS`` most frequent keys; no other
+    key can hold much more than a ten-thousandth of them. The rows of a hot key are salted by the columns
+    ``spread_by``, and its lookup row is repeated for each salt. The sketch only affects the balance.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = F.broadcast(
-        groups.where(F.col(size) > rows_per_salt)
-        .orderBy(F.desc(size), *keys)
-        .limit(HOT_GROUPS)
-        .groupBy(key_hash.alias("_hot"))
-        .agg(F.expr(f"ceil(max({size}) / {rows_per_salt}) AS _salts"))
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = measure(
+        rows.selectExpr(f"approx_top_k({key_hash}, {HOT_KEYS}, {2 * HOT_KEYS}) AS frequent")
+        .selectExpr("inline(frequent)")
+        .where(f"count > {rows_per_salt}")
+        .selectExpr("item AS _hot", f"ceil(count / {rows_per_salt}) AS _salts")
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot, key_hash == F.col("_hot"), "left")
+        marked = side.join(hot.join_side, F.expr(f"{key_hash} = _hot"), "left")
         return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
 
-    left = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
-    right = salted(groups, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    same = " AND ".join(f"one.{name} <=> whole.{name}" for name in (*keys, "_salt"))
-    added = (f"whole.{name}" for name in groups.columns if name not in keys)
-    return left.alias("one").join(right.alias("whole"), F.expr(same)).selectExpr("one.* EXCEPT (_salt)", *added)
+    left = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))").alias("base")
+    right = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))").alias("lookup")
+    same = " AND ".join(f"base.{name} <=> lookup.{name}" for name in (*keys, "_salt"))
+    added = (f"lookup.{name}" for name in lookup.columns if name not in keys)
+    return left.join(right, F.expr(same), "left").selectExpr("base.* EXCEPT (_salt)", *added)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.numbers import is_finite
 from tremorlake.functions.sphere import great_circle_sql, on_globe
 from tremorlake.operators import place_cells
-from tremorlake.operators.joins import join_groups
+from tremorlake.operators.joins import join_lookup
 from tremorlake.operators.place_cells import DEPTH, NOWHERE, ORIGIN, OUTSIDE, SPAN, list_candidates
 from tremorlake.sources.scratch import materialize
 
@@ -115,15 +115,12 @@ class PlaceIndex:
 
     def _search_by_shuffle(self, points: DataFrame, searched: Column) -> DataFrame:
         """Search every shard for each distinct point, keep the best of their answers and join them back."""
-        spot = ["latitude", "longitude", "_searched", *(["place_group"] if self.grouped else [])]
-        marked = points.withColumn("_searched", F.coalesce(searched, F.lit(False)))
-        spots = materialize(marked.groupBy(*spot).agg(F.count("*").alias("_points")), "spots")
-        answers = self._search(spots.where("_searched"), self.cells.hint("merge"), F.lit(True))
+        spot = ["latitude", "longitude", *(["place_group"] if self.grouped else [])]
+        answers = self._search(points.where(searched).select(*spot).distinct(), self.cells.hint("merge"), F.lit(True))
         best = F.slice(F.sort_array(F.flatten(F.collect_list("_closest"))), 1, self.k).alias("_closest")
-        found = answers.unionByName(spots, allowMissingColumns=True).groupBy(*spots.columns).agg(best)
         hashable = [f"`{name}`" for name, data_type in points.dtypes if "map<" not in data_type]
-        joined = join_groups(marked, materialize(found, "closest"), spot, size="_points", spread_by=hashable)
-        return joined.drop("_searched", "_points")
+        joined = join_lookup(points, answers.groupBy(*spot).agg(best), spot, spread_by=hashable)
+        return joined.withColumn("_closest", F.when(searched, F.col("_closest")))
 
     def _search(self, points: DataFrame, cells: DataFrame, searched: Column) -> DataFrame:
         """Add ``_closest``. A point's cell is tried at every level; each shard holds exactly one of them."""

@@ -10,7 +10,7 @@ buckets all that remains is one equi-join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.sphere import AXES, on_globe, sum_of_squares, unit_vector
+from tremorlake.functions.sphere import AXES, on_globe, unit_vector
 from tremorlake.functions.times import epoch_micros
 from tremorlake.operators.joins import Measured, measure
 from tremorlake.sources.scratch import materialize
@@ -116,9 +116,10 @@ class Search:
         tested = [limit.column for limit in self.limits] + ([self.reach] if isinstance(self.reach, str) else [])
         dimensions = list(dict.fromkeys([*AXES, *tested, *also_cut_by]))
         members = members.select("bucket", F.struct(*members.drop("bucket").columns).alias("member"))
-        boxes = members.groupBy("bucket").agg(*_bounds(dimensions))
+        full = measure(members.groupBy("bucket").count().where(F.col("count") > self.crowd))
+        boxes = members.join(full.join_side, "bucket", "left_semi").groupBy("bucket").agg(*_bounds(dimensions))
         open_probes, open_members, answered = [], [], []
-        while not (crowded := measure(self._crowded(boxes))).is_empty:
+        while not full.is_empty and not (crowded := measure(self._crowded(boxes))).is_empty:
             open_probes.append(_outside(probes, crowded))
             open_members.append(_outside(members, crowded))
             members = materialize(_cut(members, crowded, dimensions), "boxed")
@@ -142,7 +143,7 @@ class Search:
 
     def _member_test(self, side: str) -> Column:
         limits = [compare(F.col(f"{side}.{column}"), bound) for column, compare, bound in self.limits]
-        apart = sum_of_squares(F.col(f"{side}.{axis}") - F.col(axis) for axis in AXES)
+        apart = _squared_length(f"{side}.{axis} - {axis}" for axis in AXES)
         return reduce(and_, [*limits, apart <= self._reach(side)])
 
     def _box_test(self, every: bool) -> Column:
@@ -151,16 +152,18 @@ class Search:
         for column, compare, bound in self.limits:
             low, high = (compare(F.col(f"{side}.{column}"), bound) for side in ("low", "high"))
             tests.append(low & high if every else low | high)
-        sides = [(F.col(f"low.{axis}") - F.col(axis), F.col(axis) - F.col(f"high.{axis}")) for axis in AXES]
-        offsets = (F.least(*pair) if every else F.greatest(*pair, F.lit(0.0)) for pair in sides)
-        return reduce(and_, [*tests, sum_of_squares(offsets) <= self._reach("low" if every else "high")])
+        sides = (f"low.{axis} - {axis}, {axis} - high.{axis}" for axis in AXES)
+        offsets = (f"least({both})" if every else f"greatest({both}, 0)" for both in sides)
+        return reduce(and_, [*tests, _squared_length(offsets) <= self._reach("low" if every else "high")])
+
+
+def _squared_length(parts: Iterable[str]) -> Column:
+    return F.expr(" + ".join(f"({part}) * ({part})" for part in parts))
 
 
 def _bounds(dimensions: Sequence[str]) -> list[Column]:
-    low, high = (
-        F.struct(*(extreme(f"member.{name}").alias(name) for name in dimensions)) for extreme in (F.min, F.max)
-    )
-    return [F.count("*").alias("size"), low.alias("low"), high.alias("high")]
+    low, high = (", ".join(f"{end}(member.{name}) AS {name}" for name in dimensions) for end in ("min", "max"))
+    return [F.expr("count(*) AS size"), F.expr(f"struct({low}) AS low"), F.expr(f"struct({high}) AS high")]
 
 
 def _cut(members: DataFrame, crowded: Measured, dimensions: Sequence[str]) -> DataFrame:
