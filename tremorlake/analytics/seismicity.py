@@ -30,22 +30,24 @@ def rollup(events: DataFrame) -> DataFrame:
     """Counts by magnitude class for each country, each continent and the world; ``rollup_level`` says which."""
     class_counts = {f"{name.lower()}_count": F.count_if(F.col("mag_class") == name) for name in MAGNITUDE_CLASSES}
     counts = {"event_count": F.count("*"), **class_counts}
-    level = F.when(F.grouping_id() == 0, "country").when(F.grouping_id() == 1, "continent").otherwise("world")
+    groups = classify(events).groupBy("continent", "country")
+    countries = groups.agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.sum("magnitude").alias("magnitudes"),
+        F.sum("tsunami").alias("tsunamis"),
+    )
+    totals = [
+        *(sum_or_zero(name).alias(name) for name in counts),
+        (F.sum("magnitudes") / F.sum("event_count")).alias("avg_magnitude"),
+        sum_or_zero("tsunamis").alias("tsunami_count"),
+    ]
+    level = F.when(F.grouping_id() == 0, "country").otherwise("continent")
+    regions = countries.groupingSets([("continent", "country"), ("continent",)], "continent", "country")
+    # Unlike a rollup's grand total, a plain aggregate has a row even for an empty catalog.
+    world = countries.agg(F.lit("world").alias("rollup_level"), *totals)
     return (
-        classify(events)
-        .groupBy("continent", "country")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.sum("magnitude").alias("magnitudes"),
-            F.sum("tsunami").alias("tsunamis"),
-        )
-        .rollup("continent", "country")
-        .agg(
-            level.alias("rollup_level"),
-            *(F.sum(name).alias(name) for name in counts),
-            (F.sum("magnitudes") / F.sum("event_count")).alias("avg_magnitude"),
-            sum_or_zero("tsunamis").alias("tsunami_count"),
-        )
+        regions.agg(level.alias("rollup_level"), *totals)
+        .unionByName(world, allowMissingColumns=True)
         .select("rollup_level", "continent", "country", *counts, "avg_magnitude", "tsunami_count")
     )
 

@@ -101,7 +101,7 @@ def trigger_chains(events: DataFrame, *, km: float = 50.0, days: int = 7, crowd:
     grid = Grid(3 * km, 2 * days * DAY)
     columns = ["bucket", *AXES, "time", "magnitude", "rank"]
     limits = [Limit("time", lt, time), Limit("time", ge, time - days * DAY), Limit("magnitude", gt, magnitude)]
-    parents = Search(squared_chord(km), limits, crowd).first(
+    parents = Search(squared_chord(km), limits, crowd, slice_by="time").first(
         grid.around(ranked, km, -days * DAY, 0).select(*columns), grid.home(ranked).select(*columns), by=["rank"]
     )
     links = materialize(parents.toDF("node", "parent"), "parents")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tremorlake.analytics.duplicates import cross_network_pairs
 from tremorlake.analytics.seismicity import magnitude_histogram
 from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
+from tremorlake.operators.joins import measure
 from tremorlake.operators.keyed import first_per_key
 
 MIN_SAMPLE = 10
@@ -30,10 +31,14 @@ def fit_b_values(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_plain_scale(events: DataFrame) -> DataFrame:
+    plausible = events.where(F.col("magnitude") <= MAX_PLAUSIBLE_MAGNITUDE)
+    return plausible.withColumn("mag_type", F.trim(F.lower("mag_type")))
+
+
 def fit_scale_conversions(events: DataFrame, target: str = "mww") -> DataFrame:
     """A least-squares line from each magnitude scale to the ``target`` one, from quakes measured on both."""
-    measured = events.where((F.col("magnitude") <= MAX_PLAUSIBLE_MAGNITUDE) & F.col("mag_type").isNotNull())
-    pairs = cross_network_pairs(measured.withColumn("mag_type", F.trim(F.lower("mag_type"))), "mag_type", "magnitude")
+    pairs = cross_network_pairs(_with_plain_scale(events.dropna(subset="mag_type")), "mag_type", "magnitude")
     a_is_target = F.col("mag_type_a") == target
 
     def pick(if_a_is_target: str, otherwise: str) -> Column:
@@ -51,3 +56,15 @@ def fit_scale_conversions(events: DataFrame, target: str = "mww") -> DataFrame:
             F.when(has_slope, F.regr_slope(y, x)).alias("slope"),
         )
     )
+
+
+def convert_magnitudes(events: DataFrame, target: str = "mww") -> DataFrame:
+    """Each plausible event's magnitude on the ``target`` scale; null where no line could be fitted for its own."""
+    scale, magnitude = F.col("mag_type"), F.col("magnitude")
+    lines = measure(fit_scale_conversions(events, target))
+    on_line = F.col("mean_y") + F.col("slope") * (magnitude - F.col("mean_x"))
+    return (
+        _with_plain_scale(events)
+        .join(lines.join_side, "mag_type", "left")
+        .select("id", scale, magnitude, F.when(scale == target, magnitude).otherwise(on_line).alias("uniform_magnitude"))
+    )

@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     pieces = pieces.withColumn("lowest", F.min("component").over(Window.partitionBy("node")))
     bridges = pieces.select(F.col("lowest").alias("a"), F.col("component").alias("b"))
     merged = connected_components(bridges.distinct(), edges_per_task).toDF("lowest", "merged")
-    labelled = pieces.where(F.col("component") == F.col("lowest")).join(merged, "lowest", "left")
+    labelled = pieces.select("node", "lowest").distinct().join(merged, "lowest", "left")
     return materialize(labelled.select("node", F.coalesce("merged", "lowest").alias("component")), "components")
 
 

@@ -25,6 +25,7 @@ from tremorlake.operators.joins import Measured, measure
 from tremorlake.sources.scratch import materialize
 
 CROWD = 1024
+_SLICES = 16
 
 Aggregate = Callable[[Column], Column]
 
@@ -54,12 +55,14 @@ class Search:
 
     ``reach`` is a squared chord (see ``squared_chord``): an expression of the probe's columns, or the name
     of a member column. Both sides have a ``bucket`` and x, y and z, and a pair may share only one bucket.
-    They are read more than once, so they should be cheap to compute.
+    They are read more than once, so they should be cheap to compute. ``slice_by`` names a limited column
+    that decides most matches, if there is one: boxes are then cut along it alone while it varies.
     """
 
     reach: Column | str
     limits: Sequence[Limit] = ()
     crowd: int = CROWD
+    slice_by: str | None = None
 
     def pairs(self, probes: DataFrame, members: DataFrame, member_id: str) -> DataFrame:
         """One row per match: the probe's columns and the struct ``member``."""
@@ -80,7 +83,7 @@ class Search:
             return [function(F.col(f"{source}.{name}")).alias(name) for name, function in measures.items()]
 
         def take_whole_boxes(visits: DataFrame) -> DataFrame:
-            return visits.withColumn("answer", F.when(self._box_test(every=True), F.col("totals")))
+            return visits.withColumn("answer", F.when(_all(self._box_tests(every=True)), F.col("totals")))
 
         summary = [F.struct(*combine("member")).alias("totals")]
         matches, answered = self._descend(probes, members, summary, take_whole_boxes)
@@ -91,13 +94,14 @@ class Search:
         """Per group of probes with matches, ``found``: the lowest ``rank`` among the matching members."""
 
         def try_best_members(visits: DataFrame) -> DataFrame:
-            """If a box's best member matches, that settles the box and rules out all worse boxes."""
+            """A box is settled if its best member matches, and one with any match rules out all worse boxes."""
             answer = F.when(self._member_test("best"), F.col("best.rank"))
-            to_beat = F.least("to_beat", F.min("answer").over(Window.partitionBy(*by)))
+            assured = F.coalesce("answer", F.when(self._holds_a_match(), F.col("worst")))
+            to_beat = F.least("to_beat", F.min(assured).over(Window.partitionBy(*by)))
             ranked = visits.withColumn("answer", answer).withColumn("to_beat", to_beat)
-            return ranked.where(F.col("best.rank") <= F.col("to_beat"))
+            return ranked.where("to_beat IS NULL OR best.rank <= to_beat")
 
-        summary = [F.min_by("member", "member.rank").alias("best")]
+        summary = [F.min_by("member", "member.rank").alias("best"), F.max("member.rank").alias("worst")]
         unanswered = probes.withColumn("to_beat", F.lit(None).cast("long"))
         matches, answered = self._descend(unanswered, members, summary, try_best_members)
         single = matches.select(*by, F.col("member.rank").alias("answer"))
@@ -122,10 +126,10 @@ class Search:
         while not full.is_empty and not (crowded := measure(self._crowded(boxes))).is_empty:
             open_probes.append(_outside(probes, crowded))
             open_members.append(_outside(members, crowded))
-            members = materialize(_cut(members, crowded, dimensions), "boxed")
+            members = materialize(_cut(members, crowded, dimensions, self.slice_by), "boxed")
             boxes = materialize(members.groupBy("parent", "bucket").agg(*_bounds(dimensions), *summary), "boxes")
             visits = probes.withColumnRenamed("bucket", "parent").join(boxes, "parent")
-            visits = answer(visits.where(self._box_test(every=False)))
+            visits = answer(visits.where(_all(self._box_tests(every=False))))
             visits = materialize(visits.select(*probes.columns, "answer"), "visits")
             answered.append(visits.where(F.col("answer").isNotNull()))
             probes, members = visits.where(F.col("answer").isNull()).drop("answer"), members.drop("parent")
@@ -144,17 +148,26 @@ class Search:
     def _member_test(self, side: str) -> Column:
         limits = [compare(F.col(f"{side}.{column}"), bound) for column, compare, bound in self.limits]
         apart = _squared_length(f"{side}.{axis} - {axis}" for axis in AXES)
-        return reduce(and_, [*limits, apart <= self._reach(side)])
+        return _all([*limits, apart <= self._reach(side)])
 
-    def _box_test(self, every: bool) -> Column:
-        """Whether every member of a box must match or, with ``every`` off, whether any of them can."""
+    def _holds_a_match(self) -> Column:
+        """Some member lies on each bound of a box, so a single limit that cuts through it leaves a match."""
+        *limits, in_reach = self._box_tests(every=True)
+        return in_reach & (sum((~met).cast("int") for met in limits) <= 1)
+
+    def _box_tests(self, every: bool) -> list[Column]:
+        """For each limit and then the reach: whether every member of a box meets it, or else whether any can."""
         tests = []
         for column, compare, bound in self.limits:
             low, high = (compare(F.col(f"{side}.{column}"), bound) for side in ("low", "high"))
             tests.append(low & high if every else low | high)
         sides = (f"low.{axis} - {axis}, {axis} - high.{axis}" for axis in AXES)
         offsets = (f"least({both})" if every else f"greatest({both}, 0)" for both in sides)
-        return reduce(and_, [*tests, _squared_length(offsets) <= self._reach("low" if every else "high")])
+        return [*tests, _squared_length(offsets) <= self._reach("low" if every else "high")]
+
+
+def _all(tests: Iterable[Column]) -> Column:
+    return reduce(and_, tests)
 
 
 def _squared_length(parts: Iterable[str]) -> Column:
@@ -166,14 +179,17 @@ def _bounds(dimensions: Sequence[str]) -> list[Column]:
     return [F.expr("count(*) AS size"), F.expr(f"struct({low}) AS low"), F.expr(f"struct({high}) AS high")]
 
 
-def _cut(members: DataFrame, crowded: Measured, dimensions: Sequence[str]) -> DataFrame:
-    """Move the members of crowded boxes into smaller ones, by halving every dimension."""
+def _cut(members: DataFrame, crowded: Measured, dimensions: Sequence[str], slice_by: str | None) -> DataFrame:
+    """Move the members of crowded boxes into smaller ones, by slicing one dimension or halving all."""
 
-    def in_upper_half(name: str) -> Column:
-        value, low, high = (F.col(f"{side}.{name}") for side in ("member", "low", "high"))
-        return (value > low / 2 + high / 2) | (value == high)
+    def part(name: str, parts: int) -> str:
+        value, low, high = (f"{side}.{name}" for side in ("member", "low", "high"))
+        return f"if({value} = {high}, {parts}, width_bucket({value}, {low}, {high}, {parts}))"
 
-    smaller = F.xxhash64("bucket", *map(in_upper_half, dimensions))
+    smaller = F.expr(f"xxhash64(bucket, {', '.join(part(name, 2) for name in dimensions)})")
+    if slice_by:
+        sliced = F.expr(f"xxhash64(bucket, {part(slice_by, _SLICES)})")
+        smaller = F.when(F.expr(f"low.{slice_by} < high.{slice_by}"), sliced).otherwise(smaller)
     return members.join(crowded.join_side, "bucket").select(
         F.col("bucket").alias("parent"), smaller.alias("bucket"), "member"
     )

@@ -66,6 +66,18 @@ MAGNITUDE_SCALE_CONVERSION_SQL = f"""
     WHERE y.scale = 'mww' AND x.scale <> 'mww' GROUP BY x.scale"""
 
 
+def uniform_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every event's magnitude on the mww scale, so that events from different networks compare."""
+    return magnitudes.convert_magnitudes(Dataset(spark, data_dir).catalog)
+
+
+UNIFORM_MAGNITUDES_SQL = f"""
+    SELECT id, mag_type, magnitude,
+        if(mag_type = 'mww', magnitude, mean_y + slope * (magnitude - mean_x)) AS uniform_magnitude
+    FROM (SELECT id, trim(lower(mag_type), ' ') AS mag_type, magnitude FROM quake_catalog WHERE magnitude <= 10)
+    LEFT JOIN ({MAGNITUDE_SCALE_CONVERSION_SQL}) USING (mag_type)"""
+
+
 def suspect_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all events for review by how unusual their combination of measurements is."""
     return suspects.rank_suspects(Dataset(spark, data_dir).catalog)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.analytics import catalog_checks, csv_checks, feed
+from tremorlake.analytics import catalog_checks, csv_checks, feed, repairs
 from tremorlake.plans import bronze, distinct_events, maintenance
 from tremorlake.queries import sql_parts as sql
-from tremorlake.queries.workspace import fresh_namespace
+from tremorlake.queries.workspace import fresh_namespace, geocoder_of
 from tremorlake.schemas import NATURAL_KEY, NUMERIC_COLUMNS, SOURCE_COLUMNS
 from tremorlake.sources.datasets import Dataset
 from tremorlake.sources.scratch import scratch_path
@@ -213,6 +213,41 @@ CATALOG_RULE_CHECKS_SQL = f"WITH {sql.CATALOG} " + " UNION ALL ".join(
 )
 
 
+def catalog_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the right values for events with a slipped decimal point, swapped or wrapped coordinates."""
+    data = Dataset(spark, data_dir)
+    return repairs.suggest_repairs(data.catalog, geocoder_of(data).stored())
+
+
+_SWAPPED = "(SELECT longitude AS latitude, quake_catalog.latitude AS longitude FROM quake_catalog)"
+CATALOG_REPAIRS_SQL = f"""
+    WITH names AS (
+        SELECT cc, country_name FROM countries WHERE continent_code IS NOT NULL AND cc <> 'TL'
+        UNION ALL VALUES ('TL', 'Timor Leste')),
+    judged AS (
+        SELECT e.*, e.magnitude > 10 AND e.magnitude <= 100 AS slipped,
+            e.longitude > 180 AND e.longitude <= 360 AS wrapped,
+            abs(e.longitude) <= 90 AND abs(e.latitude) <= 180 AND (abs(e.latitude) > 90
+                OR country IS DISTINCT FROM a.country_name AND country = b.country_name AND b.distance_deg <= 2)
+                AS swapped
+        FROM quake_catalog e
+        LEFT JOIN (FROM {sql.nearest("quake_catalog")} JOIN names USING (cc)) a
+            ON a.latitude = e.latitude AND a.longitude = e.longitude
+        LEFT JOIN (FROM {sql.nearest(_SWAPPED)} JOIN names USING (cc)) b
+            ON b.latitude = e.longitude AND b.longitude = e.latitude)
+    SELECT id, concat_ws(',', if(slipped, 'slipped_decimal', NULL), if(swapped, 'swapped_coordinates', NULL),
+            if(wrapped, 'longitude_past_180', NULL)) AS faults,
+        if(slipped, j.magnitude / 10, j.magnitude) AS magnitude, if(swapped, j.longitude, j.latitude) AS latitude,
+        CASE WHEN swapped THEN j.latitude WHEN wrapped THEN j.longitude - 360 ELSE j.longitude END AS longitude
+    FROM judged j WHERE faults <> ''"""
+
+
+def canonical_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the country statistics with all spellings of a country counted together."""
+    data = Dataset(spark, data_dir)
+    return repairs.stats_by_canonical_name(data.catalog, data.countries)
+
+
 def network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the networks year by year on the station coverage of their solutions."""
     return catalog_checks.network_quality(Dataset(spark, data_dir).catalog)

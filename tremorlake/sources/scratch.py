@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tremorlake.sources import files
 from tremorlake.sources.parquet import write_parquet
 
+# Streams run on threads of their own, and only one may create the application's folder.
+_FOLDER_LOCK = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -40,9 +44,10 @@ def _application_folder(shared: str, application_id: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    folder = _application_folder(shared_folder(spark), spark.sparkContext.applicationId)
-    if not files.exists(spark, folder):
-        files.make_transient_folder(spark, folder)
+    with _FOLDER_LOCK:
+        folder = _application_folder(shared_folder(spark), spark.sparkContext.applicationId)
+        if not files.exists(spark, folder):
+            files.make_transient_folder(spark, folder)
     return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
