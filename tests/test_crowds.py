@@ -7,13 +7,15 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tests.samples import event, frame
+from tests.samples import event, frame, rows
 from tremorlake import schemas
 from tremorlake.analytics import duplicates, places, sequences
 from tremorlake.queries import geography, relations
 from tremorlake.sources.datasets import Dataset
+from tremorlake.sources.scratch import materialize
 
 CROWD = 8
 
@@ -74,3 +76,13 @@ def test_pairs_are_exact_in_crowds(data):
 def test_exposure_is_exact_in_crowds(data):
     exposure = places.place_exposure(data.catalog, data.places, crowd=CROWD)
     assert_matches_sql(exposure, geography.PLACE_EXPOSURE_SQL, data.folder)
+
+
+def test_copies_of_one_event_are_not_compared_with_each_other(spark):
+    """Comparing them all would take ninety billion steps for each search."""
+    original = frame(spark, [event("any", magnitude=7.0, net="xa")], schemas.SILVER)
+    copies = materialize(original.withColumn("id", F.expr("explode(cast(sequence(1, 300000) AS array<string>))")))
+    assert duplicates.cross_network_pairs(copies).isEmpty()
+    assert rows(sequences.aftershock_counts(copies).groupBy("aftershock_count").count()) == [(0, 300_000)]
+    assert rows(sequences.decluster(copies).groupBy("independent").count()) == [(True, 300_000)]
+    assert rows(sequences.sequence_clusters(copies).groupBy("sequence_id").count()) == [("1", 300_000)]

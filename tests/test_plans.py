@@ -34,14 +34,17 @@ def plan_of(capsys, setting):
 
 def test_geocoding_shuffles_only_the_gazetteer(data, plan_of):
     plan = plan_of(places.nearest_place(data.reports, data.places))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["shard"]
+    [shuffled] = re.findall(r"\bExchange .*\n(.*)", plan)
+    assert "AS shard" in shuffled
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
-def test_cleaning_filters_in_the_scan_and_thins_out_repeats_before_each_shuffle(data, geocoder, plan_of):
+def test_cleaning_filters_in_the_scan_and_thins_out_repeats_before_it_shuffles(data, geocoder, plan_of):
     plan = plan_of(clean_deliveries(data.reports, geocoder).events)
     assert "GreaterThan(magnitude,0.0)" in plan
-    assert re.findall(r"Exchange hashpartitioning.*\n\W*(\w+)", plan) == ["WindowGroupLimit"] * 2
+    shuffled = dict(re.findall(r"Exchange hashpartitioning\(.*?(\w+)#.*\n\W*(\w+)", plan))
+    assert set(shuffled) == {"longitude", "id", "cc"}
+    assert shuffled["longitude"] == "WindowGroupLimit"
 
 
 def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(data, geocoder, plan_of):

@@ -88,6 +88,12 @@ def test_jobs_that_declare_more_columns_can_share_a_table(spark, table):
     assert rows(wider.read(), "id", "note", "sender") == [("a", "new", "stream"), ("b", "new", None), ("c", "old", None)]
 
 
+def test_a_table_with_another_layout_is_left_alone(spark, names):
+    notes(spark, ("a", 2020, "old")).write.saveAsTable(names.silver)
+    with pytest.raises(ValueError, match="isn't partitioned"):
+        KeyedTable(spark, names.silver, NOTES, ("id",), "moment").create()
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     return replace(Database.embedded(spark, str(tmp_path / "database")), connections=3)

@@ -140,7 +140,7 @@ def column_profile(reports: DataFrame) -> DataFrame:
 
 def lateness(reports: DataFrame) -> DataFrame:
     """Per network, how many calendar days its events took to be delivered for the first time."""
-    firsts = first_per_key(cleaning.valid_reports(reports), NATURAL_KEY, ["ingest_timestamp", "report_id"])
+    firsts = first_per_key(cleaning.valid_reports(reports), NATURAL_KEY[::-1], ["ingest_timestamp", "report_id"])
     lag = F.datediff(F.to_date("ingest_timestamp"), F.to_date("date_time"))
     lags = firsts.where(F.col("net").isNotNull()).groupBy("net", lag.alias("value")).agg(F.count("*").alias("times"))
     days = F.col("value")

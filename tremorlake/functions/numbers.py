@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 _IS_FINITE = "{0} > double('-inf') AND {0} < double('inf')"
 
 # Spark's own cast is right from 0.001 up to ten million, but writes 5.0E-4 outside that range. There the
-# number is printed with as few digits as read back the same, and trailing zeros are removed.
+# number is printed with as few digits as read back the same, and trailing zeros are removed. That is
+# rare, and as a lambda it stays out of the generated code, which would else grow too long to compile.
 _SHORTEST_TEXT = r"""
     CASE WHEN {0} = 0 OR abs({0}) >= 1e-3 AND abs({0}) < 1e7 OR {0} IS NULL THEN string({0})
-    ELSE regexp_replace(
+    ELSE transform(array({0}), number -> regexp_replace(
         format_string(
-            CASE WHEN abs({0}) >= 1e-4 AND abs({0}) < 1e16 THEN '%.20f'
-                 WHEN double(format_string('%.14e', {0})) = {0} THEN '%.14e'
-                 WHEN double(format_string('%.15e', {0})) = {0} THEN '%.15e'
+            CASE WHEN abs(number) >= 1e-4 AND abs(number) < 1e16 THEN '%.20f'
+                 WHEN double(format_string('%.14e', number)) = number THEN '%.14e'
+                 WHEN double(format_string('%.15e', number)) = number THEN '%.15e'
                  ELSE '%.16e' END,
-            {0}),
-        r'(\.\d+?)0+$|\.?0*(e)', '$1$2')
+            number),
+        r'(\.\d+?)0+$|\.?0*(e)', '$1$2'))[0]
     END"""
 
 

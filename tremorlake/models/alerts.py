@@ -15,12 +15,14 @@ from tremorlake.models.intensity import fit_intensity, on_scale
 
 
 def _featured(events: DataFrame, training_end: datetime) -> DataFrame:
+    """Inputs are rounded to tenths, so the learner's many passes can run over a bounded table of counts."""
     expected = fit_intensity(events, training_end)
     estimate = F.col("expected")
     best_guess = F.coalesce(on_scale("mmi"), (on_scale("cdi") + 2 * estimate) / 3, estimate)
-    shaking, measured = F.col("shaking") - 5, on_scale("mmi").isNotNull().cast("double")
+    shaking, size = F.rint(F.col("shaking") * 10) / 10 - 5, F.rint(features.magnitude() * 10) / 10
+    measured = on_scale("mmi").isNotNull().cast("double")
     events = events.withColumn("expected", expected).withColumn("shaking", best_guess)
-    return features.with_features(events, [shaking, measured, shaking * measured, features.magnitude()])
+    return features.with_features(events, [shaking, measured, shaking * measured, size])
 
 
 def impute_alerts(events: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
@@ -33,7 +35,7 @@ def impute_alerts(events: DataFrame, training_end: datetime = TRAINING_END) -> D
     if training is None:
         scored = unseen.withColumn("prediction", F.lit(0))
     else:
-        learner = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4, maxIter=50)
-        scored = learner.fit(training).transform(unseen)
+        learner = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-4, tol=1e-4, maxIter=50)
+        scored = learner.fit(training.groupBy("features", "label").count()).transform(unseen)
     predicted = levels[F.col("prediction").cast("int")]
     return scored.select("id", "alert", has_level.alias("held_out"), predicted.alias("predicted_alert"))

@@ -119,7 +119,10 @@ def _sources(activity: DataFrame, weeks: float, total: int) -> DataFrame:
 
 
 def _rate(weights: dict[str, float], names: list[str]) -> Column:
-    return F.expr(" + ".join(f"{name} * {weights[name]!r}D" for name in names))
+    """The weighted sum of some sources. As an array, new weights don't make Spark generate new code."""
+    factors = ", ".join(f"{weights[name]!r}D" for name in names)
+    terms = f"zip_with(array({', '.join(names)}), array({factors}), (source, weight) -> source * weight)"
+    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
 
 
 def _fit_weights(past: DataFrame, totals: dict[str, float], tolerance: float, max_passes: int) -> dict[str, float]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from tremorlake.operators.ranking import with_position
 MEASUREMENTS = ("magnitude", "depth", "mmi", "cdi", "nst", "gap", "dmin")
 _SKEWED = {"depth": 5.0, "nst": 1.0, "gap": 1.0, "dmin": 0.02}
 _RANGES = PLAUSIBLE_RANGES | {"dmin": (0, 180)}
+_LARGEST_OFFSET = 1e100
 
 
 def _scaled(name: str, value: Column) -> Column:
@@ -53,43 +54,34 @@ class UsualEvents:
         variances, directions = np.linalg.eigh(covariance, UPLO="U")
         return cls(mean, directions * np.maximum(variances, 0.01) @ directions.T)
 
-    def _precisions(self) -> pa.Table:
-        """For each pattern of present measurements, the inverse of their covariances, padded with zeros."""
-        size, matrices = len(MEASUREMENTS), []
-        for pattern in range(2**size):
+    def _precisions(self) -> np.ndarray:
+        """For each bit pattern of present measurements, the inverse of their covariances, padded with zeros."""
+        size = len(MEASUREMENTS)
+        matrices = np.zeros((2**size, size, size))
+        for pattern, matrix in enumerate(matrices):
             present = np.ix_(*[[index for index in range(size) if pattern >> index & 1]] * 2)
-            matrix = np.zeros((size, size))
             matrix[present] = np.linalg.inv(self.covariance[present])
-            matrices.append(matrix.tolist())
-        return pa.table({"pattern": range(2**size), "precision": matrices})
+        return matrices
 
     def score(self, events: DataFrame) -> DataFrame:
         """Add ``score``, in standard deviations, and ``suspect_column``, the value that fits the others least."""
-        indices = range(len(MEASUREMENTS))
-        values = [_scaled(name, finite(name).cast("double")) for name in MEASUREMENTS]
-        offsets = F.array(*(F.coalesce(value - float(mean), F.lit(0.0)) for value, mean in zip(values, self.mean)))
-        pattern = sum(finite(name).isNotNull().cast("long") * 2**index for index, name in enumerate(MEASUREMENTS))
-
-        def times_offsets(vector: str) -> str:
-            return " + ".join(f"{vector}[{index}] * offsets[{index}]" for index in indices)
-
-        surprises = F.expr("transform(pulls, (pull, i) -> try_divide(pull * pull, precision[i][i]))")
-        worst = F.array_position("surprises", F.array_max("surprises")).cast("int")
-        # The Wilson-Hilferty cube root makes distances over different numbers of measurements comparable.
-        measured = F.bit_count("pattern")
-        spread = 2 / (9 * measured)
-        score = (F.cbrt(F.expr(times_offsets("pulls")) / measured) - 1 + spread) / F.sqrt(spread)
-        return (
-            events.withColumns({"offsets": offsets, "pattern": pattern})
-            .join(F.broadcast(events.sparkSession.createDataFrame(self._precisions())), "pattern", "left")
-            .withColumn("pulls", F.expr(f"transform(precision, weights -> {times_offsets('weights')})"))
-            .withColumn("surprises", surprises)
-            .select(
-                *events.columns,
-                F.when(measured > 0, score).otherwise(0.0).alias("score"),
-                F.get(F.lit(list(MEASUREMENTS)), worst - 1).alias("suspect_column"),
-            )
-        )
+        mean, precisions = self.mean, self._precisions()
+
+        @F.pandas_udf("score double, suspect_column string")
+        def assess(values: pd.DataFrame) -> pd.DataFrame:
+            present = values.notna().to_numpy()
+            offsets = (values - mean).fillna(0).clip(-_LARGEST_OFFSET, _LARGEST_OFFSET).to_numpy()
+            precision = precisions[present @ 2 ** np.arange(len(mean))]
+            pulls = np.einsum("nij,nj->ni", precision, offsets)
+            surprises = pulls**2 / np.where(present, precision.diagonal(axis1=1, axis2=2), 1)
+            # The Wilson-Hilferty cube root makes distances over different numbers of measurements comparable.
+            measured = present.sum(axis=1).clip(min=1)
+            spread = 2 / (9 * measured)
+            score = (np.cbrt((pulls * offsets).sum(axis=1) / measured) - 1 + spread) / np.sqrt(spread)
+            return pd.DataFrame({"score": score, "suspect_column": values.columns[surprises.argmax(axis=1)]})
+
+        scaled = F.struct(*(_scaled(name, finite(name).cast("double")).alias(name) for name in MEASUREMENTS))
+        return events.withColumn("assessment", assess(scaled)).select(*events.columns, "assessment.*")
 
 
 def rank_suspects(events: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def usable(reports: DataFrame) -> DataFrame:
 
 def drop_repeats(reports: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> DataFrame:
     """Keep the first report of each natural key in each delivery. Dates compare as text."""
-    return first_per_key(reports, (*NATURAL_KEY, *ordering.delivery), [ordering.position])
+    return first_per_key(reports, (*reversed(NATURAL_KEY), *ordering.delivery), [ordering.position])
 
 
 def parse_times(reports: DataFrame) -> DataFrame:
@@ -167,8 +167,12 @@ def accepted_reports(
 
 
 def latest_per_event(accepted: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> DataFrame:
-    """The row that each id ends up with: that of the latest delivery, and the last one within it."""
-    return first_per_key(accepted, ["id"], [F.desc(name) for name in (*ordering.delivery, ordering.position)])
+    """The row that each id ends up with: that of the latest delivery, and the last one within it.
+
+    With the repeats gone no id is hot, so the rows are shuffled without being thinned out first.
+    """
+    latest_first = [F.desc(name) for name in (*ordering.delivery, ordering.position)]
+    return first_per_key(accepted.repartition("id"), ["id"], latest_first)
 
 
 def latest_per_delivery(accepted: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> DataFrame:

@@ -13,7 +13,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a hot key sends few rows per task.
+    Spark applies the limit in every task before the shuffle, so a hot key sends few rows per task. It
+    sorts fastest if the first of the ``keys`` is the one with the most different values.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)

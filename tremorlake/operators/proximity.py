@@ -119,29 +119,32 @@ class Search:
         """The matches found member by member, and for each level the probes that a whole box answered."""
         tested = [limit.column for limit in self.limits] + ([self.reach] if isinstance(self.reach, str) else [])
         dimensions = list(dict.fromkeys([*AXES, *tested, *also_cut_by]))
+        bounds = _bounds(dimensions)
         members = members.select("bucket", F.struct(*members.drop("bucket").columns).alias("member"))
-        full = measure(members.groupBy("bucket").count().where(F.col("count") > self.crowd))
-        boxes = members.join(full.join_side, "bucket", "left_semi").groupBy("bucket").agg(*_bounds(dimensions))
-        open_probes, open_members, answered = [], [], []
-        while not full.is_empty and not (crowded := measure(self._crowded(boxes))).is_empty:
-            open_probes.append(_outside(probes, crowded))
-            open_members.append(_outside(members, crowded))
-            members = materialize(_cut(members, crowded, dimensions, self.slice_by), "boxed")
-            boxes = materialize(members.groupBy("parent", "bucket").agg(*_bounds(dimensions), *summary), "boxes")
-            visits = probes.withColumnRenamed("bucket", "parent").join(boxes, "parent")
+        is_crowded = F.col("size") > self.crowd
+
+        crowded = measure(members.groupBy("bucket").agg(F.count("*").alias("size")).where(is_crowded))
+        open_probes, open_members, answered = [_outside(probes, crowded)], [_outside(members, crowded)], []
+        to_cut = measure(members.join(crowded.join_side, "bucket", "left_semi").groupBy("bucket").agg(*bounds))
+        while not to_cut.is_empty:
+            members = materialize(_cut(members, to_cut, dimensions, self.slice_by), "boxed")
+            boxes = measure(members.groupBy("parent", "bucket").agg(*bounds, *summary))
+            visits = probes.withColumnRenamed("bucket", "parent").join(boxes.join_side, "parent")
             visits = answer(visits.where(_all(self._box_tests(every=False))))
             visits = materialize(visits.select(*probes.columns, "answer"), "visits")
             answered.append(visits.where(F.col("answer").isNotNull()))
+
             probes, members = visits.where(F.col("answer").isNull()).drop("answer"), members.drop("parent")
+            crowded = boxes.where(is_crowded)
+            open_probes.append(_outside(probes, crowded))
+            open_members.append(_outside(members, crowded))
+            # A box of identical members leaves no probe open, so the cutting comes to an end.
+            to_cut = measure(probes.select("bucket").distinct().join(crowded.join_side, "bucket"))
+
         # Spark can't tell how far a grid has multiplied the rows, so it must not pick a broadcast by itself.
-        candidates = _union([*open_probes, probes]).join(_union([*open_members, members]).hint("merge"), "bucket")
+        candidates = _union(open_probes).join(_union(open_members).hint("merge"), "bucket")
         return candidates.where(self._member_test("member")), answered
 
-    def _crowded(self, boxes: DataFrame) -> DataFrame:
-        """Boxes to cut. One whose members are all alike can't be cut, but always answers as a whole."""
-        to_cut = (F.col("size") > self.crowd) & (F.col("low") != F.col("high"))
-        return boxes.where(to_cut).select("bucket", "low", "high")
-
     def _reach(self, side: str) -> Column:
         return F.col(f"{side}.{self.reach}") if isinstance(self.reach, str) else self.reach
 
@@ -180,19 +183,19 @@ def _bounds(dimensions: Sequence[str]) -> list[Column]:
 
 
 def _cut(members: DataFrame, crowded: Measured, dimensions: Sequence[str], slice_by: str | None) -> DataFrame:
-    """Move the members of crowded boxes into smaller ones, by slicing one dimension or halving all."""
+    """Move the members of crowded boxes into smaller ones. The fewer dimensions vary, the finer each is cut."""
 
-    def part(name: str, parts: int) -> str:
+    def part(name: str, parts: int | str) -> str:
         value, low, high = (f"{side}.{name}" for side in ("member", "low", "high"))
         return f"if({value} = {high}, {parts}, width_bucket({value}, {low}, {high}, {parts}))"
 
-    smaller = F.expr(f"xxhash64(bucket, {', '.join(part(name, 2) for name in dimensions)})")
+    varying = " + ".join(f"int(low.{name} < high.{name})" for name in dimensions)
+    boxes = crowded.join_side.withColumn("parts", F.expr(f"ceil(pow({_SLICES}, 1 / greatest({varying}, 1)))"))
+    smaller = F.expr(f"xxhash64(bucket, {', '.join(part(name, 'parts') for name in dimensions)})")
     if slice_by:
         sliced = F.expr(f"xxhash64(bucket, {part(slice_by, _SLICES)})")
         smaller = F.when(F.expr(f"low.{slice_by} < high.{slice_by}"), sliced).otherwise(smaller)
-    return members.join(crowded.join_side, "bucket").select(
-        F.col("bucket").alias("parent"), smaller.alias("bucket"), "member"
-    )
+    return members.join(boxes, "bucket").select(F.col("bucket").alias("parent"), smaller.alias("bucket"), "member")
 
 
 def _outside(rows: DataFrame, crowded: Measured) -> DataFrame:

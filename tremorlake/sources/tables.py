@@ -66,6 +66,8 @@ class KeyedTable:
         create_namespace(self.spark, namespace)
         if self.spark.catalog.tableExists(self._sql_name):
             present = self._stored().columns
+            if self.time_column and YEAR not in present:
+                raise ValueError(f"{self.name} isn't partitioned by {YEAR}; upsert its rows into a new table")
             if absent := StructType([column for column in self.schema if column.name not in present]):
                 self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({absent.toDDL()})")
             return self

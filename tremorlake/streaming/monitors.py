@@ -132,7 +132,7 @@ def aftershock_pairs(
 
     strong = events(reports.where(F.col("magnitude") >= STRONG_FROM))
     mains = grid.around(strong, km, MINUTE, within).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    others = grid.home(events(reports)).selectExpr("*", f"pmod(hash(id), {salts}) AS salt")
+    others = grid.home(events(reports)).selectExpr("*", f"pmod(hash(magnitude, time, latitude), {salts}) AS salt")
     later = F.col("after.time") - F.col("main.time")
     apart = great_circle_km("main.latitude", "main.longitude", "after.latitude", "after.longitude")
     pairs = (
