@@ -14,6 +14,7 @@ from tremorlake import schemas
 from tremorlake.analytics import csv_checks
 from tremorlake.functions import csv_fields
 from tremorlake.plans.bronze import load_bronze, salvage_lines
+from tremorlake.sources.csv_files import numbered_lines, scan_folder
 
 
 def archive(spark, *files: list[str]):
@@ -44,7 +45,8 @@ def test_records_are_typed_stamped_and_otherwise_untouched(spark, tmp_path):
     assert records.schema == schemas.BRONZE
     assert len(by_title) == 17
     assert (by_title["r01"].location, by_title["r01"].nst, by_title["r01"].mag_type) == ('Coast, "East"', 117, "mww")
-    assert (by_title["r07"].latitude, by_title["r14"].continent, by_title["r09"].date_time) == (None, None, "not a date")
+    assert (by_title["r07"].latitude, by_title["r14"].continent) == (None, None)
+    assert by_title["r09"].date_time == "not a date"
     assert {row.ingest_timestamp for row in by_title.values()} == {datetime(2025, 3, 9, 2, 30)}
 
 
@@ -91,6 +93,18 @@ def test_lines_keep_their_order_when_a_file_is_split_or_compressed(spark, tmp_pa
     assert found == [(file_id, line_no, line_no, "padding") for file_id in (1, 2) for line_no in range(2, 3000)]
 
 
+def test_lines_keep_their_numbers_when_their_cached_blocks_are_lost(spark, tmp_path, setting):
+    source = write_files(tmp_path, day1="".join(f"{line_no}\n" for line_no in range(1, 5000)))
+    setting("spark.sql.files.maxPartitionBytes", "4096")
+    with numbered_lines(scan_folder(spark, source)) as lines:
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        # With fewer executors, Spark would now choose other splits for a new scan.
+        setting("spark.sql.files.maxPartitionBytes", "10000")
+        assert rows(lines, "line_no", "line_text") == [(line_no, str(line_no)) for line_no in range(1, 5000)]
+
+
 def test_a_rerun_replaces_bronze_unless_the_source_is_missing(spark, tmp_path):
     bronze_path = str(tmp_path / "bronze")
     load_bronze(spark, write_files(tmp_path / "first", day1=FIRST_DELIVERY), bronze_path)

@@ -55,7 +55,8 @@ def test_imputed_alerts_beat_the_commonest_level(data, catalog, earlier):
 def test_estimated_intensity_beats_the_mean(data, catalog, earlier):
     estimated = intensity.estimate_intensity(data.catalog).toPandas()
     learnt = earlier.mmi[earlier.mmi.between(1, 12)]
-    error, plain_error = (((guess - estimated.mmi) ** 2).mean() ** 0.5 for guess in (estimated.predicted_mmi, learnt.mean()))
+    guesses = estimated.predicted_mmi, learnt.mean()
+    error, plain_error = (((guess - estimated.mmi) ** 2).mean() ** 0.5 for guess in guesses)
     assert len(estimated) == len(catalog) - len(learnt)
     assert estimated.predicted_mmi.between(1, 12).all()
     assert error <= 0.65 * plain_error
@@ -63,8 +64,9 @@ def test_estimated_intensity_beats_the_mean(data, catalog, earlier):
 
 def test_later_labels_do_not_leak_into_estimates(data):
     blinded = data.catalog.withColumn("mmi", F.when(features.is_before(features.TRAINING_END), F.col("mmi")))
-    totals = [intensity.estimate_intensity(events).agg(F.sum("predicted_mmi")).first()[0] for events in (data.catalog, blinded)]
-    assert totals[0] == pytest.approx(totals[1], rel=1e-9)
+    estimates = map(intensity.estimate_intensity, (data.catalog, blinded))
+    seeing, blind = (estimated.agg(F.sum("predicted_mmi")).first()[0] for estimated in estimates)
+    assert seeing == pytest.approx(blind, rel=1e-9)
 
 
 @pytest.mark.parametrize("year", [2019, 2021], ids=["one example", "no example"])
@@ -110,7 +112,8 @@ def test_planted_faults_are_ranked_for_review(spark, data, catalog):
         event("contradiction", magnitude=2.5, mmi=8.5, nst=20),
         event("sparse", magnitude=3.6),
     ]
-    ranked = suspects.rank_suspects(data.catalog.union(frame(spark, planted, schemas.SILVER))).toPandas().set_index("id")
+    events = data.catalog.union(frame(spark, planted, schemas.SILVER))
+    ranked = suspects.rank_suspects(events).toPandas().set_index("id")
     faults = ranked.loc[["placeholder", "slipped point", "contradiction"]]
     assert sorted(ranked.review_rank) == list(range(1, len(catalog) + len(planted) + 1))
     assert (faults.review_rank < 0.01 * len(ranked)).all()

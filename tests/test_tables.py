@@ -85,7 +85,8 @@ def test_jobs_that_declare_more_columns_can_share_a_table(spark, table):
     wider = replace(table, schema=schema_of(NOTES, sender=TEXT)).create()
     wider.upsert(notes(spark, ("a", 2020, "new")).withColumn("sender", F.lit("stream")))
     table.upsert(notes(spark, ("b", 2020, "new")))
-    assert rows(wider.read(), "id", "note", "sender") == [("a", "new", "stream"), ("b", "new", None), ("c", "old", None)]
+    stored = rows(wider.read(), "id", "note", "sender")
+    assert stored == [("a", "new", "stream"), ("b", "new", None), ("c", "old", None)]
 
 
 def test_a_table_with_another_layout_is_left_alone(spark, names):

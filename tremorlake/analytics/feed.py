@@ -13,7 +13,6 @@ from tremorlake.operators.geocoding import needs_location
 from tremorlake.operators.joins import join_lookup, measure
 from tremorlake.operators.keyed import first_per_key
 from tremorlake.schemas import NATURAL_KEY, NUMERIC_COLUMNS, SOURCE_COLUMNS
-from tremorlake.sources.scratch import materialize
 
 _KEY_IN_DELIVERY = ("ingest_timestamp", *NATURAL_KEY)
 
@@ -103,10 +102,9 @@ def repeat_conflicts(reports: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("version_count"), F.concat_ws(",", *varying).alias("conflicting_fields"))
         .where(F.col("version_count") > 1)
     )
-    return (
-        repeated.join(conflicts, [*NATURAL_KEY], "left")
-        .fillna({"version_count": 1, "conflicting_fields": ""})
-        .select("first_report_id", *NATURAL_KEY, "report_count", "delivery_count", "version_count", "conflicting_fields")
+    compared = repeated.join(conflicts, [*NATURAL_KEY], "left").fillna({"version_count": 1, "conflicting_fields": ""})
+    return compared.select(
+        "first_report_id", *NATURAL_KEY, "report_count", "delivery_count", "version_count", "conflicting_fields"
     )
 
 
@@ -144,7 +142,12 @@ def lateness(reports: DataFrame) -> DataFrame:
     lag = F.datediff(F.to_date("ingest_timestamp"), F.to_date("date_time"))
     lags = firsts.where(F.col("net").isNotNull()).groupBy("net", lag.alias("value")).agg(F.count("*").alias("times"))
     days = F.col("value")
-    bands = {"dated_ahead": days < 0, "on_time": days.between(0, 1), "within_week": days.between(2, 7), "older": days > 7}
+    bands = {
+        "dated_ahead": days < 0,
+        "on_time": days.between(0, 1),
+        "within_week": days.between(2, 7),
+        "older": days > 7,
+    }
     # The calendar bounds the number of distinct lags, so the median can be read from their histogram.
     return lags.groupBy("net").agg(
         F.sum("times").alias("event_count"),

@@ -65,8 +65,9 @@ def regeocoded(events: DataFrame, old_places: DataFrame, new_places: DataFrame)
     for edition, places in (("old", old_places), ("new", new_places)):
         found = PlaceIndex.build(places).join_nearest(rows, places.select("place_id", "cc"))
         rows = found.select(*rows.columns, F.struct("place_id", "cc").alias(edition))
-    both = (F.col(f"{edition}.{name}").alias(f"{edition}_{name}") for name in ("place_id", "cc") for edition in ("old", "new"))
-    return rows.where(F.col("old") != F.col("new")).select("id", *both)
+    return rows.where("old != new").selectExpr(
+        "id", "old.place_id AS old_place_id", "new.place_id AS new_place_id", "old.cc AS old_cc", "new.cc AS new_cc"
+    )
 
 
 def match_location_text(events: DataFrame, places: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def match_location_text(events: DataFrame, places: DataFrame) -> DataFrame:
         return F.trim(F.lower(name)).alias("plain_name")
 
     named = places.where(F.col("name").isNotNull()).select("place_id", "lat", "lon", "cc", plain(F.col("name")))
-    names = named.groupBy("plain_name").agg(F.min("place_id").alias("place_group"), F.count("*").alias("candidate_count"))
+    names = named.groupBy("plain_name").agg(
+        F.min("place_id").alias("place_group"), F.count("*").alias("candidate_count")
+    )
     index = PlaceIndex.build(named.join(names, "plain_name"), spherical=True, grouped=True)
     points = (
         events.where(on_globe() & F.col("location").contains(","))

@@ -86,7 +86,10 @@ def tsunami_risk(events: DataFrame) -> DataFrame:
     """The share of events flagged for a tsunami by country, class and depth, beside the worldwide share."""
     depth = finite("depth")
     band = (
-        F.when(depth.isNull(), "unknown").when(depth < 70, "shallow").when(depth < 300, "intermediate").otherwise("deep")
+        F.when(depth.isNull(), "unknown")
+        .when(depth < 70, "shallow")
+        .when(depth < 300, "intermediate")
+        .otherwise("deep")
     )
     worldwide = Window.partitionBy("mag_class", "depth_band")
     return _with_country(

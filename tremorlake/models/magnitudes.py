@@ -63,8 +63,5 @@ def convert_magnitudes(events: DataFrame, target: str = "mww") -> DataFrame:
     scale, magnitude = F.col("mag_type"), F.col("magnitude")
     lines = measure(fit_scale_conversions(events, target))
     on_line = F.col("mean_y") + F.col("slope") * (magnitude - F.col("mean_x"))
-    return (
-        _with_plain_scale(events)
-        .join(lines.join_side, "mag_type", "left")
-        .select("id", scale, magnitude, F.when(scale == target, magnitude).otherwise(on_line).alias("uniform_magnitude"))
-    )
+    uniform = F.when(scale == target, magnitude).otherwise(on_line).alias("uniform_magnitude")
+    return _with_plain_scale(events).join(lines.join_side, "mag_type", "left").select("id", scale, magnitude, uniform)

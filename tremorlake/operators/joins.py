@@ -56,18 +56,19 @@ def join_lookup(
     spread_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left-join a large ``lookup`` with one row per key (null equals null), spreading hot keys over many tasks.
+    """Left-join a large ``lookup`` with few rows per key (null equals null), spreading hot keys over many tasks.
 
-    A first pass over ``rows``, without a shuffle, sketches their ``HOT_KEYS`` most frequent keys; no other
-    key can hold much more than a ten-thousandth of them. The rows of a hot key are salted by the columns
-    ``spread_by``, and its lookup row is repeated for each salt. The sketch only affects the balance.
+    A first pass counts the keys of ``rows``. The rows of a hot key are salted by the columns ``spread_by``,
+    and its lookup rows are repeated for each salt. Salting only the ``HOT_KEYS`` hottest bounds the
+    broadcast; no other key can hold more than a ten-thousandth of the rows.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     hot = measure(
-        rows.selectExpr(f"approx_top_k({key_hash}, {HOT_KEYS}, {2 * HOT_KEYS}) AS frequent")
-        .selectExpr("inline(frequent)")
-        .where(f"count > {rows_per_salt}")
-        .selectExpr("item AS _hot", f"ceil(count / {rows_per_salt}) AS _salts")
+        rows.groupBy(F.expr(f"{key_hash} AS _hot"))
+        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(HOT_KEYS)
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

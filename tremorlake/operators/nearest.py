@@ -73,6 +73,7 @@ class PlaceIndex:
             .repartition(max(shards, 1), "shard")
             .groupBy("shard")
             .applyInArrow(index_shard, _CELLS)
+            .toDF("_group", "_cell", "_ids", "_lats", "_lons")
         )
         return cls(cells, shards, spherical, k, grouped)
 
@@ -109,44 +110,48 @@ class PlaceIndex:
         """Mark a table with at most one row per indexed place for broadcast, if the gazetteer is that small."""
         return F.broadcast(rows) if self.shards <= 1 else rows
 
+    @property
+    def _cell_key(self) -> list[str]:
+        return ["_cell", "_group"] if self.grouped else ["_cell"]
+
     def _search_in_place(self, points: DataFrame, searched: Column) -> DataFrame:
         """Broadcast the cells. Points aren't shuffled, so it doesn't matter how they crowd."""
-        return self._search(points, F.broadcast(self.cells), searched)
+        listed = self._at_every_level(points, searched).join(F.broadcast(self.cells), self._cell_key)
+        return listed.withColumn("_closest", self._closest_listed()).drop(*self.cells.columns)
 
     def _search_by_shuffle(self, points: DataFrame, searched: Column) -> DataFrame:
         """Search every shard for each distinct point, keep the best of their answers and join them back."""
         spot = ["latitude", "longitude", *(["place_group"] if self.grouped else [])]
-        answers = self._search(points.where(searched).select(*spot).distinct(), self.cells.hint("merge"), F.lit(True))
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("_closest"))), 1, self.k).alias("_closest")
+        spots = self._at_every_level(points.where(searched).select(*spot).distinct(), F.lit(True))
+        listed = join_lookup(spots, self.cells, self._cell_key, spread_by=spot).where("_ids IS NOT NULL")
+        best = F.slice(F.sort_array(F.flatten(F.collect_list(self._closest_listed()))), 1, self.k)
         hashable = [f"`{name}`" for name, data_type in points.dtypes if "map<" not in data_type]
-        joined = join_lookup(points, answers.groupBy(*spot).agg(best), spot, spread_by=hashable)
+        joined = join_lookup(points, listed.groupBy(*spot).agg(best.alias("_closest")), spot, spread_by=hashable)
         return joined.withColumn("_closest", F.when(searched, F.col("_closest")))
 
-    def _search(self, points: DataFrame, cells: DataFrame, searched: Column) -> DataFrame:
-        """Add ``_closest``. A point's cell is tried at every level; each shard holds exactly one of them."""
+    def _at_every_level(self, points: DataFrame, searched: Column) -> DataFrame:
+        """Repeat each point with its ``_cell`` at every level. Each shard holds exactly one of these cells."""
         row, col = (f"({name} - {ORIGIN}D) / {SPAN}D * {2**DEPTH}" for name in ("latitude", "longitude"))
         in_top_cell = F.expr(f"least({row}, {col}) >= 0 AND greatest({row}, {col}) < {2**DEPTH}")
         inside = searched & (on_globe() if self.spherical else in_top_cell)
-        address = {
+        finest = {
             "_row": F.when(inside, F.expr(f"floor({row})")).otherwise(0),
             "_col": F.when(inside, F.expr(f"floor({col})")).otherwise(0),
             "_top": F.when(inside, 0).when(searched, OUTSIDE).otherwise(NOWHERE),
         }
-        levels = f"explode(if(_top = 0, sequence(0, {DEPTH}), array(_top))) AS _level"
-        matches = f"""cells.cell = _level * {4**DEPTH}L
+        cell = f"""_level * {4**DEPTH}L
             + shiftright(_row, {DEPTH} - _level) * {2**DEPTH} + shiftright(_col, {DEPTH} - _level)"""
         if self.grouped:
-            matches += f" AND cells.place_group = if(_top = {NOWHERE}, 0, points.place_group)"
+            points = points.withColumn("_group", F.when(searched, F.col("place_group")).otherwise(0).cast("long"))
         return (
-            points.withColumns(address)
-            .selectExpr("*", levels)
-            .alias("points")
-            .join(cells.alias("cells"), F.expr(matches))
-            .selectExpr("points.* EXCEPT (_row, _col, _top, _level)", f"{self._closest_listed()} AS _closest")
+            points.withColumns(finest)
+            .selectExpr("*", f"explode(if(_top = 0, sequence(0, {DEPTH}), array(_top))) AS _level")
+            .selectExpr("* EXCEPT (_row, _col, _top, _level)", f"{cell} AS _cell")
         )
 
-    def _closest_listed(self) -> str:
+    def _closest_listed(self) -> Column:
+        """The ``k`` best of the places that a point's cell lists, as (measure, place_id), or null without any."""
         measure = great_circle_sql("latitude", "longitude", "lat", "lon") if self.spherical else _SQUARED_DEGREES
-        listed = f"arrays_zip(zip_with(cells.lats, cells.lons, (lat, lon) -> {measure}), cells.ids)"
+        listed = f"arrays_zip(zip_with(_lats, _lons, (lat, lon) -> {measure}), _ids)"
         closest = f"array(array_min({listed}))" if self.k == 1 else f"slice(sort_array({listed}), 1, {self.k})"
-        return f"if(size(cells.ids) > 0, cast({closest} AS array<struct<measure double, place_id long>>), NULL)"
+        return F.expr(f"if(size(_ids) > 0, cast({closest} AS array<struct<measure double, place_id long>>), NULL)")

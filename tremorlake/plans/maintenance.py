@@ -80,9 +80,12 @@ def id_repairs(silver: DataFrame) -> DataFrame:
     Of the rows of one event, the one already stored under the right id survives, or else the lowest id.
     """
     stored_id = F.col("id").alias("old_id")
-    misfits = materialize(silver.select(stored_id, once(event_id()).alias("new_id")).where("old_id != new_id"), "misfits")
-    taken = silver.select(stored_id).join(misfits, "old_id", "left_anti").toDF("new_id")
-    heirs = misfits.groupBy("new_id").agg(F.min("old_id").alias("old_id")).join(taken, "new_id", "left_anti")
+    ids = silver.select(stored_id, once(event_id()).alias("new_id"))
+    misfits = materialize(ids.where("old_id != new_id"), "misfits")
+    wanted = misfits.select(F.col("new_id").alias("old_id")).distinct()
+    taken = silver.select(stored_id).join(wanted, "old_id", "left_semi").join(misfits, "old_id", "left_anti")
+    lowest = misfits.groupBy("new_id").agg(F.min("old_id").alias("old_id"))
+    heirs = lowest.join(taken.toDF("new_id"), "new_id", "left_anti")
     outcomes = heirs.select("old_id", F.lit("rekeyed").alias("outcome"))
     return misfits.join(outcomes, "old_id", "left").fillna({"outcome": "dropped"})
 

@@ -215,8 +215,8 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_VERSION_HISTORY_SQL = f"""
     WITH {sql.REPORTS}, {sql.WINNERS},
     marked AS (
-        SELECT *, (alert, tsunami) IS DISTINCT FROM lag((alert, tsunami)) OVER (PARTITION BY id ORDER BY ingest_timestamp)
-            AS opens FROM winners),
+        SELECT *, (alert, tsunami) IS DISTINCT FROM lag((alert, tsunami))
+            OVER (PARTITION BY id ORDER BY ingest_timestamp) AS opens FROM winners),
     numbered AS (
         SELECT *, sum(opens::INTEGER) OVER (PARTITION BY id ORDER BY ingest_timestamp)::INTEGER AS version_no
         FROM marked)

@@ -130,7 +130,8 @@ def country_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _looked_up(Dataset(spark, data_dir), "country_name")
 
 
-COUNTRY_NAME_LOOKUP_SQL = f"SELECT report_id, cc, country_name FROM ({NEAREST_PLACE_SQL}) LEFT JOIN countries USING (cc)"
+COUNTRY_NAME_LOOKUP_SQL = f"""
+    SELECT report_id, cc, country_name FROM ({NEAREST_PLACE_SQL}) LEFT JOIN countries USING (cc)"""
 
 
 def _backfilled(data: Dataset, *origins: str) -> DataFrame:
