@@ -78,10 +78,12 @@ def test_exposure_is_exact_in_crowds(data):
     assert_matches_sql(exposure, geography.PLACE_EXPOSURE_SQL, data.folder)
 
 
-def test_copies_of_one_event_are_not_compared_with_each_other(spark):
+def test_copies_of_one_event_are_not_compared_with_each_other(spark, setting):
     """Comparing them all would take ninety billion steps for each search."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     original = frame(spark, [event("any", magnitude=7.0, net="xa")], schemas.SILVER)
-    copies = materialize(original.withColumn("id", F.expr("explode(cast(sequence(1, 300000) AS array<string>))")))
+    ids = F.expr("explode(cast(sequence(1, 300000) AS array<string>))")
+    copies = materialize(original.withColumn("id", ids).repartition(8))
     assert duplicates.cross_network_pairs(copies).isEmpty()
     assert rows(sequences.aftershock_counts(copies).groupBy("aftershock_count").count()) == [(0, 300_000)]
     assert rows(sequences.decluster(copies).groupBy("independent").count()) == [(True, 300_000)]

@@ -101,7 +101,9 @@ class Search:
             ranked = visits.withColumn("answer", answer).withColumn("to_beat", to_beat)
             return ranked.where("to_beat IS NULL OR best.rank <= to_beat")
 
-        summary = [F.min_by("member", "member.rank").alias("best"), F.max("member.rank").alias("worst")]
+        # Taken field by field, the best member is found by hashing; as one struct it would need a sort.
+        best = F.struct(*(F.min_by(f"member.{name}", "member.rank").alias(name) for name in _member_columns(members)))
+        summary = [best.alias("best"), F.max("member.rank").alias("worst")]
         unanswered = probes.withColumn("to_beat", F.lit(None).cast("long"))
         matches, answered = self._descend(unanswered, members, summary, try_best_members)
         single = matches.select(*by, F.col("member.rank").alias("answer"))
@@ -120,7 +122,7 @@ class Search:
         tested = [limit.column for limit in self.limits] + ([self.reach] if isinstance(self.reach, str) else [])
         dimensions = list(dict.fromkeys([*AXES, *tested, *also_cut_by]))
         bounds = _bounds(dimensions)
-        members = members.select("bucket", F.struct(*members.drop("bucket").columns).alias("member"))
+        members = members.select("bucket", F.struct(*_member_columns(members)).alias("member"))
         is_crowded = F.col("size") > self.crowd
 
         crowded = measure(members.groupBy("bucket").agg(F.count("*").alias("size")).where(is_crowded))
@@ -169,6 +171,10 @@ class Search:
         return [*tests, _squared_length(offsets) <= self._reach("low" if every else "high")]
 
 
+def _member_columns(members: DataFrame) -> list[str]:
+    return [name for name in members.columns if name != "bucket"]
+
+
 def _all(tests: Iterable[Column]) -> Column:
     return reduce(and_, tests)
 
