@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import frame, rows
 from tremorlake.operators.graph import connected_components, follow_to_roots
-from tremorlake.operators.joins import join_lookup, measure
+from tremorlake.operators.joins import measure, salted_join
 from tremorlake.operators.quantiles import exact_quantiles
 from tremorlake.operators.ranking import with_position
 from tremorlake.schemas import DOUBLE, LONG, TEXT, schema_of
@@ -26,9 +26,9 @@ def test_components_are_joined_across_tasks(spark):
 
 
 def test_a_long_chain_is_followed_to_its_root(spark):
-    links = spark.range(1, 700).where("id != 500").selectExpr("id AS node", "id - 1 AS parent")
-    expected = [(node, node // 500 * 500, node % 500) for node in range(1, 700) if node != 500]
-    assert rows(follow_to_roots(links)) == expected
+    forest = spark.range(700).selectExpr("id AS node", "if(id IN (0, 500), NULL, id - 1) AS parent")
+    expected = [(node, node // 500 * 500, node % 500) for node in range(700)]
+    assert rows(follow_to_roots(forest), "node", "root", "steps") == expected
 
 
 def test_quantiles_equal_those_of_the_sorted_values(spark):
@@ -63,7 +63,7 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     base = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 1 ELSE id END AS code")
     lookup = spark.range(5000).selectExpr("nullif(id, 0) AS code", "-id AS found")
-    joined = join_lookup(base, lookup, ["code"], spread_by=["id"], rows_per_salt=50)
+    joined = salted_join(base, lookup, ["code"], "left", rows_per_salt=50)
     result = rows(joined.select("id", "found", F.spark_partition_id()))
     assert [row[:2] for row in result] == [(n, [0, -1, -n if n < 5000 else None][n % 3]) for n in range(9000)]
     assert max(Counter(task for *_, task in result).values()) < 9000 / 4

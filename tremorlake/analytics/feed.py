@@ -10,7 +10,7 @@ from tremorlake.functions.numbers import finite, sum_or_zero
 from tremorlake.functions.times import parse_event_time
 from tremorlake.operators import cleaning
 from tremorlake.operators.geocoding import needs_location
-from tremorlake.operators.joins import join_lookup, measure
+from tremorlake.operators.joins import measure, salted_join
 from tremorlake.operators.keyed import first_per_key
 from tremorlake.schemas import NATURAL_KEY, NUMERIC_COLUMNS, SOURCE_COLUMNS
 
@@ -45,7 +45,7 @@ def lineage(reports: DataFrame) -> DataFrame:
         .select(*_KEY_IN_DELIVERY, "first_report", "id", F.coalesce("dropped", kept).alias("fate"))
     )
     is_first = F.col("report_id") == F.col("first_report")
-    return join_lookup(keys, fates, _KEY_IN_DELIVERY, spread_by=["report_id"]).select(
+    return salted_join(keys, fates, _KEY_IN_DELIVERY, "left").select(
         "report_id",
         F.when(is_first, F.col("fate")).otherwise("duplicate").alias("fate"),
         F.when(is_first, F.col("id")).alias("id"),

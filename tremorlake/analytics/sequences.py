@@ -14,6 +14,7 @@ from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, chord, squared_ch
 from tremorlake.functions.times import DAY, time_slot
 from tremorlake.operators.graph import describe_components, follow_to_roots
 from tremorlake.operators.grid import Grid
+from tremorlake.operators.joins import salted_join
 from tremorlake.operators.proximity import CROWD, Limit, Search, locate
 from tremorlake.operators.ranking import number
 from tremorlake.sources.scratch import materialize
@@ -63,9 +64,9 @@ def window_days(magnitude: Column) -> Column:
     return F.pow(10, F.when(magnitude >= 6.5, 0.032 * magnitude + 2.7389).otherwise(0.5409 * magnitude - 0.547))
 
 
-def _ids(ranked: DataFrame, rank: str, name: str) -> DataFrame:
-    """The lookup from ranks back to event ids, under the given column names."""
-    return ranked.select(F.col("rank").alias(rank), F.col("id").alias(name))
+def _with_id_of(rows: DataFrame, rank: str, ranked: DataFrame) -> DataFrame:
+    """Add ``<rank>_id``, the id of the event with that rank. One great quake may be that of many rows."""
+    return salted_join(rows, ranked.selectExpr(f"rank AS {rank}", f"id AS {rank}_id"), [rank], "left")
 
 
 def decluster(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
@@ -83,10 +84,8 @@ def decluster(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
         grid.around(windows, "km", 0, "length").select(*columns, "reach", "end"),
         by=["rank"],
     )
-    mainshocks = covered.join(_ids(ranked, "found", "mainshock_id"), "found")
-    return ranked.join(mainshocks, "rank", "left").select(
-        "id", F.col("mainshock_id").isNull().alias("independent"), "mainshock_id"
-    )
+    marked = materialize(ranked.join(covered, "rank", "left").selectExpr("id", "found AS mainshock"), "mainshocks")
+    return _with_id_of(marked, "mainshock", ranked).selectExpr("id", "mainshock IS NULL AS independent", "mainshock_id")
 
 
 def independent_events(events: DataFrame, declustered: DataFrame) -> DataFrame:
@@ -104,22 +103,10 @@ def trigger_chains(events: DataFrame, *, km: float = 50.0, days: int = 7, crowd:
     parents = Search(squared_chord(km), limits, crowd, slice_by="time").first(
         grid.around(ranked, km, -days * DAY, 0).select(*columns), grid.home(ranked).select(*columns), by=["rank"]
     )
-    links = materialize(parents.toDF("node", "parent"), "parents")
-    chains = (
-        links.join(follow_to_roots(links), "node")
-        .join(_ids(ranked, "parent", "parent_id"), "parent")
-        .join(_ids(ranked, "root", "root_id"), "root")
-    )
-    return (
-        _ids(ranked, "node", "id")
-        .join(chains, "node", "left")
-        .select(
-            "id",
-            "parent_id",
-            F.coalesce("root_id", "id").alias("root_id"),
-            F.coalesce("steps", F.lit(0)).alias("generation"),
-        )
-    )
+    forest = ranked.join(parents, "rank", "left").selectExpr("id", "rank AS node", "found AS parent")
+    chains = follow_to_roots(materialize(forest, "parents"))
+    named = _with_id_of(_with_id_of(chains, "parent", ranked), "root", ranked)
+    return named.selectExpr("id", "parent_id", "root_id", "steps AS generation")
 
 
 def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY, crowd: int = _KNOT_CROWD) -> DataFrame:
@@ -132,9 +119,9 @@ def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY,
     knot = F.concat_ws(" ", time_slot("time", pause), *(F.floor(F.col(axis) / edge) for axis in AXES))
     located = locate(events, "id", "magnitude").withColumn("node", knot)
     close = materialize(_close_knots(located, km, pause), "close-knots")
-    doubtful = located.join(close.where("NOT certain"), F.col("node") == F.col("a"))
+    doubtful = salted_join(located.withColumnRenamed("node", "a"), close.where("NOT certain"), ["a"], "inner")
     witnessed = Search(squared_chord(km), [Limit("time", le, F.col("time") + pause)], crowd).first(
-        doubtful.selectExpr("a", "b", "xxhash64(b) AS bucket", *AXES, "time"),
+        doubtful.selectExpr("id", "a", "b", "xxhash64(b) AS bucket", *AXES, "time"),
         located.selectExpr("xxhash64(node) AS bucket", *AXES, "time", "xxhash64(id) AS rank"),
         by=["a", "b"],
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators import edge_labels
-from tremorlake.operators.joins import join_lookup
+from tremorlake.operators.joins import salted_join
 from tremorlake.sources.scratch import materialize, materialize_counted, observed
 
 # The task's code travels with it, so executors need not have this package installed.
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     pieces = pieces.withColumn("lowest", F.min("component").over(Window.partitionBy("node")))
     bridges = pieces.select(F.col("lowest").alias("a"), F.col("component").alias("b"))
     merged = connected_components(bridges.distinct(), edges_per_task).toDF("lowest", "merged")
-    labelled = pieces.select("node", "lowest").distinct().join(merged, "lowest", "left")
+    labelled = salted_join(pieces.select("node", "lowest").distinct(), merged, ["lowest"], "left")
     return materialize(labelled.select("node", F.coalesce("merged", "lowest").alias("component")), "components")
 
 
@@ -47,32 +47,28 @@ def describe_components(events: DataFrame, edges: DataFrame, summary: Mapping[st
 
     ``edges`` refer to the events' column ``node``. Events that are known to be linked can share one.
     """
-    linked = join_lookup(events, connected_components(edges), ["node"], spread_by=["id"])
+    linked = salted_join(events, connected_components(edges), ["node"], "left")
     labelled = materialize(linked.withColumn("component", F.coalesce("component", "node")).drop("node"), "labelled")
     summaries = labelled.groupBy("component").agg(*(value.alias(name) for name, value in summary.items()))
-    return join_lookup(labelled, summaries, ["component"], spread_by=["id"]).select("id", *summary)
+    return salted_join(labelled, summaries, ["component"], "inner").select("id", *summary)
 
 
-def follow_to_roots(links: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
-    """From a forest's links (node, parent) to (node, root, steps), for the nodes that have a parent.
+def follow_to_roots(forest: DataFrame) -> DataFrame:
+    """Add each ``node``'s root and the number of steps to it. Every node has a row; a root's ``parent`` is null.
 
-    Each pass replaces a node's ancestor by that ancestor's own, several times over, so the number of
-    passes grows with the logarithm of the longest chain. Nodes that have reached their root stay put.
-    No step relies on a join's partitioning, so Spark is free to split that of a much shared ancestor.
+    Each pass replaces a node's ancestor by that ancestor's own, so the number of passes grows with the
+    logarithm of the longest chain. Nodes that have reached their root stay put.
     """
-    known = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("steps"), F.lit(False).alias("done"))
+    known = forest.selectExpr(
+        "*", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS steps", "parent IS NULL AS done"
+    )
     while True:
-        above = known.toDF("root", "next_root", "next_steps", "next_done")
-        moving = known.where(~F.col("done"))
-        for _ in range(jumps_per_pass):
-            moving = moving.join(above, "root", "left").select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
-                F.coalesce("next_done", F.lit(True)).alias("done"),
-            )
+        above = known.selectExpr("node AS root", "root AS next_root", "steps AS next_steps", "done AS next_done")
+        moved = salted_join(known.where("NOT done"), above, ["root"], "inner").selectExpr(
+            *forest.columns, "next_root AS root", "steps + next_steps AS steps", "next_done AS done"
+        )
         progress = Observation()
-        advanced = known.where("done").unionByName(moving)
-        known = materialize(advanced.observe(progress, F.count_if(~F.col("done")).alias("open")), "ancestors")
+        advanced = known.where("done").unionByName(moved).observe(progress, F.expr("count_if(NOT done) AS open"))
+        known = materialize(advanced, "ancestors")
         if not observed(progress, open=0)["open"]:
             return known.drop("done")

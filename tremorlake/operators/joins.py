@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 128 * 2**20
 BROADCAST_KEYS = 1_000_000
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 10_000
 HOT_KEYS = 10_000
 
 
@@ -48,19 +48,19 @@ def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
     return Measured(rows.sparkSession.createDataFrame(probe, rows.schema), True)
 
 
-def join_lookup(
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
+    how: Literal["inner", "left"],
     *,
-    spread_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left-join a large ``lookup`` with few rows per key (null equals null), spreading hot keys over many tasks.
+    """Join a large ``lookup`` with few rows per key (null equals null), spreading hot keys over many tasks.
 
-    A first pass counts the keys of ``rows``. The rows of a hot key are salted by the columns ``spread_by``,
-    and its lookup rows are repeated for each salt. Salting only the ``HOT_KEYS`` hottest bounds the
-    broadcast; no other key can hold more than a ten-thousandth of the rows.
+    A first pass counts the keys of ``rows``, which should therefore be cheap to compute. The rows of a hot
+    key are salted by their own content, and its lookup rows are repeated for each salt. Salting only the
+    ``HOT_KEYS`` hottest bounds the broadcast; no other key can hold more than a ten-thousandth of the rows.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     hot = measure(
@@ -75,8 +75,11 @@ def join_lookup(
         marked = side.join(hot.join_side, F.expr(f"{key_hash} = _hot"), "left")
         return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
 
-    left = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))").alias("base")
-    right = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))").alias("lookup")
-    same = " AND ".join(f"base.{name} <=> lookup.{name}" for name in (*keys, "_salt"))
+    if not hot.is_empty:
+        content = ", ".join(f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type)
+        rows = salted(rows, f"pmod(xxhash64({content}), coalesce(_salts, 1))")
+        lookup = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        keys = [*keys, "_salt"]
+    same = " AND ".join(f"base.{name} <=> lookup.{name}" for name in keys)
     added = (f"lookup.{name}" for name in lookup.columns if name not in keys)
-    return left.join(right, F.expr(same), "left").selectExpr("base.* EXCEPT (_salt)", *added)
+    return rows.alias("base").join(lookup.alias("lookup"), F.expr(same), how).select("base.*", *added).drop("_salt")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.numbers import is_finite
 from tremorlake.functions.sphere import great_circle_sql, on_globe
 from tremorlake.operators import place_cells
-from tremorlake.operators.joins import join_lookup
+from tremorlake.operators.joins import salted_join
 from tremorlake.operators.place_cells import DEPTH, NOWHERE, ORIGIN, OUTSIDE, SPAN, list_candidates
 from tremorlake.sources.scratch import materialize
 
@@ -123,10 +123,9 @@ class PlaceIndex:
         """Search every shard for each distinct point, keep the best of their answers and join them back."""
         spot = ["latitude", "longitude", *(["place_group"] if self.grouped else [])]
         spots = self._at_every_level(points.where(searched).select(*spot).distinct(), F.lit(True))
-        listed = join_lookup(spots, self.cells, self._cell_key, spread_by=spot).where("_ids IS NOT NULL")
+        listed = salted_join(spots, self.cells.hint("merge"), self._cell_key, "inner")
         best = F.slice(F.sort_array(F.flatten(F.collect_list(self._closest_listed()))), 1, self.k)
-        hashable = [f"`{name}`" for name, data_type in points.dtypes if "map<" not in data_type]
-        joined = join_lookup(points, listed.groupBy(*spot).agg(best.alias("_closest")), spot, spread_by=hashable)
+        joined = salted_join(points, listed.groupBy(*spot).agg(best.alias("_closest")), spot, "left")
         return joined.withColumn("_closest", F.when(searched, F.col("_closest")))
 
     def _at_every_level(self, points: DataFrame, searched: Column) -> DataFrame:

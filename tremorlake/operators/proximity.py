@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import AXES, on_globe, unit_vector
 from tremorlake.functions.times import epoch_micros
-from tremorlake.operators.joins import Measured, measure
+from tremorlake.operators.joins import Measured, measure, salted_join
 from tremorlake.sources.scratch import materialize
 
 CROWD = 1024
@@ -144,7 +144,7 @@ class Search:
             to_cut = measure(probes.select("bucket").distinct().join(crowded.join_side, "bucket"))
 
         # Spark can't tell how far a grid has multiplied the rows, so it must not pick a broadcast by itself.
-        candidates = _union(open_probes).join(_union(open_members).hint("merge"), "bucket")
+        candidates = salted_join(_union(open_probes), _union(open_members).hint("merge"), ["bucket"], "inner")
         return candidates.where(self._member_test("member")), answered
 
     def _reach(self, side: str) -> Column:

@@ -80,7 +80,7 @@ AFTERSHOCK_COUNTS_SQL = f"""
 def decluster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell independent quakes from aftershocks, and store a catalog of the independent ones."""
     catalog = Dataset(spark, data_dir).catalog
-    marked = materialize(sequences.decluster(catalog), "declustered")
+    marked = sequences.decluster(catalog)
     save_fresh(sequences.independent_events(catalog, marked), "independent_events")
     return marked
 
