@@ -13,6 +13,7 @@ from tests.samples import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, frame, rows,
 from tremorlake import schemas
 from tremorlake.analytics import csv_checks
 from tremorlake.functions import csv_fields
+from tremorlake.operators import joins
 from tremorlake.plans.bronze import load_bronze, salvage_lines
 from tremorlake.sources.csv_files import numbered_lines, scan_folder
 
@@ -114,6 +115,21 @@ def test_a_rerun_replaces_bronze_unless_the_source_is_missing(spark, tmp_path):
     assert rows(spark.read.parquet(bronze_path), "title") == [("s01",), ("s02",)]
 
 
+@pytest.mark.parametrize("bronze_folder", ["in", "in/bronze", "."])
+def test_bronze_may_not_overlap_its_source(spark, tmp_path, bronze_folder):
+    source = write_files(tmp_path / "in", day1=FIRST_DELIVERY)
+    with pytest.raises(ValueError, match="apart from the source"):
+        load_bronze(spark, source, str(tmp_path / bronze_folder))
+
+
+def test_more_files_than_can_be_broadcast_are_read_all_the_same(spark, tmp_path, monkeypatch, setting):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    source = write_files(tmp_path / "in", day1=SECOND_DELIVERY, day2="nst,title\n3,other\n", day3="nst\nmany\n")
+    found = rows(load_bronze(spark, source, str(tmp_path / "bronze")).records, "file_id", "line_no", "title", "nst")
+    assert found == [(1, 2, "s01", 1), (1, 3, "s02", 1), (2, 2, "other", 3)]
+
+
 def test_salvage_puts_every_record_in_bronze_or_quarantine(spark, tmp_path):
     lines = archive(spark, ["depth,title,nst", "1,good,1", "x,bad,y", "", "2,short", '3,"open'], ['"broken', "a"])
     quarantine = salvage_lines(lines, str(tmp_path / "bronze"), str(tmp_path / "quarantine"))

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions import csv_fields as csv
 from tremorlake.functions.evaluation import once
-from tremorlake.operators.csv_records import first_lines, join_headers, parse_headers
-from tremorlake.operators.joins import measure
+from tremorlake.operators.csv_records import Headers, first_lines, with_layout
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Each file's normalised column names, and which of the source columns it lacks or exceeds."""
-    return parse_headers(first_lines(lines, "file_id")).select(
+    return with_layout(first_lines(lines, "file_id")).select(
         "file_id",
         F.array_join("names", ",").alias("column_names"),
         "missing_columns",
@@ -28,12 +27,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Whole numbers only make a bigint column if none is missing, and a column without any value is double.
     """
-    headers = measure(parse_headers(first_lines(lines, "file_id")))
+    headers = Headers.of(first_lines(lines, "file_id"), "file_id")
     kind = rf"""CASE WHEN NOT {csv.is_present("field")} THEN 'missing'
         WHEN NOT {csv.is_number("field")} THEN 'text'
         WHEN NOT contains(field, '.') AND field RLIKE r'\A[+-]?\d{{1,18}}\z' THEN 'whole' END"""
     counts = (
-        join_headers(lines.where(csv.is_well_quoted("line_text")), headers.join_side, "file_id")
+        headers.records(lines.where(csv.is_well_quoted("line_text")))
         .withColumn("fields", once(F.expr(csv.split_fields("line_text"))))
         .where(F.size("fields") <= F.size("header"))
         .select("file_id", F.posexplode("fields").alias("position", "field"))
@@ -52,7 +51,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .otherwise("double")
     )
     return (
-        headers.rows.select("file_id", F.posexplode("header").alias("position", "column_name"))
+        headers.per_file()
+        .select("file_id", F.posexplode("header").alias("position", "column_name"))
         .join(counts, ["file_id", "position"], "left")
         .fillna(0)
         .select(

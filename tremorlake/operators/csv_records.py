@@ -1,18 +1,20 @@
 """From the lines of many CSV files, each with its own header, to typed records.
 
 Lines come as (a file column, line_no, line_text). Headers are joined to them, so the lines of one file
-never have to meet in one task. The functions that return columns apply to the result of ``join_headers``.
+never have to meet in one task. Faults and typed values are taken from the result of ``Headers.records``.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tremorlake.functions import csv_fields as csv
+from tremorlake.operators.joins import BROADCAST_KEYS, Measured, measure
 from tremorlake.schemas import DOUBLE_COLUMNS, INT_COLUMNS, SOURCE, SOURCE_COLUMNS, TEXT
 
 QUOTING, SURPLUS_FIELDS, BAD_NUMBER = "quoting", "surplus_fields", "bad_number"
@@ -31,29 +33,28 @@ def _by_type(name: str, if_int: str, if_double: str, otherwise: str) -> str:
 
 
 def first_lines(lines: DataFrame, file: str) -> DataFrame:
-    """Each file's lowest line, with ``record_count``, the number of non-empty lines after it."""
+    """Each file's header_line_no and header_text, and ``record_count``, the non-empty lines after the header."""
     header = F.min_by("line_text", "line_no")
     records = F.count_if(F.col("line_text") != "") - (header != "").cast("long")
     return lines.groupBy(file).agg(
-        F.min("line_no").alias("line_no"), header.alias("line_text"), records.alias("record_count")
+        F.min("line_no").alias("header_line_no"), header.alias("header_text"), records.alias("record_count")
     )
 
 
-def parse_headers(header_lines: DataFrame) -> DataFrame:
-    """Turn each file's first line into what is needed to read the rest.
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Add to a header_text what is needed to read the lines under it.
 
     That is its ``header`` fields, their normalised ``names``, the ``missing_columns`` and ``extra_names``,
     and where each column stands. A header with broken quoting is null and has no names.
     """
-    header = f"transform({csv.split_fields('line_text')}, field -> {csv.unescaped('field')})"
+    fields = f"transform({csv.split_fields('header_text')}, field -> {csv.unescaped('field')})"
     source_names = f"array({csv.text_list(SOURCE_COLUMNS)})"
     plain_field = _by_type("name", f"r'{_PLAIN_INT}'", f"r'{_PLAIN_DOUBLE}'", f"r'{csv.FIELD}'")
     return (
-        header_lines.selectExpr("*", f"if({csv.is_well_quoted('line_text')}, {header}, NULL) AS header")
+        headers.selectExpr("*", f"if({csv.is_well_quoted('header_text')}, {fields}, NULL) AS header")
         .selectExpr("*", f"coalesce(transform(header, field -> {csv.normal_name('field')}), array()) AS names")
         .selectExpr(
-            "* EXCEPT (line_no, line_text)",
-            "line_no AS header_line_no",
+            "*",
             f"array_join(sort_array(array_except({source_names}, names)), ',') AS missing_columns",
             f"array_except(names, {source_names}) AS extra_names",
             f"transform({source_names}, name -> int(array_position(names, name)) - 1) AS source_at",
@@ -62,9 +63,27 @@ def parse_headers(header_lines: DataFrame) -> DataFrame:
     )
 
 
-def join_headers(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
-    """The records, which are the non-empty lines after the header, each with its file's parsed header."""
-    return lines.where(F.col("line_text") != "").join(headers, file).where(F.col("line_no") > F.col("header_line_no"))
+class Headers(NamedTuple):
+    """One narrow row per file, and one layout per distinct header. Most files share theirs, so both stay small."""
+
+    file: str
+    files: Measured
+    layouts: Measured
+
+    @classmethod
+    def of(cls, headers: DataFrame, file: str) -> Headers:
+        """From rows that hold the column ``file``, header_line_no and header_text."""
+        files = measure(headers.select(file, "header_line_no", "header_text"), BROADCAST_KEYS)
+        return cls(file, files, measure(with_layout(files.rows.select("header_text").distinct())))
+
+    def per_file(self) -> DataFrame:
+        """Each file with its layout."""
+        return self.layouts.join_to(self.files.rows, ["header_text"])
+
+    def records(self, lines: DataFrame) -> DataFrame:
+        """The non-empty lines after each header, with their file's row and layout."""
+        filed = self.files.join_to(lines.where("line_text != ''"), [self.file])
+        return self.layouts.join_to(filed.where("line_no > header_line_no"), ["header_text"])
 
 
 def record_fault() -> Column:

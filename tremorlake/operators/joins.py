@@ -15,8 +15,11 @@ BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 128 * 2**20
 BROADCAST_KEYS = 1_000_000
 
+# A key is hot if it has more rows than one salt takes. The other two bound the copies of lookup rows and
+# the list of hot keys, and still leave no task more than a ten-thousandth of the rows for a single key.
 ROWS_PER_SALT = 10_000
-HOT_KEYS = 10_000
+MAX_SALTS = 10_000
+MAX_HOT_KEYS = 10_000
 
 
 class Measured(NamedTuple):
@@ -36,6 +39,13 @@ class Measured(NamedTuple):
     def where(self, condition: Column) -> Measured:
         return self._replace(rows=self.rows.where(condition))
 
+    def drop(self, *names: str) -> Measured:
+        return self._replace(rows=self.rows.drop(*names))
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An inner join that no hot key unbalances: by broadcast if this side is small, and else salted."""
+        return rows.join(self.join_side, list(keys)) if self.is_small else salted_join(rows, self.rows, keys, "inner")
+
 
 def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
     """Compute a result that is usually tiny, such as one row per file, without assuming that it is.
@@ -59,16 +69,16 @@ def salted_join(
     """Join a large ``lookup`` with few rows per key (null equals null), spreading hot keys over many tasks.
 
     A first pass counts the keys of ``rows``, which should therefore be cheap to compute. The rows of a hot
-    key are salted by their own content, and its lookup rows are repeated for each salt. Salting only the
-    ``HOT_KEYS`` hottest bounds the broadcast; no other key can hold more than a ten-thousandth of the rows.
+    key are salted by their own content, and its lookup rows are repeated for each salt.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     hot = measure(
         rows.groupBy(F.expr(f"{key_hash} AS _hot"))
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(HOT_KEYS)
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .selectExpr("_hot", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS _salts")
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tremorlake.analytics import places
 from tremorlake.functions import times
 from tremorlake.operators import cleaning, geocoding
 from tremorlake.operators import country_stats as stats
-from tremorlake.operators.csv_records import first_lines, parse_headers
+from tremorlake.operators.csv_records import first_lines, with_layout
 from tremorlake.plans.silver import clean_deliveries
 from tremorlake.queries import sql_parts as sql
 from tremorlake.queries.geography import LOCATION_BACKFILL_SQL, NEAREST_PLACE_SQL
@@ -28,7 +28,7 @@ def ingest_stamp(spark: SparkSession, data_dir: str, load_time: datetime | None
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of every delivered file, with the column name that it becomes."""
-    headers = parse_headers(first_lines(Dataset(spark, data_dir).csv_lines, "file_id"))
+    headers = with_layout(first_lines(Dataset(spark, data_dir).csv_lines, "file_id"))
     return headers.select("file_id", F.inline(F.arrays_zip("header", "names")).alias("delivered_name", "column_name"))
 
 

@@ -50,9 +50,8 @@ def numbered_lines(located: DataFrame) -> Iterator[DataFrame]:
             .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
             .select("source_file", "split_start", (so_far - F.col("last_position")).alias("offset"))
         )
-        yield scanned.join(measure(splits, BROADCAST_KEYS).join_side, ["source_file", "split_start"]).select(
-            "source_file", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
-        )
+        placed = measure(splits, BROADCAST_KEYS).join_to(scanned, ["source_file", "split_start"])
+        yield placed.selectExpr("source_file", "position + offset AS line_no", "line_text")
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

@@ -18,6 +18,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    shorter, longer = sorted((absolute(spark, path).rstrip("/") + "/" for path in (first, second)), key=len)
+    return longer.startswith(shorter)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, target = _resolve(spark, path)
