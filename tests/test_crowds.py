@@ -13,6 +13,7 @@ from tests.compare import assert_matches_sql
 from tests.samples import event, frame, rows
 from tremorlake import schemas
 from tremorlake.analytics import duplicates, places, sequences
+from tremorlake.operators import joins
 from tremorlake.queries import geography, relations
 from tremorlake.sources.datasets import Dataset
 from tremorlake.sources.scratch import materialize
@@ -67,6 +68,11 @@ def test_a_search_is_exact_in_crowds(data, search, statement):
     assert_matches_sql(search(data.catalog, crowd=CROWD), statement, data.folder)
 
 
+def test_a_search_is_exact_when_its_boxes_are_too_many_to_broadcast(data, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_matches_sql(sequences.decluster(data.catalog, crowd=100), relations.DECLUSTER_CATALOG_SQL, data.folder)
+
+
 def test_pairs_are_exact_in_crowds(data):
     pairs = duplicates.cross_network_pairs(data.catalog, crowd=CROWD)
     statement = f"SELECT {', '.join(pairs.columns)} FROM ({relations.CROSS_NETWORK_DUPLICATES_SQL})"

@@ -39,7 +39,8 @@ def lineage(reports: DataFrame) -> DataFrame:
     )
     kept = F.when(F.row_number().over(newest_first) == 1, "current").otherwise("replaced")
     fates = (
-        firsts.join(cleaning.rejected_deliveries(reports).join_side, "ingest_timestamp", "left")
+        cleaning.rejected_deliveries(reports)
+        .join_to(firsts, ["ingest_timestamp"], "left")
         .withColumns({"dropped": dropped, "event_time": parse_event_time()})
         .withColumn("id", F.when(F.col("dropped").isNull(), event_id("event_time")))
         .select(*_KEY_IN_DELIVERY, "first_report", "id", F.coalesce("dropped", kept).alias("fate"))
@@ -171,12 +172,16 @@ def country_spellings(reports: DataFrame, countries: DataFrame, max_edits: int =
     )
     edits = F.levenshtein("plain_spelling", "plain_name")
     match = F.when(edits <= max_edits, F.struct(edits.alias("edit_distance"), "cc", "country_name"))
-    return (
+    spellings = (
         reports.where(F.col("country").isNotNull())
         .groupBy(F.col("country").alias("spelling"))
         .agg(F.count("*").alias("report_count"))
         .withColumn("plain_spelling", plain("spelling"))
-        .join(measure(names).join_side, F.length("plain_spelling") == F.col("length"), "left")
+        .withColumn("length", F.length("plain_spelling"))
+    )
+    return (
+        measure(names)
+        .join_to(spellings, ["length"], "left")
         .groupBy("spelling", "report_count")
         .agg(F.min(match).alias("match"))
         .select("spelling", "report_count", "match.cc", "match.country_name", "match.edit_distance")

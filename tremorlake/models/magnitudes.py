@@ -64,4 +64,4 @@ def convert_magnitudes(events: DataFrame, target: str = "mww") -> DataFrame:
     lines = measure(fit_scale_conversions(events, target))
     on_line = F.col("mean_y") + F.col("slope") * (magnitude - F.col("mean_x"))
     uniform = F.when(scale == target, magnitude).otherwise(on_line).alias("uniform_magnitude")
-    return _with_plain_scale(events).join(lines.join_side, "mag_type", "left").select("id", scale, magnitude, uniform)
+    return lines.join_to(_with_plain_scale(events), ["mag_type"], "left").select("id", scale, magnitude, uniform)

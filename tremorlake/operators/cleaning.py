@@ -153,11 +153,8 @@ def accepted_reports(
 ) -> DataFrame:
     """The cleaned and keyed reports of accepted deliveries. Several may still share an id."""
     rejected = rejected or rejected_deliveries(reports, ordering)
-    same_delivery = [F.col(f"report.{name}").eqNullSafe(F.col(f"bad.{name}")) for name in ordering.delivery]
     return (
-        usable(reports)
-        .alias("report")
-        .join(rejected.join_side.alias("bad"), same_delivery, "left_anti")
+        rejected.join_to(usable(reports), ordering.delivery, "left_anti")
         .transform(drop_repeats, ordering)
         .transform(parse_times)
         .transform(with_id)

@@ -21,6 +21,8 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 class Measured(NamedTuple):
     """A result that has been computed once, and whether it is small enough to broadcast."""
@@ -28,10 +30,6 @@ class Measured(NamedTuple):
     rows: DataFrame
     is_small: bool
 
-    @property
-    def join_side(self) -> DataFrame:
-        return F.broadcast(self.rows) if self.is_small else self.rows
-
     @property
     def is_empty(self) -> bool:
         return self.rows.isEmpty()
@@ -42,9 +40,11 @@ class Measured(NamedTuple):
     def drop(self, *names: str) -> Measured:
         return self._replace(rows=self.rows.drop(*names))
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """An inner join that no hot key unbalances: by broadcast if this side is small, and else salted."""
-        return rows.join(self.join_side, list(keys)) if self.is_small else salted_join(rows, self.rows, keys, "inner")
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+        """Join with ``rows`` on the left: by broadcast if this side is small, and else salted. Null equals null."""
+        if self.is_small:
+            return _join(rows, F.broadcast(self.rows), keys, how)
+        return salted_join(rows, self.rows, keys, how)
 
 
 def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
@@ -62,7 +62,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left"],
+    how: JoinType,
     *,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
@@ -82,7 +82,7 @@ def salted_join(
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot.join_side, F.expr(f"{key_hash} = _hot"), "left")
+        marked = side.join(F.broadcast(hot.rows), F.expr(f"{key_hash} = _hot"), "left")
         return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
 
     if not hot.is_empty:
@@ -90,6 +90,11 @@ def salted_join(
         rows = salted(rows, f"pmod(xxhash64({content}), coalesce(_salts, 1))")
         lookup = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         keys = [*keys, "_salt"]
+    return _join(rows, lookup, keys, how).drop("_salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
     same = " AND ".join(f"base.{name} <=> lookup.{name}" for name in keys)
-    added = (f"lookup.{name}" for name in lookup.columns if name not in keys)
-    return rows.alias("base").join(lookup.alias("lookup"), F.expr(same), how).select("base.*", *added).drop("_salt")
+    joined = rows.alias("base").join(lookup.alias("lookup"), F.expr(same), how)
+    added = [f"lookup.{name}" for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
+    return joined.selectExpr("base.*", *added)

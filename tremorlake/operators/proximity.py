@@ -127,11 +127,11 @@ class Search:
 
         crowded = measure(members.groupBy("bucket").agg(F.count("*").alias("size")).where(is_crowded))
         open_probes, open_members, answered = [_outside(probes, crowded)], [_outside(members, crowded)], []
-        to_cut = measure(members.join(crowded.join_side, "bucket", "left_semi").groupBy("bucket").agg(*bounds))
+        to_cut = measure(crowded.join_to(members, ["bucket"], "left_semi").groupBy("bucket").agg(*bounds))
         while not to_cut.is_empty:
             members = materialize(_cut(members, to_cut, dimensions, self.slice_by), "boxed")
             boxes = measure(members.groupBy("parent", "bucket").agg(*bounds, *summary))
-            visits = probes.withColumnRenamed("bucket", "parent").join(boxes.join_side, "parent")
+            visits = boxes.join_to(probes.withColumnRenamed("bucket", "parent"), ["parent"])
             visits = answer(visits.where(_all(self._box_tests(every=False))))
             visits = materialize(visits.select(*probes.columns, "answer"), "visits")
             answered.append(visits.where(F.col("answer").isNotNull()))
@@ -141,7 +141,7 @@ class Search:
             open_probes.append(_outside(probes, crowded))
             open_members.append(_outside(members, crowded))
             # A box of identical members leaves no probe open, so the cutting comes to an end.
-            to_cut = measure(probes.select("bucket").distinct().join(crowded.join_side, "bucket"))
+            to_cut = measure(crowded.join_to(probes.select("bucket").distinct(), ["bucket"]))
 
         # Spark can't tell how far a grid has multiplied the rows, so it must not pick a broadcast by itself.
         candidates = salted_join(_union(open_probes), _union(open_members).hint("merge"), ["bucket"], "inner")
@@ -196,16 +196,17 @@ def _cut(members: DataFrame, crowded: Measured, dimensions: Sequence[str], slice
         return f"if({value} = {high}, {parts}, width_bucket({value}, {low}, {high}, {parts}))"
 
     varying = " + ".join(f"int(low.{name} < high.{name})" for name in dimensions)
-    boxes = crowded.join_side.withColumn("parts", F.expr(f"ceil(pow({_SLICES}, 1 / greatest({varying}, 1)))"))
+    parts = F.expr(f"ceil(pow({_SLICES}, 1 / greatest({varying}, 1)))")
     smaller = F.expr(f"xxhash64(bucket, {', '.join(part(name, 'parts') for name in dimensions)})")
     if slice_by:
         sliced = F.expr(f"xxhash64(bucket, {part(slice_by, _SLICES)})")
         smaller = F.when(F.expr(f"low.{slice_by} < high.{slice_by}"), sliced).otherwise(smaller)
-    return members.join(boxes, "bucket").select(F.col("bucket").alias("parent"), smaller.alias("bucket"), "member")
+    boxed = crowded.join_to(members, ["bucket"]).withColumn("parts", parts)
+    return boxed.select(F.col("bucket").alias("parent"), smaller.alias("bucket"), "member")
 
 
 def _outside(rows: DataFrame, crowded: Measured) -> DataFrame:
-    return rows.join(crowded.join_side.select("bucket"), "bucket", "left_anti")
+    return crowded.join_to(rows, ["bucket"], "left_anti")
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import measure
+from tremorlake.operators.joins import BROADCAST_KEYS, measure
 from tremorlake.sources.scratch import materialize
 
 
@@ -26,4 +26,4 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         .select("_part", (F.sum("rows").over(Window.orderBy("_part")) - F.col("last")).alias("_offset"))
     )
     position = F.col("_mark") + F.col("_offset")
-    return marked.join(measure(offsets).join_side, "_part").select(*rows.columns, position.alias(name))
+    return measure(offsets, BROADCAST_KEYS).join_to(marked, ["_part"]).select(*rows.columns, position.alias(name))

@@ -26,7 +26,7 @@ def store_sketches(reports: DataFrame, table_name: str) -> DataFrame:
     known = measure(table.read().select("ingest_timestamp"))
     key = F.when(has_key(), F.xxhash64(*NATURAL_KEY))
     table.upsert(
-        reports.join(known.join_side, "ingest_timestamp", "left_anti")
+        known.join_to(reports, ["ingest_timestamp"], "left_anti")
         .groupBy("ingest_timestamp")
         .agg(F.count(key).alias("report_count"), F.hll_sketch_agg(key, _REGISTER_BITS).alias("sketch"))
     )
