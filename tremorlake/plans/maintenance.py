@@ -47,7 +47,10 @@ def report_faults() -> Column:
 
 
 def quarantine_reports(reports: DataFrame, valid_path: str, quarantine_path: str) -> Screened:
-    """Set faulty reports aside, whole and with their ``reasons``, so that no delivery need be rejected."""
+    """Set faulty reports aside, whole and with their ``reasons``, so that no delivery need be rejected.
+
+    Both paths must be new.
+    """
     checked = reports.withColumn("reasons", report_faults())
     return Screened(
         write_parquet(checked.where(F.col("reasons") == "").drop("reasons"), valid_path),
@@ -91,7 +94,10 @@ def id_repairs(silver: DataFrame) -> DataFrame:
 
 
 def rekey(silver: DataFrame, repaired_path: str, mapping_path: str) -> Rekeyed:
-    """Write silver with every event once under its right id, and the mapping from old ids to new ones."""
+    """Write silver with every event once under its right id, and the mapping from old ids to new ones.
+
+    Both paths must be new, so the table that is being repaired can't be lost.
+    """
     mapping = write_parquet(id_repairs(silver), mapping_path)
     repaired = (
         silver.join(mapping, F.col("id") == F.col("old_id"), "left")

@@ -123,7 +123,7 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(data.reports.where(~newest), bronze_path)
     full_run.run_from_bronze(spark, bronze_path, geocoder, names)
 
-    write_parquet(data.reports.where(newest), bronze_path)
+    write_parquet(data.reports.where(newest), bronze_path, replace=True)
     with suppress(InterruptedError):
         full_run.run_from_bronze(spark, bronze_path, geocoder, names, on_written=stop_after_detail)
 

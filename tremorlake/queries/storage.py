@@ -44,7 +44,7 @@ PARQUET_SCAN_SQL = f"SELECT {sql.COLUMNS}, report_id, ingest_timestamp FROM quak
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports, written to a Parquet folder whose parent doesn't exist yet and read back."""
-    return write_parquet(Dataset(spark, data_dir).reports, f"{scratch_path(spark, 'bronze')}/reports")
+    return write_parquet(Dataset(spark, data_dir).reports, f"{scratch_path(spark, 'bronze')}/reports", replace=True)
 
 
 PARQUET_SINK_SQL = "SELECT * FROM quake_reports"

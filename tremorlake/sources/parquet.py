@@ -13,7 +13,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(escape_glob(path))
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet folder at ``path``, creating its parents, and return the rows read back."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
+    """Write a Parquet folder, creating its parents, and return the rows read back.
+
+    The path must be new, unless the caller asks to ``replace`` what is there.
+    """
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
