@@ -13,8 +13,9 @@ from tests.compare import assert_matches_sql
 from tests.samples import event, frame, rows
 from tremorlake import schemas
 from tremorlake.analytics import duplicates, places, sequences
+from tremorlake.models import magnitudes
 from tremorlake.operators import joins
-from tremorlake.queries import geography, relations
+from tremorlake.queries import geography, learning, relations
 from tremorlake.sources.datasets import Dataset
 from tremorlake.sources.scratch import materialize
 
@@ -37,6 +38,7 @@ def crowded_events() -> list[dict]:
             **dict(zip(duplicates.ORIGIN, origin)),
             magnitude=draw.choice([2.0, 3.5, 3.5, 4.0, 5.0, 5.5, 6.0, 6.5, 7.2, 45.0]),
             net=draw.choice(["xa", "xa", "xb", "xb ", None]),
+            mag_type=draw.choice(["mww", " MWW", "mb", "ml", None]),
             nst=draw.choice([None, -1, 10, 10, 2**31 - 1]),
             tsunami=draw.choice([None, 0, 1, 2]),
         )
@@ -62,6 +64,7 @@ def data(spark, tmp_path_factory) -> Dataset:
         pytest.param(sequences.trigger_chains, relations.TRIGGER_CHAINS_SQL, id="triggers"),
         pytest.param(sequences.sequence_clusters, relations.EVENT_SEQUENCE_CLUSTERS_SQL, id="sequences"),
         pytest.param(duplicates.merge_duplicates, relations.MERGE_DUPLICATE_EVENTS_SQL, id="merge"),
+        pytest.param(magnitudes.fit_scale_conversions, learning.MAGNITUDE_SCALE_CONVERSION_SQL, id="scales"),
     ],
 )
 def test_a_search_is_exact_in_crowds(data, search, statement):

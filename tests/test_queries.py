@@ -40,3 +40,33 @@ def test_bronze_matches_its_sql_and_has_one_load_time(spark, data_dir):
 def test_alerts_match_their_sql(spark, data_dir):
     alerts = streams.stream_strong_event_alerts(spark, data_dir)
     assert_matches_sql(alerts.drop("report_id"), streams.STRONG_EVENTS_SQL, data_dir)
+
+
+# The queries that SQL can't state, each with its key and an estimate that must be there on every row.
+# How good the estimates are is tested with the models and sketches.
+ESTIMATES = {
+    "country_name_variants": (["spelling"], "report_count"),
+    "canonical_country_stats": (["country"], "avg_magnitude"),
+    "approx_distinct_events": (["ingest_timestamp"], "cumulative_estimate"),
+    "approx_country_quantiles": (["country", "measure_name"], "p99"),
+    "stratified_map_sample": (["id"], "weight"),
+    "tsunami_classifier": (["id"], "probability"),
+    "alert_level_imputation": (["id"], "predicted_alert"),
+    "intensity_regression": (["id"], "predicted_mmi"),
+    "source_zone_clustering": (["id"], "centre_lat"),
+    "suspect_event_scores": (["review_rank"], "score"),
+    "aftershock_rate_forecast": (["cell_row", "cell_col"], "expected_events"),
+}
+
+
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_odd_rows_leave_no_gap_in_an_estimate(spark, data_dir, name):
+    key, estimate = ESTIMATES[name]
+    result = QUERIES[name](spark, data_dir).toArrow().to_pandas()
+    assert len(result) > 0
+    assert not result.duplicated(key).any()
+    assert result[estimate].notna().all()
+
+
+def test_every_query_is_checked():
+    assert set(QUERIES) == {*STATEMENTS, *ESTIMATES, "bronze_ingest", "ingest_stamp", "stream_strong_event_alerts"}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from operator import ge, gt, le
+from collections.abc import Sequence
+from operator import ge, gt, le, lt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tremorlake.sources.scratch import materialize
 ORIGIN = ("date_time", "latitude", "longitude")
 
 # How far apart two networks' solutions of one quake may lie.
-SAME_QUAKE_KM, SAME_QUAKE_SECONDS = 25.0, 60
+SAME_QUAKE_KM, SAME_QUAKE_TIME = 25.0, 60 * SECOND
+_GRID = Grid(10 * SAME_QUAKE_KM, 30 * SAME_QUAKE_TIME)
 
 
 def magnitude_revisions(events: DataFrame) -> DataFrame:
@@ -37,17 +39,48 @@ def magnitude_revisions(events: DataFrame) -> DataFrame:
     )
 
 
-def _across_networks(solutions: DataFrame, id_column: str, *columns: str, crowd: int) -> DataFrame:
+def _solutions(events: DataFrame, *columns: str) -> DataFrame:
+    """The located events that name a network, which ``net_no`` puts into an arbitrary order."""
+    return locate(events.where(F.col("net").isNotNull()), *columns, F.xxhash64("net").alias("net_no"))
+
+
+def _same_quake(crowd: int, *limits: Limit) -> Search:
+    time = F.col("time")
+    close_in_time = Limit("time", ge, time - SAME_QUAKE_TIME), Limit("time", le, time + SAME_QUAKE_TIME)
+    return Search(squared_chord(SAME_QUAKE_KM), [*limits, *close_in_time], crowd)
+
+
+def _around(solutions: DataFrame) -> DataFrame:
+    return _GRID.around(solutions, SAME_QUAKE_KM, -SAME_QUAKE_TIME, SAME_QUAKE_TIME)
+
+
+def _across_networks(events: DataFrame, id_column: str, *columns: str, crowd: int) -> DataFrame:
     """Each pair of close solutions from different networks, once.
 
     A solution only looks for networks that come after its own, so a crowd from one network costs nothing.
     """
-    located = locate(solutions.where(F.col("net").isNotNull()), id_column, *columns, F.xxhash64("net").alias("net_no"))
-    time, apart = F.col("time"), SAME_QUAKE_SECONDS * SECOND
-    grid = Grid(10 * SAME_QUAKE_KM, 30 * apart)
-    limits = [Limit("net_no", gt, F.col("net_no")), Limit("time", ge, time - apart), Limit("time", le, time + apart)]
-    search = Search(squared_chord(SAME_QUAKE_KM), limits, crowd)
-    return search.pairs(grid.around(located, SAME_QUAKE_KM, -apart, apart), grid.home(located), id_column)
+    solutions = _solutions(events, id_column, *columns)
+    search = _same_quake(crowd, Limit("net_no", gt, F.col("net_no")))
+    return search.pairs(_around(solutions), _GRID.home(solutions), id_column)
+
+
+def partner_magnitudes(events: DataFrame, partners: DataFrame, by: Sequence[str], *, crowd: int = CROWD) -> DataFrame:
+    """Sum up the pairs of ``cross_network_pairs`` between two sets of events, without listing them.
+
+    Each group ``by`` of the events gets its ``pairs``, and the ``total``, ``lowest`` and ``highest`` of the
+    partners' magnitudes.
+    """
+    # Other networks are those before an event's own and those after it, which makes two ranges.
+    ranges = f"stack(2, {-(2**63)}L, net_no, net_no, {2**63 - 1}L) AS (after, before)"
+    measures = {"pairs": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
+    values = dict.fromkeys(measures, F.col("magnitude")) | {"pairs": F.lit(1).cast("long")}
+    search = _same_quake(crowd, Limit("net_no", gt, F.col("after")), Limit("net_no", lt, F.col("before")))
+    return search.totals(
+        _around(_solutions(events, "id", *by)).selectExpr("*", ranges),
+        _GRID.home(_solutions(partners.withColumns(values), *measures)),
+        by=by,
+        measures=measures,
+    )
 
 
 def cross_network_pairs(events: DataFrame, *columns: str, crowd: int = CROWD) -> DataFrame:

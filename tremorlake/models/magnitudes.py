@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.analytics.duplicates import cross_network_pairs
+from tremorlake.analytics.duplicates import partner_magnitudes
 from tremorlake.analytics.seismicity import magnitude_histogram
 from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
 from tremorlake.operators.joins import measure
 from tremorlake.operators.keyed import first_per_key
+from tremorlake.operators.proximity import CROWD
 
 MIN_SAMPLE = 10
 
@@ -36,25 +37,22 @@ def _with_plain_scale(events: DataFrame) -> DataFrame:
     return plausible.withColumn("mag_type", F.trim(F.lower("mag_type")))
 
 
-def fit_scale_conversions(events: DataFrame, target: str = "mww") -> DataFrame:
+def fit_scale_conversions(events: DataFrame, target: str = "mww", *, crowd: int = CROWD) -> DataFrame:
     """A least-squares line from each magnitude scale to the ``target`` one, from quakes measured on both."""
-    pairs = cross_network_pairs(_with_plain_scale(events.dropna(subset="mag_type")), "mag_type", "magnitude")
-    a_is_target = F.col("mag_type_a") == target
-
-    def pick(if_a_is_target: str, otherwise: str) -> Column:
-        return F.when(a_is_target, F.col(if_a_is_target)).otherwise(F.col(otherwise))
-
-    x, y = pick("magnitude_b", "magnitude_a"), pick("magnitude_a", "magnitude_b")
-    has_slope = (F.count("*") >= MIN_SAMPLE) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return (
-        pairs.where(a_is_target != (F.col("mag_type_b") == target))
-        .groupBy(pick("mag_type_b", "mag_type_a").alias("mag_type"))
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.avg(x).alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            F.when(has_slope, F.regr_slope(y, x)).alias("slope"),
-        )
+    measured, on_target = _with_plain_scale(events), F.col("mag_type") == target
+    sums = partner_magnitudes(
+        measured.where(~on_target), measured.where(on_target), ["mag_type", "magnitude"], crowd=crowd
+    )
+    x, pairs, count = F.col("magnitude"), F.col("pairs"), F.sum("pairs")
+    mean_x, mean_y = F.sum(x * pairs) / count, F.sum("total") / count
+    covariance = F.sum(x * F.col("total")) / count - mean_x * mean_y
+    variance = F.sum(x * x * pairs) / count - mean_x * mean_x
+    has_slope = (count >= MIN_SAMPLE) & (F.min(x) < F.max(x)) & (F.min("lowest") < F.max("highest"))
+    return sums.groupBy("mag_type").agg(
+        count.alias("pair_count"),
+        mean_x.alias("mean_x"),
+        mean_y.alias("mean_y"),
+        F.when(has_slope, F.try_divide(covariance, variance)).alias("slope"),
     )
 
 

@@ -6,12 +6,12 @@ import math
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators import edge_labels
 from tremorlake.operators.joins import salted_join
-from tremorlake.sources.scratch import materialize, materialize_counted, observed
+from tremorlake.sources.scratch import materialize, materialize_counted
 
 # The task's code travels with it, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(edge_labels)
@@ -59,16 +59,11 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
     Each pass replaces a node's ancestor by that ancestor's own, so the number of passes grows with the
     logarithm of the longest chain. Nodes that have reached their root stay put.
     """
-    known = forest.selectExpr(
-        "*", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS steps", "parent IS NULL AS done"
-    )
-    while True:
-        above = known.selectExpr("node AS root", "root AS next_root", "steps AS next_steps", "done AS next_done")
-        moved = salted_join(known.where("NOT done"), above, ["root"], "inner").selectExpr(
-            *forest.columns, "next_root AS root", "steps + next_steps AS steps", "next_done AS done"
-        )
-        progress = Observation()
-        advanced = known.where("done").unionByName(moved).observe(progress, F.expr("count_if(NOT done) AS open"))
-        known = materialize(advanced, "ancestors")
-        if not observed(progress, open=0)["open"]:
-            return known.drop("done")
+    arrived = forest.where("parent IS NULL").selectExpr("*", "node AS root", "0 AS steps", "true AS done")
+    moving = forest.where("parent IS NOT NULL").selectExpr("*", "parent AS root", "1 AS steps", "false AS done")
+    while not moving.isEmpty():
+        above = arrived.union(moving).selectExpr("node AS root", "struct(root, steps, done) AS next")
+        moved = salted_join(moving, above, ["root"], "inner")
+        moved = materialize(moved.selectExpr(*forest.columns, "next.root", "steps + next.steps AS steps", "next.done"))
+        arrived, moving = arrived.union(moved.where("done")), moved.where("NOT done")
+    return arrived.drop("done")
