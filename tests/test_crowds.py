@@ -97,3 +97,17 @@ def test_copies_of_one_event_are_not_compared_with_each_other(spark, setting):
     assert rows(sequences.aftershock_counts(copies).groupBy("aftershock_count").count()) == [(0, 300_000)]
     assert rows(sequences.decluster(copies).groupBy("independent").count()) == [(True, 300_000)]
     assert rows(sequences.sequence_clusters(copies).groupBy("sequence_id").count()) == [("1", 300_000)]
+
+
+def test_near_copies_from_several_networks_are_merged_without_listing_their_pairs(spark):
+    """There would be more than three billion pairs."""
+    solutions = spark.range(100_000).selectExpr(
+        "string(id) AS id",
+        "TIMESTAMP_NTZ '2011-03-11 05:46:00' AS date_time",
+        "38.3D + id * 1e-7 AS latitude",
+        "142.4D AS longitude",
+        "'x' || id % 3 AS net",
+        "int(id) AS nst",
+    )
+    merged = duplicates.merge_duplicates(solutions)
+    assert rows(merged.groupBy("preferred_id", "group_size").count()) == [("99999", 100_000, 100_000)]

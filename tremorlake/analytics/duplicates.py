@@ -47,21 +47,16 @@ def _solutions(events: DataFrame, *columns: str) -> DataFrame:
 def _same_quake(crowd: int, *limits: Limit) -> Search:
     time = F.col("time")
     close_in_time = Limit("time", ge, time - SAME_QUAKE_TIME), Limit("time", le, time + SAME_QUAKE_TIME)
-    return Search(squared_chord(SAME_QUAKE_KM), [*limits, *close_in_time], crowd)
+    return Search(squared_chord(SAME_QUAKE_KM), [*limits, *close_in_time], crowd, slice_by="net_no")
 
 
 def _around(solutions: DataFrame) -> DataFrame:
     return _GRID.around(solutions, SAME_QUAKE_KM, -SAME_QUAKE_TIME, SAME_QUAKE_TIME)
 
 
-def _across_networks(events: DataFrame, id_column: str, *columns: str, crowd: int) -> DataFrame:
-    """Each pair of close solutions from different networks, once.
-
-    A solution only looks for networks that come after its own, so a crowd from one network costs nothing.
-    """
-    solutions = _solutions(events, id_column, *columns)
-    search = _same_quake(crowd, Limit("net_no", gt, F.col("net_no")))
-    return search.pairs(_around(solutions), _GRID.home(solutions), id_column)
+def _later_networks(crowd: int) -> Search:
+    """Looking only for networks after a solution's own finds each pair once, and none within one network."""
+    return _same_quake(crowd, Limit("net_no", gt, F.col("net_no")))
 
 
 def partner_magnitudes(events: DataFrame, partners: DataFrame, by: Sequence[str], *, crowd: int = CROWD) -> DataFrame:
@@ -92,7 +87,9 @@ def cross_network_pairs(events: DataFrame, *columns: str, crowd: int = CROWD) ->
     names = ("id", *columns)
     own, other = F.struct(*names), F.struct(*(f"member.{name}" for name in names))
     ordered = {"a": F.least(own, other), "b": F.greatest(own, other)}
-    return _across_networks(events, *names, crowd=crowd).select(
+    solutions = _solutions(events, *names)
+    pairs = _later_networks(crowd).pairs(_around(solutions), _GRID.home(solutions), "id")
+    return pairs.select(
         *(event[name].alias(f"{name}_{side}") for name in names for side, event in ordered.items()),
         (F.abs(F.col("member.time") - F.col("time")) / SECOND).cast("long").alias("seconds_apart"),
         great_circle_km("latitude", "longitude", "member.latitude", "member.longitude").alias("distance_km"),
@@ -106,8 +103,8 @@ def merge_duplicates(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
     """
     # Adding zero makes -0.0 and 0.0 the same.
     origins = events.withColumn("node", F.expr("concat_ws(' ', date_time, latitude + 0, longitude + 0)"))
-    solutions = materialize(origins.select("node", *ORIGIN, "net").distinct(), "solutions")
-    links = _across_networks(solutions, "node", crowd=crowd).selectExpr("node AS a", "member.node AS b")
+    solutions = _solutions(materialize(origins.select("node", *ORIGIN, "net").distinct(), "solutions"), "node")
+    links = _later_networks(crowd).links(_around(solutions), _GRID.home(solutions), "node")
     best = F.expr("min(struct(nst IS NULL AS unknown, -bigint(nst) AS fewer, id)).id")
     summary = {"preferred_id": best, "group_size": F.count("*")}
     return describe_components(origins.select("id", "nst", "node"), links, summary)

@@ -49,6 +49,13 @@ class Limit(NamedTuple):
     bound: Column
 
 
+class _Level(NamedTuple):
+    """One step of cutting: the members in their new boxes, and the probes that such a box answered whole."""
+
+    members: DataFrame
+    answered: DataFrame
+
+
 @dataclass(frozen=True)
 class Search:
     """Matches the members within ``reach`` of a probe that meet all ``limits``.
@@ -74,6 +81,20 @@ class Search:
         scattered = members.withColumn("scatter", F.xxhash64(member_id))
         return self._descend(probes, scattered, [], open_all, also_cut_by=["scatter"])[0]
 
+    def links(self, probes: DataFrame, members: DataFrame, node: str) -> DataFrame:
+        """Edges (a, b) between the sides' column ``node`` that connect just what ``pairs`` would connect.
+
+        If a whole box matches a probe, the probe and the box's members are each linked to one of its members.
+        """
+        summary = [F.min(f"member.{node}").alias("whole")]
+        matches, levels = self._descend(probes, members, summary, self._take_whole_boxes)
+        edges = [matches.select(node, f"member.{node}")]
+        for level in levels:
+            hubs = measure(level.answered.select("bucket", "answer").distinct())
+            edges.append(level.answered.select(node, "answer"))
+            edges.append(hubs.join_to(level.members, ["bucket"]).select(f"member.{node}", "answer"))
+        return _union([part.toDF("a", "b") for part in edges])
+
     def totals(
         self, probes: DataFrame, members: DataFrame, by: Sequence[str], measures: Mapping[str, Aggregate]
     ) -> DataFrame:
@@ -82,13 +103,11 @@ class Search:
         def combine(source: str) -> list[Column]:
             return [function(F.col(f"{source}.{name}")).alias(name) for name, function in measures.items()]
 
-        def take_whole_boxes(visits: DataFrame) -> DataFrame:
-            return visits.withColumn("answer", F.when(_all(self._box_tests(every=True)), F.col("totals")))
-
-        summary = [F.struct(*combine("member")).alias("totals")]
-        matches, answered = self._descend(probes, members, summary, take_whole_boxes)
+        summary = [F.struct(*combine("member")).alias("whole")]
+        matches, levels = self._descend(probes, members, summary, self._take_whole_boxes)
         single = matches.select(*by, F.struct(*(f"member.{name}" for name in measures)).alias("answer"))
-        return _union([single, *(part.select(*by, "answer") for part in answered)]).groupBy(*by).agg(*combine("answer"))
+        answers = _union([single, *(level.answered.select(*by, "answer") for level in levels)])
+        return answers.groupBy(*by).agg(*combine("answer"))
 
     def first(self, probes: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
         """Per group of probes with matches, ``found``: the lowest ``rank`` among the matching members."""
@@ -105,9 +124,9 @@ class Search:
         best = F.struct(*(F.min_by(f"member.{name}", "member.rank").alias(name) for name in _member_columns(members)))
         summary = [best.alias("best"), F.max("member.rank").alias("worst")]
         unanswered = probes.withColumn("to_beat", F.lit(None).cast("long"))
-        matches, answered = self._descend(unanswered, members, summary, try_best_members)
+        matches, levels = self._descend(unanswered, members, summary, try_best_members)
         single = matches.select(*by, F.col("member.rank").alias("answer"))
-        answers = _union([single, *(part.select(*by, "answer") for part in answered)])
+        answers = _union([single, *(level.answered.select(*by, "answer") for level in levels)])
         return answers.groupBy(*by).agg(F.min("answer").alias("found"))
 
     def _descend(
@@ -117,8 +136,8 @@ class Search:
         summary: Sequence[Column],
         answer: Callable[[DataFrame], DataFrame],
         also_cut_by: Sequence[str] = (),
-    ) -> tuple[DataFrame, list[DataFrame]]:
-        """The matches found member by member, and for each level the probes that a whole box answered."""
+    ) -> tuple[DataFrame, list[_Level]]:
+        """The matches found member by member, and what whole boxes answered on the way."""
         tested = [limit.column for limit in self.limits] + ([self.reach] if isinstance(self.reach, str) else [])
         dimensions = list(dict.fromkeys([*AXES, *tested, *also_cut_by]))
         bounds = _bounds(dimensions)
@@ -126,7 +145,7 @@ class Search:
         is_crowded = F.col("size") > self.crowd
 
         crowded = measure(members.groupBy("bucket").agg(F.count("*").alias("size")).where(is_crowded))
-        open_probes, open_members, answered = [_outside(probes, crowded)], [_outside(members, crowded)], []
+        open_probes, open_members, levels = [_outside(probes, crowded)], [_outside(members, crowded)], []
         to_cut = measure(crowded.join_to(members, ["bucket"], "left_semi").groupBy("bucket").agg(*bounds))
         while not to_cut.is_empty:
             members = materialize(_cut(members, to_cut, dimensions, self.slice_by), "boxed")
@@ -134,7 +153,7 @@ class Search:
             visits = boxes.join_to(probes.withColumnRenamed("bucket", "parent"), ["parent"])
             visits = answer(visits.where(_all(self._box_tests(every=False))))
             visits = materialize(visits.select(*probes.columns, "answer"), "visits")
-            answered.append(visits.where(F.col("answer").isNotNull()))
+            levels.append(_Level(members, visits.where(F.col("answer").isNotNull())))
 
             probes, members = visits.where(F.col("answer").isNull()).drop("answer"), members.drop("parent")
             crowded = boxes.where(is_crowded)
@@ -145,7 +164,11 @@ class Search:
 
         # Spark can't tell how far a grid has multiplied the rows, so it must not pick a broadcast by itself.
         candidates = salted_join(_union(open_probes), _union(open_members).hint("merge"), ["bucket"], "inner")
-        return candidates.where(self._member_test("member")), answered
+        return candidates.where(self._member_test("member")), levels
+
+    def _take_whole_boxes(self, visits: DataFrame) -> DataFrame:
+        """Answer with a box's summary ``whole`` where all its members match."""
+        return visits.withColumn("answer", F.when(_all(self._box_tests(every=True)), F.col("whole")))
 
     def _reach(self, side: str) -> Column:
         return F.col(f"{side}.{self.reach}") if isinstance(self.reach, str) else self.reach
