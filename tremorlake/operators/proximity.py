@@ -98,7 +98,7 @@ class Search:
     def totals(
         self, probes: DataFrame, members: DataFrame, by: Sequence[str], measures: Mapping[str, Aggregate]
     ) -> DataFrame:
-        """Per probe with matches, each member column named in ``measures`` combined by its sum, min or max."""
+        """Per group of probes with matches, each member column in ``measures`` combined by its sum, min or max."""
 
         def combine(source: str) -> list[Column]:
             return [function(F.col(f"{source}.{name}")).alias(name) for name, function in measures.items()]
