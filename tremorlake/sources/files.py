@@ -42,6 +42,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     file_system, target = _resolve(spark, path)
