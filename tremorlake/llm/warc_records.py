@@ -127,7 +127,7 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
         if not text:
             break
         if text[0] in " \t" and name:
-            fields[name] += " " + text.strip(" \t")
+            fields[name] = f"{fields[name]} {text.strip()}".lstrip()
         else:
             name, _, value = text.partition(":")
             fields[name := name.lower()] = value.strip(" \t")
