@@ -28,7 +28,10 @@ class Packing(NamedTuple):
 
 
 def pack(sizes: Sequence[int], capacity: int, max_steps: int = MAX_STEPS) -> Packing:
-    """Put sizes from 1 to ``capacity`` into bins. After ``max_steps`` the best whole packing so far is returned."""
+    """Put sizes from 1 to ``capacity`` into bins.
+
+    After ``max_steps``, best fit completes the branch at hand, and the better of that and the incumbent is returned.
+    """
     return _Search(sizes, capacity, max_steps).run()
 
 
@@ -72,12 +75,16 @@ class _Search:
     def run(self) -> Packing:
         branches = [self._branch()]
         while branches and len(self._best) > self._floor:
-            if not next(branches[-1], False):
+            if next(branches[-1], False):
+                if self._left:
+                    branches.append(self._branch())
+                else:
+                    self._best = list(self._bins)
+            elif self._steps > 0:
                 branches.pop()
-            elif self._left:
-                branches.append(self._branch())
             else:
-                self._best = list(self._bins)
+                self._best = min(self._best, self._bins + best_fit_decreasing(self._left, self._capacity), key=len)
+                break
         return Packing(self._best, len(self._best) == self._floor or self._steps > 0)
 
     @property
