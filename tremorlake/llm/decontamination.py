@@ -36,7 +36,7 @@ def find_leaks(
     shuffled. A benchmark above ``index_bytes`` of text is indexed in parts of about that size, each of which is
     broadcast for one pass over the corpus; a term's rarity is then that within its part.
 
-    Null and empty texts hold no leak, and an item of under two words is no evidence of one. Repeated items count
+    Null and empty texts hold no leak, and an item of too few words is no evidence of one. Repeated items count
     once, repeated documents each time. Null ids are passed on, and other columns are ignored.
     """
     spark = docs.sparkSession

@@ -22,14 +22,15 @@ class Matching(NamedTuple):
     Items are indexed in segments of ``segment_words`` at most. Passages are twice as long and overlap by half,
     so a copied segment lies whole in one of them. Every segment that scores ``min_score`` is retrieved. A word
     of its item is matched if it lies in a run of ``run_words`` that also occurs around the passage. The item has
-    leaked if ``min_overlap`` of its question and of its answer are matched, or of one of them, provided that
-    ``min_words_alone`` words are matched in all.
+    leaked if ``min_overlap`` of its question and of its answer are matched, and ``min_words`` in all; fewer would
+    match by chance. With ``min_words_alone`` matched, the question or the answer alone is enough.
     """
 
     segment_words: int = 64
     min_score: float = 0.3
     run_words: int = 3
     min_overlap: float = 0.7
+    min_words: int = 8
     min_words_alone: int = 13
 
 
@@ -57,7 +58,7 @@ class ItemIndex:
         self._words = words.numbered(self._vocabulary)
         self._starts = words.offsets[0::2]
         lengths, answer_words = np.diff(self._starts), words.counts[1::2]
-        self._answer_starts = self._starts[1:] - np.where(answer_words, answer_words, lengths // 3)
+        self._answer_starts = self._starts[1:] - np.where(answer_words, answer_words, -(-lengths // 3))
 
         item_of = words.text_of // 2
         positions, keys = self._terms(self._words, item_of)
@@ -109,7 +110,7 @@ class ItemIndex:
             matched += covered
             places += found if overlaps[-1] >= rules.min_overlap else []
         has_question, has_answer = (overlap >= rules.min_overlap for overlap in overlaps)
-        if not places or not (has_question and has_answer) and matched < rules.min_words_alone:
+        if not places or matched < (rules.min_words if has_question and has_answer else rules.min_words_alone):
             return None
         leaked = BOTH if has_question and has_answer else QUESTION if has_question else ANSWER
         span = np.array([words.starts[low + min(places)], words.ends[low + max(places)]]) - words.text_starts[text]
