@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame, rows
+from tremorlake.operators import joins
+from tremorlake.operators.country_stats import country_stats
 from tremorlake.operators.graph import connected_components, follow_to_roots
 from tremorlake.operators.joins import measure, salted_join
 from tremorlake.operators.quantiles import exact_quantiles
@@ -73,3 +76,24 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, setting):
 def test_a_measured_result_is_whole_on_both_sides_of_the_bound(spark, size, is_small):
     measured = measure(spark.range(size), max_rows=10)
     assert (measured.is_small, measured.rows.count()) == (is_small, size)
+
+
+@pytest.mark.parametrize("value", ["repeat('x', 600)", "array(repeat('x', 600))"])
+def test_a_few_wide_rows_are_too_large_to_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert [measure(spark.range(size).selectExpr(f"{value} AS wide")).is_small for size in (1, 2)] == [True, False]
+
+
+def test_the_mean_is_the_exact_decimal_one_for_magnitudes_of_any_size(spark):
+    countries = {
+        "plain": [4.01, 4.02, 0.1, 0.2, 9.95, 70.0],
+        "cancelling": [1e16, 0.3, -1e16],
+        "large": [1e6 + 0.1] * 7 + [2.5e9, 1.1],
+        "huge": [1.7e308, 1.7e308, 3.3e300, 5.0],
+        "tiny": [1e-300, 3e-300, 2.5e-305],
+        "zero": [0.0],
+    }
+    events = [{"country": name, "magnitude": value} for name, values in countries.items() for value in values]
+    stats = country_stats(frame(spark, events, schema_of(country=TEXT, magnitude=DOUBLE, tsunami=LONG)), rounded=False)
+    exact = {name: float(sum(Fraction(str(value)) for value in own) / len(own)) for name, own in countries.items()}
+    assert dict(rows(stats, "country", "avg_magnitude")) == exact

@@ -38,7 +38,8 @@ def nearest_on_globe(events: DataFrame, places: DataFrame, k: int = 3) -> DataFr
 
 def audit_country_labels(events: DataFrame, geocoder: Geocoder) -> DataFrame:
     """How the events of each stored country divide among the countries that their coordinates give."""
-    labelled = events.where(F.col("country").isNotNull()).select("country", "latitude", "longitude")
+    # The id tells copies apart where a large gazetteer's join has to salt them.
+    labelled = events.where(F.col("country").isNotNull()).select("id", "country", "latitude", "longitude")
     stored, geocoded, count = F.col("stored_country"), F.col("geocoded_country"), F.col("event_count")
     return (
         geocoder.with_label(labelled)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import magnitude_class
 from tremorlake.functions.numbers import sum_or_zero
 
+_SUM = "decimal(37,21)"
+
 
 def classify(events: DataFrame) -> DataFrame:
     """Add ``mag_class``."""
@@ -32,21 +34,41 @@ def tally_magnitudes(events: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def summarize_tallies(tallies: DataFrame, *keys: str, rounded: bool = True) -> DataFrame:
-    """The statistics per country. The mean is taken in decimal, so it doesn't depend on row order."""
-    magnitude, events = F.col("magnitude"), F.col("events")
-    total = F.sum(magnitude.try_cast("decimal(21,15)") * events.cast("decimal(15,0)"))
-    exact_mean = F.try_divide(total, F.sum(events).cast("decimal(15,0)")).cast("double")
-    fits_decimal = F.max(F.abs(magnitude)) < 1e6
-    mean = F.when(fits_decimal, exact_mean).otherwise(F.try_divide(F.sum(magnitude * events), F.sum(events)))
-    return tallies.groupBy("country", *keys).agg(
-        F.sum(events).alias("eq_count"),
+    """The statistics per country.
+
+    The mean is taken in decimal, so it doesn't depend on row order. Magnitudes of any size are split into digits
+    and a power of ten. The digits are summed exactly for each power, and these sums are added up to 21 places
+    below the country's highest power.
+    """
+    scientific = F.split(F.format_string("%.16e", "magnitude"), "e")
+    digits, power = F.get(scientific, 0).try_cast("decimal(17,16)"), F.get(scientific, 1).cast("int")
+    by_power = tallies.groupBy("country", *keys, power.alias("power")).agg(
+        F.sum(digits * F.col("events").cast("decimal(15,0)")).alias("digits"),
+        *map(F.expr, ("sum(events) events", "sum(tsunamis) tsunamis", "max(magnitude) high", "min(magnitude) low")),
+    )
+    top, count = F.max("power"), F.sum("events")
+
+    def add(total: Column, term: Column) -> Column:
+        return (total + F.zeroifnull(_shifted(term["digits"], term["power"] - top, _SUM))).cast(_SUM)
+
+    total = F.aggregate(F.collect_list(F.struct("digits", "power")), F.lit(0).cast(_SUM), add)
+    mean = _shifted(F.try_divide(total, count.cast("decimal(15,0)")), top, "double")
+    return by_power.groupBy("country", *keys).agg(
+        count.alias("eq_count"),
         (round_hundredths(mean) if rounded else mean).alias("avg_magnitude"),
-        F.max(magnitude).alias("max_magnitude"),
-        F.min(magnitude).alias("min_magnitude"),
+        F.max("high").alias("max_magnitude"),
+        F.min("low").alias("min_magnitude"),
         sum_or_zero("tsunamis").alias("tsunami_count"),
     )
 
 
+def _shifted(decimal: Column, power: Column, data_type: str) -> Column:
+    """A decimal times a power of ten, rounded only once, by way of its text."""
+    spelled = F.split(decimal.cast("string"), "E")
+    exponent = power + F.zeroifnull(F.get(spelled, 1).cast("int"))
+    return F.concat(spelled[0], F.lit("E"), exponent.cast("string")).try_cast(data_type)
+
+
 def country_stats(events: DataFrame, *keys: str, rounded: bool = True) -> DataFrame:
     """Event count, mean, largest and smallest magnitude and tsunami count per country and further ``keys``."""
     return summarize_tallies(tally_magnitudes(events, *keys), *keys, rounded=rounded)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tremorlake.sources.scratch import materialize
+from tremorlake.sources.scratch import materialize, observed
 
 # The bounds on what is broadcast: whole rows, bytes, and rows that hold little more than a key.
 BROADCAST_ROWS = 100_000
@@ -37,6 +38,9 @@ class Measured(NamedTuple):
     def where(self, condition: Column) -> Measured:
         return self._replace(rows=self.rows.where(condition))
 
+    def select(self, *names: str) -> Measured:
+        return self._replace(rows=self.rows.select(*names))
+
     def drop(self, *names: str) -> Measured:
         return self._replace(rows=self.rows.drop(*names))
 
@@ -50,12 +54,27 @@ class Measured(NamedTuple):
 def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
     """Compute a result that is usually tiny, such as one row per file, without assuming that it is.
 
-    Up to ``max_rows`` rows are held for a broadcast. A larger result is stored whole and joined by shuffle.
+    It is written once, and its rows and bytes are counted on the way. Nothing is collected. Within ``max_rows``
+    and the bound on bytes it is broadcast when joined, and else shuffled.
     """
-    probe = rows.limit(max_rows + 1).toArrow()
-    if probe.num_rows > max_rows or probe.nbytes > BROADCAST_BYTES:
-        return Measured(materialize(rows), False)
-    return Measured(rows.sparkSession.createDataFrame(probe, rows.schema), True)
+    census = Observation()
+    row_bytes = " + ".join(_bytes_of(column) for column in rows.schema)
+    stored = materialize(rows.observe(census, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes")))
+    size = observed(census, rows=0)
+    if not size["rows"]:
+        # Spark drops a join with what it knows to be empty.
+        return Measured(stored.limit(0), True)
+    return Measured(stored, size["rows"] <= max_rows and size["bytes"] <= BROADCAST_BYTES)
+
+
+def _bytes_of(column: StructField) -> str:
+    """SQL for about the memory that a column's value takes."""
+    name = f"`{column.name.replace('`', '``')}`"
+    if isinstance(column.dataType, ArrayType | MapType | StructType):
+        name = f"string({name})"
+    elif not isinstance(column.dataType, StringType | BinaryType):
+        return "8L"
+    return f"8L + coalesce(octet_length({name}), 0)"
 
 
 def salted_join(
