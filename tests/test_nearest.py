@@ -3,6 +3,8 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tests import samples
 from tests.samples import frame, km_between, rows
 from tremorlake import schemas
 from tremorlake.analytics.places import apply_place_updates
+from tremorlake.operators import place_cells
 from tremorlake.operators.geocoding import Geocoder
 from tremorlake.operators.nearest import SHARD_PLACES, PlaceIndex
 from tremorlake.schemas import DOUBLE, LONG, schema_of
@@ -36,6 +39,8 @@ def points(spherical: bool) -> list[tuple]:
     spots += [(10.0, 10.0)] * 3 + [(0.0, 0.5), (-0.0, -0.0), (89.0, 77.0), (-90.0, 0.0), (0.0, -180.0), (0.1, 179.99)]
     if not spherical:
         spots += [(0.5, 0.5), (-1.5, 2.5), (139.0, 35.0), (35.0, 359.0), (-999.0, -999.0), (1e6, -1e9)]
+        beyond = [-(2.0**31), -9999.0, -1728.5, 1344.0, 5e4, 3e9, 1e17]
+        spots += [spot for far in beyond for near in (-80.0, 0.05, 35.0, *beyond) for spot in ((near, far), (far, near))]
     return [(point, *spot, point % 3) for point, spot in enumerate(spots)]
 
 
@@ -66,6 +71,14 @@ def test_the_index_finds_what_trying_every_place_finds(spark, spherical, k, grou
     assert found == by_brute_force(spherical, k, grouped) + [(point, None, None, None) for point, *_ in unlocatable]
 
 
+def test_a_placeholder_far_off_the_map_meets_only_the_places_on_its_rim():
+    lat, lon = np.random.default_rng(1).uniform((-60, -170), (70, 170), (20_000, 2)).T
+    shard = pa.table({"place_group": np.zeros(len(lat), int), "place_id": np.arange(len(lat)), "lat": lat, "lon": lon})
+    cells = place_cells.list_candidates(shard, spherical=False, k=1).select(["cell", "ids"]).to_pylist()
+    outside = [len(cell["ids"]) for cell in cells if cell["cell"] // 4**place_cells.DEPTH == place_cells.OUTSIDE]
+    assert len(outside) == 8 and max(outside) < 200
+
+
 def test_without_places_incomplete_rows_stay_unresolved(spark):
     geocoder = Geocoder.build(samples.places(spark).limit(0), samples.countries(spark))
     reports = frame(spark, [samples.report(1, continent="EU"), samples.report(2, continent=None)], schemas.REPORTS)

@@ -18,7 +18,7 @@ from tremorlake.functions.numbers import is_finite
 from tremorlake.functions.sphere import great_circle_sql, on_globe
 from tremorlake.operators import place_cells
 from tremorlake.operators.joins import salted_join
-from tremorlake.operators.place_cells import DEPTH, NOWHERE, ORIGIN, OUTSIDE, SPAN, list_candidates
+from tremorlake.operators.place_cells import DEPTH, FAR, NOWHERE, ORIGIN, OUTSIDE, SPAN, UNBOUNDED, list_candidates
 from tremorlake.sources.scratch import materialize
 
 # The task's code travels with it, so executors need not have this package installed.
@@ -133,13 +133,16 @@ class PlaceIndex:
         row, col = (f"({name} - {ORIGIN}D) / {SPAN}D * {2**DEPTH}" for name in ("latitude", "longitude"))
         in_top_cell = F.expr(f"least({row}, {col}) >= 0 AND greatest({row}, {col}) < {2**DEPTH}")
         inside = searched & (on_globe() if self.spherical else in_top_cell)
-        finest = {
-            "_row": F.when(inside, F.expr(f"floor({row})")).otherwise(0),
-            "_col": F.when(inside, F.expr(f"floor({col})")).otherwise(0),
-            "_top": F.when(inside, 0).when(searched, OUTSIDE).otherwise(NOWHERE),
-        }
-        cell = f"""_level * {4**DEPTH}L
-            + shiftright(_row, {DEPTH} - _level) * {2**DEPTH} + shiftright(_col, {DEPTH} - _level)"""
+        around = searched & F.expr("false" if self.spherical else f"greatest(abs(latitude), abs(longitude)) <= {FAR}D")
+
+        def number(place: str) -> Column:
+            region = F.expr(f"int({place} >= 0) + int({place} >= {2**DEPTH})")
+            return F.when(inside, F.expr(f"floor({place})")).when(around, region).otherwise(0)
+
+        top = F.when(inside, 0).when(around, OUTSIDE).when(searched, UNBOUNDED).otherwise(NOWHERE)
+        finest = {"_row": number(row), "_col": number(col), "_top": top}
+        coarser = f"if(_level < 0, 0, {DEPTH} - _level)"
+        cell = f"_level * {4**DEPTH}L + shiftright(_row, {coarser}) * {2**DEPTH} + shiftright(_col, {coarser})"
         if self.grouped:
             points = points.withColumn("_group", F.when(searched, F.col("place_group")).otherwise(0).cast("long"))
         return (

@@ -8,6 +8,7 @@ in cities and far out at sea alike, and never strikes off a right answer.
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +20,14 @@ ORIGIN, SPAN = -1728.0, 3072.0
 DEPTH = 20
 LIST_LENGTH = 16
 
-# Two levels with one cell each: it lists every place for points beyond the top cell, and none for points
-# that are not to be searched.
-OUTSIDE, NOWHERE = -1, -2
+# Three more levels. OUTSIDE has the eight regions around the top cell, in rows and columns 0 to 2. UNBOUNDED
+# lists every place, for coordinates beyond FAR, where rounding makes distant places tie and any may win.
+# NOWHERE lists none, for points that are not to be searched.
+OUTSIDE, UNBOUNDED, NOWHERE = -1, -2, -3
+FAR = 2.0**31
+
+# A place that loses by this many square degrees on the top cell's border loses by more than rounding up to FAR.
+_BORDER_MARGIN = 0.05
 
 
 class _Cells(NamedTuple):
@@ -60,6 +66,26 @@ def _centres(cells: _Cells, side: float) -> tuple[np.ndarray, np.ndarray]:
     return ORIGIN + (cells.row + 0.5) * side, ORIGIN + (cells.col + 0.5) * side
 
 
+def _borders(cells: _Cells, side: float) -> np.ndarray:
+    """For the top cell's lowest and highest row and column, which cells lie along that border."""
+    last = round(SPAN / side) - 1
+    return np.array([cells.row == 0, cells.row == last, cells.col == 0, cells.col == last])
+
+
+def _around_top_cell(groups: np.ndarray, on_border: np.ndarray) -> _Cells:
+    """The regions around the top cell, each with the places that are listed along the borders that face it.
+
+    A place that is among the nearest to a point is so all along the way to it, and thus where that way crosses
+    the border. Only places on the gazetteer's rim are listed there, so these lists are short.
+    """
+    regions = []
+    for row, col in product(range(3), repeat=2):
+        members = np.flatnonzero(on_border[[row == 0, row == 2, col == 0, col == 2]].any(axis=0))
+        present, sizes = np.unique(groups[members], return_counts=True)
+        regions.append(_Cells(present, np.full_like(present, row), np.full_like(present, col), sizes, members))
+    return _Cells(*map(np.concatenate, zip(*regions)))
+
+
 def _strike_off(cells: _Cells, side: float, places: list[np.ndarray], spherical: bool, k: int) -> _Cells:
     """Shorten the lists. Radius and margin are rounded up so that rounding never loses a place."""
     radius = 0.7072 * (np.radians(side) if spherical else side)
@@ -67,7 +93,8 @@ def _strike_off(cells: _Cells, side: float, places: list[np.ndarray], spherical:
     listed = [axis[cells.members] for axis in places]
     centres = _axes(*_centres(cells, side), spherical)
     to_centre = sum((axis - np.repeat(centre, cells.size)) ** 2 for axis, centre in zip(listed, centres))
-    at_least = to_centre * (1 - 1e-12) - 1e-15
+    margin = np.where(_borders(cells, side).any(axis=0) & (not spherical), _BORDER_MARGIN, 1e-15)
+    at_least = to_centre * (1 - 1e-12) - np.repeat(margin, cells.size)
     unused, keep = to_centre.copy(), np.zeros(len(to_centre), bool)
     for _ in range(k):
         lowest = np.flatnonzero(unused == np.repeat(np.minimum.reduceat(unused, starts), cells.size))
@@ -103,12 +130,16 @@ def list_candidates(shard: pa.Table, spherical: bool, k: int) -> pa.Table:
     cells = _Cells(groups, np.zeros_like(groups), np.zeros_like(groups), sizes, np.arange(len(ids)))
     places = _axes(lat, lon, spherical)
     zero = np.zeros(1, np.int64)
-    finished = [as_table(cells, OUTSIDE), as_table(_Cells(zero, zero, zero, zero, zero[:0]), NOWHERE)]
+    finished = [as_table(cells, UNBOUNDED), as_table(_Cells(zero, zero, zero, zero, zero[:0]), NOWHERE)]
+    on_border = np.tile((np.minimum(lat, lon) < ORIGIN) | (np.maximum(lat, lon) >= ORIGIN + SPAN), (4, 1))
     for level in range(DEPTH + 1):
         short = (cells.size <= LIST_LENGTH + 4 * (k - 1)) | (level == DEPTH)
         finished.append(as_table(cells.where(short), level))
+        for listed, along in zip(on_border, _borders(cells, SPAN / 2**level)):
+            listed[cells.where(short & along).members] = True
         if short.all():
             break
         side = SPAN / 2 ** (level + 1)
         cells = _strike_off(_quarter(cells.where(~short), side, spherical), side, places, spherical, k)
+    finished.append(as_table(_around_top_cell(shard["place_group"].to_numpy(), on_border), OUTSIDE))
     return pa.concat_tables(finished)
