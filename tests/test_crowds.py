@@ -111,3 +111,37 @@ def test_near_copies_from_several_networks_are_merged_without_listing_their_pair
     )
     merged = duplicates.merge_duplicates(solutions)
     assert rows(merged.groupBy("preferred_id", "group_size").count()) == [("99999", 100_000, 100_000)]
+
+
+def solutions_over_50_km(spark, count: int, net: str):
+    """Solutions within one minute, scattered over a square; ``net`` may depend on their ``east`` from 0 to 1."""
+    shares = (f"pmod(xxhash64(id, '{side}'), 10000) / 1e4 AS {side}" for side in ("north", "east"))
+    scattered = spark.range(count).selectExpr("id", *shares)
+    return scattered.selectExpr(
+        "string(id) AS id",
+        "string(id) AS node",
+        "TIMESTAMP_NTZ '2011-03-11 05:46:00' AS date_time",
+        "0.45D * north AS latitude",
+        "142 + 0.45D * east AS longitude",
+        f"string({net}) AS net",
+    )
+
+
+@pytest.mark.parametrize("net", ["id % 3", "east < 0.5"], ids=["mingled", "side by side"])
+def test_the_links_between_networks_grow_with_the_solutions_and_not_with_their_pairs(spark, net):
+    for count in (4000, 16_000):
+        assert duplicates.duplicate_links(solutions_over_50_km(spark, count, net)).count() < 8 * count
+
+
+def test_dense_knots_of_one_and_of_several_networks_are_merged_exactly(spark, tmp_path):
+    draw, events = random.Random(11), []
+    for _ in range(45):
+        start, latitude, longitude = draw.uniform(0, 400), draw.uniform(-0.5, 0.5), draw.uniform(179.6, 180.4)
+        nets = draw.choice([["xa"], ["xa"], ["xb"], ["xa"] * 9 + ["xb"]])
+        for _ in range(draw.choice([1, 3, 30])):
+            position = draw.gauss(latitude, 0.01), (draw.gauss(longitude, 0.01) + 180) % 360 - 180
+            origin = datetime(2020, 1, 1) + timedelta(seconds=start + draw.uniform(0, 15)), *position
+            events.append(event(f"{len(events):04}", **dict(zip(duplicates.ORIGIN, origin)), net=draw.choice(nets)))
+    data = Dataset(spark, str(tmp_path))
+    frame(spark, events, schemas.SILVER).write.parquet(data.path("quake_catalog"))
+    assert_matches_sql(duplicates.merge_duplicates(data.catalog), relations.MERGE_DUPLICATE_EVENTS_SQL, data.folder)

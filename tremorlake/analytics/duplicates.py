@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import magnitude_class
-from tremorlake.functions.sphere import great_circle_km, squared_chord
+from tremorlake.functions.sphere import AXES, great_circle_km, squared_chord
 from tremorlake.functions.times import SECOND
-from tremorlake.operators.graph import describe_components
+from tremorlake.operators.graph import describe_components, thin_edges
 from tremorlake.operators.grid import Grid
+from tremorlake.operators.joins import measure
+from tremorlake.operators.knots import KNOT_CROWD, knot_bounds, knot_name
 from tremorlake.operators.proximity import CROWD, Limit, Search, locate
 from tremorlake.sources.scratch import materialize
 
@@ -21,6 +23,13 @@ ORIGIN = ("date_time", "latitude", "longitude")
 # How far apart two networks' solutions of one quake may lie.
 SAME_QUAKE_KM, SAME_QUAKE_TIME = 25.0, 60 * SECOND
 _GRID = Grid(10 * SAME_QUAKE_KM, 30 * SAME_QUAKE_TIME)
+_KNOT_GRID = Grid(4 * SAME_QUAKE_KM, 4 * SAME_QUAKE_TIME)
+
+# Up to so many solutions in a knot, their pairs are simply listed.
+_SPARSE_KNOT = 8
+
+# Other networks are those before an event's own and those after it, which makes two ranges.
+_OTHER_NETWORKS = f"stack(2, {-(2**63)}L, net_no, net_no, {2**63 - 1}L) AS (after, before)"
 
 
 def magnitude_revisions(events: DataFrame) -> DataFrame:
@@ -59,19 +68,21 @@ def _later_networks(crowd: int) -> Search:
     return _same_quake(crowd, Limit("net_no", gt, F.col("net_no")))
 
 
+def _other_networks(crowd: int) -> Search:
+    """The search for probes that have been split into ``_OTHER_NETWORKS``."""
+    return _same_quake(crowd, Limit("net_no", gt, F.col("after")), Limit("net_no", lt, F.col("before")))
+
+
 def partner_magnitudes(events: DataFrame, partners: DataFrame, by: Sequence[str], *, crowd: int = CROWD) -> DataFrame:
     """Sum up the pairs of ``cross_network_pairs`` between two sets of events, without listing them.
 
     Each group ``by`` of the events gets its ``pairs``, and the ``total``, ``lowest`` and ``highest`` of the
     partners' magnitudes.
     """
-    # Other networks are those before an event's own and those after it, which makes two ranges.
-    ranges = f"stack(2, {-(2**63)}L, net_no, net_no, {2**63 - 1}L) AS (after, before)"
     measures = {"pairs": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
     values = dict.fromkeys(measures, F.col("magnitude")) | {"pairs": F.lit(1).cast("long")}
-    search = _same_quake(crowd, Limit("net_no", gt, F.col("after")), Limit("net_no", lt, F.col("before")))
-    return search.totals(
-        _around(_solutions(events, "id", *by)).selectExpr("*", ranges),
+    return _other_networks(crowd).totals(
+        _around(_solutions(events, "id", *by)).selectExpr("*", _OTHER_NETWORKS),
         _GRID.home(_solutions(partners.withColumns(values), *measures)),
         by=by,
         measures=measures,
@@ -96,6 +107,47 @@ def cross_network_pairs(events: DataFrame, *columns: str, crowd: int = CROWD) ->
     )
 
 
+def duplicate_links(origins: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Edges (a, b) that connect each event's ``node`` with those of the same quake, about as many as there are nodes.
+
+    All solutions in a knot that has two networks are connected through each other. A dense such knot therefore
+    becomes one node, which needs a single witness pair to be linked to another, or to a solution nearby. In a
+    knot of one network nothing is linked, so its solutions stay on their own.
+    """
+    solutions = _solutions(materialize(origins.select("node", *ORIGIN, "net").distinct(), "solutions"), "node")
+    tagged = solutions.withColumn("knot", knot_name(SAME_QUAKE_KM, SAME_QUAKE_TIME))
+    summary = map(F.expr, ("count(*) AS size", "min(net_no) < max(net_no) AS mixed"))
+    dense = measure(knot_bounds(tagged, "knot", *summary).where(F.col("size") > _SPARSE_KNOT))
+    if dense.is_empty:
+        return _later_networks(crowd).links(_around(solutions), _GRID.home(solutions), "node")
+
+    crowd, knots = min(crowd, KNOT_CROWD), dense.where(F.col("mixed"))
+    knotted = knots.join_to(tagged, ["knot"], "left_semi")
+    loose = materialize(knots.join_to(tagged, ["knot"], "left_anti").drop("knot"), "loose")
+    among_loose = thin_edges(_later_networks(crowd).links(_around(loose), _GRID.home(loose), "node"))
+    return among_loose.union(knotted.select("node", "knot")).union(_links_to_knots(loose, knotted, knots.rows, crowd))
+
+
+def _links_to_knots(loose: DataFrame, knotted: DataFrame, knots: DataFrame, crowd: int) -> DataFrame:
+    """One edge from each loose solution, and from each knot with a lower name, to each knot that it is linked to."""
+    # No member is further from its knot's middle than half the link.
+    reach = _KNOT_GRID.around(
+        knots.withColumn("time", F.col("min_time")), 1.51 * SAME_QUAKE_KM, -SAME_QUAKE_TIME, 2 * SAME_QUAKE_TIME
+    )
+    members = knotted.selectExpr("xxhash64(knot) AS bucket", *AXES, "time", "net_no")
+    from_knots = knotted.withColumns({"node": F.col("knot"), "is_knot": F.lit(True)}).drop("knot")
+    probes = _KNOT_GRID.home(loose.withColumn("is_knot", F.lit(False)).unionByName(from_knots))
+    to_box = F.expr(" + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0), 2)" for axis in AXES))
+    visits = (
+        measure(reach.drop("latitude", "longitude", "time"))
+        .join_to(probes, ["bucket"])
+        .where(F.expr("NOT is_knot OR node < knot") & (to_box <= squared_chord(SAME_QUAKE_KM)))
+        .where(F.col("time").between(F.col("min_time") - SAME_QUAKE_TIME, F.col("max_time") + SAME_QUAKE_TIME))
+        .selectExpr("node", "knot", "xxhash64(knot) AS bucket", *AXES, "time", _OTHER_NETWORKS)
+    )
+    return _other_networks(crowd).witnessed(visits, members, by=["node", "knot"])
+
+
 def merge_duplicates(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
     """Group all solutions of a quake, and prefer the one with the most stations, then the lowest id.
 
@@ -103,11 +155,9 @@ def merge_duplicates(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
     """
     # Adding zero makes -0.0 and 0.0 the same.
     origins = events.withColumn("node", F.expr("concat_ws(' ', date_time, latitude + 0, longitude + 0)"))
-    solutions = _solutions(materialize(origins.select("node", *ORIGIN, "net").distinct(), "solutions"), "node")
-    links = _later_networks(crowd).links(_around(solutions), _GRID.home(solutions), "node")
     best = F.expr("min(struct(nst IS NULL AS unknown, -bigint(nst) AS fewer, id)).id")
     summary = {"preferred_id": best, "group_size": F.count("*")}
-    return describe_components(origins.select("id", "nst", "node"), links, summary)
+    return describe_components(origins.select("id", "nst", "node"), duplicate_links(origins, crowd), summary)
 
 
 def preferred_events(events: DataFrame, merged: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from operator import ge, gt, le, lt
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +9,16 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
 from tremorlake.functions.numbers import sum_or_zero
-from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, chord, squared_chord
+from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, squared_chord
 from tremorlake.functions.times import DAY, time_slot
 from tremorlake.operators.graph import describe_components, follow_to_roots
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.joins import salted_join
+from tremorlake.operators.knots import KNOT_CROWD, knot_bounds, knot_name
 from tremorlake.operators.proximity import CROWD, Limit, Search, locate
 from tremorlake.operators.ranking import number
 from tremorlake.sources.scratch import materialize
 
-# One linked pair settles two knots, and boxes find it sooner than a join, so knots are cut early.
-_KNOT_CROWD = 128
-
 
 def aftershock_counts(
     events: DataFrame, *, min_magnitude: float = 6.0, km: float = 100.0, days: int = 30, crowd: int = CROWD
@@ -109,20 +106,18 @@ def trigger_chains(events: DataFrame, *, km: float = 50.0, days: int = 7, crowd:
     return named.selectExpr("id", "parent_id", "root_id", "steps AS generation")
 
 
-def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY, crowd: int = _KNOT_CROWD) -> DataFrame:
+def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY, crowd: int = KNOT_CROWD) -> DataFrame:
     """Chain events at most ``km`` and ``pause`` microseconds apart into sequences, named after their first event.
 
     Events are first gathered into *knots*: cells of space and time so small that all their events are
     linked. Only knots are then chained, and two knots need one linked pair of events, not all of them.
     """
-    edge = chord(km) / math.sqrt(3) * 0.999
-    knot = F.concat_ws(" ", time_slot("time", pause), *(F.floor(F.col(axis) / edge) for axis in AXES))
-    located = locate(events, "id", "magnitude").withColumn("node", knot)
+    located = locate(events, "id", "magnitude").withColumn("node", knot_name(km, pause))
     close = materialize(_close_knots(located, km, pause), "close-knots")
     doubtful = salted_join(located.withColumnRenamed("node", "a"), close.where("NOT certain"), ["a"], "inner")
-    witnessed = Search(squared_chord(km), [Limit("time", le, F.col("time") + pause)], crowd).first(
+    witnessed = Search(squared_chord(km), [Limit("time", le, F.col("time") + pause)], crowd).witnessed(
         doubtful.selectExpr("id", "a", "b", "xxhash64(b) AS bucket", *AXES, "time"),
-        located.selectExpr("xxhash64(node) AS bucket", *AXES, "time", "xxhash64(id) AS rank"),
+        located.selectExpr("xxhash64(node) AS bucket", *AXES, "time"),
         by=["a", "b"],
     )
     summary = {
@@ -139,23 +134,15 @@ def _close_knots(located: DataFrame, km: float, pause: int) -> DataFrame:
 
     b lies in a's time slot or a later one. A bucket has room for only so many knots, however full they are.
     """
-    bounds = (F.expr(f"{end}({name}) AS {end}_{name}") for name in (*AXES, "time") for end in ("min", "max"))
-    x, y, z = (f"(min_{axis} + max_{axis})" for axis in AXES)
     diagonal = " + ".join(f"pow(max_{axis} - min_{axis}, 2)" for axis in AXES)
     # Two centres are at most the link and half of each knot's diagonal apart, and no diagonal exceeds km.
-    knots = (
-        located.groupBy("node")
-        .agg(*bounds)
-        .withColumns(
-            {
-                "latitude": F.expr(f"degrees(atan2({z}, hypot({x}, {y})))"),
-                "longitude": F.expr(f"degrees(atan2({y}, {x}))"),
-                "km": F.expr(f"1.01 * ({1.5 * km} + sqrt({diagonal}) * {EARTH_RADIUS_KM / 2})"),
-                "time": F.col("min_time"),
-                "slot": time_slot("min_time", pause),
-                "until": F.col("max_time") - F.col("min_time") + pause,
-            }
-        )
+    knots = knot_bounds(located, "node").withColumns(
+        {
+            "km": F.expr(f"1.01 * ({1.5 * km} + sqrt({diagonal}) * {EARTH_RADIUS_KM / 2})"),
+            "time": F.col("min_time"),
+            "slot": time_slot("min_time", pause),
+            "until": F.col("max_time") - F.col("min_time") + pause,
+        }
     )
     gaps = [f"a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}" for axis in AXES]
     nearest = F.expr(" + ".join(f"pow(greatest({gap}, 0), 2)" for gap in gaps))

@@ -24,3 +24,14 @@ def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         while not np.array_equal(root, higher := root[root]):
             root = higher
     yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
+
+
+def thin_partition(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each so many edges by one from each of their nodes to the lowest node of its piece."""
+    batches = iter(batches)
+    for first in batches:
+        waiting, count = [first], len(first)
+        while count < edges_at_once and (batch := next(batches, None)) is not None:
+            waiting.append(batch)
+            count += len(batch)
+        yield from (labels.rename_columns(["a", "b"]) for labels in label_partition(waiting))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +43,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labelled.select("node", F.coalesce("merged", "lowest").alias("component")), "components")
 
 
+def thin_edges(edges: DataFrame) -> DataFrame:
+    """Fewer edges (a, b) that connect the same nodes, without a shuffle. For edges that far outnumber their nodes."""
+    return edges.mapInArrow(partial(edge_labels.thin_partition, EDGES_PER_TASK), edges.schema)
+
+
 def describe_components(events: DataFrame, edges: DataFrame, summary: Mapping[str, Column]) -> DataFrame:
     """Each event's id with a ``summary`` that aggregates the events of its component.
 

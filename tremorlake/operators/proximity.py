@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import AXES, on_globe, unit_vector
 from tremorlake.functions.times import epoch_micros
-from tremorlake.operators.joins import Measured, measure, salted_join
+from tremorlake.operators.joins import BROADCAST_KEYS, Measured, measure, salted_join
 from tremorlake.sources.scratch import materialize
 
 CROWD = 1024
@@ -110,7 +110,10 @@ class Search:
         return answers.groupBy(*by).agg(*combine("answer"))
 
     def first(self, probes: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Per group of probes with matches, ``found``: the lowest ``rank`` among the matching members."""
+        """Per group of probes with matches, ``found``: the lowest ``rank`` among the matching members.
+
+        A group is compared in one task, so it should be one event's probes.
+        """
 
         def try_best_members(visits: DataFrame) -> DataFrame:
             """A box is settled if its best member matches, and one with any match rules out all worse boxes."""
@@ -120,15 +123,26 @@ class Search:
             ranked = visits.withColumn("answer", answer).withColumn("to_beat", to_beat)
             return ranked.where("to_beat IS NULL OR best.rank <= to_beat")
 
-        # Taken field by field, the best member is found by hashing; as one struct it would need a sort.
-        best = F.struct(*(F.min_by(f"member.{name}", "member.rank").alias(name) for name in _member_columns(members)))
-        summary = [best.alias("best"), F.max("member.rank").alias("worst")]
+        summary = [_best_member(members), F.max("member.rank").alias("worst")]
         unanswered = probes.withColumn("to_beat", F.lit(None).cast("long"))
         matches, levels = self._descend(unanswered, members, summary, try_best_members)
         single = matches.select(*by, F.col("member.rank").alias("answer"))
         answers = _union([single, *(level.answered.select(*by, "answer") for level in levels)])
         return answers.groupBy(*by).agg(F.min("answer").alias("found"))
 
+    def witnessed(self, probes: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The groups of probes with any match. A group may be of any size, and its first match ends its search."""
+
+        def try_one_member(visits: DataFrame) -> DataFrame:
+            matched = visits.where(self._member_test("best") | self._holds_a_match())
+            settled = measure(matched.select(*by).distinct(), BROADCAST_KEYS)
+            answers = settled.rows.withColumn("answer", F.lit(True))
+            return settled.join_to(visits, by, "left_anti").unionByName(answers, allowMissingColumns=True)
+
+        members = members.withColumn("rank", F.xxhash64(*members.columns))
+        matches, levels = self._descend(probes, members, [_best_member(members)], try_one_member)
+        return _union([matches.select(*by), *(level.answered.select(*by) for level in levels)]).distinct()
+
     def _descend(
         self,
         probes: DataFrame,
@@ -198,6 +212,12 @@ def _member_columns(members: DataFrame) -> list[str]:
     return [name for name in members.columns if name != "bucket"]
 
 
+def _best_member(members: DataFrame) -> Column:
+    """A box's member of lowest rank. Field by field it is found by hashing; as one struct it would need a sort."""
+    fields = (F.min_by(f"member.{name}", "member.rank").alias(name) for name in _member_columns(members))
+    return F.struct(*fields).alias("best")
+
+
 def _all(tests: Iterable[Column]) -> Column:
     return reduce(and_, tests)
 
