@@ -69,6 +69,20 @@ def test_later_labels_do_not_leak_into_estimates(data):
     assert seeing == pytest.approx(blind, rel=1e-9)
 
 
+def test_later_flags_and_alerts_do_not_influence_any_prediction(spark, data_root, tmp_path):
+    events, earlier = Dataset(spark, str(data_root / "sf0.01")).catalog, features.is_before(features.TRAINING_END)
+    falsified = {"tsunami": 1 - F.col("tsunami"), "alert": F.lit("red")}
+    altered = events.withColumns({name: F.when(earlier, F.col(name)).otherwise(falsified[name]) for name in falsified})
+
+    def predictions(catalog, model_path: str) -> tuple[dict, list]:
+        tsunami.train(catalog, model_path)
+        chances = dict(rows(tsunami.score(catalog, model_path), "id", "probability"))
+        return chances, rows(alerts.impute_alerts(catalog), "id", "predicted_alert")
+
+    chances, levels = predictions(events, str(tmp_path / "true"))
+    assert predictions(altered, str(tmp_path / "altered")) == (pytest.approx(chances, abs=1e-9), levels)
+
+
 @pytest.mark.parametrize("year", [2019, 2021], ids=["one example", "no example"])
 def test_models_still_answer_with_next_to_nothing_to_learn_from(spark, tmp_path, year):
     stored = [
