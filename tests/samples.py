@@ -136,6 +136,19 @@ def write_files(folder: Path, **texts: str) -> str:
     return str(folder)
 
 
+def forget(spark: SparkSession, *table_names: str) -> None:
+    """Take keyed tables out of the catalog but leave their files, as a new application finds them."""
+    for name in table_names:
+        spark.sql(f"DROP VIEW {name}")
+        spark.sql(f"DROP TABLE {name}_parts")
+
+
+def bronze_of(spark: SparkSession, folder: Path, reports: list[dict]) -> str:
+    """Replace a bronze folder by these reports, and return it."""
+    frame(spark, reports, schemas.REPORTS).coalesce(1).write.mode("overwrite").parquet(str(folder))
+    return str(folder)
+
+
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """All rows, or some of their columns, as sorted tuples with nulls last."""
     found = (table.select(*columns) if columns else table).collect()

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import random
 import re
 from datetime import datetime
@@ -14,7 +15,8 @@ from tremorlake import schemas
 from tremorlake.analytics import csv_checks
 from tremorlake.functions import csv_fields
 from tremorlake.operators import joins
-from tremorlake.plans.bronze import load_bronze, salvage_lines
+from tremorlake.operators.csv_extras import join_quoted_lines
+from tremorlake.plans.bronze import CsvOptions, load_bronze, salvage_lines
 from tremorlake.sources.csv_files import numbered_lines, scan_folder
 
 
@@ -106,6 +108,39 @@ def test_lines_keep_their_numbers_when_their_cached_blocks_are_lost(spark, tmp_p
         assert rows(lines, "line_no", "line_text") == [(line_no, str(line_no)) for line_no in range(1, 5000)]
 
 
+def test_records_that_span_lines_are_joined_across_splits_and_blocks(spark, tmp_path, setting):
+    def written(fields: list[str]) -> str:
+        line = io.StringIO()
+        csv.writer(line).writerow(fields)
+        return line.getvalue()
+
+    draw = random.Random(3)
+    records = [written(["".join(draw.choices('\n\n\r",a é', k=3)) for _ in range(3)]) for _ in range(600)]
+    (tmp_path / "day1.csv").write_bytes("".join(records).encode())
+    write_files(tmp_path, day2='title\nstray "\n' + "fine\n" * 40)
+    setting("spark.sql.files.maxPartitionBytes", "4096")
+    with numbered_lines(scan_folder(spark, str(tmp_path), "\n")) as lines:
+        joined = rows(join_quoted_lines(lines, block_lines=10))
+    assert [text + "\r\n" for name, _, text in joined if "day1" in name] == records
+    runaway = [text for name, _, text in joined if "day2" in name]
+    assert '"' in runaway and max(text.count("\n") for text in runaway) < 20
+
+
+def test_extra_columns_are_typed_by_their_values_in_all_files(spark, tmp_path):
+    source = write_files(
+        tmp_path / "in",
+        day1=f"title,count,size,a.b,none,huge,line_no\nx,1,7.0,1,,{2**63},own\n",
+        day2="title,count,size,a.b\ny,NA,8,one\n",
+    )
+    records = load_bronze(spark, source, str(tmp_path / "bronze"), options=CsvOptions(typed_extras=True)).records
+    typed = {"a.b": "string", "count": "bigint", "huge": "double", "none": "double", "size": "double"}
+    assert dict(records.dtypes[len(schemas.BRONZE) :]) == typed
+    assert rows(records, "title", "`a.b`", "count", "size", "extra_columns") == [
+        ("x", "1", 1, 7.0, {"line_no": "own"}),
+        ("y", "one", None, 8.0, {}),
+    ]
+
+
 def test_a_rerun_replaces_bronze_unless_the_source_is_missing(spark, tmp_path):
     bronze_path = str(tmp_path / "bronze")
     load_bronze(spark, write_files(tmp_path / "first", day1=FIRST_DELIVERY), bronze_path)

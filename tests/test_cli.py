@@ -3,8 +3,8 @@
 import pytest
 
 from tests import samples
-from tests.samples import FIRST_DELIVERY, rows, write_files
-from tremorlake.cli import main
+from tests.samples import FIRST_DELIVERY, SECOND_DELIVERY, forget, rows, write_files
+from tremorlake.cli import SOME_REJECTED, main
 from tremorlake.plans.publish import Publisher
 from tremorlake.sources.database import Database
 
@@ -17,13 +17,76 @@ def inputs(spark, tmp_path) -> list[str]:
     return [f"--{name}={tmp_path / name}" for name in ("source", "bronze", "places", "countries")]
 
 
-def test_a_run_can_be_queried_from_a_new_catalog(spark, tmp_path, inputs, names):
-    tables = [f"--{layer}-table={name}" for layer, name in names._asdict().items()]
-    main(["run", *inputs, *tables])
-    for name in names:
-        spark.sql(f"DROP TABLE {name}")
-    main(["sql", f"SELECT * FROM {names.stats}", *tables, f"--output={tmp_path / 'result'}"])
-    assert rows(spark.read.parquet(str(tmp_path / "result"))) == samples.STATS_AFTER_FIRST
+@pytest.fixture
+def tables(names) -> list[str]:
+    return [f"--{layer}-table={name}" for layer, name in names._asdict().items()]
+
+
+@pytest.fixture(params=["warehouse", "database"])
+def store(request, spark, tmp_path, tables) -> list[str]:
+    if request.param == "warehouse":
+        return tables
+    return [*tables, f"--jdbc-url={Database.embedded(spark, str(tmp_path / 'database')).url}"]
+
+
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    def answer(statement: str, options: list[str]) -> list[tuple]:
+        output = tmp_path_factory.mktemp("answer") / "rows"
+        main(["sql", statement, *options, f"--output={output}"])
+        return rows(spark.read.parquet(str(output)))
+
+    return answer
+
+
+def test_a_run_can_be_queried_from_a_new_catalog(spark, inputs, names, tables, ask):
+    assert main(["run", *inputs, *tables, "--strict"]) == 0
+    forget(spark, *names, f"{names.silver}_runs")
+    assert ask(f"SELECT * FROM {names.stats}", tables) == samples.STATS_AFTER_FIRST
+    assert ask(f"SELECT status, run_failed FROM {names.silver}_runs", tables) == [("loaded", False)]
+
+
+def test_a_strict_command_fails_for_a_rejected_file_but_loads_the_others(spark, tmp_path, inputs, names, tables):
+    write_files(tmp_path / "source", day2="")
+    assert [main(["bronze", *inputs[:2], *flags]) for flags in ([], ["--strict"])] == [0, SOME_REJECTED]
+    assert main(["run", *inputs, *tables, "--strict"]) == SOME_REJECTED
+    assert rows(spark.table(names.stats)) == samples.STATS_AFTER_FIRST
+
+
+def test_each_day_is_refreshed_once(tmp_path, inputs, names, store, ask):
+    write_files(tmp_path / "source", day2=SECOND_DELIVERY, day3=SECOND_DELIVERY.replace("12:00", "noon"))
+    main(["bronze", *inputs[:2]])
+    assert [main(["refresh", *inputs[1:], *store, "--strict"]) for _ in range(2)] == [SOME_REJECTED, 0]
+    assert ask(f"SELECT * FROM {names.stats}", store) == samples.STATS_AFTER_SECOND
+    assert ask(f"SELECT count(*) AS events FROM {names.detail}", store) == [(10,)]
+    assert ask(f"SELECT file_id FROM {names.silver}_rejections", store) == [(3,)]
+
+
+def test_a_watch_resumes_with_the_files_that_came_since(tmp_path, inputs, names, store, ask):
+    command = ["watch", *inputs, *store, *(f"--{name}={tmp_path / name}" for name in ("statuses", "checkpoint"))]
+    main(command)
+    write_files(tmp_path / "source", day0=FIRST_DELIVERY.replace("Japan", "Outdated"), day2=SECOND_DELIVERY)
+    main(command)
+    assert ask(f"SELECT * FROM {names.stats}", store) == samples.STATS_AFTER_SECOND
+
+
+def test_a_load_is_withdrawn_and_its_rows_are_compacted_away(spark, inputs, names, tables, capsys):
+    main(["bronze", *inputs[:2]])
+    main(["refresh", *inputs[1:], *tables])
+    [(load_time,)] = rows(spark.table(f"{names.silver}_deliveries"), "ingest_timestamp")
+    main(["withdraw", f"--load-time={load_time}", *tables])
+    main(["compact", names.detail, "--retain=1", *tables])
+    capsys.readouterr()
+    main(["superseded", *tables])
+    assert spark.table(names.detail).isEmpty() and len(capsys.readouterr().out.splitlines()) == 2
+
+
+def test_line_breaks_in_quotes_and_typed_extra_columns_are_options(spark, tmp_path):
+    source = write_files(tmp_path / "source", day1='title,Felt Reports\n"two\nlines",12\n')
+    command = ["bronze", f"--source={source}", f"--bronze={tmp_path / 'bronze'}", "--strict"]
+    assert main(command) == SOME_REJECTED
+    assert main([*command, "--multiline", "--typed-extras"]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "bronze")), "title", "felt_reports") == [("two\nlines", 12)]
 
 
 def test_a_run_can_publish_to_a_database(spark, tmp_path, inputs):

@@ -6,18 +6,25 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests import samples
-from tests.samples import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, event, frame, md5, report, rows, write_files
+from tests.samples import (
+    FIRST_DELIVERY,
+    HEADER,
+    SECOND_DELIVERY,
+    bronze_of,
+    event,
+    frame,
+    md5,
+    report,
+    rows,
+    write_files,
+)
 from tremorlake import schemas
 from tremorlake.analytics import changes, feed
 from tremorlake.operators.cleaning import MissingColumnsError
-from tremorlake.plans import maintenance, refresh
-from tremorlake.plans.full_run import run_from_bronze, run_from_csv
+from tremorlake.plans import gold, layers, maintenance
+from tremorlake.plans.full_run import run_and_report, run_from_bronze, run_from_csv
 from tremorlake.plans.silver import BatchMetrics, load_silver
-
-
-def bronze_of(spark, folder, reports) -> str:
-    frame(spark, reports, schemas.REPORTS).coalesce(1).write.mode("append").parquet(str(folder))
-    return str(folder)
+from tremorlake.queries import loads, storage
 
 
 def test_two_daily_runs_from_csv_to_gold(spark, tmp_path, geocoder, names):
@@ -79,6 +86,7 @@ def test_a_rejected_delivery_leaves_silver_unchanged(spark, tmp_path, geocoder,
     assert rows(loaded.rejected) == [(datetime(2025, 3, 2), "invalid date_time '2020-02-01 03:04'")]
     assert "1 locations could not be resolved" in caplog.text
     assert "Rejected 2025-03-02" in caplog.text
+    assert rows(spark.table(f"{names.silver}_rejections"), "ingest_timestamp", "reason") == rows(loaded.rejected)
 
 
 def test_nothing_is_written_without_bronze_or_one_of_its_columns(spark, tmp_path, geocoder, names):
@@ -98,39 +106,52 @@ def test_bronze_columns_are_normalised_and_extra_ones_left_out(spark, tmp_path,
     assert rows(table, "mag_type", "date_time") == [("mww", datetime(2020, 2, 1, 3, 4))]
 
 
-# Two events pass through Brief one after the other, so it ends with the statistics of the second alone.
-WANDERING = [
-    report(1, day=1, country="Brief", magnitude=4.0),
-    report(2, day=1, country="Brief", magnitude=6.0, tsunami=1),
-    report(3, day=2, country="Japan", magnitude=4.0),
-    report(4, day=3, country="Never", date_time="soon"),
-    report(5, day=4, country="Japan", magnitude=6.0),
-]
-STATS_AFTER_WANDERING = [("Brief", 1, 6.0, 6.0, 6.0, 1), ("Japan", 2, 5.0, 6.0, 4.0, 0)]
-
-
-def test_a_refresh_keeps_the_last_statistics_of_an_emptied_country(spark, tmp_path, geocoder, names):
-    bronze_path = bronze_of(spark, tmp_path, WANDERING)
-    stats = refresh.refresh(spark, bronze_path, geocoder, names)
-    assert rows(stats) == STATS_AFTER_WANDERING
-    flagged = refresh.flag_stale(stats, spark.table(names.silver))
-    assert rows(flagged, "country", "stale") == [("Brief", True), ("Japan", False)]
-
-    files = spark.table(names.silver).inputFiles()
-    assert rows(refresh.refresh(spark, bronze_path, geocoder, names)) == STATS_AFTER_WANDERING
-    assert spark.table(names.silver).inputFiles() == files
-
-
-def test_a_refresh_that_stops_after_silver_is_finished_by_the_next(spark, tmp_path, geocoder, names, monkeypatch):
-    def stop(*_arguments, **_options):
-        raise InterruptedError
-
-    bronze_path = bronze_of(spark, tmp_path, WANDERING)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "load_detail", stop)
-        refresh.refresh(spark, bronze_path, geocoder, names)
-    assert rows(refresh.refresh(spark, bronze_path, geocoder, names)) == STATS_AFTER_WANDERING
-    assert rows(spark.table(names.detail), "title") == [("report 3",), ("report 5",)]
+def test_the_run_log_has_the_outcome_of_every_delivered_file(spark, tmp_path, geocoder, names):
+    source = write_files(
+        tmp_path / "in files",
+        day1=FIRST_DELIVERY,
+        day2=SECOND_DELIVERY.replace("01-06-2023", "31-02-2020"),
+        day3=SECOND_DELIVERY.replace("latitude", "lat") + "\n",
+        day4=SECOND_DELIVERY.replace("latitude", "lat") + '"',
+        day5="",
+        _day6=SECOND_DELIVERY,
+        day7=HEADER,
+    )
+    outcomes = run_and_report(spark, source, str(tmp_path / "bronze"), geocoder, names)
+    assert rows(outcomes.selectExpr("file_id", "status", "record_count", "event_count", "message > ''", "run_failed")) == [
+        (1, "loaded", 17, 9, None, True),
+        (2, "bad_date", 2, 0, True, True),
+        (3, "missing_column", 2, 0, True, True),
+        (4, "unreadable", 3, 0, True, True),
+        (5, "unreadable", 0, 0, True, True),
+        (6, "unreadable", 0, 0, True, True),
+        (7, "loaded", 0, 0, None, True),
+    ]
+    assert rows(spark.table(f"{names.silver}_runs")) == rows(outcomes)
+    assert rows(spark.table(names.stats)) == samples.STATS_AFTER_FIRST
+
+
+def test_gold_is_given_only_what_silver_has_been_given_since(spark, names):
+    silver, detail, _ = layers.all_tables(spark, names)
+    for ids in ("abcdef", "ag", ""):
+        silver.upsert(frame(spark, [event(name, title=ids) for name in ids], schemas.SILVER))
+        gold.load_gold(spark, names)
+    assert detail.stored_rows().count() == 8
+    assert rows(detail.read(), "id", "title") == rows(silver.read(), "id", "title")
+
+
+def test_queries_serve_gold_without_disturbing_loads_into_the_default_tables(spark, tmp_path, geocoder, data_root):
+    data_dir, detail, stats = str(data_root / "sf0.001"), *layers.DEFAULT_NAMES[1:]
+    events = spark.read.parquet(f"{data_dir}/quake_catalog.parquet").count()
+    for _ in range(2):
+        assert loads.serve_gold_sql(spark, data_dir).count() == spark.table(detail).count() == events
+
+    days = [(FIRST_DELIVERY, samples.STATS_AFTER_FIRST), (SECOND_DELIVERY, samples.STATS_AFTER_SECOND)]
+    for day, (delivery, expected) in enumerate(days):
+        run_from_csv(spark, write_files(tmp_path / str(day), day=delivery), str(tmp_path / "bronze"), geocoder)
+        assert storage.serve_gold(spark, data_dir).count() == events
+        assert rows(spark.sql(f"SELECT * FROM {stats}")) == expected
+        assert spark.sql(f"SELECT * FROM {detail}").columns == schemas.GOLD_DETAIL.names
 
 
 def test_lineage_gives_each_report_its_first_fate(spark):

@@ -10,10 +10,11 @@ from tests import samples
 from tests.compare import assert_matches_sql
 from tests.samples import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, frame, report, rows, write_files
 from tremorlake import schemas
+from tremorlake.plans.layers import stats_table
 from tremorlake.queries import streams
 from tremorlake.queries.workspace import geocoder_of
 from tremorlake.sources.datasets import Dataset
-from tremorlake.streaming import landing, monitors, upserts
+from tremorlake.streaming import landing, monitors, runner, upserts
 from tremorlake.streaming.runner import csv_stream, report_stream
 
 
@@ -98,6 +99,25 @@ def test_a_late_event_exactly_one_pause_from_two_bursts_joins_them(deliver, name
     assert rows(deliver(at("8:30", "22:01"), monitors.swarm_sessions, names.stats), "event_count") == [(7,)]
 
 
+def test_a_new_event_rewrites_only_its_own_burst_and_leaves_no_scratch_files(spark, deliver, names):
+    def at(latitude, *days):
+        return [report(day, latitude=latitude, date_time=f"{day}-03-2024 {hour}:00") for day in days for hour in (1, 2, 3)]
+
+    deliver([*at(10.5, 1, 9), *at(20.5, 1), *at(30.5, 1)], monitors.swarm_sessions, names.stats)
+    swarms = deliver([report(99, latitude=10.5, date_time="9-03-2024 4:00")], monitors.swarm_sessions, names.stats)
+    assert rows(swarms, "cell_row", "event_count") == [(10, 3), (10, 4), (20, 3), (30, 3)]
+    assert rows(spark.table(f"{names.stats}_parts").groupBy("part").count()) == [(1, 4), (2, 1)]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/scope-*"))
+
+
+def test_a_long_stream_frees_its_old_table_versions(spark, deliver, names, geocoder, monkeypatch):
+    monkeypatch.setattr(runner, "RETAINED_VERSIONS", 1)
+    for day in (1, 2, 3):
+        stats = deliver([report(day, day, tsunami=day)], upserts.maintain_country_stats, names.stats, geocoder)
+    assert rows(stats) == [("Japan", 1, 5.0, 5.0, 5.0, 3)]
+    assert stats_table(spark, names.stats).log.stored_parts() == [2, 3]
+
+
 def test_an_event_that_moves_no_longer_counts_for_its_old_country(deliver, names, geocoder):
     first = [report(1, magnitude=8.0), report(2), report(3, magnitude=3.0, country="Gone")]
     deliver(first, upserts.maintain_country_stats, names.stats, geocoder)

@@ -7,10 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.samples import frame, rows
+from tests.samples import forget, frame, rows
+from tremorlake.operators.joins import measure
+from tremorlake.plans.maintenance import compact_table
 from tremorlake.schemas import DOUBLE, TEXT, TIME, schema_of
-from tremorlake.sources import tables
+from tremorlake.sources import files, tables
 from tremorlake.sources.database import Database, DatabaseTable
+from tremorlake.sources.table_log import ExpiredVersion, TableLog
 from tremorlake.sources.tables import KeyedTable
 
 NOTES = schema_of(id=TEXT, moment=TIME, note=TEXT)
@@ -25,7 +28,7 @@ def contents(table):
     return rows(table.select("id", F.year("moment"), "note"))
 
 
-@pytest.fixture(params=["moment", None], ids=["by year", "unpartitioned"])
+@pytest.fixture(params=["moment", None], ids=["clustered", "plain"])
 def table(request, spark, names):
     table = KeyedTable(spark, names.silver, NOTES, ("id",), request.param).create()
     table.upsert(notes(spark, ("a", 2020, "old"), ("b", 2020, "old"), ("c", 2021, "old")))
@@ -52,7 +55,7 @@ def test_a_failed_write_is_invisible_even_to_a_new_catalog(spark, table):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.upsert(failing, regroup=False)
     assert contents(table.read()) == expected
-    spark.sql(f"DROP TABLE {table.name}")
+    forget(spark, table.name)
     assert contents(table.create().read()) == expected
 
 
@@ -61,23 +64,75 @@ def test_replace_leaves_only_the_new_rows(spark, table):
     assert contents(table.read()) == [("z", 2021, "only")]
 
 
+def test_an_upsert_writes_its_own_rows_only_and_the_base_is_read_without_a_shuffle(spark, names, capsys):
+    def spread_over_years(step: int, note: str):
+        moment = "make_timestamp_ntz(2005 + id % 21, 1, 1, 0, 0, 0) AS moment"
+        return spark.range(0, 20_000, step).selectExpr("id", moment, f"'{note}' AS note")
+
+    table = KeyedTable(spark, names.silver, NOTES, ("id",), "moment").create()
+    table.upsert(spread_over_years(1, "old"))
+    assert table.upsert(spread_over_years(200, "new")) == 100
+    assert table.stored_rows().count() == 20_100
+    assert rows(spark.table(table.name).groupBy("note").count()) == [("new", 100), ("old", 19_900)]
+    spark.table(table.name).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("table", ["moment"], indirect=True)
-def test_only_the_years_that_are_touched_are_rewritten(spark, table):
-    assert table.upsert(notes(spark, ("c", 2021, "new"))) == [2021]
-    assert table.superseded_folders() == [f"{table.folder}/v00000001/event_year=2021"]
+@pytest.mark.parametrize("share", [0.25, 100], ids=["into the base", "with each other"])
+def test_deltas_are_merged_as_they_pile_up_and_rows_keep_their_versions(spark, table, monkeypatch, share):
+    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    monkeypatch.setattr(tables, "MAX_DELTA_SHARE", share)
+    first = table.log.latest().version
+    table.upsert(notes(spark, ("a", 2020, "second")), deleted=notes(spark, ("b", 2020, None), ("c", 2021, None)))
+    second = table.log.latest().version
+    for entry in [("c", 2021, "back"), ("d", 2022, "third"), ("d", 2022, "last")]:
+        table.upsert(notes(spark, entry))
+    assert len(table.log.latest().parts) <= 3
+    assert contents(table.read()) == [("a", 2020, "second"), ("c", 2021, "back"), ("d", 2022, "last")]
+    assert contents(table.written_since(second)) == [("c", 2021, "back"), ("d", 2022, "last")]
+    assert contents(table.lookup(measure(notes(spark, ("b", 1, ""), ("d", 1, "")).select("id")))) == [("d", 2022, "last")]
+    assert [note for *_, note in contents(table.read(first))] == ["old"] * 3
 
 
 @pytest.mark.parametrize("table", ["moment"], indirect=True)
-def test_a_stop_between_new_and_kept_rows_changes_nothing(spark, table, monkeypatch):
+@pytest.mark.parametrize("write", [lambda table: table.upsert(table.read().withColumn("note", F.lit("x"))), compact_table])
+def test_a_stop_between_writing_and_committing_changes_nothing(spark, table, monkeypatch, write):
     def stop(*_arguments):
         raise InterruptedError
 
+    table.upsert(notes(spark, ("a", 2020, "new")))
     before = contents(table.read())
-    monkeypatch.setattr(tables, "materialize", stop)
-    with pytest.raises(InterruptedError):
-        table.upsert(notes(spark, ("a", 2020, "new")))
-    spark.sql(f"DROP TABLE {table.name}")
-    assert contents(table.create().read()) == before
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableLog, "commit", stop)
+        write(table)
+    assert contents(spark.table(table.name)) == before
+    forget(spark, table.name)
+    table.create().upsert(notes(spark, ("d", 2020, "later")))
+    assert contents(table.read()) == [*before, ("d", 2020, "later")]
+
+
+@pytest.mark.parametrize("table", ["moment"], indirect=True)
+def test_compaction_frees_what_no_retained_version_needs(spark, table):
+    first = table.log.latest().version
+    table.upsert(notes(spark, ("a", 2020, "new")))
+    expected = contents(table.read())
+    assert (compact_table(table, retain=2), table.stored_rows().count(), table.read(first).count()) == ([], 7, 3)
+    for _ in range(2):
+        assert compact_table(table) == []
+        assert contents(table.stored_rows()) == contents(spark.table(table.name)) == expected
+    with pytest.raises(ExpiredVersion):
+        table.read(first)
+    table.upsert(notes(spark, ("d", 2020, "later")))
+    assert contents(table.read()) == [*expected, ("d", 2020, "later")]
+
+
+@pytest.mark.parametrize("table", ["moment"], indirect=True)
+def test_the_folders_of_an_earlier_run_are_listed_but_never_removed(spark, table, monkeypatch):
+    monkeypatch.setattr(files, "_OWN_PATHS", set())
+    table.upsert(notes(spark, ("a", 2020, "new")))
+    assert compact_table(table) == [table.log.part_folder(1)]
+    assert table.log.stored_parts() == [1, 3]
 
 
 @pytest.mark.parametrize("table", ["moment"], indirect=True)
@@ -91,7 +146,7 @@ def test_jobs_that_declare_more_columns_can_share_a_table(spark, table):
 
 def test_a_table_with_another_layout_is_left_alone(spark, names):
     notes(spark, ("a", 2020, "old")).write.saveAsTable(names.silver)
-    with pytest.raises(ValueError, match="isn't partitioned"):
+    with pytest.raises(ValueError, match="another kind of table"):
         KeyedTable(spark, names.silver, NOTES, ("id",), "moment").create()
 
 

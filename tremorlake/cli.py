@@ -6,13 +6,15 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.geocoding import Geocoder
-from tremorlake.plans import bronze, full_run, gold, layers, refresh, silver
+from tremorlake.plans import bronze, full_run, gold, layers, maintenance, refresh, rollback, silver
 from tremorlake.plans.layers import DEFAULT_NAMES, TableNames
 from tremorlake.plans.publish import Publisher
+from tremorlake.plans.rejections import rejected_files, rejections_table, with_silver_verdicts
 from tremorlake.queries.registry import all_queries
 from tremorlake.session import build_session
 from tremorlake.sources.database import Database
@@ -22,6 +24,9 @@ from tremorlake.streaming.runner import csv_stream
 # Credentials come from the environment, so that they show up in no process list.
 CREDENTIAL_VARIABLES = {"user": "TREMORLAKE_DB_USER", "password": "TREMORLAKE_DB_PASSWORD"}
 
+# The exit status of a strict command that has done its work but rejected a file or delivery.
+SOME_REJECTED = 3
+
 _OPTIONS = {
     "--source": {"required": True, "help": "a CSV file, or a folder with one file per delivery"},
     "--bronze": {"required": True, "help": "the bronze Parquet folder"},
@@ -31,15 +36,22 @@ _OPTIONS = {
     "--detail-table": {"default": DEFAULT_NAMES.detail, "help": "default: %(default)s"},
     "--stats-table": {"default": DEFAULT_NAMES.stats, "help": "default: %(default)s"},
     "--jdbc-url": {"help": "keep silver and gold in this database instead of Spark's warehouse"},
+    "--strict": {"action": "store_true", "help": f"end with status {SOME_REJECTED} if anything was rejected"},
+    "--multiline": {"action": "store_true", "help": "let quoted fields span lines"},
+    "--typed-extras": {"action": "store_true", "help": "give undeclared columns typed columns in bronze"},
+    "--retain": {"type": int, "default": 0, "help": "how many earlier versions stay readable; default: none"},
+    "--load-time": {"required": True, "type": datetime.fromisoformat, "help": "the load's ingest_timestamp"},
     "--statuses": {"required": True, "help": "the folder that records how each file fared"},
     "--checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--data": {"required": True, "help": "the folder with the input tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; otherwise its first rows are shown"},
-    "statement": {"help": "a Spark SQL statement"},
+    "statement": {"help": "a Spark SQL statement, or with --jdbc-url a SELECT in the database's dialect"},
+    "table": {"help": "the name of the silver table or of a gold table"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see the list command"},
 }
 _LOOKUPS = ("--places", "--countries")
+_CSV = ("--source", "--bronze", "--multiline", "--typed-extras")
 _TABLES = ("--silver-table", "--detail-table", "--stats-table")
 
 
@@ -63,19 +75,22 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
+def _csv_options(options: argparse.Namespace) -> bronze.CsvOptions:
+    return bronze.CsvOptions(options.multiline, options.typed_extras)
+
+
+def _bronze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace bronze by the delivered CSV files."""
-    bronze.load_bronze(spark, options.source, options.bronze)
+    return rejected_files(bronze.load_bronze(spark, options.source, options.bronze, None, _csv_options(options)).files)
 
 
-def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
+def _silver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean, key and geocode bronze, and upsert it into silver."""
     geocoder = _geocoder(spark, options)
     if options.jdbc_url:
         deliveries = silver.standardize(spark.read.parquet(options.bronze))
-        _publisher(spark, options).load_silver(deliveries, geocoder)
-    else:
-        silver.load_silver(spark, options.bronze, options.silver_table, geocoder)
+        return _publisher(spark, options).load_silver(deliveries, geocoder).rejected
+    return silver.load_silver(spark, options.bronze, options.silver_table, geocoder).rejected
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,37 +102,67 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
         gold.load_gold(spark, _names(options))
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run bronze, silver and gold in turn."""
+    paths, csv_options = (options.source, options.bronze), _csv_options(options)
+    if not options.jdbc_url:
+        report = full_run.run_and_report(spark, *paths, _geocoder(spark, options), _names(options), csv_options)
+        return report.where("message IS NOT NULL")
+    files = bronze.load_bronze(spark, *paths, None, csv_options).files
+    refused = _silver(spark, options)
+    _gold(spark, options)
+    return rejected_files(with_silver_verdicts(files, refused))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold bronze's pending deliveries into silver and gold, and keep what is needed to withdraw them."""
+    geocoder = _geocoder(spark, options)
     if options.jdbc_url:
-        for layer in (_bronze, _silver, _gold):
-            layer(spark, options)
-    else:
-        full_run.run_from_csv(spark, options.source, options.bronze, _geocoder(spark, options), _names(options))
+        deliveries = silver.standardize(spark.read.parquet(options.bronze))
+        return _publisher(spark, options).refresh(deliveries, geocoder).rejected
+    return refresh.refresh(spark, options.bronze, geocoder, _names(options)).rejected
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold bronze's pending deliveries into silver and gold, rewriting only the years that they touch."""
-    refresh.refresh(spark, options.bronze, _geocoder(spark, options), _names(options))
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a load that refresh has applied out of silver and gold again."""
+    _deliver(rollback.withdraw_delivery(spark, options.load_time, _names(options)), options)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take the files that are new in a landing folder through all layers."""
-    lines, geocoder = csv_stream(spark, options.source), _geocoder(spark, options).stored()
-    job = landing.carry_to_gold(lines, options.bronze, options.statuses, geocoder, _names(options))
+    inputs = csv_stream(spark, options.source), options.bronze, options.statuses, _geocoder(spark, options).stored()
+    if options.jdbc_url:
+        job = landing.carry_to_database(*inputs, _publisher(spark, options))
+    else:
+        job = landing.carry_to_gold(*inputs, _names(options))
     job.start(options.checkpoint, options.every).awaitTermination()
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL over silver and gold."""
-    layers.all_tables(spark, _names(options))
-    _deliver(spark.sql(options.statement), options)
+    """Run SQL over silver, gold and the tables beside them."""
+    if options.jdbc_url:
+        _deliver(_publisher(spark, options).database.query(options.statement), options)
+    else:
+        layers.all_tables(spark, _names(options))
+        refresh.ledger_table(spark, _names(options))
+        full_run.run_log_table(spark, options.silver_table)
+        rejections_table(spark, options.silver_table)
+        _deliver(spark.sql(options.statement), options)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a table without its replaced rows, and print the folders that can then be expired."""
+    tables = {table.name: table for table in layers.all_tables(spark, _names(options))}
+    if options.table not in tables:
+        raise ValueError(f"{options.table} is none of {', '.join(tables)}")
+    for folder in maintenance.compact_table(tables[options.table], options.retain):
+        print(folder)
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that silver and gold no longer use, for the storage's own expiry."""
     for table in layers.all_tables(spark, _names(options)):
-        for folder in table.superseded_folders():
+        for folder in table.log.unused_folders(options.retain):
             print(folder)
 
 
@@ -126,15 +171,18 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.data), options)
 
 
+# An action that takes --strict returns what it has rejected.
 _COMMANDS = {
-    "run": (_run, "--source", "--bronze", *_LOOKUPS, *_TABLES, "--jdbc-url"),
-    "bronze": (_bronze, "--source", "--bronze"),
-    "silver": (_silver, "--bronze", *_LOOKUPS, *_TABLES, "--jdbc-url"),
+    "run": (_run, *_CSV, *_LOOKUPS, *_TABLES, "--jdbc-url", "--strict"),
+    "bronze": (_bronze, *_CSV, "--strict"),
+    "silver": (_silver, "--bronze", *_LOOKUPS, *_TABLES, "--jdbc-url", "--strict"),
     "gold": (_gold, *_TABLES, "--jdbc-url"),
-    "refresh": (_refresh, "--bronze", *_LOOKUPS, *_TABLES),
-    "watch": (_watch, "--source", "--bronze", "--statuses", "--checkpoint", *_LOOKUPS, *_TABLES, "--every"),
-    "sql": (_sql, "statement", *_TABLES, "--output"),
-    "superseded": (_superseded, *_TABLES),
+    "refresh": (_refresh, "--bronze", *_LOOKUPS, *_TABLES, "--jdbc-url", "--strict"),
+    "withdraw": (_withdraw, "--load-time", *_TABLES, "--output"),
+    "watch": (_watch, "--source", "--bronze", "--statuses", "--checkpoint", *_LOOKUPS, *_TABLES, "--jdbc-url", "--every"),
+    "sql": (_sql, "statement", *_TABLES, "--jdbc-url", "--output"),
+    "compact": (_compact, "table", *_TABLES, "--retain"),
+    "superseded": (_superseded, *_TABLES, "--retain"),
     "query": (_query, "name", "--data", "--output"),
 }
 
@@ -152,13 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A failure raises, so that a scheduler sees a non-zero exit status."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status. A failure raises, so a scheduler sees that too."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
-        return
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tremorlake").setLevel(logging.INFO)
-    options.action(build_session(settings=dict(setting.split("=", 1) for setting in options.conf)), options)
+    rejected = options.action(build_session(settings=dict(setting.split("=", 1) for setting in options.conf)), options)
+    return SOME_REJECTED if rejected is not None and options.strict and not rejected.isEmpty() else 0

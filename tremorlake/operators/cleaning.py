@@ -19,7 +19,7 @@ from tremorlake.functions.numbers import finite, is_finite
 from tremorlake.functions.times import parse_event_time, time_literal
 from tremorlake.operators.joins import Measured, measure
 from tremorlake.operators.keyed import first_per_key
-from tremorlake.schemas import DOUBLE, NATURAL_KEY, RENAMED_COLUMNS
+from tremorlake.schemas import DELIVERY, DOUBLE, NATURAL_KEY, RENAMED_COLUMNS
 
 
 class Ordering(NamedTuple):
@@ -54,6 +54,12 @@ def stamp(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     return rows.withColumn("ingest_timestamp", time_literal(load_time or datetime.now()))
 
 
+def with_delivery_columns(rows: DataFrame) -> DataFrame:
+    """Add the columns that name a delivery's file as null, where the deliveries weren't files."""
+    absent = (column for column in DELIVERY if column.name not in rows.columns)
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+
+
 def rename_columns(rows: DataFrame, names: Mapping[str, str] = RENAMED_COLUMNS) -> DataFrame:
     """Rename the columns that are spelled exactly so. Spark's own renaming would ignore case."""
     return rows.toDF(*(names.get(name, name) for name in rows.columns))

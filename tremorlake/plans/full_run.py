@@ -10,16 +10,28 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from tremorlake import schemas
+from tremorlake.operators import cleaning
 from tremorlake.operators.geocoding import Geocoder
-from tremorlake.plans.bronze import load_bronze
-from tremorlake.plans.gold import load_detail, load_stats
-from tremorlake.plans.layers import DEFAULT_NAMES, TableNames
-from tremorlake.plans.rejections import rejected_files, with_silver_verdicts
-from tremorlake.plans.silver import load_silver
+from tremorlake.operators.joins import measure
+from tremorlake.plans.bronze import Bronze, CsvOptions, load_bronze
+from tremorlake.plans.gold import update_detail, update_stats
+from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, silver_table
+from tremorlake.plans.rejections import LOADED, REJECTED, rejected_files, with_silver_verdicts
+from tremorlake.plans.silver import load_silver, standardize
+from tremorlake.schemas import LONG, TEXT
+from tremorlake.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
+UNREADABLE, MISSING_COLUMN, BAD_DATE = "unreadable", "missing_column", "bad_date"
+RUN_LOG = schemas.schema_of(
+    schemas.DELIVERY, status=TEXT, record_count=LONG, event_count=LONG, message=TEXT, run_failed=BooleanType()
+)
+
 
 class Run(NamedTuple):
     """Both gold tables after a run, and the deliveries that were turned away, each with its reason."""
@@ -29,6 +41,11 @@ class Run(NamedTuple):
     rejected: DataFrame
 
 
+def run_log_table(spark: SparkSession, silver_name: str) -> KeyedTable:
+    """The table beside silver with the outcome of every file of every run, created if absent."""
+    return KeyedTable(spark, f"{silver_name}_runs", RUN_LOG, ("ingest_timestamp", "source_file")).create()
+
+
 def _log_written(table_name: str) -> None:
     log.info("%s is up to date.", table_name)
 
@@ -40,20 +57,65 @@ def run_from_bronze(
     names: TableNames = DEFAULT_NAMES,
     on_written: Callable[[str], None] = _log_written,
 ) -> Run:
-    """Load silver from a bronze folder, then gold from all of silver. ``on_written`` hears of each table."""
-    silver = load_silver(spark, bronze_path, names.silver, geocoder)
+    """Load silver from a bronze folder, then bring gold level with it. ``on_written`` hears of each table."""
+    rejected = load_silver(spark, bronze_path, names.silver, geocoder).rejected
     on_written(names.silver)
-    detail = load_detail(silver.table, names.detail, regroup=False)
+    silver = silver_table(spark, names.silver)
+    detail = update_detail(silver, names.detail)
     on_written(names.detail)
-    stats = load_stats(silver.table, names.stats)
+    stats = update_stats(silver, names.stats)
     on_written(names.stats)
-    return Run(detail, stats, silver.rejected)
+    return Run(detail, stats, rejected)
 
 
 def run_from_csv(
-    spark: SparkSession, source_path: str, bronze_path: str, geocoder: Geocoder, names: TableNames = DEFAULT_NAMES
+    spark: SparkSession,
+    source_path: str,
+    bronze_path: str,
+    geocoder: Geocoder,
+    names: TableNames = DEFAULT_NAMES,
+    options: CsvOptions = CsvOptions(),
 ) -> Run:
     """Take delivered CSV files, each of them one delivery, through bronze and silver to gold."""
-    files = load_bronze(spark, source_path, bronze_path).files
+    files = load_bronze(spark, source_path, bronze_path, options=options).files
     run = run_from_bronze(spark, bronze_path, geocoder, names)
     return run._replace(rejected=rejected_files(with_silver_verdicts(files, run.rejected)))
+
+
+def run_and_report(
+    spark: SparkSession,
+    source_path: str,
+    bronze_path: str,
+    geocoder: Geocoder,
+    names: TableNames = DEFAULT_NAMES,
+    options: CsvOptions = CsvOptions(),
+) -> DataFrame:
+    """``run_from_csv`` for a scheduler: add every file's outcome to the run log beside silver, and read these back.
+
+    Good files reach gold whatever becomes of the others, and ``run_failed`` says whether there were any others.
+    """
+    bronze = load_bronze(spark, source_path, bronze_path, options=options)
+    refused = run_from_bronze(spark, bronze_path, geocoder, names).rejected
+    outcomes = measure(_file_outcomes(bronze, refused))
+    failed = not outcomes.where(F.col("status") != LOADED).is_empty
+    run_log = run_log_table(spark, names.silver)
+    run_log.upsert(outcomes.rows.withColumn("run_failed", F.lit(failed)))
+    log.info("%s has the outcome of every file.", run_log.name)
+    return run_log.lookup(outcomes.select(*run_log.key))
+
+
+def _file_outcomes(bronze: Bronze, refused: DataFrame) -> DataFrame:
+    """Each file's first failure, if any, and the number of different events that it has brought."""
+    events = cleaning.accepted_reports(standardize(bronze.records), cleaning.BY_FILE, measure(refused))
+    counts = events.groupBy("source_file").agg(F.count_distinct("id").alias("event_count"))
+    status = (
+        F.when(F.col("unreadable"), UNREADABLE)
+        .when(F.col("missing_columns") != "", MISSING_COLUMN)
+        .when(F.col("status") == REJECTED, BAD_DATE)
+        .otherwise(LOADED)
+    )
+    return (
+        with_silver_verdicts(bronze.files.withColumn("unreadable", F.col("status") == REJECTED), refused)
+        .join(counts, "source_file", "left")
+        .withColumns({"status": status, "message": F.col("reason"), "event_count": F.zeroifnull("event_count")})
+    )

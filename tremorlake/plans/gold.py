@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake import schemas
 from tremorlake.operators.cleaning import conform, null_non_finite
 from tremorlake.operators.country_stats import classify, country_stats
-from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, detail_table, stats_table
-from tremorlake.sources.tables import YEAR, create_namespace, quote_name
+from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, detail_table, silver_table, stats_table
+from tremorlake.sources.catalog import create_namespace, publish_view, quote_name, view_source
+from tremorlake.sources.tables import KeyedTable, is_keyed_table
+
+log = logging.getLogger(__name__)
 
 EVENTS_WITH_COUNTRY_STATS = """
 SELECT event.id, event.country, event.magnitude, event.mag_class,
        stats.eq_count, stats.avg_magnitude, stats.max_magnitude, stats.tsunami_count
-FROM gold.gold_data AS event
-LEFT JOIN gold.country_stats AS stats ON stats.country = event.country
+FROM {detail} AS event
+LEFT JOIN {stats} AS stats ON stats.country = event.country
+"""
+
+STATS_WITH_DETAIL_ROWS = """
+SELECT country, detail_rows, eq_count, avg_magnitude, max_magnitude, min_magnitude, tsunami_count
+FROM (SELECT country, count(*) AS detail_rows FROM {detail} WHERE country IS NOT NULL GROUP BY country)
+LEFT JOIN {stats} USING (country)
 """
 
+_SERVED = "another table"
+
 
 class Gold(NamedTuple):
     """Both gold tables, read back."""
@@ -32,10 +44,10 @@ def read_silver(spark: SparkSession, table_name: str) -> DataFrame:
     return null_non_finite(conform(spark.table(quote_name(table_name)), schemas.SILVER))
 
 
-def load_detail(silver: DataFrame, table_name: str, *, regroup: bool = True) -> DataFrame:
-    """Classify events and upsert them into the detail table, by id. See ``KeyedTable.upsert`` for ``regroup``."""
+def load_detail(silver: DataFrame, table_name: str) -> DataFrame:
+    """Classify events and upsert them into the detail table, by id."""
     table = detail_table(silver.sparkSession, table_name)
-    table.upsert(classify(silver), regroup=regroup)
+    table.upsert(classify(silver))
     return table.read()
 
 
@@ -50,20 +62,48 @@ def load_stats(silver: DataFrame, table_name: str) -> DataFrame:
     return table.read()
 
 
+def update_detail(silver: KeyedTable, table_name: str) -> DataFrame:
+    """``load_detail`` for just the events that silver has been given since the last update.
+
+    The table notes silver's version together with the rows, so this also makes up for any run that stopped
+    between the two, whatever has become of that run's input.
+    """
+    table = detail_table(silver.spark, table_name)
+    if (seen := table.behind(silver)) is not None:
+        withdrawn = table.read().join(silver.read(), "id", "left_anti") if silver.has_deleted_since(seen) else None
+        events = classify(null_non_finite(silver.written_since(seen)))
+        table.upsert(events, deleted=withdrawn, notes=silver.position, regroup=False)
+    return table.read()
+
+
+def update_stats(silver: KeyedTable, table_name: str) -> DataFrame:
+    """``load_stats``, unless silver is as it was at the last update."""
+    table = stats_table(silver.spark, table_name)
+    if table.behind(silver) is not None:
+        table.upsert(country_stats(null_non_finite(silver.read())), notes=silver.position)
+    return table.read()
+
+
 def load_gold(spark: SparkSession, names: TableNames = DEFAULT_NAMES) -> Gold:
-    """Bring both gold tables up to date with the silver table. Running it again changes nothing."""
+    """Bring both gold tables up to date with silver, which may be any table or view. A rerun changes nothing."""
+    if is_keyed_table(spark, names.silver):
+        table = silver_table(spark, names.silver)
+        return Gold(update_detail(table, names.detail), update_stats(table, names.stats))
     silver = read_silver(spark, names.silver)
-    by_year = YEAR in spark.table(quote_name(names.silver)).columns
-    return Gold(load_detail(silver, names.detail, regroup=not by_year), load_stats(silver, names.stats))
-
-
-def serve_gold(spark: SparkSession, stored: TableNames, served: TableNames = DEFAULT_NAMES) -> None:
-    """Make gold tables that are stored under other names selectable under the ``served`` ones, as views."""
-    for source, view, schema in (
-        (stored.detail, served.detail, schemas.GOLD_DETAIL),
-        (stored.stats, served.stats, schemas.COUNTRY_STATS),
-    ):
-        if source != view:
-            create_namespace(spark, view.rpartition(".")[0])
-            columns = ", ".join(schema.names)
-            spark.sql(f"CREATE OR REPLACE VIEW {quote_name(view)} AS SELECT {columns} FROM {quote_name(source)}")
+    return Gold(load_detail(silver, names.detail), load_stats(silver, names.stats))
+
+
+def serve_gold(spark: SparkSession, stored: TableNames, served: TableNames = DEFAULT_NAMES) -> TableNames:
+    """Make gold tables selectable under the ``served`` names as well, and return the names to select them by.
+
+    A name that belongs to a table is never taken from it; then the ``stored`` names are returned. A later load
+    into the served names takes them over.
+    """
+    views = ((stored.detail, served.detail, schemas.GOLD_DETAIL), (stored.stats, served.stats, schemas.COUNTRY_STATS))
+    if any(view_source(spark, view) not in (None, _SERVED) for _, view, _ in views):
+        log.info("%s is in use, so gold is served as %s and %s.", served.detail, stored.detail, stored.stats)
+        return stored
+    for source, view, schema in views:
+        create_namespace(spark, view.rpartition(".")[0])
+        publish_view(spark, view, f"SELECT {', '.join(schema.names)} FROM {quote_name(source)}", _SERVED)
+    return served

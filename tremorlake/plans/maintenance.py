@@ -1,4 +1,4 @@
-"""Occasional jobs around silver: quarantining reports, exporting by year and repairing ids."""
+"""Occasional jobs around silver: quarantining reports, compacting, exporting by year and repairing ids."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from tremorlake.functions.times import parse_event_time
 from tremorlake.operators.cleaning import conform, null_non_finite
 from tremorlake.sources.parquet import read_parquet, write_parquet
 from tremorlake.sources.scratch import materialize
-from tremorlake.sources.tables import YEAR
+from tremorlake.sources.tables import KeyedTable
+
+YEAR = "event_year"
 
 
 class Screened(NamedTuple):
@@ -58,6 +60,22 @@ def quarantine_reports(reports: DataFrame, valid_path: str, quarantine_path: str
     )
 
 
+def compact_table(table: KeyedTable, retain: int = 0) -> list[str]:
+    """Merge a table's deltas into large files, and free what neither it nor ``retain`` earlier versions need.
+
+    A run removes only folders that it wrote itself. The unused folders of earlier runs are returned, to be
+    expired by whoever owns the storage once their last reader is done.
+    """
+    table.compact()
+    return table.expire(retain)
+
+
+def stored_rows_by_year(table: KeyedTable, name: str) -> DataFrame:
+    """Each year's rows in all files that a table of events keeps at this moment, counted under ``name``."""
+    counts = table.stored_rows().groupBy(F.year("date_time").alias(YEAR)).agg(F.count("*").alias(name))
+    return materialize(counts, "stored-rows")
+
+
 def export_by_year(silver: DataFrame, path: str) -> DataFrame:
     """Replace the export at ``path`` by silver's events, one folder per year, and read it back."""
     rows = null_non_finite(conform(silver, schemas.SILVER)).withColumn(YEAR, F.year("date_time"))

@@ -1,18 +1,22 @@
-"""Telling the operator which files and deliveries a job has turned away."""
+"""Storing which files and deliveries a job has turned away, and telling the operator where."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.operators.cleaning import missing_columns_reason
+from tremorlake.operators.cleaning import conform, missing_columns_reason, with_delivery_columns
+from tremorlake.schemas import DELIVERY, TEXT, schema_of
+from tremorlake.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
 LOADED, REJECTED = "loaded", "rejected"
-MAX_LOG_LINES = 1000
+REJECTIONS = schema_of(schema_of(delivery=TEXT), DELIVERY, reason=TEXT)
+
+_EXAMPLES_LOGGED = 20
 
 
 def with_verdict(files: DataFrame, reason: Column) -> DataFrame:
@@ -27,14 +31,34 @@ def with_silver_verdicts(files: DataFrame, refused: DataFrame) -> DataFrame:
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The source_file, file_id and reason of each rejected file."""
-    return files.where(F.col("status") == REJECTED).select("source_file", "file_id", "reason")
+    """The delivery and reason of each rejected file."""
+    return files.where(F.col("status") == REJECTED).select(*DELIVERY.names, "reason")
+
+
+def as_rejections(rejected: DataFrame) -> DataFrame:
+    """Rejected deliveries as the rows of a table whose key is ``delivery``."""
+    key = F.concat_ws(" ", "ingest_timestamp", "source_file")
+    return conform(with_delivery_columns(rejected).withColumn("delivery", key), REJECTIONS)
+
+
+def rejections_table(spark: SparkSession, silver_name: str) -> KeyedTable:
+    """The table beside silver of all deliveries that it has refused, created if absent."""
+    return KeyedTable(spark, f"{silver_name}_rejections", REJECTIONS, ("delivery",)).create()
+
+
+def store_rejections(rejected: DataFrame, silver_name: str) -> None:
+    """Add every delivery that silver has refused to its ``rejections_table``."""
+    if not rejected.isEmpty():
+        table = rejections_table(rejected.sparkSession, silver_name)
+        table.upsert(as_rejections(rejected))
+        log_rejections(rejected, table.name)
 
 
-def log_rejections(rejected: DataFrame, name: str) -> None:
-    """Log a warning per row, with its ``name`` column and ``reason``. The jobs also return the whole list."""
-    listed = rejected.select(name, "reason").take(MAX_LOG_LINES + 1)
-    for row in listed[:MAX_LOG_LINES]:
-        log.warning("Rejected %s: %s", *row)
-    if len(listed) > MAX_LOG_LINES:
-        log.warning("%d more were rejected; the job's result lists them all.", rejected.count() - MAX_LOG_LINES)
+def log_rejections(rejected: DataFrame, stored_in: str) -> None:
+    """Log a few examples, and then how many deliveries were rejected and where all of them are stored."""
+    named = with_delivery_columns(rejected).selectExpr("coalesce(source_file, string(ingest_timestamp))", "reason")
+    if examples := named.take(_EXAMPLES_LOGGED):
+        for example in examples:
+            log.warning("Rejected %s: %s", *example)
+        count = len(examples) if len(examples) < _EXAMPLES_LOGGED else rejected.count()
+        log.warning("%d rejected in all; %s names each with its reason.", count, stored_in)

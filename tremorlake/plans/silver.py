@@ -13,7 +13,7 @@ from tremorlake.operators import cleaning
 from tremorlake.operators.cleaning import Ordering
 from tremorlake.operators.geocoding import UNRESOLVED, Geocoder
 from tremorlake.plans.layers import silver_table
-from tremorlake.plans.rejections import log_rejections
+from tremorlake.plans.rejections import store_rejections
 from tremorlake.sources.scratch import observed
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,8 @@ def standardize(bronze: DataFrame) -> DataFrame:
 
 
 def accept_deliveries(reports: DataFrame, ordering: Ordering) -> Cleaned:
-    """Clean and key the reports of every delivery that can be taken, and log the other deliveries."""
+    """Clean and key the reports of every delivery that can be taken, and list the other deliveries."""
     rejected = cleaning.rejected_deliveries(reports, ordering)
-    log_rejections(rejected.rows, ordering.delivery[-1])
     return Cleaned(cleaning.accepted_reports(reports, ordering, rejected), rejected.rows)
 
 
@@ -95,9 +94,11 @@ def clean_deliveries(bronze: DataFrame, geocoder: Geocoder) -> Cleaned:
 def load_silver(spark: SparkSession, bronze_path: str, table_name: str, geocoder: Geocoder) -> SilverLoad:
     """Upsert the deliveries in a bronze folder into the silver table, by id.
 
-    Nothing is written if bronze or one of its columns is missing. Running it again changes nothing.
+    Nothing is written if bronze or one of its columns is missing. Rejected deliveries are stored in a table
+    beside silver. Running it again changes nothing.
     """
     cleaned = clean_deliveries(spark.read.parquet(bronze_path), geocoder)
+    store_rejections(cleaned.rejected, table_name)
     batch = ObservedBatch(cleaned.events)
     table = silver_table(spark, table_name)
     table.upsert(batch.rows)

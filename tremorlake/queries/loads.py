@@ -92,7 +92,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     names = catalog_copy(data)
     gold.load_gold(spark, names)
-    stats = refresh.refresh(spark, data.reports_path, geocoder_of(data), names)
+    stats = refresh.refresh(spark, data.reports_path, geocoder_of(data), names).stats
     return refresh.flag_stale(stats, gold.read_silver(spark, names.silver))
 
 
@@ -153,8 +153,7 @@ def serve_gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve gold under its SQL names, and set each event beside its country's statistics."""
     names = catalog_in_place(Dataset(spark, data_dir))
     gold.load_gold(spark, names)
-    gold.serve_gold(spark, names)
-    return spark.sql(gold.EVENTS_WITH_COUNTRY_STATS)
+    return spark.sql(gold.EVENTS_WITH_COUNTRY_STATS.format(**gold.serve_gold(spark, names)._asdict()))
 
 
 SERVED_EVENTS_SQL = f"""

@@ -13,7 +13,7 @@ from tremorlake.functions import times
 from tremorlake.operators import cleaning, geocoding
 from tremorlake.operators import country_stats as stats
 from tremorlake.operators.csv_records import first_lines, with_layout
-from tremorlake.plans.silver import clean_deliveries
+from tremorlake.plans.silver import ObservedBatch, clean_deliveries
 from tremorlake.queries import sql_parts as sql
 from tremorlake.queries.geography import LOCATION_BACKFILL_SQL, NEAREST_PLACE_SQL
 from tremorlake.queries.workspace import geocoder_of
@@ -175,12 +175,9 @@ RECODE_CONTINENT_SQL = f"SELECT report_id, {sql.continent_name('continent')} AS
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the batch that the deliveries leave after cleaning, without storing it."""
     data = Dataset(spark, data_dir)
-    events = clean_deliveries(data.reports, geocoder_of(data)).events
-    return events.agg(
-        F.count("*").alias("row_count"),
-        F.lit(len(schemas.SILVER)).alias("column_count"),
-        F.count_if(F.col("origin") == geocoding.UNRESOLVED).alias("unresolved_locations"),
-    )
+    batch = ObservedBatch(clean_deliveries(data.reports, geocoder_of(data)).events)
+    batch.rows.write.format("noop").mode("append").save()
+    return spark.createDataFrame([tuple(batch.report())], "row_count long, column_count int, unresolved_locations long")
 
 
 BATCH_METRICS_SQL = f"""

@@ -75,8 +75,11 @@ ENSURE_TABLES_SQL = """
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as an upsert of the deliveries would leave it, without storing anything."""
-    return null_non_finite(catalog_with_deliveries(Dataset(spark, data_dir)))
+    """The silver table, loaded from the catalog and then upserted with the delivered events."""
+    data = Dataset(spark, data_dir)
+    table = layers.silver_table(spark, catalog_copy(data).silver)
+    table.upsert(silver.clean_deliveries(data.reports, geocoder_of(data)).events)
+    return table.read()
 
 
 UPSERT_SILVER_SQL = f"WITH {sql.MERGED} SELECT * FROM merged"
@@ -86,7 +89,7 @@ def upsert_gold_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table, loaded from the catalog and then upserted with the delivered events."""
     data, table = Dataset(spark, data_dir), fresh_names(spark).detail
     gold.load_detail(null_non_finite(data.catalog), table)
-    return gold.load_detail(materialize(silver.clean_deliveries(data.reports, geocoder_of(data)).events), table)
+    return gold.load_detail(silver.clean_deliveries(data.reports, geocoder_of(data)).events, table)
 
 
 UPSERT_GOLD_DETAIL_SQL = f"WITH {sql.MERGED} SELECT *, {sql.MAG_CLASS} AS mag_class FROM merged"
@@ -108,8 +111,7 @@ def serve_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole detail table, selected by its SQL name."""
     names = catalog_in_place(Dataset(spark, data_dir))
     gold.load_gold(spark, names)
-    gold.serve_gold(spark, names)
-    return spark.sql(f"SELECT * FROM {layers.DEFAULT_NAMES.detail}")
+    return spark.sql(f"SELECT * FROM {gold.serve_gold(spark, names).detail}")
 
 
 SERVE_GOLD_SQL = f"WITH {sql.CATALOG} SELECT *, {sql.MAG_CLASS} AS mag_class FROM catalog"

@@ -11,11 +11,11 @@ from tremorlake.operators.geocoding import Geocoder
 from tremorlake.operators.keyed import upsert
 from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, silver_table
 from tremorlake.plans.silver import clean_deliveries
+from tremorlake.sources.catalog import create_namespace
 from tremorlake.sources.csv_files import restore_files
 from tremorlake.sources.datasets import Dataset
 from tremorlake.sources.files import absolute
 from tremorlake.sources.scratch import scratch_path
-from tremorlake.sources.tables import create_namespace
 
 
 def fresh_namespace(spark: SparkSession, stem: str) -> str:

@@ -57,11 +57,15 @@ RENAMED_COLUMNS = {"magType": "mag_type"}
 # The columns that identify an event. A revised magnitude therefore makes a new event.
 NATURAL_KEY = ("magnitude", "date_time", "latitude", "longitude")
 
+# What names a delivery: its load time and, if it came as a file, that file.
+DELIVERY = schema_of(ingest_timestamp=TIME, file_id=LONG, source_file=TEXT)
+
 _FILE = schema_of(source_file=TEXT, file_id=LONG, missing_columns=TEXT, ingest_timestamp=TIME)
-FILE_STATUS = schema_of(_FILE, status=TEXT, reason=TEXT)
+FILE_STATUS = schema_of(_FILE, status=TEXT, reason=TEXT, record_count=LONG)
 BRONZE = schema_of(SOURCE, _FILE, line_no=LONG, extra_columns=MapType(TEXT, TEXT))
 REPORTS = schema_of(schema_of(report_id=LONG), SOURCE, ingest_timestamp=TIME)
 SILVER = schema_of(schema_of(id=TEXT), SOURCE, date_time=TIME)
+BULLETIN = schema_of(schema_of(solution_id=LONG), SOURCE, date_time=TIME)
 GOLD_DETAIL = schema_of(SILVER, mag_class=TEXT)
 COUNTRY_STATS = schema_of(
     country=TEXT,

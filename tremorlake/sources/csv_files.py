@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators.joins import BROADCAST_KEYS, measure
+from tremorlake.sources.files import hidden_files
 from tremorlake.sources.scratch import cached
 
+# What Hadoop and Spark leave beside the files that they write.
+_MARKER = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)$")
+
 
 def file_number(path: Column) -> Column:
     """A file's place in the order of arrival: N of a folder ``file_id=N``, else the one number in its name.
@@ -31,9 +37,22 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def scan_folder(spark: SparkSession, path: str) -> DataFrame:
+def scan_folder(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The lines of a file, or of all files under a folder. Fails at once if the path is missing."""
-    return locate_lines(spark.read.text(path, recursiveFileLookup=True))
+    return locate_lines(spark.read.text(path, recursiveFileLookup=True, lineSep=line_end))
+
+
+def unread_files(spark: SparkSession, path: str, located: DataFrame, read: DataFrame) -> DataFrame:
+    """The source_file and ``reason`` of all files under a scanned path but those that lines were ``read`` from."""
+
+    def plain(source_file: str) -> Column:
+        return F.regexp_replace(source_file, r"^(\w+):///", "$1:/")
+
+    visible = dict.fromkeys(located.inputFiles(), "empty file")
+    hidden = {name: "name starts with _ or a dot" for name in hidden_files(spark, path) if not _MARKER.search(name)}
+    columns = (pa.array(list(values), pa.string()) for values in (visible | hidden, (visible | hidden).values()))
+    listed = spark.createDataFrame(pa.table(list(columns), ["listed", "reason"]))
+    return listed.join(read, plain("listed") == plain("source_file"), "left_anti").toDF("source_file", "reason")
 
 
 @contextmanager

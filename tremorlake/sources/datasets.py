@@ -42,6 +42,11 @@ class Dataset:
         """Silver as earlier loads left it."""
         return read_parquet(self.spark, self.path("quake_catalog"), schemas.SILVER)
 
+    @cached_property
+    def bulletin(self) -> DataFrame:
+        """Solutions from the networks' own bulletins, which aren't in silver: solution_id and the source columns."""
+        return read_parquet(self.spark, self.path("quake_bulletin"), schemas.BULLETIN)
+
     @cached_property
     def places(self) -> DataFrame:
         """The gazetteer: place_id, lat, lon, name, admin1 and cc."""

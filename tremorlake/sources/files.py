@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
+# The paths that this run has made itself. Nothing else is ever removed.
+_OWN_PATHS: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,12 +40,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless it is there."""
-    file_system, target = _resolve(spark, path)
-    file_system.createNewFile(target)
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that must not exist yet."""
     file_system, target = _resolve(spark, path)
@@ -52,6 +50,43 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Note that this run is about to create a path, which must not exist yet."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _OWN_PATHS.add(path)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    claim(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    write_bytes(spark, draft, text.encode())
+    file_system, target = _resolve(spark, path)
+    if not file_system.rename(_resolve(spark, draft)[1], target):
+        raise OSError(f"could not create {path}")
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a path if this run has claimed it, and say whether it has."""
+    if path not in _OWN_PATHS:
+        return False
+    file_system, target = _resolve(spark, path)
+    file_system.delete(target, True)
+    _OWN_PATHS.remove(path)
+    return True
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     file_system, target = _resolve(spark, path)
@@ -68,7 +103,20 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, relative to it and sorted."""
-    file_system, target = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(target) or ())
+    found = (status.getPath().toString() for status in _matches(spark, f"{escape_glob(folder)}/{pattern}"))
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The URIs beneath a folder that Spark's readers pass over, because their names start with _ or a dot."""
+    found, level = [], escape_glob(folder)
+    while _matches(spark, f"{level}/*"):
+        found += [status.getPath().toUri().toString() for status in _matches(spark, f"{level}/[_.]*")]
+        level += "/[!_.]*"
+    return found
+
+
+def _matches(spark: SparkSession, pattern: str):
+    file_system, target = _resolve(spark, pattern)
+    return file_system.globStatus(target) or ()

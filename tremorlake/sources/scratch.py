@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -18,6 +19,7 @@ from tremorlake.sources.parquet import write_parquet
 
 # Streams run on threads of their own, and only one may create the application's folder.
 _FOLDER_LOCK = threading.Lock()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,7 +50,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         folder = _application_folder(shared_folder(spark), spark.sparkContext.applicationId)
         if not files.exists(spark, folder):
             files.make_transient_folder(spark, folder)
-    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_SCOPE.get() or folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block puts into the scratch folder when the block ends, so that a long job doesn't pile it up."""
+    folder = scratch_path(spark, "scope")
+    files.claim(spark, folder)
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
@@ -61,8 +76,13 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 def materialize_counted(rows: DataFrame, label: str = "step") -> tuple[DataFrame, int]:
     """``materialize``, together with the number of rows, which is counted during the write."""
+    return write_counted(rows, scratch_path(rows.sparkSession, label))
+
+
+def write_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write a new Parquet folder, and return its rows read back and their number."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")), label)
+    stored = write_parquet(rows.observe(observation, F.count("*").alias("rows")), path)
     return stored, observed(observation, rows=0)["rows"]
 
 

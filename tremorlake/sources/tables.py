@@ -1,55 +1,46 @@
-"""Catalog tables of plain Parquet that can be upserted safely.
+"""Tables of plain Parquet that can be upserted at the cost of the batch.
 
-Spark has no MERGE for Parquet, and overwriting a folder that a job also reads loses data when the job
-fails. So an upsert writes to a new version folder and only then points the catalog there. Tables of
-events are partitioned by year, and only the years that a batch touches are rewritten.
+Spark has no MERGE for Parquet. So an upsert only appends its rows, as a *delta*, and the table's name is a view
+that takes the newest row of each key: the deltas' own, and those of the *base* whose keys no delta has. Deltas are
+merged with each other when they get many, and with the base when they get large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from tremorlake.operators import keyed
 from tremorlake.operators.cleaning import conform
-from tremorlake.operators.joins import BROADCAST_KEYS
+from tremorlake.operators.joins import BROADCAST_KEYS, Measured
+from tremorlake.operators.keyed import first_per_key
+from tremorlake.schemas import LONG, schema_of
 from tremorlake.sources import files
-from tremorlake.sources.parquet import read_parquet
-from tremorlake.sources.scratch import materialize, observed
+from tremorlake.sources.catalog import create_namespace, location_clause, publish_view, quote_name, view_source
+from tremorlake.sources.scratch import write_counted
+from tremorlake.sources.table_log import Part, Snapshot, TableLog
 
-YEAR = "event_year"
+MAX_DELTAS = 12
+MAX_DELTA_SHARE = 0.25
 
-# The empty version that a table starts with, and the file that marks a version as completely written.
-_FIRST_VERSION = "v00000000"
-_COMPLETE = "_COMPLETE"
-
-
-def quote_name(name: str) -> str:
-    """A dotted table or namespace name, safe to put into SQL."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _location(path: str) -> str:
-    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a namespace if it is absent, by default in the session's warehouse folder."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} {_location(location) if location else ''}")
+# Beside its own columns, a stored row has the version that wrote it, and whether it only marks its key as deleted.
+_VERSION, _DELETED = "row_version", "row_deleted"
+_BOOKKEEPING = schema_of(row_version=LONG, row_deleted=BooleanType())
+_IDENTITY, _LAST_DELETION = "identity", "last_deletion"
+_SHOWS = "version "
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table ``namespace.name`` with a declared schema and key, for one writer at a time.
+    """A table ``namespace.name`` with a declared schema and a key that is never null, for one writer at a time.
 
-    With ``time_column`` it is partitioned by that column's year. Readers are never disturbed, because no
-    file is changed or removed. A write that fails leaves the table as it was; a stop while the years are
-    being switched leaves each of them whole, old or new, and running the upsert again completes it.
+    With ``time_column``, files are clustered by that column, so that filters on it skip most of them.
     """
 
     spark: SparkSession
@@ -64,150 +55,200 @@ class KeyedTable:
         if not namespace or not table:
             raise ValueError(f"not a namespace.table name: {self.name!r}")
         create_namespace(self.spark, namespace)
-        if self.spark.catalog.tableExists(self._sql_name):
-            present = self._stored().columns
-            if self.time_column and YEAR not in present:
-                raise ValueError(f"{self.name} isn't partitioned by {YEAR}; upsert its rows into a new table")
-            if absent := StructType([column for column in self.schema if column.name not in present]):
-                self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({absent.toDDL()})")
+        shown = view_source(self.spark, self.name)
+        if shown == "":
+            raise ValueError(f"{self.name} is another kind of table; upsert its rows into a new one")
+        snapshot = self.log.latest()
+        earlier = StructType.fromDDL(snapshot.columns) if snapshot.columns else StructType()
+        columns = schema_of(earlier, self.schema, _BOOKKEEPING)
+        if not self.spark.catalog.tableExists(self._parts_name):
+            files.make_folder(self.spark, self.log.data_folder)
+            layout = f"USING parquet PARTITIONED BY (part BIGINT) {location_clause(self.log.data_folder)}"
+            self.spark.sql(f"CREATE TABLE {self._parts_name} ({columns.toDDL()}) {layout}")
+        elif absent := set(columns.names) - set(self._stored_schema.names):
+            added = StructType([column for column in columns if column.name in absent])
+            self.spark.sql(f"ALTER TABLE {self._parts_name} ADD COLUMNS ({added.toDDL()})")
+        elif shown == f"{_SHOWS}{snapshot.version}":
             return self
-        files.make_folder(self.spark, f"{self.folder}/{_FIRST_VERSION}")
-        partitioning = f"PARTITIONED BY ({YEAR} INT)" if self.time_column else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({self.schema.toDDL()}) "
-            f"USING parquet {partitioning} {_location(f'{self.folder}/{_FIRST_VERSION}')}"
-        )
-        self._point_at(self._current_folders())
+        self._show(snapshot)
         return self
 
     @cached_property
-    def folder(self) -> str:
-        """Where the table's versions lie: inside its namespace's location."""
+    def log(self) -> TableLog:
+        """The table's versions, which lie inside its namespace's location."""
         namespace, _, table = self.name.rpartition(".")
         location = self.spark.catalog.getDatabase(quote_name(namespace)).locationUri
-        return f"{location.rstrip('/')}/{table.lower()}"
-
-    def read(self, years: Sequence[int] | None = None) -> DataFrame:
-        """The declared columns of all rows, or of some years' rows."""
-        rows = self._stored()
-        return conform(rows if years is None else rows.where(F.col(YEAR).isin(*years)), self.schema)
+        return TableLog(self.spark, f"{location.rstrip('/')}/{table.lower()}")
 
-    def upsert(self, rows: DataFrame, *, regroup: bool = True) -> list[int]:
-        """Insert rows, one per key, and replace the stored rows of their keys; return the years rewritten.
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """What writers have recorded together with their rows."""
+        return self.log.latest().notes
 
-        The rows are computed once. They are shuffled by year to keep the files large, which ``regroup``
-        turns off for rows that come straight from another table partitioned by year.
+    @property
+    def position(self) -> dict[str, int]:
+        """The latest version, as a note for a table that is derived from this one."""
+        snapshot = self.log.latest()
+        return {snapshot.notes.get(_IDENTITY, self.name): snapshot.version}
+
+    def behind(self, source: KeyedTable) -> int | None:
+        """The last ``position`` of a table that this one has noted, 0 if none, or None if that is its latest."""
+        [(identity, version)] = source.position.items()
+        noted = self.notes.get(identity, 0)
+        return noted if noted != version else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The declared columns of all rows, now or at an earlier version. Later writes don't change the result."""
+        parts = (self.log.latest() if version is None else self.log.at(version)).parts
+        if version is not None:
+            self._register(parts)
+        return conform(self.spark.sql(self._live_sql(parts)), self.schema)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The present rows that were upserted after a version. Older files aren't read."""
+        if not version:
+            return self.read()
+        recent = self.spark.sql(self._newest_sql([part for part in self.log.latest().parts if part.number > version]))
+        return conform(recent.where(f"{_VERSION} > {version} AND NOT {_DELETED}"), self.schema)
+
+    def has_deleted_since(self, version: int) -> bool:
+        """Whether an upsert after a version has removed keys."""
+        return self.notes.get(_LAST_DELETION, 0) > version
+
+    def lookup(self, keys: Measured) -> DataFrame:
+        """The present rows of some keys. The files are filtered as they are scanned, and only matches are shuffled."""
+        found = keys.join_to(self.spark.sql(self._rows_sql(self.log.latest().parts)), self.key, "left_semi")
+        return conform(first_per_key(found, self.key, [F.desc(_VERSION)]).where(f"NOT {_DELETED}"), self.schema)
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of all files that are kept for the table, replaced ones and unfinished writes included."""
+        folders = [files.escape_glob(self.log.part_folder(number)) for number in self.log.stored_parts()]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.read()
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        deleted: DataFrame | None = None,
+        notes: Mapping[str, Any] | None = None,
+        regroup: bool = True,
+    ) -> int:
+        """Insert or replace rows, one per key, remove the other keys in ``deleted``, and record ``notes``, all at once.
+
+        Returns the number of rows written. They are computed once, and shuffled to cluster them, which ``regroup``
+        turns off for rows that come straight from another such table.
         """
-        rows = conform(rows, self.schema)
-        if not self.time_column:
-            stored = self.read()
-            return self.replace(keyed.upsert(stored, rows, self.key) if stored.inputFiles() else rows)
-        version = self._new_version()
-        self._append(version, rows, regroup)
-        if self._years() and self._folders_in(version):
-            self._carry_over(version)
-        return self._commit(version)
-
-    def replace(self, rows: DataFrame) -> list[int]:
-        """Make ``rows`` the table's only rows; return the years rewritten."""
-        version = self._new_version()
-        self._append(version, conform(rows, self.schema), regroup=True)
-        self._claim(version, self._years())
-        return self._commit(version)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. Once their last reader is done, they can be expired."""
-        unused = set(self._folders_in("v[0-9]*")) - {_FIRST_VERSION, *self._current_folders()}
-        return [f"{self.folder}/{folder}" for folder in sorted(unused)]
+        self._tidy()
+        snapshot, version = self.log.latest(), self.log.next_version()
+        marked = conform(rows, self.schema).withColumn(_DELETED, F.lit(False))
+        if deleted is not None and snapshot.parts:
+            gone = conform(deleted, StructType([self.schema[name] for name in self.key]))
+            marked = marked.unionByName(gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
+            notes = {**(notes or {}), _LAST_DELETION: version}
+        part = self._write(marked.withColumn(_VERSION, F.lit(version).cast("long")), version, regroup)
+        self._commit(snapshot, snapshot.parts, part, notes)
+        return part.rows
+
+    def replace(self, rows: DataFrame, *, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the table's only rows."""
+        snapshot, version = self.log.latest(), self.log.next_version()
+        marks = {_DELETED: F.lit(False), _VERSION: F.lit(version).cast("long")}
+        self._commit(snapshot, (), self._write(conform(rows, self.schema).withColumns(marks), version), notes)
+
+    def compact(self) -> None:
+        """Rewrite the table as one base of large files without replaced rows. Readers see the same rows throughout."""
+        snapshot = self.log.latest()
+        if len(snapshot.parts) > 1:
+            merged = self._write(self.spark.sql(self._live_sql(snapshot.parts)), self.log.next_version())
+            self._commit(snapshot, (), merged)
+
+    def expire(self, retain: int) -> list[str]:
+        """Free what only versions before the last ``retain`` earlier ones need; see ``TableLog.expire``."""
+        before = self.log.stored_parts()
+        left = self.log.expire(retain)
+        if removed := set(before) - set(self.log.stored_parts()):
+            partitions = ", ".join(f"PARTITION (part = {number})" for number in removed)
+            self.spark.sql(f"ALTER TABLE {self._parts_name} DROP IF EXISTS {partitions}")
+        return left
+
+    def _tidy(self) -> None:
+        """Keep reads cheap. The base is only rewritten once upserts have brought a fixed share of its rows."""
+        snapshot = self.log.latest()
+        base, deltas = snapshot.parts[:1], snapshot.parts[1:]
+        if len(deltas) < MAX_DELTAS and _rows_in(deltas) <= BROADCAST_KEYS:
+            return
+        if _rows_in(deltas) > MAX_DELTA_SHARE * _rows_in(base):
+            self.compact()
+        elif len(deltas) >= MAX_DELTAS:
+            # A delta is left alone while it outweighs all later ones, so each row is merged only a few times.
+            settled = next(
+                at for at, part in enumerate(deltas) if part.rows <= _rows_in(deltas[at + 1 :]) or at == len(deltas) - 2
+            )
+            merged = self._write(self.spark.sql(self._newest_sql(deltas[settled:])), self.log.next_version())
+            self._commit(snapshot, base + deltas[:settled], merged)
+
+    def _write(self, rows: DataFrame, version: int, regroup: bool = True) -> Part:
+        if regroup and self.time_column:
+            by_month = rows.withColumn("month", F.trunc(self.time_column, "month")).hint("rebalance", "month")
+            rows = by_month.drop("month").sortWithinPartitions(self.time_column)
+        files.claim(self.spark, self.log.part_folder(version))
+        return Part(version, write_counted(rows, self.log.part_folder(version))[1])
+
+    def _commit(self, last: Snapshot, kept: Sequence[Part], new: Part, notes: Mapping[str, Any] | None = None) -> None:
+        all_notes = {_IDENTITY: uuid.uuid4().hex, **last.notes, **(notes or {})}
+        parts = (*kept, new) if new.rows else tuple(kept)
+        snapshot = Snapshot(new.number, parts, self._stored_schema.toDDL(), all_notes)
+        self.log.commit(snapshot)
+        self._show(snapshot)
+
+    def _show(self, snapshot: Snapshot) -> None:
+        """Point the table's name at a version."""
+        self._register(snapshot.parts)
+        columns = ", ".join(f"`{name}`" for name in self._stored_schema.names if name not in _BOOKKEEPING.names)
+        query = f"SELECT {columns} FROM ({self._live_sql(snapshot.parts)})"
+        publish_view(self.spark, self.name, query, f"{_SHOWS}{snapshot.version}")
+
+    def _register(self, parts: Sequence[Part]) -> None:
+        if parts:
+            partitions = " ".join(f"PARTITION (part = {part.number})" for part in parts)
+            self.spark.sql(f"ALTER TABLE {self._parts_name} ADD IF NOT EXISTS {partitions}")
 
     @property
-    def _sql_name(self) -> str:
-        return quote_name(self.name)
+    def _parts_name(self) -> str:
+        return quote_name(f"{self.name}_parts")
 
-    def _stored(self) -> DataFrame:
-        return self.spark.table(self._sql_name)
-
-    def _years(self) -> set[int]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect() if self.time_column else ()
-        return {_year_of(row.partition) for row in listed}
-
-    def _new_version(self) -> str:
-        return f"v{int(max(files.find(self.spark, self.folder, 'v[0-9]*'), default=_FIRST_VERSION)[1:]) + 1:08d}"
-
-    def _append(self, version: str, rows: DataFrame, regroup: bool) -> None:
-        writer = rows.write
-        if self.time_column:
-            rows = rows.withColumn(YEAR, F.year(self.time_column))
-            writer = (rows.hint("rebalance", YEAR) if regroup else rows).write.partitionBy(YEAR)
-        writer.mode("append").parquet(f"{self.folder}/{version}")
-
-    def _claim(self, version: str, years: Iterable[int]) -> None:
-        """Have the version take over these years, even those for which it has no rows."""
-        for year in years:
-            files.make_folder(self.spark, f"{self.folder}/{version}/{YEAR}={year}")
-
-    def _carry_over(self, version: str) -> None:
-        """Add to a version's new rows the stored rows that they don't replace, in the years that they touch.
-
-        Only keys are shuffled to find the replaced rows. While these are few enough to broadcast, the
-        other stored rows go from file to file without a shuffle.
-        """
-        stored, key = self._stored(), list(self.key)
-        incoming = read_parquet(self.spark, f"{self.folder}/{version}", self.schema).selectExpr(*key, "true AS hit")
-        census = Observation()
-        compared = (
-            stored.select(*key, YEAR)
-            .join(incoming, key, "left")
-            .observe(
-                census,
-                F.expr("count(hit) AS replaced"),
-                F.expr(f"collect_set(if(hit, {YEAR}, NULL)) AS losing"),
-                F.expr(f"collect_set(if(hit, NULL, {YEAR})) AS keeping"),
-            )
-        )
-        replaced = materialize(compared.where("hit").select(*key), "replaced")
-        found = observed(census, replaced=0, losing=[], keeping=[])
-        self._claim(version, found["losing"])
-        touched = {_year_of(folder) for folder in self._folders_in(version)}
-        if years := touched.intersection(found["keeping"]):
-            few = found["replaced"] <= BROADCAST_KEYS
-            kept = stored.where(F.col(YEAR).isin(*years))
-            self._append(version, kept.join(F.broadcast(replaced) if few else replaced, key, "left_anti"), not few)
-
-    def _commit(self, version: str) -> list[int]:
-        files.touch(self.spark, f"{self.folder}/{version}/{_COMPLETE}")
-        written = self._folders_in(version)
-        self._point_at(written)
-        return sorted(map(_year_of, written)) if self.time_column else []
-
-    def _folders_in(self, versions: str) -> list[str]:
-        return files.find(self.spark, self.folder, f"{versions}/{YEAR}=*" if self.time_column else versions)
-
-    def _current_folders(self) -> list[str]:
-        """The newest completely written folder of each year, or of the whole table."""
-        complete = {path.partition("/")[0] for path in files.find(self.spark, self.folder, f"v[0-9]*/{_COMPLETE}")}
-        newest = {}
-        for folder in self._folders_in("v[0-9]*") if complete else ():
-            version, _, year = folder.partition("/")
-            if version in complete:
-                newest[year] = folder
-        return list(newest.values())
-
-    def _point_at(self, folders: Sequence[str]) -> None:
-        alter = f"ALTER TABLE {self._sql_name}"
-        known = self._years() if folders else set()
-        added = []
-        for folder in folders:
-            location = _location(f"{self.folder}/{folder}")
-            if not self.time_column:
-                self.spark.sql(f"{alter} SET {location}")
-            elif _year_of(folder) in known:
-                self.spark.sql(f"{alter} PARTITION ({YEAR} = {_year_of(folder)}) SET {location}")
-            else:
-                added.append(f"PARTITION ({YEAR} = {_year_of(folder)}) {location}")
-        if added:
-            self.spark.sql(f"{alter} ADD {' '.join(added)}")
-
-
-def _year_of(partition: str) -> int:
-    return int(partition.rpartition("=")[2])
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.spark.table(self._parts_name).drop("part").schema
+
+    def _rows_sql(self, parts: Sequence[Part]) -> str:
+        chosen = f"part IN ({', '.join(str(part.number) for part in parts)})" if parts else "false"
+        return f"SELECT * EXCEPT (part) FROM {self._parts_name} WHERE {chosen}"
+
+    def _newest_sql(self, parts: Sequence[Part]) -> str:
+        """The newest row of each key in some parts, even if it marks a deletion."""
+        if len(parts) < 2:
+            return self._rows_sql(parts)
+        turn = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {_VERSION} DESC) AS turn"
+        return f"SELECT * EXCEPT (turn) FROM (SELECT *, {turn} FROM ({self._rows_sql(parts)})) WHERE turn = 1"
+
+    def _live_sql(self, parts: Sequence[Part]) -> str:
+        """The table's rows. While the deltas' keys are few enough to broadcast, the base isn't shuffled."""
+        base, deltas = parts[:1], parts[1:]
+        if not deltas:
+            return self._rows_sql(base)
+        hint = "/*+ BROADCAST(newer) */" if _rows_in(deltas) <= BROADCAST_KEYS else ""
+        same_key = " AND ".join(f"base.{name} = newer.{name}" for name in self.key)
+        return f"""
+            SELECT {hint} base.* FROM ({self._rows_sql(base)}) AS base
+            LEFT ANTI JOIN ({self._rows_sql(deltas)}) AS newer ON {same_key}
+            UNION ALL SELECT * FROM ({self._newest_sql(deltas)}) WHERE NOT {_DELETED}"""
+
+
+def is_keyed_table(spark: SparkSession, name: str) -> bool:
+    """Whether a name in the catalog is that of a ``KeyedTable``."""
+    return (view_source(spark, name) or "").startswith(_SHOWS)
+
+
+def _rows_in(parts: Sequence[Part]) -> int:
+    return sum(part.rows for part in parts)

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import STRONG_FROM
 from tremorlake.functions.sphere import great_circle_km, on_globe
 from tremorlake.functions.times import HOUR, MINUTE, epoch_micros
+from tremorlake.operators import bursts
 from tremorlake.operators.cleaning import valid_reports, with_id
 from tremorlake.operators.country_stats import classify
 from tremorlake.operators.grid import Grid
+from tremorlake.operators.joins import measure
 from tremorlake.operators.nearest import PlaceIndex
-from tremorlake.schemas import DOUBLE, INT, LONG, NATURAL_KEY, TEXT, TIME, schema_of
+from tremorlake.schemas import DOUBLE, LONG, NATURAL_KEY, TEXT, TIME, schema_of
 from tremorlake.sources.parquet import read_parquet
+from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import KeyedTable
 from tremorlake.streaming.batch_folders import BatchFolders
-from tremorlake.streaming.runner import StreamJob
+from tremorlake.streaming.runner import StreamJob, each_batch
 
 ALERTS = schema_of(
     id=TEXT,
@@ -37,7 +40,6 @@ ALERTS = schema_of(
     report_id=LONG,
 )
 WINDOWS = schema_of(window_start=TIME, mag_class=TEXT, event_count=LONG, max_magnitude=DOUBLE)
-BURSTS = schema_of(cell_row=INT, cell_col=INT, first_time=TIME, last_time=TIME, event_count=LONG, max_magnitude=DOUBLE)
 
 
 def first_sightings(valid: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def strong_event_alerts(reports: DataFrame, places: DataFrame, alerts_path: str)
     def alert(batch: DataFrame, batch_id: int) -> None:
         alerts.append(index.join_nearest(batch, details).withColumnRenamed("date_time", "event_time"), batch_id)
 
-    return StreamJob(reports.sparkSession, strong.writeStream.foreachBatch(alert), alerts.read)
+    return StreamJob(reports.sparkSession, each_batch(strong, alert), alerts.read)
 
 
 def sliding_activity(
@@ -88,33 +90,30 @@ def sliding_activity(
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed)
 
-    return StreamJob(reports.sparkSession, counts.writeStream.outputMode("update").foreachBatch(store), table.read)
+    return StreamJob(reports.sparkSession, each_batch(counts, store, table).outputMode("update"), table.read)
 
 
-def swarm_sessions(reports: DataFrame, table_name: str, *, pause: str = "6 hours", min_events: int = 3) -> StreamJob:
-    """Keep the bursts of events that follow each other within ``pause`` in one one-degree cell.
+def swarm_sessions(reports: DataFrame, table_name: str, *, pause: int = 6 * HOUR, min_events: int = 3) -> StreamJob:
+    """Keep the bursts of events that follow each other within ``pause`` microseconds in one one-degree cell.
 
-    A late event may join two bursts, so no burst is ever final and Spark emits them all after each batch.
-    Their number is bounded by cells and calendar, and each task merges its own before the shuffle.
+    A late event may join two bursts, so none is ever final, and the table holds the small ones too. A batch
+    merges its events with the stored bursts of their cells, and writes only the bursts that change.
     """
-    table = KeyedTable(reports.sparkSession, table_name, BURSTS, ("cell_row", "cell_col", "first_time")).create()
-    bursts = (
-        first_sightings(valid_reports(reports.where(on_globe())))
-        .withColumns({"cell_row": F.floor("latitude"), "cell_col": F.floor("longitude")})
-        .groupBy("cell_row", "cell_col", F.session_window("date_time", pause))
-        .agg(
-            F.min("date_time").alias("first_time"),
-            F.max("date_time").alias("last_time"),
-            F.count("*").alias("event_count"),
-            F.max("magnitude").alias("max_magnitude"),
-        )
-        .where(F.col("event_count") >= min_events)
-    )
-
-    def store(current: DataFrame, _batch_id: int) -> None:
-        table.replace(current)
-
-    return StreamJob(reports.sparkSession, bursts.writeStream.outputMode("complete").foreachBatch(store), table.read)
+    table = KeyedTable(reports.sparkSession, table_name, bursts.BURSTS, (*bursts.CELL, "first_time")).create()
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        # A repeated batch must be read too, as that is what brings the de-duplication's state up to date.
+        new = materialize(bursts.fragments(events, pause), "fragments")
+        if batch_id == 0:
+            table.replace(bursts.fold_in(new.limit(0), new, pause), notes={"batch": batch_id})
+        elif batch_id > table.notes["batch"]:
+            cells = measure(new.select(*bursts.CELL).distinct())
+            changed = materialize(bursts.fold_in(cells.join_to(table.read(), bursts.CELL, "left_semi"), new, pause))
+            absorbed = changed.select(*bursts.CELL, F.explode("absorbed").alias("first_time"))
+            table.upsert(changed, deleted=absorbed, notes={"batch": batch_id})
+
+    writer = each_batch(first_sightings(valid_reports(reports.where(on_globe()))), store, table)
+    return StreamJob(reports.sparkSession, writer, lambda: table.read().where(F.col("event_count") >= min_events))
 
 
 def aftershock_pairs(

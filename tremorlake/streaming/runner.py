@@ -12,10 +12,15 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from tremorlake.schemas import REPORTS
 from tremorlake.sources import files
 from tremorlake.sources.csv_files import locate_lines
+from tremorlake.sources.scratch import scratch_scope
+from tremorlake.sources.tables import KeyedTable
 
 # A backlog is worked off in micro-batches of about this size, unless a number of files is given.
 BYTES_PER_BATCH = 256 * 2**30
 
+# So many earlier versions of its tables does a stream keep for readers that are still at work.
+RETAINED_VERSIONS = 20
+
 # Used unless the session says otherwise. Reports come up to twenty years late and must still count exactly
 # once, so no watermark can expire state; RocksDB keeps it on disk instead of in the executors' heaps.
 STREAM_DEFAULTS = {
@@ -48,6 +53,18 @@ def csv_stream(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return locate_lines(_reader(spark, folder, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
+def each_batch(stream: DataFrame, load: Callable[[DataFrame, int], None], *tables: KeyedTable) -> DataStreamWriter:
+    """``foreachBatch`` that frees each batch's scratch files and its tables' old versions, so it can run for ever."""
+
+    def load_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            load(batch, batch_id)
+        for table in tables if batch_id % RETAINED_VERSIONS == RETAINED_VERSIONS - 1 else ():
+            table.expire(RETAINED_VERSIONS)
+
+    return stream.writeStream.foreachBatch(load_and_tidy)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

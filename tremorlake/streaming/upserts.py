@@ -6,31 +6,49 @@ and the outcome doesn't depend on how the stream is cut or ordered. Invalid repo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
 from tremorlake.operators import cleaning
 from tremorlake.operators.country_stats import summarize_tallies, tally_magnitudes
 from tremorlake.operators.geocoding import Geocoder
+from tremorlake.operators.joins import BROADCAST_KEYS, measure
 from tremorlake.operators.keyed import first_per_key, not_outranked
 from tremorlake.plans.layers import stats_table
-from tremorlake.schemas import DOUBLE, INT, LONG, NATURAL_KEY, TEXT, TIME, schema_of
-from tremorlake.sources.tables import YEAR, KeyedTable
-from tremorlake.streaming.runner import StreamJob
+from tremorlake.schemas import DOUBLE, LONG, NATURAL_KEY, TEXT, TIME, schema_of
+from tremorlake.sources.scratch import materialize
+from tremorlake.sources.tables import KeyedTable
+from tremorlake.streaming.runner import StreamJob, each_batch
 
 _REPORT = schema_of(ingest_timestamp=TIME, report_id=LONG)
 _COUNTED = schema_of(**{name: schemas.SILVER[name].dataType for name in (*NATURAL_KEY, "country", "tsunami")})
-_TALLIES = schema_of(event_year=INT, country=TEXT, magnitude=DOUBLE, events=LONG, tsunamis=LONG)
+_TALLIES = schema_of(country=TEXT, magnitude=DOUBLE, events=LONG, tsunamis=LONG)
 
 
-def _upsert_reports(table: KeyedTable, reports: DataFrame, geocoder: Geocoder) -> Sequence[int]:
-    """Keep for each key the first report of the latest delivery; return the years that were touched."""
+class Contest(NamedTuple):
+    """The rows of a batch that are to be stored, and the stored rows that they replace."""
+
+    winners: DataFrame
+    replaced: DataFrame
+
+
+def contest(table: KeyedTable, rows: DataFrame, rank: Column) -> Contest:
+    """Set a batch with one row per key against the stored rows of these keys. The table isn't shuffled for it."""
+    if not table.log.latest().parts:
+        return Contest(rows, table.read())
+    rows = materialize(rows, "batch")
+    rivals = table.lookup(measure(rows.select(*table.key), BROADCAST_KEYS))
+    beaten = rivals.join(rows.select(*table.key, rank.alias("challenge")), list(table.key))
+    return Contest(not_outranked(rows, rivals, table.key, rank), beaten.where(rank <= F.col("challenge")))
+
+
+def _contest_reports(table: KeyedTable, reports: DataFrame) -> Contest:
+    """For each key, the first report of the latest delivery wins."""
     best = first_per_key(reports, table.key, [F.desc("ingest_timestamp"), "report_id"])
-    rank = F.struct("ingest_timestamp", F.bitwise_not("report_id"))
-    return table.upsert(geocoder.backfill(not_outranked(best, table.read(), table.key, rank)))
+    return contest(table, best, F.struct("ingest_timestamp", F.bitwise_not("report_id").alias("earliness")))
 
 
 def upsert_silver(reports: DataFrame, table_name: str, geocoder: Geocoder) -> StreamJob:
@@ -45,27 +63,34 @@ def upsert_silver(reports: DataFrame, table_name: str, geocoder: Geocoder) -> St
     )
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        _upsert_reports(table, batch, geocoder)
+        table.upsert(geocoder.backfill(_contest_reports(table, batch).winners))
 
-    return StreamJob(spark, cleaned.writeStream.foreachBatch(upsert), lambda: table.read().drop(*_REPORT.names))
+    return StreamJob(spark, each_batch(cleaned, upsert, table), lambda: table.read().drop(*_REPORT.names))
 
 
 def maintain_country_stats(reports: DataFrame, table_name: str, geocoder: Geocoder) -> StreamJob:
     """Keep the statistics right when events are added, amended or moved to another country.
 
-    Beside the table lie two more: the few columns of each event that count, and tallies by year. A batch
-    tallies only the years that it touches again.
+    Beside the table lie two more: the few columns of each event that count, and their tallies. A batch adds
+    its events to the tallies and takes those off that they replace. Only after a stop between these two tables
+    are all events counted again.
     """
     spark = reports.sparkSession
     stats = stats_table(spark, table_name)
     events = KeyedTable(spark, f"{table_name}_events", schema_of(_COUNTED, _REPORT), NATURAL_KEY, "date_time").create()
-    tallies = KeyedTable(spark, f"{table_name}_tallies", _TALLIES, (YEAR, "country", "magnitude")).create()
+    tallies = KeyedTable(spark, f"{table_name}_tallies", _TALLIES, ("country", "magnitude")).create()
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        if years := _upsert_reports(events, batch, geocoder):
-            recounted = tally_magnitudes(events.read(years), F.year("date_time").alias(YEAR))
-            tallies.replace(tallies.read().where(~F.col(YEAR).isin(*years)).unionByName(recounted))
-            stats.replace(summarize_tallies(tallies.read()))
+        if tallies.behind(events) is not None:
+            tallies.replace(tally_magnitudes(events.read()), notes=events.position)
+        before = events.log.latest().version
+        winners, replaced = _contest_reports(events, batch)
+        events.upsert(geocoder.backfill(winners))
+        taken_off = tally_magnitudes(replaced).selectExpr(*tallies.key, "-events", "-tsunamis")
+        changes = tallies.read().union(tally_magnitudes(events.written_since(before))).union(taken_off)
+        summed = changes.groupBy(*tallies.key).agg(F.sum("events").alias("events"), F.sum("tsunamis").alias("tsunamis"))
+        tallies.replace(summed.where("events > 0"), notes=events.position)
+        stats.replace(summarize_tallies(tallies.read()))
 
     counted = cleaning.valid_reports(reports).select(*events.schema.names, "continent")
-    return StreamJob(spark, counted.writeStream.foreachBatch(update), stats.read)
+    return StreamJob(spark, each_batch(counted, update, events, tallies, stats), stats.read)
