@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("quake_reports", "quake_csv_lines", "quake_catalog", "places", "countries", "place_updates")
+TABLES = ("quake_reports", "quake_csv_lines", "quake_catalog", "quake_bulletin", "places", "countries", "place_updates")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

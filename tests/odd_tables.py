@@ -73,6 +73,10 @@ def write_odd_tables(source: Path, target: Path) -> None:
     def events(given):
         return [row | {"id": f"odd {number}"} for number, row in enumerate(_variants(given, ODD_VALUES, EVENT_VALUES))]
 
+    def solutions(given):
+        variants = _variants(given, ODD_VALUES, EVENT_VALUES)
+        return [row | {"solution_id": -number} for number, row in enumerate(variants, 1)]
+
     def lines(_given):
         return [
             {"file_id": file_id, "line_no": 3 * line_no, "line_text": line}
@@ -86,6 +90,7 @@ def write_odd_tables(source: Path, target: Path) -> None:
 
     extend("quake_reports", reports)
     extend("quake_catalog", events)
+    extend("quake_bulletin", solutions)
     extend("quake_csv_lines", lines)
     extend("places", places)
     extend("countries", lambda _given: [{"cc": "", "country_name": "", "continent_code": "??"}])

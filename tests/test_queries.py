@@ -6,7 +6,8 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.odd_tables import write_odd_tables
-from tremorlake.queries import loads, steps, streams
+from tests.samples import rows
+from tremorlake.queries import loads, steps, streams, upkeep
 from tremorlake.queries.registry import all_queries
 
 QUERIES = all_queries()
@@ -24,9 +25,39 @@ def data_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+# The table that a query must store, and which of the rows that it returns lie in that table.
+STORED = {
+    "decluster_catalog": ("independent_events", "independent"),
+    "merge_duplicate_events": ("preferred_events", "id = preferred_id"),
+    "silver_change_feed": ("change_feed", "true"),
+    "event_version_history": ("event_versions", "true"),
+    "upsert_silver": ("silver_data", "true"),
+}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_a_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_a_query_matches_its_sql_and_stores_its_table(spark, data_dir, name):
+    earlier = rows(spark.sql("SHOW SCHEMAS"))
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+    if name in STORED:
+        table, condition = STORED[name]
+        tables = (f"{namespace}.{table}" for (namespace,) in set(rows(spark.sql("SHOW SCHEMAS"))) - set(earlier))
+        [stored] = filter(spark.catalog.tableExists, tables)
+        assert rows(spark.table(stored), "id") == rows(result.where(condition), "id")
+
+
+@pytest.mark.parametrize(
+    ("name", "statement", "free_column", "condition"),
+    [
+        ("scheduled_run_report", upkeep.FILE_OUTCOMES_SQL, "message", "(message IS NULL) = (status = 'loaded')"),
+        ("table_compaction", upkeep.COMPACTED_YEARS_SQL, "stored_before", "stored_before >= row_count"),
+    ],
+    ids=["run report", "compaction"],
+)
+def test_a_query_matches_its_sql_but_for_one_free_column(spark, data_dir, name, statement, free_column, condition):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result.where(condition).drop(free_column), statement, data_dir)
 
 
 def test_bronze_matches_its_sql_and_has_one_load_time(spark, data_dir):
@@ -69,4 +100,5 @@ def test_odd_rows_leave_no_gap_in_an_estimate(spark, data_dir, name):
 
 
 def test_every_query_is_checked():
-    assert set(QUERIES) == {*STATEMENTS, *ESTIMATES, "bronze_ingest", "ingest_stamp", "stream_strong_event_alerts"}
+    in_part = {"bronze_ingest", "ingest_stamp", "stream_strong_event_alerts", "scheduled_run_report", "table_compaction"}
+    assert set(QUERIES) == {*STATEMENTS, *ESTIMATES, *in_part}

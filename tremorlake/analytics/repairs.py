@@ -2,47 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.analytics.feed import country_spellings
-from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
+from tremorlake.analytics.places import match_location_text
+from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE, event_id
 from tremorlake.operators.country_stats import summarize_tallies, tally_magnitudes
-from tremorlake.operators.geocoding import Geocoder
+from tremorlake.operators.joins import BROADCAST_KEYS, measure
 
+# A location names a place only up to about this far away, and a sea region beyond.
+NAMED_PLACE_KM = 700.0
 
-def suggest_repairs(events: DataFrame, geocoder: Geocoder, *, near_degrees: float = 2.0) -> DataFrame:
-    """The events with a recognisable slip: their ``faults``, and magnitude and position with these undone.
+
+def _as_written(name: str) -> str:
+    """A number as the decimal that it is spelled as. Arithmetic on the double would leave noise in its id."""
+    return f"try_cast({name} AS decimal(21,18))"
+
+
+def _counted_to_360(name: str) -> Column:
+    return (F.col(name) > 180) & (F.col(name) <= 360)
+
+
+def _unwrapped(name: str) -> Column:
+    return F.when(_counted_to_360(name), F.expr(f"double({_as_written(name)} - 360)")).otherwise(F.col(name))
+
+
+def _swapped_in_range(events: DataFrame, places: DataFrame) -> DataFrame:
+    """The ids whose location names a place that is far from their position, but near the mirrored one."""
+    both = "stack(2, false, latitude, longitude, true, longitude, latitude) AS (mirrored, latitude, longitude)"
+    doubtful = events.where("abs(latitude) <= 90 AND abs(longitude) <= 90").selectExpr("id", "location", both)
+    matched = match_location_text(doubtful.withColumn("id", F.struct("id", "mirrored")), places)
+    telling = matched.where((F.col("distance_km") <= NAMED_PLACE_KM) == F.col("id.mirrored"))
+    return telling.groupBy(F.col("id.id").alias("id")).count().where("count = 2").selectExpr("id", "true AS misplaced")
+
+
+def apply_repairs(events: DataFrame, places: DataFrame) -> DataFrame:
+    """Every event with its ``faults``, if any, and with magnitude and position as they are without these.
 
     The slips are a decimal point one place too far right, a longitude counted up to 360, and swapped
-    coordinates. A swap that stays in range shows in that the stored country is not the one at the stored
-    position, but has the nearest place, within ``near_degrees``, at the swapped one.
+    coordinates; one event may have all three. A swap that stays in range shows in the place that the event's
+    location names. Placeholders such as -9999 are left as they are.
     """
-    magnitude, lat, lon, country = map(F.col, ("magnitude", "given_lat", "given_lon", "country"))
-    given = events.select("id", "magnitude", "country", "latitude", "longitude")
-    mirrored = geocoder.with_label(given, country.isNotNull()).select(
-        "id",
-        magnitude,
-        country,
-        (country.isNotNull() & ~country.eqNullSafe(F.col("label.country"))).alias("misplaced"),
-        F.col("latitude").alias("given_lat"),
-        F.col("longitude").alias("given_lon"),
-    )
-    retried = geocoder.index.join_nearest(
-        mirrored.withColumns({"latitude": lon, "longitude": lat}), geocoder.labels, F.col("misplaced")
-    )
-    fits_swapped = country.eqNullSafe(F.col("label.country")) & (F.col("distance") <= near_degrees)
-    swapped = (F.abs(lon) <= 90) & (F.abs(lat) <= 180) & ((F.abs(lat) > 90) | fits_swapped)
-    wrapped = (lon > 180) & (lon <= 360)
+    # A latitude that is counted up to 360 can only be a swapped longitude.
+    latitude = F.when(F.abs(_unwrapped("longitude")) <= 90, _unwrapped("latitude")).otherwise(F.col("latitude"))
+    wrapped = _counted_to_360("longitude") | (latitude != F.col("latitude"))
+    marks = {"beyond_pole": F.abs("latitude") > 90, "wrapped": wrapped}
+    unwrapped = events.withColumns({"latitude": latitude, "longitude": _unwrapped("longitude"), **marks})
+    judged = measure(_swapped_in_range(unwrapped, places), BROADCAST_KEYS).join_to(unwrapped, ["id"], "left")
+
+    magnitude, lat, lon = map(F.col, ("magnitude", "latitude", "longitude"))
+    swapped = (F.abs(lon) <= 90) & (F.abs(lat) <= 180) & (F.col("beyond_pole") | F.col("misplaced"))
     slipped = (magnitude > MAX_PLAUSIBLE_MAGNITUDE) & (magnitude <= 10 * MAX_PLAUSIBLE_MAGNITUDE)
-    faults = {"slipped_decimal": slipped, "swapped_coordinates": swapped, "longitude_past_180": wrapped}
-    return retried.select(
-        "id",
-        F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items())).alias("faults"),
-        F.when(slipped, magnitude / 10).otherwise(magnitude).alias("magnitude"),
-        F.when(swapped, lon).otherwise(lat).alias("latitude"),
-        F.when(swapped, lat).when(wrapped, lon - 360).otherwise(lon).alias("longitude"),
-    ).where(F.col("faults") != "")
+    faults = {"slipped_decimal": slipped, "swapped_coordinates": swapped, "longitude_past_180": F.col("wrapped")}
+    repaired = {
+        "faults": F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items())),
+        "magnitude": F.when(slipped, F.expr(f"double({_as_written('magnitude')} * 0.1)")).otherwise(magnitude),
+        "latitude": F.when(swapped, lon).otherwise(lat),
+        "longitude": F.when(swapped, lat).otherwise(lon),
+    }
+    return judged.withColumns(repaired).select(*events.columns, "faults")
+
+
+def suggest_repairs(events: DataFrame, places: DataFrame) -> DataFrame:
+    """The events that ``apply_repairs`` changes, with the right values and the ``new_id`` that these give."""
+    faulty = apply_repairs(events, places).where(F.col("faults") != "")
+    return faulty.select("id", "faults", "magnitude", "latitude", "longitude", event_id().alias("new_id"))
 
 
 def stats_by_canonical_name(events: DataFrame, countries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.analytics.duplicates import partner_magnitudes
@@ -32,14 +32,14 @@ def fit_b_values(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_plain_scale(events: DataFrame) -> DataFrame:
-    plausible = events.where(F.col("magnitude") <= MAX_PLAUSIBLE_MAGNITUDE)
-    return plausible.withColumn("mag_type", F.trim(F.lower("mag_type")))
+def _plain_scale() -> Column:
+    return F.trim(F.lower("mag_type"))
 
 
 def fit_scale_conversions(events: DataFrame, target: str = "mww", *, crowd: int = CROWD) -> DataFrame:
     """A least-squares line from each magnitude scale to the ``target`` one, from quakes measured on both."""
-    measured, on_target = _with_plain_scale(events), F.col("mag_type") == target
+    measured = events.where(F.col("magnitude") <= MAX_PLAUSIBLE_MAGNITUDE).withColumn("mag_type", _plain_scale())
+    on_target = F.col("mag_type") == target
     sums = partner_magnitudes(
         measured.where(~on_target), measured.where(on_target), ["mag_type", "magnitude"], crowd=crowd
     )
@@ -57,9 +57,37 @@ def fit_scale_conversions(events: DataFrame, target: str = "mww", *, crowd: int
 
 
 def convert_magnitudes(events: DataFrame, target: str = "mww") -> DataFrame:
-    """Each plausible event's magnitude on the ``target`` scale; null where no line could be fitted for its own."""
+    """Every event's ``uniform_magnitude`` on the ``target`` scale, and the ``method`` that gave it or why none did.
+
+    A scale is converted by its fitted_line, or by the mean_offset of its pairs if these are too few for a line.
+    A scale that shares no quake with the target is fitted against the converted magnitudes of the others
+    instead; its method then starts with indirect_. The value is null for an implausible magnitude, an event
+    with no_scale, and a scale with no_pairs at all.
+    """
     scale, magnitude = F.col("mag_type"), F.col("magnitude")
-    lines = measure(fit_scale_conversions(events, target))
-    on_line = F.col("mean_y") + F.col("slope") * (magnitude - F.col("mean_x"))
-    uniform = F.when(scale == target, magnitude).otherwise(on_line).alias("uniform_magnitude")
-    return lines.join_to(_with_plain_scale(events), ["mag_type"], "left").select("id", scale, magnitude, uniform)
+    plausible = magnitude <= MAX_PLAUSIBLE_MAGNITUDE
+
+    def converted(rows: DataFrame, measured: DataFrame, prefix: str) -> DataFrame:
+        due = F.col("uniform_magnitude").isNull() & plausible & F.col("pair_count").isNotNull()
+        on_line = F.col("mean_y") + F.coalesce("slope", F.lit(1.0)) * (magnitude - F.col("mean_x"))
+        method = F.when(F.col("slope").isNull(), f"{prefix}mean_offset").otherwise(f"{prefix}fitted_line")
+        found = {"uniform_magnitude": on_line, "method": method}
+        lined = measure(fit_scale_conversions(measured, target)).join_to(rows, ["mag_type"], "left")
+        filled = {name: F.when(due, value).otherwise(F.col(name)) for name, value in found.items()}
+        return lined.withColumns(filled).select(*rows.columns)
+
+    start = {
+        "uniform_magnitude": F.when(plausible & (scale == target), magnitude),
+        "method": (
+            F.when(~plausible, "implausible")
+            .when(scale.isNull(), "no_scale")
+            .when(scale == target, "as_reported")
+            .otherwise("no_pairs")
+        ),
+    }
+    direct = converted(events.withColumn("mag_type", _plain_scale()).withColumns(start), events, "")
+    as_target = {
+        "mag_type": F.when(F.col("uniform_magnitude").isNull(), scale).otherwise(target),
+        "magnitude": F.coalesce("uniform_magnitude", magnitude),
+    }
+    return converted(direct, direct.withColumns(as_target), "indirect_").select("id", scale, magnitude, *start)

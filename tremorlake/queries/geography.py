@@ -154,10 +154,10 @@ ACTIVE_ZONES_SQL = f"""
     links AS (
         SELECT a.id AS a, b.id AS b FROM nodes a, nodes b
         WHERE abs(a.cell_row - b.cell_row) <= 1 AND abs(a.cell_col - b.cell_col) IN (0, 1, 359)),
-    {sql.REACHED}
-    SELECT own.cell_row, own.cell_col, own.event_count, min(other.id) AS zone_id, count(*) AS zone_cells,
-        sum(other.event_count)::BIGINT AS zone_events
-    FROM reached JOIN nodes own ON own.id = a JOIN nodes other ON other.id = b GROUP BY ALL"""
+    {sql.COMPONENTS}
+    SELECT cell_row, cell_col, event_count, component AS zone_id, count(*) OVER own AS zone_cells,
+        (sum(event_count) OVER own)::BIGINT AS zone_events
+    FROM components JOIN nodes USING (id) WINDOW own AS (PARTITION BY component)"""
 
 
 def stratified_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:

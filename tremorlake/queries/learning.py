@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.models import alerts, features, forecast, intensity, magnitudes, suspects, tsunami, zones
+from tremorlake.queries import sql_parts as sql
 from tremorlake.queries.relations import CROSS_NETWORK_DUPLICATES_SQL
 from tremorlake.sources.datasets import Dataset
 from tremorlake.sources.scratch import scratch_path
@@ -71,11 +72,28 @@ def uniform_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     return magnitudes.convert_magnitudes(Dataset(spark, data_dir).catalog)
 
 
+def _converted(events: str, measured: str, prefix: str) -> str:
+    return f"""MATERIALIZED (
+        SELECT e.* REPLACE (
+            coalesce(uniform_magnitude, mean_y + coalesce(slope, 1) * (magnitude - mean_x)) AS uniform_magnitude,
+            if(pair_count IS NULL, method, '{prefix}' || if(slope IS NULL, 'mean_offset', 'fitted_line')) AS method)
+        FROM {events} e LEFT JOIN ({sql.over(MAGNITUDE_SCALE_CONVERSION_SQL, measured)}) l
+            ON l.mag_type = e.mag_type AND method = 'no_pairs')"""
+
+
 UNIFORM_MAGNITUDES_SQL = f"""
-    SELECT id, mag_type, magnitude,
-        if(mag_type = 'mww', magnitude, mean_y + slope * (magnitude - mean_x)) AS uniform_magnitude
-    FROM (SELECT id, trim(lower(mag_type), ' ') AS mag_type, magnitude FROM quake_catalog WHERE magnitude <= 10)
-    LEFT JOIN ({MAGNITUDE_SCALE_CONVERSION_SQL}) USING (mag_type)"""
+    WITH given AS (
+        SELECT *, CASE WHEN magnitude > 10 THEN 'implausible' WHEN mag_type IS NULL THEN 'no_scale'
+                WHEN mag_type = 'mww' THEN 'as_reported' ELSE 'no_pairs' END AS method,
+            if(method = 'as_reported', magnitude, NULL) AS uniform_magnitude
+        FROM (SELECT * REPLACE (trim(lower(mag_type), ' ') AS mag_type) FROM quake_catalog)),
+    direct AS {_converted("given", "given", "")},
+    relabelled AS (
+        SELECT * REPLACE (
+            if(uniform_magnitude IS NULL, mag_type, 'mww') AS mag_type,
+            coalesce(uniform_magnitude, magnitude) AS magnitude) FROM direct),
+    indirect AS {_converted("direct", "relabelled", "indirect_")}
+    SELECT id, mag_type, magnitude, uniform_magnitude, method FROM indirect"""
 
 
 def suspect_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.analytics import catalog_checks, csv_checks, feed, repairs
 from tremorlake.plans import bronze, distinct_events, maintenance
+from tremorlake.plans.curation import joint_catalog
 from tremorlake.queries import sql_parts as sql
 from tremorlake.queries.workspace import fresh_namespace, geocoder_of
 from tremorlake.schemas import NATURAL_KEY, NUMERIC_COLUMNS, SOURCE_COLUMNS
@@ -216,30 +217,33 @@ CATALOG_RULE_CHECKS_SQL = f"WITH {sql.CATALOG} " + " UNION ALL ".join(
 def catalog_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the right values for events with a slipped decimal point, swapped or wrapped coordinates."""
     data = Dataset(spark, data_dir)
-    return repairs.suggest_repairs(data.catalog, geocoder_of(data).stored())
+    return repairs.suggest_repairs(joint_catalog(data.catalog, data.bulletin), data.places)
 
 
-_SWAPPED = "(SELECT longitude AS latitude, quake_catalog.latitude AS longitude FROM quake_catalog)"
+_UNWRAPPED = "if({0} > 180 AND {0} <= 360, (try_cast({0}::VARCHAR AS DECIMAL(21, 18)) - 360)::VARCHAR::DOUBLE, {0})"
 CATALOG_REPAIRS_SQL = f"""
-    WITH names AS (
-        SELECT cc, country_name FROM countries WHERE continent_code IS NOT NULL AND cc <> 'TL'
-        UNION ALL VALUES ('TL', 'Timor Leste')),
+    WITH unwrapped AS (
+        SELECT *, {_UNWRAPPED.format("longitude")} AS east,
+            if(abs(east) <= 90, {_UNWRAPPED.format("latitude")}, latitude) AS north
+        FROM {sql.JOINT_CATALOG}),
+    misplaced AS (
+        SELECT id FROM (
+            SELECT id, location, unnest([false, true]) AS mirrored, unnest([north, east]) AS latitude,
+                unnest([east, north]) AS longitude
+            FROM unwrapped WHERE contains(location, ',')) e
+        JOIN places p ON trim(lower(name), ' ') = trim(lower(split_part(location, ',', 1)), ' ')
+        WHERE {sql.km("e", "p", "lat", "lon")} <= 700 GROUP BY id HAVING bool_and(mirrored)),
     judged AS (
-        SELECT e.*, e.magnitude > 10 AND e.magnitude <= 100 AS slipped,
-            e.longitude > 180 AND e.longitude <= 360 AS wrapped,
-            abs(e.longitude) <= 90 AND abs(e.latitude) <= 180 AND (abs(e.latitude) > 90
-                OR country IS DISTINCT FROM a.country_name AND country = b.country_name AND b.distance_deg <= 2)
-                AS swapped
-        FROM quake_catalog e
-        LEFT JOIN (FROM {sql.nearest("quake_catalog")} JOIN names USING (cc)) a
-            ON a.latitude = e.latitude AND a.longitude = e.longitude
-        LEFT JOIN (FROM {sql.nearest(_SWAPPED)} JOIN names USING (cc)) b
-            ON b.latitude = e.longitude AND b.longitude = e.latitude)
-    SELECT id, concat_ws(',', if(slipped, 'slipped_decimal', NULL), if(swapped, 'swapped_coordinates', NULL),
-            if(wrapped, 'longitude_past_180', NULL)) AS faults,
-        if(slipped, j.magnitude / 10, j.magnitude) AS magnitude, if(swapped, j.longitude, j.latitude) AS latitude,
-        CASE WHEN swapped THEN j.latitude WHEN wrapped THEN j.longitude - 360 ELSE j.longitude END AS longitude
-    FROM judged j WHERE faults <> ''"""
+        SELECT *, magnitude > 10 AND magnitude <= 100 AS slipped, east <> longitude OR north <> latitude AS wrapped,
+            abs(east) <= 90 AND abs(north) <= 180 AND (abs(latitude) > 90 OR id IN (FROM misplaced)) AS swapped
+        FROM unwrapped)
+    SELECT * EXCLUDE (date_time), {sql.event_id("date_time")} AS new_id FROM (
+        SELECT id, date_time,
+            concat_ws(',', if(slipped, 'slipped_decimal', NULL), if(swapped, 'swapped_coordinates', NULL),
+                if(wrapped, 'longitude_past_180', NULL)) AS faults,
+            if(slipped, try_cast(j.magnitude || 'e-1' AS DOUBLE), j.magnitude) AS magnitude,
+            if(swapped, east, north) AS latitude, if(swapped, north, east) AS longitude
+        FROM judged j WHERE faults <> '')"""
 
 
 def canonical_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:

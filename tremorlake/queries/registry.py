@@ -7,7 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.queries import geography, learning, loads, quality, relations, statistics, steps, storage, streams
+from tremorlake.queries import (
+    geography,
+    learning,
+    loads,
+    quality,
+    relations,
+    statistics,
+    steps,
+    storage,
+    streams,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +27,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in (loads, quality, geography, statistics, relations, streams, learning, storage, steps)
+        for module in (loads, upkeep, quality, geography, statistics, relations, streams, learning, storage, steps)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -56,9 +56,10 @@ MERGE_DUPLICATE_EVENTS_SQL = f"""
     links AS MATERIALIZED (
         SELECT a.id AS a, b.id AS b FROM quake_catalog a JOIN quake_catalog b USING (date_time, latitude, longitude)
         UNION ALL SELECT id_a, id_b FROM pairs UNION ALL SELECT id_b, id_a FROM pairs),
-    {sql.REACHED}
-    SELECT a AS id, first(b ORDER BY nst DESC NULLS LAST, b) AS preferred_id, count(*) AS group_size
-    FROM reached JOIN nodes ON nodes.id = b GROUP BY a"""
+    {sql.COMPONENTS}
+    SELECT id, first_value(id) OVER (PARTITION BY component ORDER BY nst DESC NULLS LAST, id) AS preferred_id,
+        count(*) OVER (PARTITION BY component) AS group_size
+    FROM components JOIN nodes USING (id)"""
 
 
 def aftershock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +109,10 @@ EVENT_SEQUENCE_CLUSTERS_SQL = f"""
         SELECT a.id AS a, b.id AS b FROM nodes a JOIN nodes b
             ON b.date_time BETWEEN a.date_time - INTERVAL 24 HOURS AND a.date_time + INTERVAL 24 HOURS
         WHERE {_APART} <= 25),
-    {sql.REACHED}
-    SELECT a AS id, first(b ORDER BY date_time, b) AS sequence_id, count(*) AS sequence_size,
-        max(magnitude) AS sequence_max
-    FROM reached JOIN nodes ON nodes.id = b GROUP BY a"""
+    {sql.COMPONENTS}
+    SELECT id, first_value(id) OVER (PARTITION BY component ORDER BY date_time, id) AS sequence_id,
+        count(*) OVER own AS sequence_size, max(magnitude) OVER own AS sequence_max
+    FROM components JOIN nodes USING (id) WINDOW own AS (PARTITION BY component)"""
 
 
 def trigger_chains(spark: SparkSession, data_dir: str) -> DataFrame:

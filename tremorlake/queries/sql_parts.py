@@ -22,9 +22,19 @@ _FINITE = ", ".join(
     if field.dataType == DOUBLE
 )
 CATALOG = f"catalog AS (SELECT * REPLACE ({_FINITE}) FROM quake_catalog)"
+JOINT_CATALOG = f"""(
+    SELECT id, {COLUMNS} FROM quake_catalog UNION ALL SELECT 'bulletin-' || solution_id, {COLUMNS} FROM quake_bulletin)"""
+MISSING_TOKENS = """[
+    '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#N/A',
+    '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']"""
 REPORTS = f"reports AS (SELECT * REPLACE ({_FINITE}), {EVENT_TIME} AS event_time FROM quake_reports)"
 
 
+def over(statement: str, events: str) -> str:
+    """A statement about the catalog, applied to other events."""
+    return statement.replace("quake_catalog", events)
+
+
 def event_id(time: str) -> str:
     """The id of a row whose parsed time is in the column ``time``."""
     return f"md5(magnitude || '|' || strftime({time}, '%Y-%m-%d %H:%M') || '|' || latitude || '|' || longitude)"
@@ -152,9 +162,7 @@ CSV = f"""
         FROM fields QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id)),
     split AS MATERIALIZED (
         SELECT file_id, line_no, line_text, names,
-            list_transform(fields, lambda f: CASE WHEN NOT list_contains([
-                '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#N/A',
-                '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'], f) THEN f END) AS cells,
+            list_transform(fields, lambda f: CASE WHEN NOT list_contains({MISSING_TOKENS}, f) THEN f END) AS cells,
             CASE WHEN header IS NULL OR fields IS NULL THEN 'quoting'
                 WHEN len(fields) > len(header) THEN 'surplus_fields' END AS layout_fault
         FROM fields JOIN headers USING (file_id) WHERE line_no > header_no AND line_text <> ''),
@@ -173,6 +181,8 @@ CSV_SILVER = f"""{CSV},
         FROM bronze WHERE len(missing) = 0),
     {SILVER}"""
 
-# For ``nodes`` (id) and two-way ``links`` (a, b): each node ``a`` with every node ``b`` that it is connected with.
-REACHED = """reached (a, b) AS (
-        SELECT id, id FROM nodes UNION SELECT reached.a, links.b FROM reached JOIN links ON links.a = reached.b)"""
+# For ``nodes`` (id) and two-way ``links`` (a, b): each id with the lowest one that it is connected with.
+COMPONENTS = """reached (root, id) AS (
+        SELECT id, id FROM nodes WHERE id NOT IN (SELECT a FROM links WHERE b < a)
+        UNION SELECT root, b FROM reached JOIN links ON a = id),
+    components AS (SELECT id, min(root) AS component FROM reached GROUP BY id)"""
