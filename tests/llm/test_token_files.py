@@ -16,7 +16,8 @@ from tremorlake.llm.queries import TOKENIZER
 from tremorlake.llm.seekable import CorruptFile, FrameReader, FrameWriter
 from tremorlake.llm.token_files import read_token_files, write_token_files
 
-TRICKY = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "\x01", "'", "s", "ll", "Σ", "İ", "e", "́", "7", "<|endoftext|>"]
+TRICKY = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "\x01", "'", "s", "ll", "Σ", "İ", "e", "́", "7", ".", ",", "!"]
+TRICKY += ["<|endoftext|>"]
 
 
 def encoder_of(name: str, **options) -> Encoder:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import batched, pairwise
@@ -20,7 +21,7 @@ from tremorlake.llm.words import Words
 # How token ids are laid out in a binary column: little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 690_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = b" \x01 "
 
@@ -51,6 +52,11 @@ def broadcast_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) ->
     return spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
 
 
+def _detach_punctuation(text: bytes) -> bytes:
+    """Put a space between a letter and a full stop or comma. The split pattern cuts there too, and words recur more."""
+    return re.sub(rb",(?<=[a-z],)", b" ,", re.sub(rb"\.(?<=[a-z]\.)", b" .", text))
+
+
 class Encoder:
     """Gives the ids that the tokenizers library gives a whole text without special tokens, and then ``end_id``.
 
@@ -81,7 +87,7 @@ class Encoder:
             (steps.get("normalizer") or {}).get("normalizers") == _WORDWISE_NORMALIZERS
             and (steps.get("pre_tokenizer") or {}).get("pretokenizers", [])[:1] == [_WORDWISE_SPLIT]
             and all(step["type"] == "ByteLevel" for step in steps["pre_tokenizer"]["pretokenizers"][1:])
-            and all(token["content"].split() == [token["content"]] for token in steps.get("added_tokens", ()))
+            and not any(re.search(r"[\s.,]", token["content"]) for token in steps.get("added_tokens", ()))
             and not steps["model"].get("dropout")
         )
 
@@ -90,11 +96,15 @@ class Encoder:
         """How many bytes the largest id needs: 2 or 4."""
         return 2 if max(*self._tokenizer.get_vocab().values(), self._end[0]) < 2**16 else 4
 
+    @cached_property
+    def _separator_ids(self) -> np.ndarray:
+        return self._ids(_SEPARATOR)
+
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text. Bytes that aren't UTF-8 count as the replacement character."""
         if not self.is_wordwise:
             return [np.concatenate([self._ids(text), self._end]) for text in texts]
-        words = Words.between_spaces(texts)
+        words = Words.between_spaces([_detach_punctuation(text) for text in texts])
         encoded = pa.array(self._packed_ids(words.spellings), pa.large_binary()).take(words.codes)
         _, offsets, ids = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.offsets] // TOKEN_ID.itemsize
@@ -118,10 +128,9 @@ class Encoder:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Encode words in one call, with a rare one-token word between them to tell their ids apart."""
-        separator = self._ids(_SEPARATOR)
         ids = self._ids(_SEPARATOR.join(words))
-        cuts = np.flatnonzero(np.isin(ids, separator))
-        if len(separator) != 1 or len(cuts) != len(words) - 1:
+        cuts = np.flatnonzero(ids[:, None] == self._separator_ids)
+        if len(self._separator_ids) != 1 or len(cuts) != len(words) - 1:
             return [self._ids(word).tobytes() for word in words]
         packed, width = ids.tobytes(), TOKEN_ID.itemsize
         return [packed[after + width : stop] for after, stop in pairwise([-width, *(cuts * width).tolist(), None])]
