@@ -16,21 +16,29 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def pick_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows, those whose doc_id has the lowest hash.
+
+    Rows far above the expected cut are dropped first, so what meets in one task doesn't grow with the input.
+    """
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(draw <= share).orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label_column: str, max_rows: int) -> DataFrame:
     """doc_id, text and label of at most ``max_rows`` documents, picked by a hash of their id.
 
     Null ids, labels other than 0 and 1, and ids with contradicting labels are ignored. Of several rows with one
     id, the text that sorts first is taken. Only the picked ids are broadcast, and only their texts are shuffled.
     """
-    picked = (
+    usable = (
         labels.select(corpus_id(), F.col(label_column).cast("double").alias("mark"))
         .where(F.col("doc_id").isNotNull() & F.col("mark").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("mark").alias("mark"))
         .where(F.col("mark").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
         .select("doc_id", F.col("mark").cast("int").alias("label"))
     )
+    picked = pick_by_hash(usable, max_rows)
     texts = docs.select(corpus_id(), F.col("text").cast("string")).join(F.broadcast(picked), "doc_id")
     return first_per_key(texts, ["doc_id"], [F.col("text")])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tremorlake.llm.labelled import pick_by_hash
 from tremorlake.llm.licence_model import UNKNOWN, LicenceModel
 from tremorlake.llm.licence_templates import licence_templates, lookalikes
 from tremorlake.llm.tasks import corpus_id, per_text
@@ -34,7 +35,7 @@ def fit_licence_model(
     lines of up to 4 kB, picked by hash. With an empty corpus it learns from the built-in lookalikes alone.
     """
     texts = docs.select(corpus_id(), F.col("text").cast("string"))
-    picked = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_background_paragraphs)
+    picked = pick_by_hash(texts.select("doc_id"), max_background_paragraphs)
     background = (
         texts.join(F.broadcast(picked), "doc_id", "left_semi")
         .select(F.explode(F.split(F.make_valid_utf8("text"), "\n")).alias("line"))
