@@ -200,6 +200,8 @@ class KeyedTable:
         snapshot = Snapshot(new.number, parts, self._stored_schema.toDDL(), all_notes)
         self.log.commit(snapshot)
         self._show(snapshot)
+        if not new.rows:
+            files.remove_own(self.spark, self.log.part_folder(new.number))
 
     def _show(self, snapshot: Snapshot) -> None:
         """Point the table's name at a version."""
