@@ -43,7 +43,7 @@ def test_wand_retrieves_just_what_scoring_every_pair_does(block_postings, thresh
     hits = Bm25Index(*flattened(entries), block_postings).search(*flattened(queries), threshold)
     expected = {pair: score for pair, score in plain_scores(entries, queries).items() if score >= threshold}
     assert len(hits.scores) == len(expected) > 20
-    assert dict(zip(zip(hits.queries.tolist(), hits.entries.tolist()), hits.scores)) == pytest.approx(expected, abs=1e-6)
+    assert {(query, entry): score for query, entry, score in zip(*hits)} == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("item_words", [2, 15, 65, 66, 400])

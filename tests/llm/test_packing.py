@@ -58,7 +58,8 @@ def test_a_search_that_is_cut_short_returns_a_whole_packing_and_says_so():
 def test_every_token_is_packed_once_without_gaps(spark):
     capacity = 256
     exact_fits = [(600, "a " * (capacity - 1)), (601, "a " * capacity), (602, "a " * (2 * capacity - 1))]
-    records = [*((seed, prose(seed, seed % 150)) for seed in range(400)), *exact_fits, *[(7, "again")] * 300, *odd_rows()]
+    records = [*((seed, prose(seed, seed % 150)) for seed in range(400)), *exact_fits, *odd_rows()]
+    records += [(7, "again")] * 300
     docs = with_clashes(table(spark, records), "pool", "offset", "length")
 
     def packed(source):
@@ -80,7 +81,8 @@ def test_every_token_is_packed_once_without_gaps(spark):
         sequences[sequence_id] += ids
     assert max(map(len, sequences.values())) == 4 * capacity
     assert len(sequences) <= 1.02 * fewest_bins([row[3] for row in expected], capacity)
-    assert rows(assemble_sequences(packed(docs.repartition(5))), "sequence_id", "token_ids") == sorted(sequences.items())
+    assembled = assemble_sequences(packed(docs.repartition(5)))
+    assert rows(assembled, "sequence_id", "token_ids") == sorted(sequences.items())
 
 
 def test_an_empty_corpus_makes_no_sequence(spark):

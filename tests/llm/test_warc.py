@@ -72,7 +72,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
 def test_small_payloads_can_be_exempt_from_revisits(spark):
     pages = table(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
     chunks = warc.page_chunks(pages, CAPTURED, min_revisit_bytes=3)
-    assert rows(chunks, "page_id", "refers_to", "data") == [(1, None, b"ab"), (2, None, b"ab"), (3, 4, b""), (4, None, b"abc")]
+    expected = [(1, None, b"ab"), (2, None, b"ab"), (3, 4, b""), (4, None, b"abc")]
+    assert rows(chunks, "page_id", "refers_to", "data") == expected
 
 
 def test_foreign_archives_are_read_and_their_shuffled_chunks_written_again(spark, tmp_path):

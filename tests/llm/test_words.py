@@ -1,6 +1,7 @@
 """The array form of a run of texts, against regular expressions."""
 
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ TEXTS = st.lists(st.text("aB9 \t\n\x0b.-É日—«。 ", max_size=12), max_size
 
 
 def spelled(words: Words, spellings: list) -> list[list]:
-    return [[spellings[code] for code in words.codes[first:stop]] for first, stop in zip(words.offsets, words.offsets[1:])]
+    return [[spellings[code] for code in words.codes[first:stop]] for first, stop in pairwise(words.offsets)]
 
 
 @settings(database=None, deadline=None)

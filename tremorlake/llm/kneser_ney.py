@@ -39,7 +39,8 @@ class _Order:
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
         self._ngrams = ngrams
-        self._contexts, context_of, followers = np.unique(ngrams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
+        contexts = ngrams >> SYMBOL_BITS
+        self._contexts, context_of, followers = np.unique(contexts, return_inverse=True, return_counts=True)
         totals = np.bincount(context_of, counts)
         self._own = (counts - DISCOUNT) / totals[context_of]
         self._left_over = DISCOUNT * followers / totals

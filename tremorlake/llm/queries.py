@@ -56,8 +56,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's token ids in seekable files, and describe the documents read back."""
-    folder = scratch_path(spark, "tokens")
-    token_files.write_token_files(Corpus(spark, data_dir).documents, folder, tokenizer_file(TOKENIZER), TOKEN_FILE_END_ID)
+    docs, folder = Corpus(spark, data_dir).documents, scratch_path(spark, "tokens")
+    token_files.write_token_files(docs, folder, tokenizer_file(TOKENIZER), TOKEN_FILE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
