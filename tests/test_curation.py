@@ -38,8 +38,10 @@ def test_a_repaired_event_gets_the_id_of_the_true_one(spark):
 
 def test_every_event_gets_a_uniform_magnitude_or_the_reason_for_none(spark):
     def quake(day: int, **by_scale: float) -> list[dict]:
-        time = ORIGIN_TIME + timedelta(days=day)
-        return [event(f"{day}{name}", date_time=time, net=name, mag_type=name, magnitude=by_scale[name]) for name in by_scale]
+        return [
+            event(f"{day}{name}", date_time=ORIGIN_TIME + timedelta(days=day), net=name, mag_type=name, magnitude=size)
+            for name, size in by_scale.items()
+        ]
 
     events = [row for day in range(10) for row in quake(day, mb=3 + day / 10, mww=3.5 + day / 5)]
     events += [*quake(20, ml=4.0, mww=4.5), *quake(21, md=2.0, ml=2.25), *quake(22, mb=5.0), *quake(23, ms=6.0)]

@@ -118,7 +118,8 @@ def test_the_run_log_has_the_outcome_of_every_delivered_file(spark, tmp_path, ge
         day7=HEADER,
     )
     outcomes = run_and_report(spark, source, str(tmp_path / "bronze"), geocoder, names)
-    assert rows(outcomes.selectExpr("file_id", "status", "record_count", "event_count", "message > ''", "run_failed")) == [
+    columns = ("file_id", "status", "record_count", "event_count", "message > ''", "run_failed")
+    assert rows(outcomes.selectExpr(*columns)) == [
         (1, "loaded", 17, 9, None, True),
         (2, "bad_date", 2, 0, True, True),
         (3, "missing_column", 2, 0, True, True),

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ def points(spherical: bool) -> list[tuple]:
     if not spherical:
         spots += [(0.5, 0.5), (-1.5, 2.5), (139.0, 35.0), (35.0, 359.0), (-999.0, -999.0), (1e6, -1e9)]
         beyond = [-(2.0**31), -9999.0, -1728.5, 1344.0, 5e4, 3e9, 1e17]
-        spots += [spot for far in beyond for near in (-80.0, 0.05, 35.0, *beyond) for spot in ((near, far), (far, near))]
+        spots += product([-80.0, 0.05, 35.0, *beyond], repeat=2)
     return [(point, *spot, point % 3) for point, spot in enumerate(spots)]
 
 

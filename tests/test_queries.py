@@ -100,5 +100,5 @@ def test_odd_rows_leave_no_gap_in_an_estimate(spark, data_dir, name):
 
 
 def test_every_query_is_checked():
-    in_part = {"bronze_ingest", "ingest_stamp", "stream_strong_event_alerts", "scheduled_run_report", "table_compaction"}
-    assert set(QUERIES) == {*STATEMENTS, *ESTIMATES, *in_part}
+    partly = {"bronze_ingest", "ingest_stamp", "stream_strong_event_alerts", "scheduled_run_report", "table_compaction"}
+    assert set(QUERIES) == {*STATEMENTS, *ESTIMATES, *partly}

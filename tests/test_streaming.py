@@ -101,7 +101,8 @@ def test_a_late_event_exactly_one_pause_from_two_bursts_joins_them(deliver, name
 
 def test_a_new_event_rewrites_only_its_own_burst_and_leaves_no_scratch_files(spark, deliver, names):
     def at(latitude, *days):
-        return [report(day, latitude=latitude, date_time=f"{day}-03-2024 {hour}:00") for day in days for hour in (1, 2, 3)]
+        times = (f"{day}-03-2024 {hour}:00" for day in days for hour in (1, 2, 3))
+        return [report(number, latitude=latitude, date_time=time) for number, time in enumerate(times)]
 
     deliver([*at(10.5, 1, 9), *at(20.5, 1), *at(30.5, 1)], monitors.swarm_sessions, names.stats)
     swarms = deliver([report(99, latitude=10.5, date_time="9-03-2024 4:00")], monitors.swarm_sessions, names.stats)

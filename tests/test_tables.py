@@ -91,12 +91,13 @@ def test_deltas_are_merged_as_they_pile_up_and_rows_keep_their_versions(spark, t
     assert len(table.log.latest().parts) <= 3
     assert contents(table.read()) == [("a", 2020, "second"), ("c", 2021, "back"), ("d", 2022, "last")]
     assert contents(table.written_since(second)) == [("c", 2021, "back"), ("d", 2022, "last")]
-    assert contents(table.lookup(measure(notes(spark, ("b", 1, ""), ("d", 1, "")).select("id")))) == [("d", 2022, "last")]
+    keys = measure(notes(spark, ("b", 2020, None), ("d", 2020, None)).select("id"))
+    assert contents(table.lookup(keys)) == [("d", 2022, "last")]
     assert [note for *_, note in contents(table.read(first))] == ["old"] * 3
 
 
 @pytest.mark.parametrize("table", ["moment"], indirect=True)
-@pytest.mark.parametrize("write", [lambda table: table.upsert(table.read().withColumn("note", F.lit("x"))), compact_table])
+@pytest.mark.parametrize("write", [lambda table: table.upsert(table.read().replace("old", "lost")), compact_table])
 def test_a_stop_between_writing_and_committing_changes_nothing(spark, table, monkeypatch, write):
     def stop(*_arguments):
         raise InterruptedError

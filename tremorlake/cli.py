@@ -52,6 +52,7 @@ _OPTIONS = {
 }
 _LOOKUPS = ("--places", "--countries")
 _CSV = ("--source", "--bronze", "--multiline", "--typed-extras")
+_FOLDERS = ("--source", "--bronze", "--statuses", "--checkpoint")
 _TABLES = ("--silver-table", "--detail-table", "--stats-table")
 
 
@@ -179,7 +180,7 @@ _COMMANDS = {
     "gold": (_gold, *_TABLES, "--jdbc-url"),
     "refresh": (_refresh, "--bronze", *_LOOKUPS, *_TABLES, "--jdbc-url", "--strict"),
     "withdraw": (_withdraw, "--load-time", *_TABLES, "--output"),
-    "watch": (_watch, "--source", "--bronze", "--statuses", "--checkpoint", *_LOOKUPS, *_TABLES, "--jdbc-url", "--every"),
+    "watch": (_watch, *_FOLDERS, *_LOOKUPS, *_TABLES, "--jdbc-url", "--every"),
     "sql": (_sql, "statement", *_TABLES, "--jdbc-url", "--output"),
     "compact": (_compact, "table", *_TABLES, "--retain"),
     "superseded": (_superseded, *_TABLES, "--retain"),

@@ -23,7 +23,8 @@ _FINITE = ", ".join(
 )
 CATALOG = f"catalog AS (SELECT * REPLACE ({_FINITE}) FROM quake_catalog)"
 JOINT_CATALOG = f"""(
-    SELECT id, {COLUMNS} FROM quake_catalog UNION ALL SELECT 'bulletin-' || solution_id, {COLUMNS} FROM quake_bulletin)"""
+    SELECT id, {COLUMNS} FROM quake_catalog
+    UNION ALL SELECT 'bulletin-' || solution_id, {COLUMNS} FROM quake_bulletin)"""
 MISSING_TOKENS = """[
     '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#N/A',
     '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']"""
