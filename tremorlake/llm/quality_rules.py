@@ -7,6 +7,7 @@ cleaned where they are read, for as long as the hosts' lists of frequent lines a
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -87,14 +88,24 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-        repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
+    def window(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, _WINDOW_WORDS), " ").alias("words"), start.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, _WINDOW_WORDS), " "))
-    return F.when(F.size(words) > _WINDOW_WORDS, _let(windows, count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1), window)
+    repeats = _let(_let(F.sort_array(windows), repeated_starts), covered)
+    return F.when((F.size(words) > _WINDOW_WORDS) & _may_repeat_a_window(words), repeats).otherwise(0)
+
+
+def _may_repeat_a_window(words: Column) -> Column:
+    """Whether two windows have one hash. Hashing pairs, then pairs of those, is far cheaper than spelling them out."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        def paired(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, span + 1, F.size(own)), lambda first, second: F.xxhash64(first, second))
+
+        return _let(hashes, paired)
+
+    return F.size(F.array_distinct(reduce(doubled, (1, 2, 4), words))) < F.size(words)
 
 
 def _base_measures(text: Column) -> Column:
