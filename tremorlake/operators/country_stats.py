@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import magnitude_class
 from tremorlake.functions.numbers import sum_or_zero
 
-_SUM = "decimal(37,21)"
+_SUM, _COUNT = "decimal(37,21)", "decimal(15,0)"
 
 
 def classify(events: DataFrame) -> DataFrame:
@@ -40,33 +40,28 @@ def summarize_tallies(tallies: DataFrame, *keys: str, rounded: bool = True) -> D
     and a power of ten. The digits are summed exactly for each power, and these sums are added up to 21 places
     below the country's highest power.
     """
-    scientific = F.split(F.format_string("%.16e", "magnitude"), "e")
-    digits, power = F.get(scientific, 0).try_cast("decimal(17,16)"), F.get(scientific, 1).cast("int")
-    by_power = tallies.groupBy("country", *keys, power.alias("power")).agg(
-        F.sum(digits * F.col("events").cast("decimal(15,0)")).alias("digits"),
+    scientific = "split(format_string('%.16e', magnitude), 'e')"
+    by_power = tallies.groupBy("country", *keys, F.expr(f"int(get({scientific}, 1)) AS power")).agg(
+        F.expr(f"sum(try_cast({scientific}[0] AS decimal(17,16)) * cast(events AS {_COUNT})) AS digits"),
         *map(F.expr, ("sum(events) events", "sum(tsunamis) tsunamis", "max(magnitude) high", "min(magnitude) low")),
     )
-    top, count = F.max("power"), F.sum("events")
-
-    def add(total: Column, term: Column) -> Column:
-        return (total + F.zeroifnull(_shifted(term["digits"], term["power"] - top, _SUM))).cast(_SUM)
-
-    total = F.aggregate(F.collect_list(F.struct("digits", "power")), F.lit(0).cast(_SUM), add)
-    mean = _shifted(F.try_divide(total, count.cast("decimal(15,0)")), top, "double")
-    return by_power.groupBy("country", *keys).agg(
-        count.alias("eq_count"),
-        (round_hundredths(mean) if rounded else mean).alias("avg_magnitude"),
-        F.max("high").alias("max_magnitude"),
-        F.min("low").alias("min_magnitude"),
+    term = _shifted("term.digits", "term.power - max(power)", _SUM)
+    total = f"""aggregate(collect_list(struct(digits, power)), cast(0 AS {_SUM}),
+        (total, term) -> cast(total + zeroifnull({term}) AS {_SUM}))"""
+    summed = by_power.groupBy("country", *keys).agg(
+        F.expr("sum(events) AS eq_count"),
+        F.expr(f"try_divide({total}, cast(sum(events) AS {_COUNT})) AS avg_magnitude"),
+        *map(F.expr, ("max(high) AS max_magnitude", "min(low) AS min_magnitude", "max(power) AS power")),
         sum_or_zero("tsunamis").alias("tsunami_count"),
     )
+    mean = F.expr(_shifted("avg_magnitude", "power", "double"))
+    return summed.withColumn("avg_magnitude", round_hundredths(mean) if rounded else mean).drop("power")
 
 
-def _shifted(decimal: Column, power: Column, data_type: str) -> Column:
-    """A decimal times a power of ten, rounded only once, by way of its text."""
-    spelled = F.split(decimal.cast("string"), "E")
-    exponent = power + F.zeroifnull(F.get(spelled, 1).cast("int"))
-    return F.concat(spelled[0], F.lit("E"), exponent.cast("string")).try_cast(data_type)
+def _shifted(decimal: str, power: str, data_type: str) -> str:
+    """SQL for a decimal times a power of ten, rounded only once, by way of its text."""
+    spelled = f"split(string({decimal}), 'E')"
+    return f"try_cast({spelled}[0] || 'E' || ({power} + zeroifnull(int(get({spelled}, 1)))) AS {data_type})"
 
 
 def country_stats(events: DataFrame, *keys: str, rounded: bool = True) -> DataFrame:

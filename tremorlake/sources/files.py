@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # The paths that this run has made itself. Nothing else is ever removed.
 _OWN_PATHS: set[str] = set()
 
 
+@cache
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. Looking a class up in the JVM takes longer than most file operations."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, settings = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(settings), hadoop_path
 
 
 def absolute(spark: SparkSession, path: str) -> str:

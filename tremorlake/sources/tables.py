@@ -62,6 +62,8 @@ class KeyedTable:
         earlier = StructType.fromDDL(snapshot.columns) if snapshot.columns else StructType()
         columns = schema_of(earlier, self.schema, _BOOKKEEPING)
         if not self.spark.catalog.tableExists(self._parts_name):
+            if set(files.find(self.spark, self.log.folder, "*")) - {"data", "log"}:
+                raise ValueError(f"{self.log.folder} holds another kind of table; upsert its rows into a new one")
             files.make_folder(self.spark, self.log.data_folder)
             layout = f"USING parquet PARTITIONED BY (part BIGINT) {location_clause(self.log.data_folder)}"
             self.spark.sql(f"CREATE TABLE {self._parts_name} ({columns.toDDL()}) {layout}")
@@ -70,7 +72,7 @@ class KeyedTable:
             self.spark.sql(f"ALTER TABLE {self._parts_name} ADD COLUMNS ({added.toDDL()})")
         elif shown == f"{_SHOWS}{snapshot.version}":
             return self
-        self._show(snapshot)
+        self._show(snapshot, self._stored_schema)
         return self
 
     @cached_property
@@ -197,16 +199,17 @@ class KeyedTable:
     def _commit(self, last: Snapshot, kept: Sequence[Part], new: Part, notes: Mapping[str, Any] | None = None) -> None:
         all_notes = {_IDENTITY: uuid.uuid4().hex, **last.notes, **(notes or {})}
         parts = (*kept, new) if new.rows else tuple(kept)
-        snapshot = Snapshot(new.number, parts, self._stored_schema.toDDL(), all_notes)
+        stored = self._stored_schema
+        snapshot = Snapshot(new.number, parts, stored.toDDL(), all_notes)
         self.log.commit(snapshot)
-        self._show(snapshot)
+        self._show(snapshot, stored)
         if not new.rows:
             files.remove_own(self.spark, self.log.part_folder(new.number))
 
-    def _show(self, snapshot: Snapshot) -> None:
+    def _show(self, snapshot: Snapshot, stored: StructType) -> None:
         """Point the table's name at a version."""
         self._register(snapshot.parts)
-        columns = ", ".join(f"`{name}`" for name in self._stored_schema.names if name not in _BOOKKEEPING.names)
+        columns = ", ".join(f"`{name}`" for name in stored.names if name not in _BOOKKEEPING.names)
         query = f"SELECT {columns} FROM ({self._live_sql(snapshot.parts)})"
         publish_view(self.spark, self.name, query, f"{_SHOWS}{snapshot.version}")
 
@@ -221,7 +224,7 @@ class KeyedTable:
 
     @property
     def _stored_schema(self) -> StructType:
-        return self.spark.table(self._parts_name).drop("part").schema
+        return StructType([column for column in self.spark.table(self._parts_name).schema if column.name != "part"])
 
     def _rows_sql(self, parts: Sequence[Part]) -> str:
         chosen = f"part IN ({', '.join(str(part.number) for part in parts)})" if parts else "false"
