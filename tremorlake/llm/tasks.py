@@ -74,8 +74,14 @@ def bounded_runs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Bat
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that uses this package."""
+
+    def run_task(batches: Batches) -> Batches:
+        yield from task(batches)
+        # An idle worker would otherwise keep Arrow's buffers, while later stages need the executor's memory.
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def per_text(spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
