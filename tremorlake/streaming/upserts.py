@@ -36,11 +36,11 @@ class Contest(NamedTuple):
 
 
 def contest(table: KeyedTable, rows: DataFrame, rank: Column) -> Contest:
-    """Set a batch with one row per key against the stored rows of these keys. The table isn't shuffled for it."""
+    """Set a batch with one row per key against the stored rows of these keys. That takes one scan, no shuffle."""
     if not table.log.latest().parts:
         return Contest(rows, table.read())
     rows = materialize(rows, "batch")
-    rivals = table.lookup(measure(rows.select(*table.key), BROADCAST_KEYS))
+    rivals = materialize(table.lookup(measure(rows.select(*table.key), BROADCAST_KEYS)), "rivals")
     beaten = rivals.join(rows.select(*table.key, rank.alias("challenge")), list(table.key))
     return Contest(not_outranked(rows, rivals, table.key, rank), beaten.where(rank <= F.col("challenge")))
 
