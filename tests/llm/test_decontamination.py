@@ -9,7 +9,7 @@ import pytest
 from tests.llm.samples import in_order, odd_rows, prose, table, with_clashes
 from tests.samples import rows
 from tremorlake.llm.decontamination import INDEX_BYTES, drop_contaminated, find_leaks, mark_contaminated
-from tremorlake.llm.leak_search import ANSWER, BOTH, QUESTION, ItemIndex, Matching
+from tremorlake.llm.leak_search import ANSWER, BOTH, QUESTION, ItemIndex, Matching, SegmentedItems
 from tremorlake.llm.wand import Bm25Index
 from tremorlake.schemas import LONG, TEXT, schema_of
 
@@ -49,7 +49,9 @@ def test_wand_retrieves_just_what_scoring_every_pair_does(block_postings, thresh
 @pytest.mark.parametrize("item_words", [2, 15, 65, 66, 400])
 def test_a_copy_is_found_wherever_it_falls_among_the_passages(item_words):
     item = prose(1000, item_words)
-    index = ItemIndex([1, 2], [item.encode(), prose(1001).encode()], [b"", b""], Matching(min_words=2))
+    matching = Matching(min_words=2)
+    items = SegmentedItems([item.encode(), prose(1001).encode()], [b"", b""], matching.segment_words)
+    index = ItemIndex([1, 2], items, matching)
     texts = [f"{'filler ' * before}{item} {'filler ' * (before % 3)}".encode() for before in range(140)]
     for text, [leak] in zip(texts, index.find(texts)):
         assert leak[:5] == (1, BOTH, 1.0, 1.0, 1.0)
@@ -84,6 +86,19 @@ def test_planted_leaks_are_caught_and_clean_documents_left_alone(spark, index_by
     assert rows(marked.groupBy("contaminated", "n_leaks").count()) == [(False, 0, len(clean)), (True, 1, len(planted))]
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_cut_into_parts(spark):
+    preamble = prose(4000, 25)
+    items = [(seed, f"{preamble} {prose(seed, 10 + 30 * (seed % 4))}", None) for seed in range(4001, 4005)]
+    docs = table(spark, [(seed, question.split(" ", 4)[-1]) for seed, question, _ in items])
+    columns = ("doc_id", "item_id", "leaked", "score", "start", "end")
+    whole, in_parts = (
+        rows(find_leaks(docs, table(spark, items, ITEMS), index_bytes=size), *columns) for size in (INDEX_BYTES, 400)
+    )
+    assert in_parts == whole
+    # A whole segment scores 1 under any weights, so it takes partial ones to compare them.
+    assert sum(row[3] < 1 for row in whole) >= len(items)
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(table(spark, [(1, prose(1))]), table(spark, [], ITEMS)).isEmpty()
     assert find_leaks(table(spark, []), table(spark, [(1, prose(1), None)], ITEMS)).isEmpty()

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tremorlake.llm.leak_search import ItemIndex, Leak, Matching
-from tremorlake.llm.tasks import corpus_id, per_text, row_key, utf8
+from tremorlake.llm.leak_search import ItemIndex, Leak, Matching, SegmentedItems
+from tremorlake.llm.tasks import Batches, corpus_id, map_batches, per_text, row_key, utf8
+from tremorlake.llm.wand import Collection
+from tremorlake.llm.words import distinct_pairs
 from tremorlake.operators.joins import BROADCAST_KEYS, measure
 from tremorlake.sources.scratch import materialize
 
@@ -23,7 +27,9 @@ _LEAKS = """array<struct<
     item_id: long, leaked: string, score: double, question_overlap: double, answer_overlap: double,
     start: long, end: long
 >>"""
+_POSTINGS = "part long, term string, frequency long, opens_segment boolean"
 _ROW = ["doc_id", "row_key"]
+_ITEM = ["item_id", "question", "answer"]
 
 
 def find_leaks(
@@ -31,10 +37,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: doc_id, a ``row_key`` of id and text, and the fields of ``Leak``.
 
-    ``items`` has item_id, question and answer; see ``ItemIndex`` for a null answer and ``Matching`` for the rules.
+    ``items`` has item_id, question and answer; see ``SegmentedItems`` for null answers and ``Matching`` for the rules.
     Case, punctuation and white space don't matter. Every passage of every text is a query, and the corpus isn't
     shuffled. A benchmark above ``index_bytes`` of text is indexed in parts of about that size, each of which is
-    broadcast for one pass over the corpus; a term's rarity is then that within its part.
+    broadcast for one pass over the corpus. Terms are weighted over the whole benchmark, so parts change no result.
 
     Null and empty texts hold no leak, and an item of too few words is no evidence of one. Repeated items count
     once, repeated documents each time. Null ids are passed on, and other columns are ignored.
@@ -81,7 +87,41 @@ def _indexes(items: DataFrame, matching: Matching, index_bytes: int) -> Iterator
     items = items.select(F.col("item_id").cast("long"), utf8("question"), utf8("answer")).distinct()
     size = items.agg(F.sum(F.length("question") + F.length("answer") + F.lit(8).cast("long"))).first()[0]
     parts = max(math.ceil((size or 0) / index_bytes), 1)
+    items = items.withColumn("part", F.pmod(F.xxhash64(*_ITEM), F.lit(parts)))
+    census = _TermCensus(items, matching.segment_words) if parts > 1 else None
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).toArrow()
-        own = own.sort_by([(name, "ascending") for name in items.columns])
-        yield ItemIndex(*(column.to_pylist() for column in own.columns), matching)
+        own = items.where(F.col("part") == part).toArrow().sort_by([(name, "ascending") for name in _ITEM])
+        segmented = _segmented(own, matching.segment_words)
+        yield ItemIndex(own["item_id"].to_pylist(), segmented, matching, census and census.seen_from(part, segmented))
+
+
+def _segmented(items: pa.Table | pa.RecordBatch, segment_words: int) -> SegmentedItems:
+    return SegmentedItems(items["question"].to_pylist(), items["answer"].to_pylist(), segment_words)
+
+
+def _postings(segment_words: int, batches: Batches) -> Batches:
+    for batch in batches:
+        items = _segmented(batch, segment_words)
+        segments, terms, frequencies = distinct_pairs(items.segments, items.terms)
+        columns = {
+            "part": batch["part"].take(items.item_of_segment[segments]),
+            "term": items.spelled_terms().take(terms),
+            "frequency": frequencies,
+            "opens_segment": np.diff(segments, prepend=-1) > 0,
+        }
+        yield pa.record_batch(columns)
+
+
+class _TermCensus:
+    """The BM25 statistics of a benchmark in parts. Spark counts them, and only one part's terms are collected."""
+
+    def __init__(self, items: DataFrame, segment_words: int):
+        postings = materialize(map_batches(items, partial(_postings, segment_words), _POSTINGS), "postings")
+        self._totals = postings.agg(F.count_if("opens_segment"), F.zeroifnull(F.sum("frequency"))).first()
+        holders = postings.groupBy("term").count()
+        self._holders = materialize(postings.select("part", "term").distinct().join(holders, "term"), "term-holders")
+
+    def seen_from(self, part: int, items: SegmentedItems) -> Collection:
+        own = self._holders.where(F.col("part") == part).select("term", "count").toArrow()
+        places = pc.index_in(items.spelled_terms(), own["term"].combine_chunks())
+        return Collection(*self._totals, own["count"].take(places).to_numpy())

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tremorlake.llm.wand import Bm25Index
+from tremorlake.llm.wand import Bm25Index, Collection
 from tremorlake.llm.words import Words, find_sorted, known_ngrams
 
 BOTH, QUESTION, ANSWER = "question_and_answer", "question", "answer"
@@ -46,39 +48,58 @@ class Leak(NamedTuple):
     end: int
 
 
-class ItemIndex:
-    """Test items, indexed by segment. An item without an answer has the last third of its words as one."""
+class SegmentedItems:
+    """Test items as numbered words, cut into segments. An item without an answer has its last third as one.
 
-    def __init__(
-        self, item_ids: Sequence[int | None], questions: Sequence[bytes], answers: Sequence[bytes], matching: Matching
-    ):
+    Item ``i`` has the ``words`` from ``starts[i]`` up to ``starts[i + 1]``. Term ``terms[j]``, a place among the
+    sorted ``keys``, occurs in segment ``segments[j]``.
+    """
+
+    def __init__(self, questions: Sequence[bytes], answers: Sequence[bytes], segment_words: int):
         words = Words.alphanumeric([part for item in zip(questions, answers) for part in item])
-        self._item_ids, self._matching = list(item_ids), matching
-        self._vocabulary = words.vocabulary()
-        self._words = words.numbered(self._vocabulary)
-        self._starts = words.offsets[0::2]
-        lengths, answer_words = np.diff(self._starts), words.counts[1::2]
-        self._answer_starts = self._starts[1:] - np.where(answer_words, answer_words, -(-lengths // 3))
+        self.vocabulary = words.vocabulary()
+        self.words = words.numbered(self.vocabulary)
+        self.starts = words.offsets[0::2]
+        lengths, answer_words = np.diff(self.starts), words.counts[1::2]
+        self.answer_starts = self.starts[1:] - np.where(answer_words, answer_words, -(-lengths // 3))
 
         item_of = words.text_of // 2
-        positions, keys = self._terms(self._words, item_of)
-        self._keys, terms = np.unique(keys, return_inverse=True)
+        positions, keys = self.term_keys(self.words, item_of)
+        self.keys, firsts, self.terms = np.unique(keys, return_index=True, return_inverse=True)
+        self._term_starts = positions[firsts]
         items = item_of[positions]
         term_counts = np.maximum(lengths - _TERM_WORDS + 1, 0)
-        segments = -(-term_counts // matching.segment_words)
-        within = (positions - self._starts[items]) * segments[items] // term_counts[items]
-        self._item_of_segment = np.repeat(np.arange(len(lengths)), segments)
-        self._index = Bm25Index((np.cumsum(segments) - segments)[items] + within, terms)
+        cuts = -(-term_counts // segment_words)
+        within = (positions - self.starts[items]) * cuts[items] // term_counts[items]
+        self.segments = (np.cumsum(cuts) - cuts)[items] + within
+        self.item_of_segment = np.repeat(np.arange(len(lengths)), cuts)
+
+    def term_keys(self, numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position and key of every possible term among words that are numbered by this vocabulary."""
+        return known_ngrams(numbers, owners, _TERM_WORDS, len(self.vocabulary) + 1)
 
-    def _terms(self, numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return known_ngrams(numbers, owners, _TERM_WORDS, len(self._vocabulary) + 1)
+    def spelled_terms(self) -> pa.Array:
+        """The terms as text, which unlike their numbers means the same in every part of a benchmark."""
+        spellings = pa.array(list(self.vocabulary), pa.string())
+        words = (spellings.take(self.words[self._term_starts + step]) for step in range(_TERM_WORDS))
+        return pc.binary_join_element_wise(*words, " ")
+
+
+class ItemIndex:
+    """Test items, indexed by segment. ``whole`` describes their benchmark, if they are only a part of it."""
+
+    def __init__(
+        self, item_ids: Sequence[int | None], items: SegmentedItems, matching: Matching, whole: Collection | None = None
+    ):
+        self._item_ids, self._items, self._matching = list(item_ids), items, matching
+        self._index = Bm25Index(items.segments, items.terms, whole=whole)
 
     def find(self, texts: Sequence[bytes]) -> list[list[Leak]]:
         """For each text, its fullest copy of every item that has leaked into it."""
         words = Words.alphanumeric(texts)
-        numbers = words.numbered(self._vocabulary)
-        positions, keys = self._terms(numbers, words.text_of)
-        indexed, terms = find_sorted(self._keys, keys)
+        numbers = words.numbered(self._items.vocabulary)
+        positions, keys = self._items.term_keys(numbers, words.text_of)
+        indexed, terms = find_sorted(self._items.keys, keys)
         positions = positions[indexed]
 
         # A passage is named by its first word. A term lies in the passage of its own stride and in the one before.
@@ -90,21 +111,21 @@ class ItemIndex:
 
         best: list[dict[int, tuple]] = [{} for _ in texts]
         for passage, segment, score in zip(*(column.tolist() for column in hits)):
-            text, item = words.text_of[passage], self._item_of_segment[segment]
+            text, item = words.text_of[passage], self._items.item_of_segment[segment]
             if leak := self._verify(item, score, words, numbers, passage):
                 merit = (leak.question_overlap + leak.answer_overlap, score, -leak.start, -leak.end)
                 best[text][item] = max(best[text].get(item, ((), None)), (merit, leak))
         return [[own[item][1] for item in sorted(own)] for own in best]
 
     def _verify(self, item: int, score: float, words: Words, numbers: np.ndarray, passage: int) -> Leak | None:
-        rules, text = self._matching, words.text_of[passage]
-        first, middle, stop = self._starts[item], self._answer_starts[item], self._starts[item + 1]
+        rules, items, text = self._matching, self._items, words.text_of[passage]
+        first, middle, stop = items.starts[item], items.answer_starts[item], items.starts[item + 1]
         low = max(passage - (stop - first), words.offsets[text])
         high = min(passage + 2 * rules.segment_words + (stop - first), words.offsets[text + 1])
         around = numbers[low:high].tolist()
 
         overlaps, matched, places = [], 0, []
-        for part in (self._words[first:middle].tolist(), self._words[middle:stop].tolist()):
+        for part in (items.words[first:middle].tolist(), items.words[middle:stop].tolist()):
             covered, found = _matched(part, around, rules.run_words)
             overlaps.append(covered / max(len(part), 1))
             matched += covered

@@ -28,6 +28,14 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Collection(NamedTuple):
+    """What BM25 knows of all entries: their number, their summed lengths, and how many hold each indexed term."""
+
+    entries: int
+    length: int
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Postings sorted by term and entry, in blocks that know their last entry and their highest impact.
 
@@ -35,14 +43,23 @@ class Bm25Index:
     a query holds, weighted by BM25, and one threshold suits long and short entries alike.
     """
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray, block_postings: int = BLOCK_POSTINGS):
-        """Index occurrences of terms in entries. Every term from 0 to the highest must occur."""
+    def __init__(
+        self,
+        entries: np.ndarray,
+        terms: np.ndarray,
+        block_postings: int = BLOCK_POSTINGS,
+        whole: Collection | None = None,
+    ):
+        """Index occurrences of terms in entries. Every term from 0 to the highest must occur.
+
+        Where these entries are part of a larger ``whole``, they score as they would in an index of all of it.
+        """
         lengths = np.bincount(entries)
-        indexed = np.count_nonzero(lengths)
         terms, entries, frequencies = distinct_pairs(terms, entries)
         holders = np.bincount(terms)
-        rarity = np.log1p((indexed - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[entries] * indexed / max(lengths.sum(), 1))
+        whole = whole or Collection(np.count_nonzero(lengths), lengths.sum(), holders)
+        rarity = np.log1p((whole.entries - whole.holders + 0.5) / (whole.holders + 0.5))
+        damping = K1 * (1 - B + B * lengths[entries] * whole.entries / max(whole.length, 1))
         weights = rarity[terms] * frequencies * (K1 + 1) / (frequencies + damping)
         impacts = np.ceil(weights / np.bincount(entries, weights)[entries] / _UNIT).astype(np.int64)
 
