@@ -44,3 +44,23 @@ class PlattScale(NamedTuple):
             if np.abs(step).max() < 1e-8:
                 break
         return cls(*weights.tolist())
+
+
+class RobustScale(NamedTuple):
+    """A ``PlattScale`` for margins with heavy tails, where a few extreme ones would flatten the whole curve.
+
+    Margins count in full up to about ``unit``, their median size, and only by their logarithm beyond it.
+    """
+
+    unit: float
+    curve: PlattScale
+
+    def probability(self, margins: np.ndarray) -> np.ndarray:
+        """How likely label 1 is at each margin."""
+        return self.curve.probability(np.arcsinh(margins / self.unit))
+
+    @classmethod
+    def fit(cls, margins: np.ndarray, labels: np.ndarray) -> RobustScale:
+        """Fit the unit and the curve. If no margin differs from 0, the unit is 1."""
+        unit = float(np.median(np.abs(margins[margins != 0]))) if margins.any() else 1.0
+        return cls(unit, PlattScale.fit(np.arcsinh(margins / unit), labels))

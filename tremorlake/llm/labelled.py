@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.tasks import corpus_id
+from tremorlake.llm.tasks import corpus_id, per_text
+from tremorlake.llm.words import Words
 from tremorlake.operators.keyed import first_per_key
+from tremorlake.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 40_000
 
+_PHRASE_WORDS, _PHRASES_PER_TEXT = 4, 15
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth that is kept for measuring a classifier. A null id isn't."""
@@ -42,3 +53,37 @@ def training_sample(docs: DataFrame, labels: DataFrame, label_column: str, max_r
     picked = pick_by_hash(usable, max_rows)
     texts = docs.select(corpus_id(), F.col("text").cast("string")).join(F.broadcast(picked), "doc_id")
     return first_per_key(texts, ["doc_id"], [F.col("text")])
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """The rows of a stored ``training_sample`` that say something new for their label.
+
+    Copies aren't independent evidence: every rare word of a much-copied text would seem to cause its label. A text
+    is therefore represented by its phrases of lowest hash, and stays if it has the smallest id for most of them.
+    Texts without a word count as copies of each other. The sample's bound is that of the ids that are broadcast.
+    """
+    phrases = per_text(sample.sparkSession, _lowest_phrases, "array<long>")
+    holder = F.struct("doc_id", F.size("phrases").alias("phrases"))
+    originals = (
+        sample.select("doc_id", "label", phrases.alias("phrases"))
+        .select("label", holder.alias("holder"), F.explode("phrases").alias("phrase"))
+        .groupBy("label", "phrase")
+        .agg(F.min("holder").alias("holder"))
+        .groupBy("holder")
+        .count()
+        .where(2 * F.col("count") > F.col("holder.phrases"))
+        .select("holder.doc_id")
+    )
+    return sample.join(F.broadcast(materialize(originals, "originals")), "doc_id", "left_semi")
+
+
+def _lowest_phrases(texts: Sequence[bytes]) -> pa.Array:
+    """Each text's lowest hashes of the phrases that end at its words, or just 0 if it has no word."""
+    words = Words.alphanumeric(texts)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word.encode()) for word in words.folded), np.uint64)[words.codes]
+    places = np.arange(len(hashes)) - words.offsets[words.text_of]
+    phrases = np.zeros(len(hashes), np.uint64)
+    for back in range(_PHRASE_WORDS):
+        phrases = (phrases + np.roll(hashes, back) * (places >= back)) * _MIXER
+    own = (np.unique(phrases[first:stop].view(np.int64)) for first, stop in pairwise(words.offsets.tolist()))
+    return pa.array([ascending[:_PHRASES_PER_TEXT].tolist() or [0] for ascending in own], pa.list_(pa.int64()))
