@@ -1,5 +1,6 @@
 """Shards on a hash ring: balance, gapless slots and limited movement."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -59,6 +60,14 @@ def test_one_more_shard_moves_little_more_than_its_own_share(spark):
     assert 0.1 < sum(old != new for old, new in zip(before, after)) / len(before) < 0.16
 
 
+def test_texts_are_not_shuffled_unless_they_are_asked_for(spark, tmp_path, capsys):
+    table(spark, [(seed, prose(seed)) for seed in range(20)]).write.parquet(str(tmp_path / "docs"))
+    assigned = assign_shards(spark.read.parquet(str(tmp_path / "docs")), 2)
+    assigned.select("doc_id", "source", "shard", "slot").explain("formatted")
+    [shuffled] = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert not re.search(r"\b(row|text)#", shuffled)
+
+
 def test_an_empty_corpus_stays_empty_and_bad_settings_are_refused(spark):
     assert assign_shards(table(spark, []), 8).isEmpty()
     for shards in (0, 100_000):

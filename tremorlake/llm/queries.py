@@ -78,11 +78,13 @@ def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so none is promised for a grown ring."""
-    assigned = sharding.assign_shards(Corpus(spark, data_dir).documents.select("doc_id", "text"), SHARDS)
+    # Taken before the shards are assigned, these let Spark leave the texts out of the shuffle.
+    digests = sharding.document_size().alias("size"), F.crc32(utf8()).alias("text_crc32")
+    assigned = sharding.assign_shards(Corpus(spark, data_dir).documents.select("doc_id", "text", *digests), SHARDS)
     return assigned.select(
         "doc_id",
-        sharding.document_size().alias("size"),
-        F.crc32(utf8()).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
