@@ -22,6 +22,8 @@ POOL_DOCUMENTS = 8192
 _PLACED = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 _PLACED_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
 _PIECES_PER_BATCH = 1024
+# Up to so many, every pool has a task of its own. Beyond that, each task packs several in turn.
+_MAX_TASKS = 200_000
 
 
 class _Piece(NamedTuple):
@@ -72,8 +74,9 @@ def pack_documents(
             yield pa.record_batch(columns, [*_Piece._fields, "sequence_id", "offset"])
 
     pools = max(math.ceil(docs.count() / pool_documents), 1)
-    rows = docs.select(corpus_id(), utf8(), row_key())
-    dealt = rows.withColumn("pool", F.pmod("row_key", F.lit(pools))).repartition("pool")
+    tasks = min(pools, _MAX_TASKS)
+    rows = docs.select(corpus_id(), utf8(), row_key()).withColumn("pool", F.pmod("row_key", F.lit(pools)))
+    dealt = rows.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
     return map_batches(dealt.sortWithinPartitions("pool", "doc_id", "row_key").drop("row_key"), pack_pools, _PLACED)
 
 
