@@ -13,7 +13,7 @@ from tests import samples
 from tests.samples import frame, km_between, rows
 from tremorlake import schemas
 from tremorlake.analytics.places import apply_place_updates
-from tremorlake.operators import place_cells
+from tremorlake.operators import nearest, place_cells
 from tremorlake.operators.geocoding import Geocoder
 from tremorlake.operators.nearest import SHARD_PLACES, PlaceIndex
 from tremorlake.schemas import DOUBLE, LONG, schema_of
@@ -80,6 +80,14 @@ def test_a_placeholder_far_off_the_map_meets_only_the_places_on_its_rim():
     assert len(outside) == 8 and max(outside) < 200
 
 
+def test_a_few_places_with_long_texts_are_not_marked_for_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BROADCAST_BYTES", 10_000)
+    plain = samples.places(spark)
+    wordy = plain.withColumn("name", F.repeat(F.lit("x"), 10_000))
+    assert PlaceIndex.build(plain).gazetteer_side(plain) is not plain
+    assert PlaceIndex.build(wordy).gazetteer_side(wordy) is wordy
+
+
 def test_without_places_incomplete_rows_stay_unresolved(spark):
     geocoder = Geocoder.build(samples.places(spark).limit(0), samples.countries(spark))
     reports = frame(spark, [samples.report(1, continent="EU"), samples.report(2, continent=None)], schemas.REPORTS)

@@ -48,6 +48,16 @@ def test_a_key_may_move_to_another_year_even_if_nothing_is_broadcast(spark, tabl
     assert contents(table.read()) == [("a", 2023, "moved"), ("b", 2020, "old"), ("c", 2023, "moved")]
 
 
+def test_a_few_long_keys_are_not_broadcast(spark, table, monkeypatch, setting, capsys):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 1000)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, is_broadcast in [("short", True), ("long" * 300, False)]:
+        table.upsert(notes(spark, (key, 2023, "new")))
+        table.read().explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert table.read().count() == 5
+
+
 def test_a_failed_write_is_invisible_even_to_a_new_catalog(spark, table):
     table.upsert(notes(spark, ("c", 2021, "new")))
     expected = [("a", 2020, "old"), ("b", 2020, "old"), ("c", 2021, "new")]

@@ -58,8 +58,7 @@ def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
     and the bound on bytes it is broadcast when joined, and else shuffled.
     """
     census = Observation()
-    row_bytes = " + ".join(_bytes_of(column) for column in rows.schema)
-    stored = materialize(rows.observe(census, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes")))
+    stored = materialize(rows.observe(census, *size_aggregates(rows.schema)))
     size = observed(census, rows=0)
     if not size["rows"]:
         # Spark drops a join with what it knows to be empty.
@@ -67,6 +66,12 @@ def measure(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> Measured:
     return Measured(stored, size["rows"] <= max_rows and size["bytes"] <= BROADCAST_BYTES)
 
 
+def size_aggregates(schema: StructType) -> tuple[Column, Column]:
+    """A table's number of ``rows``, and about the ``bytes`` that they take in memory."""
+    row_bytes = " + ".join(_bytes_of(column) for column in schema)
+    return F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+
+
 def _bytes_of(column: StructField) -> str:
     """SQL for about the memory that a column's value takes."""
     name = f"`{column.name.replace('`', '``')}`"

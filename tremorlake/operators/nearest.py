@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.numbers import is_finite
 from tremorlake.functions.sphere import great_circle_sql, on_globe
 from tremorlake.operators import place_cells
-from tremorlake.operators.joins import salted_join
+from tremorlake.operators.joins import BROADCAST_BYTES, salted_join, size_aggregates
 from tremorlake.operators.place_cells import DEPTH, FAR, NOWHERE, ORIGIN, OUTSIDE, SPAN, UNBOUNDED, list_candidates
 from tremorlake.sources.scratch import materialize
 
@@ -37,6 +37,7 @@ class PlaceIndex:
 
     cells: DataFrame
     shards: int
+    place_bytes: int
     spherical: bool
     k: int
     grouped: bool
@@ -57,7 +58,8 @@ class PlaceIndex:
         circle in km. With ``grouped``, places and points have a number ``place_group``, and a point is
         matched within its own group only.
         """
-        shards = math.ceil(places.count() / shard_places)
+        count, place_bytes = places.agg(*size_aggregates(places.schema)).first()
+        shards = math.ceil(count / shard_places)
 
         def index_shard(shard: pa.Table) -> pa.Table:
             return list_candidates(shard, spherical, k)
@@ -75,7 +77,7 @@ class PlaceIndex:
             .applyInArrow(index_shard, _CELLS)
             .toDF("_group", "_cell", "_ids", "_lats", "_lons")
         )
-        return cls(cells, shards, spherical, k, grouped)
+        return cls(cells, shards, place_bytes, spherical, k, grouped)
 
     def stored(self) -> PlaceIndex:
         """The same index, computed once, for jobs that use it repeatedly."""
@@ -108,7 +110,7 @@ class PlaceIndex:
 
     def gazetteer_side(self, rows: DataFrame) -> DataFrame:
         """Mark a table with at most one row per indexed place for broadcast, if the gazetteer is that small."""
-        return F.broadcast(rows) if self.shards <= 1 else rows
+        return F.broadcast(rows) if self.shards <= 1 and self.place_bytes <= BROADCAST_BYTES else rows
 
     @property
     def _cell_key(self) -> list[str]:

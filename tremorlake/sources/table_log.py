@@ -21,6 +21,7 @@ class Part(NamedTuple):
 
     number: int
     rows: int
+    key_bytes: int = 0
 
 
 class Snapshot(NamedTuple):

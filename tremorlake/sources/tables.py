@@ -13,17 +13,18 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tremorlake.operators.cleaning import conform
-from tremorlake.operators.joins import BROADCAST_KEYS, Measured
+from tremorlake.operators.joins import BROADCAST_BYTES, BROADCAST_KEYS, Measured, size_aggregates
 from tremorlake.operators.keyed import first_per_key
 from tremorlake.schemas import LONG, schema_of
 from tremorlake.sources import files
 from tremorlake.sources.catalog import create_namespace, location_clause, publish_view, quote_name, view_source
-from tremorlake.sources.scratch import write_counted
+from tremorlake.sources.parquet import write_parquet
+from tremorlake.sources.scratch import observed
 from tremorlake.sources.table_log import Part, Snapshot, TableLog
 
 MAX_DELTAS = 12
@@ -144,7 +145,7 @@ class KeyedTable:
         snapshot, version = self.log.latest(), self.log.next_version()
         marked = conform(rows, self.schema).withColumn(_DELETED, F.lit(False))
         if deleted is not None and snapshot.parts:
-            gone = conform(deleted, StructType([self.schema[name] for name in self.key]))
+            gone = conform(deleted, self._key_schema)
             marked = marked.unionByName(gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
             notes = {**(notes or {}), _LAST_DELETION: version}
         part = self._write(marked.withColumn(_VERSION, F.lit(version).cast("long")), version, regroup)
@@ -177,7 +178,7 @@ class KeyedTable:
         """Keep reads cheap. The base is only rewritten once upserts have brought a fixed share of its rows."""
         snapshot = self.log.latest()
         base, deltas = snapshot.parts[:1], snapshot.parts[1:]
-        if len(deltas) < MAX_DELTAS and _rows_in(deltas) <= BROADCAST_KEYS:
+        if len(deltas) < MAX_DELTAS and _keys_fit_a_broadcast(deltas):
             return
         if _rows_in(deltas) > MAX_DELTA_SHARE * _rows_in(base):
             self.compact()
@@ -194,7 +195,10 @@ class KeyedTable:
             by_month = rows.withColumn("month", F.trunc(self.time_column, "month")).hint("rebalance", "month")
             rows = by_month.drop("month").sortWithinPartitions(self.time_column)
         files.claim(self.spark, self.log.part_folder(version))
-        return Part(version, write_counted(rows, self.log.part_folder(version))[1])
+        census = Observation()
+        write_parquet(rows.observe(census, *size_aggregates(self._key_schema)), self.log.part_folder(version))
+        size = observed(census, rows=0, bytes=0)
+        return Part(version, size["rows"], size["bytes"])
 
     def _commit(self, last: Snapshot, kept: Sequence[Part], new: Part, notes: Mapping[str, Any] | None = None) -> None:
         all_notes = {_IDENTITY: uuid.uuid4().hex, **last.notes, **(notes or {})}
@@ -218,6 +222,10 @@ class KeyedTable:
             partitions = " ".join(f"PARTITION (part = {part.number})" for part in parts)
             self.spark.sql(f"ALTER TABLE {self._parts_name} ADD IF NOT EXISTS {partitions}")
 
+    @property
+    def _key_schema(self) -> StructType:
+        return StructType([self.schema[name] for name in self.key])
+
     @property
     def _parts_name(self) -> str:
         return quote_name(f"{self.name}_parts")
@@ -242,7 +250,7 @@ class KeyedTable:
         base, deltas = parts[:1], parts[1:]
         if not deltas:
             return self._rows_sql(base)
-        hint = "/*+ BROADCAST(newer) */" if _rows_in(deltas) <= BROADCAST_KEYS else ""
+        hint = "/*+ BROADCAST(newer) */" if _keys_fit_a_broadcast(deltas) else ""
         same_key = " AND ".join(f"base.{name} = newer.{name}" for name in self.key)
         return f"""
             SELECT {hint} base.* FROM ({self._rows_sql(base)}) AS base
@@ -257,3 +265,7 @@ def is_keyed_table(spark: SparkSession, name: str) -> bool:
 
 def _rows_in(parts: Sequence[Part]) -> int:
     return sum(part.rows for part in parts)
+
+
+def _keys_fit_a_broadcast(parts: Sequence[Part]) -> bool:
+    return _rows_in(parts) <= BROADCAST_KEYS and sum(part.key_bytes for part in parts) <= BROADCAST_BYTES
