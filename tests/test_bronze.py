@@ -101,6 +101,7 @@ def test_lines_keep_their_numbers_when_their_cached_blocks_are_lost(spark, tmp_p
     setting("spark.sql.files.maxPartitionBytes", "4096")
     with numbered_lines(scan_folder(spark, source)) as lines:
         context = spark.sparkContext._jsc
+        assert not any(rdd.getStorageLevel().useDisk() for rdd in context.getPersistentRDDs().values())
         for rdd_id in context.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(rdd_id, True)
         # With fewer executors, Spark would now choose other splits for a new scan.

@@ -70,6 +70,22 @@ def test_a_watch_resumes_with_the_files_that_came_since(tmp_path, inputs, names,
     assert ask(f"SELECT * FROM {names.stats}", store) == samples.STATS_AFTER_SECOND
 
 
+def test_a_watch_gives_every_file_one_status_even_if_it_is_empty_or_hidden(spark, tmp_path, inputs, tables):
+    command = ["watch", *inputs, *tables, *(f"--{name}={tmp_path / name}" for name in ("statuses", "checkpoint"))]
+    source = tmp_path / "source"
+    write_files(source, day7="", **{"day 8": SECOND_DELIVERY})
+    main(command)
+    write_files(source, _day9=SECOND_DELIVERY)
+    main(command)
+    statuses = spark.read.parquet(str(tmp_path / "statuses"))
+    assert statuses.count() == len(list(source.iterdir()))
+    assert rows(statuses.where("file_id >= 7"), "file_id", "status", "reason") == [
+        (7, "rejected", "empty file"),
+        (8, "loaded", None),
+        (9, "rejected", "name starts with _ or a dot"),
+    ]
+
+
 def test_a_load_is_withdrawn_and_its_rows_are_compacted_away(spark, inputs, names, tables, capsys):
     main(["bronze", *inputs[:2]])
     main(["refresh", *inputs[1:], *tables])

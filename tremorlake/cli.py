@@ -27,6 +27,9 @@ CREDENTIAL_VARIABLES = {"user": "TREMORLAKE_DB_USER", "password": "TREMORLAKE_DB
 # The exit status of a strict command that has done its work but rejected a file or delivery.
 SOME_REJECTED = 3
 
+# How often a watch looks for the empty and hidden files that its stream can't see.
+SECONDS_BETWEEN_LISTINGS = 600
+
 _OPTIONS = {
     "--source": {"required": True, "help": "a CSV file, or a folder with one file per delivery"},
     "--bronze": {"required": True, "help": "the bronze Parquet folder"},
@@ -136,7 +139,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
         job = landing.carry_to_database(*inputs, _publisher(spark, options))
     else:
         job = landing.carry_to_gold(*inputs, _names(options))
-    job.start(options.checkpoint, options.every).awaitTermination()
+    stream, ended = job.start(options.checkpoint, options.every), False
+    while not ended:
+        ended = stream.awaitTermination(SECONDS_BETWEEN_LISTINGS)
+        landing.reject_unread_files(spark, options.source, options.statuses)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

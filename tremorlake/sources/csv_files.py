@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tremorlake.sources.scratch import cached
 
 # What Hadoop and Spark leave beside the files that they write.
 _MARKER = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)$")
+_IN_MEMORY = StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True)
 
 
 def file_number(path: Column) -> Column:
@@ -55,14 +57,21 @@ def unread_files(spark: SparkSession, path: str, located: DataFrame, read: DataF
     return listed.join(read, plain("listed") == plain("source_file"), "left_anti").toDF("source_file", "reason")
 
 
+def files_without_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``unread_files`` from one listing of a folder, whose scan passes over empty files. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return unread_files(spark, folder, listing, listing.selectExpr("_metadata.file_path AS source_file"))
+
+
 @contextmanager
 def numbered_lines(located: DataFrame) -> Iterator[DataFrame]:
     """Number lines from 1 within their file, as (source_file, line_no, line_text), without shuffling them.
 
     A split is read in order, so a line's number is its position in the split plus the lengths of the
-    splits before. The scan is cached, which also fixes its splits when executors come and go.
+    splits before. The scan is cached, which also fixes its splits when executors come and go. Splits that don't fit
+    into memory are read from their files again, so a large delivery is never copied to the executors' disks.
     """
-    with cached(located.withColumn("position", F.monotonically_increasing_id())) as scanned:
+    with cached(located.withColumn("position", F.monotonically_increasing_id()), _IN_MEMORY) as scanned:
         so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
         splits = (
             scanned.groupBy("source_file", "split_start")

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +93,9 @@ def observed(observation: Observation, **if_empty: Any) -> dict[str, Any]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes read them. Lost blocks are recomputed."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
