@@ -23,8 +23,9 @@ _IN_MEMORY = StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deser
 def file_number(path: Column) -> Column:
     """A file's place in the order of arrival: N of a folder ``file_id=N``, else the one number in its name.
 
-    Files without a number come first. Ties go by path.
+    Files without a number come first. Ties go by path. The path is a URI, and the digits of its escapes don't count.
     """
+    path = F.regexp_replace(path, "%[0-9A-Fa-f]{2}", "_")
     in_folder = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("long")
     in_name = F.regexp_extract(path, r"/[^/\d]*(\d+)[^/\d]*$", 1).try_cast("long")
     return F.coalesce(in_folder, in_name)
