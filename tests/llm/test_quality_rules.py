@@ -86,6 +86,23 @@ def test_a_line_goes_only_from_the_host_that_repeats_it_and_copies_count_once(sp
     ]
 
 
+def test_a_line_in_five_documents_goes_from_a_large_host_too(spark):
+    records = [(seed, f"{prose(seed)}\n{FOOTER}", "press") for seed in range(4)]
+    records += [(4, f"Just this.\n{FOOTER}", "press")]
+    records += [(seed, prose(seed, 30), "press") for seed in range(1000, 2000)]
+    judged = apply_rules(table(spark, records)).where("n_removed_lines > 0")
+    expected = [*((seed, True, prose(seed)) for seed in range(4)), (4, False, "Just this.")]
+    assert rows(judged, "doc_id", "kept", "clean_text") == expected
+
+
+def test_revisions_keep_their_lines_but_a_template_goes_whatever_its_share(spark):
+    records = [(seed, f"{prose(1)}\n{prose(seed, 5)}", "wiki") for seed in range(100, 130)]
+    records += [(seed, f"{prose(2)}\n{prose(seed, 5)}", "shop") for seed in range(200, 301)]
+    for limits in (Limits(), Limits(max_line_share=1.0)):
+        judged = apply_rules(table(spark, records), limits=limits).groupBy("source", "kept", "n_removed_words")
+        assert rows(judged.count()) == [("shop", False, 120, 101), ("wiki", True, 0, 30)]
+
+
 def test_the_plan_runs_no_python_and_measures_each_text_once(spark, capsys):
     apply_rules(table(spark, corpus()[:5]).repartition(2)).where("kept").explain()
     plan = capsys.readouterr().out

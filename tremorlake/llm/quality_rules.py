@@ -1,7 +1,7 @@
 """Quality rules: remove the lines that a host repeats across its documents, and reject what is then depleted.
 
 Everything here is a built-in Spark expression. Only hashes are shuffled to count the lines, and the texts are
-cleaned where they are read, for as long as the hosts' lists of frequent lines are small enough to broadcast.
+cleaned where they are read, for as long as the lists of what each one loses are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ _CONTROL_SPACE = r"[\x09-\x0D]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 8
+_SKETCH_PAIRS = 64
+_NEAR_COPY_PERCENT = 80
+_LINE, _PAGE = ["host_key", "line_key"], ["host_key", "text_key"]
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LINE_MEASURES = ("n_removed_lines", "n_removed_words", "clean_text")
@@ -29,15 +32,17 @@ VERDICT_COLUMNS = (*BASE_MEASURES, "base_failed", "kept", "depleted", *_LINE_MEA
 class Limits(NamedTuple):
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if more than ``max_line_documents`` of a host's documents hold it, and these are also more than
-    ``max_line_share`` of the host. The first spares small hosts, the second a page's revisions on a large one.
+    A line goes if more than ``max_line_documents`` of a host's documents hold it. Near copies count once, which
+    spares a page's revisions. ``max_line_share`` can ask for a share of the host as well. A line in more than
+    ``max_line_texts`` different texts goes in any case: so many similar pages are a template, not revisions.
     """
 
     max_line_documents: int = 4
-    max_line_share: float = 0.02
+    max_line_share: float = 0.0
     min_words: int = 20
     max_repeat_percent: int = 30
     max_removed_percent: int = 70
+    max_line_texts: int = 100
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -141,26 +146,71 @@ def _without_lines(text: Column, frequent: Column) -> Column:
     return _let(F.transform(F.split(text, "\n"), mark), measures)
 
 
-def frequent_lines(docs: DataFrame, host_column: str = "source", limits: Limits = Limits()) -> DataFrame:
-    """The host_key, line_key and number of ``documents`` of every line above the limits.
+def _sketch(text: Column) -> Column:
+    """The lowest hashes of a text's word pairs. Two texts share about as much of these as of all their pairs."""
 
-    Copies of one text are one document here. Otherwise a much-copied page would lose all its lines and every
-    copy would be rejected, where de-duplication keeps one.
-    """
+    def lowest(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda first, second: F.hash(first, second))
+        return F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SKETCH_PAIRS)
+
+    return _let(_words(F.lower(text)), lowest)
+
+
+def _more_originals_than(sketches: Column, most: Column) -> Column:
+    """Whether more than ``most`` texts are left when each near copy of one already counted is passed over."""
+
+    def add(originals: Column, sketch: Column) -> Column:
+        def is_near(other: Column) -> Column:
+            shared = F.size(F.array_intersect(sketch, other))
+            return 100 * shared >= _NEAR_COPY_PERCENT * F.greatest(F.size(sketch), F.size(other))
+
+        settled = (F.size(originals) > most) | F.exists(originals, is_near)
+        return F.when(settled, originals).otherwise(F.concat(originals, F.array(sketch)))
+
+    return F.size(F.aggregate(F.sort_array(sketches), F.array().cast("array<array<int>>"), add)) > most
+
+
+def _page_keys(host_column: str) -> tuple[Column, Column]:
+    return F.xxhash64(host_column).alias("host_key"), F.xxhash64(_text()).alias("text_key")
+
+
+def _page_lines(docs: DataFrame, host_column: str) -> DataFrame:
+    """host_key, text_key, sketch and line_key of each distinct line of each distinct text of a host."""
     keys = F.array_distinct(F.array_compact(F.transform(F.split(_text(), "\n"), _line_key)))
-    hashed = docs.select(
-        F.xxhash64(host_column).alias("host_key"), F.xxhash64(_text()).alias("text_key"), keys.alias("line_keys")
-    )
-    pages = materialize(hashed.dropDuplicates(["host_key", "text_key"]).drop("text_key"), "line-keys")
-    above_count = F.col("count") > limits.max_line_documents
-    hosts = pages.groupBy("host_key").count().where(above_count).withColumnRenamed("count", "host_documents")
-    lines = pages.select("host_key", F.explode("line_keys").alias("line_key")).groupBy("host_key", "line_key").count()
-    return (
-        measure(hosts, BROADCAST_KEYS)
-        .join_to(lines.where(above_count), ["host_key"])
-        .where(F.col("count") > limits.max_line_share * F.col("host_documents"))
-        .select("host_key", "line_key", F.col("count").alias("documents"))
+    hashed = docs.select(*_page_keys(host_column), _sketch(_text()).alias("sketch"), keys.alias("line_keys"))
+    pages = materialize(hashed.dropDuplicates(_PAGE), "line-keys")
+    return pages.select(*_PAGE, "sketch", F.explode("line_keys").alias("line_key"))
+
+
+def _above_limits(lines: DataFrame, limits: Limits) -> DataFrame:
+    documents, most = F.col("documents"), F.lit(limits.max_line_documents)
+    everywhere = documents > limits.max_line_texts
+    counts = lines.groupBy(*_LINE).agg(F.count("*").alias("documents")).where(everywhere | (documents > most))
+    if limits.max_line_share:
+        hosts = lines.groupBy("host_key").agg(F.count_distinct("text_key").alias("host_documents"))
+        counts = measure(hosts, BROADCAST_KEYS).join_to(counts, ["host_key"])
+        most = F.greatest(most, limits.max_line_share * F.col("host_documents"))
+    counts = materialize(counts.select(*_LINE, documents, most.alias("most")), "line-counts")
+
+    # Near copies only matter for lines in at most max_line_texts texts, which bounds the lists of sketches.
+    doubtful = measure(counts.where(~everywhere & (documents > F.col("most"))), BROADCAST_KEYS)
+    confirmed = (
+        doubtful.join_to(lines, _LINE)
+        .groupBy(*counts.columns)
+        .agg(F.collect_list("sketch").alias("sketches"))
+        .where(_more_originals_than(F.col("sketches"), F.col("most")))
     )
+    return counts.where(everywhere).unionByName(confirmed.drop("sketches")).drop("most")
+
+
+def frequent_lines(docs: DataFrame, host_column: str = "source", limits: Limits = Limits()) -> DataFrame:
+    """The host_key, line_key and number of ``documents`` with different texts of every line above the limits.
+
+    Copies and near copies of one text count once towards the limit. Otherwise a much-copied page would lose all its
+    lines and every copy would be rejected, where de-duplication keeps one. Near copies share about four fifths of
+    their word pairs or more.
+    """
+    return _above_limits(_page_lines(docs, host_column), limits)
 
 
 def apply_rules(docs: DataFrame, host_column: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -175,15 +225,15 @@ def apply_rules(docs: DataFrame, host_column: str = "source", limits: Limits = L
     A null text is empty, and so fails. Rows without a host form one host. Blank lines stay. ``doc_id`` isn't
     read, repeated rows get equal verdicts, and the work on a text grows as n log n with its length.
     """
-    per_host = frequent_lines(docs, host_column, limits).groupBy("host_key")
-    # The share limit leaves a host at most its mean number of lines per document, divided by that share.
-    lists = measure(per_host.agg(F.sort_array(F.collect_list("line_key")).alias("frequent")))
-    rows = docs.drop(*VERDICT_COLUMNS).select(
-        F.struct("*").alias("row"), F.xxhash64(host_column).alias("host_key")
-    )
+    lines = _page_lines(docs, host_column)
+    frequent = measure(_above_limits(lines, limits).select(*_LINE), BROADCAST_KEYS)
+    # A list holds lines of one text only, however many its host repeats.
+    per_page = frequent.join_to(lines.drop("sketch"), _LINE, "left_semi").groupBy(*_PAGE)
+    lists = measure(per_page.agg(F.sort_array(F.collect_list("line_key")).alias("frequent")), BROADCAST_KEYS)
+    rows = docs.drop(*VERDICT_COLUMNS).select(F.struct("*").alias("row"), *_page_keys(host_column))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     measured = (
-        lists.join_to(rows, ["host_key"], "left")
+        lists.join_to(rows, _PAGE, "left")
         .select("row", _computed_once(_without_lines(text, F.col("frequent"))))
         .select("*", _computed_once(_base_measures(text)))
     )
