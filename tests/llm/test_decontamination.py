@@ -58,6 +58,30 @@ def test_a_copy_is_found_wherever_it_falls_among_the_passages(item_words):
         assert text[leak.start : leak.end].decode() == item.rstrip(".")
 
 
+def index_of(question: list[str], answer: list[str]) -> ItemIndex:
+    items = SegmentedItems([" ".join(question).encode()], [" ".join(answer).encode()], Matching().segment_words)
+    return ItemIndex([1], items, Matching())
+
+
+@pytest.mark.parametrize("leaked", [QUESTION, ANSWER])
+def test_the_short_side_of_a_long_item_is_found_alone(leaked):
+    long, short = [f"long{at}" for at in range(50)], [f"short{at}" for at in range(14)]
+    index = index_of(long, short) if leaked == ANSWER else index_of(short, long)
+    copies = [short, [*short[:7], "changed", *short[8:]]]
+    found = index.find([" ".join([prose(1), *copy, prose(2)]).encode() for copy in copies])
+    assert [[leak.leaked for leak in leaks] for leaks in found] == [[leaked]] * 2
+
+
+@pytest.mark.parametrize(("item_words", "copied"), [(59, 40), (59, 13), (400, 13), (59, 12)])
+def test_a_long_stretch_is_a_leak_wherever_it_lies_in_the_item(item_words, copied):
+    item = [f"word{at}" for at in range(item_words)]
+    stretches = [" ".join(item[at : at + copied]).encode() for at in range(item_words - copied + 1)]
+    texts = [b"filler " * 3 * at + stretch + b" filler" for at, stretch in enumerate(stretches)]
+    for text, stretch, leaks in zip(texts, stretches, index_of(item, []).find(texts)):
+        assert len(leaks) == (copied >= 13)
+        assert all(leak.score > 0 and text[leak.start : leak.end] in stretch for leak in leaks)
+
+
 @pytest.mark.parametrize("index_bytes", [INDEX_BYTES, 5000], ids=["one index", "in parts"])
 def test_planted_leaks_are_caught_and_clean_documents_left_alone(spark, index_bytes):
     items = [(seed, prose(seed, 30), prose(-seed - 5000, 20)) for seed in range(2000, 2030)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,20 +12,25 @@ import pyarrow.compute as pc
 from tremorlake.llm.wand import Bm25Index, Collection
 from tremorlake.llm.words import Words, find_sorted, known_ngrams
 
-BOTH, QUESTION, ANSWER = "question_and_answer", "question", "answer"
+BOTH, QUESTION, ANSWER, STRETCH = "question_and_answer", "question", "answer", "stretch"
 
 # Terms are pairs of words. Their lists are far shorter than those of single words, and they keep word order.
 _TERM_WORDS = 2
 
+# The keys of long runs overflow, and this odd base makes hashes of them. Verification rules out collisions.
+_STRETCH_BASE = 0x2545F4914F6CDD1D
+
 
 class Matching(NamedTuple):
     """What counts as a leak.
 
-    Items are indexed in segments of ``segment_words`` at most. Passages are twice as long and overlap by half,
-    so a copied segment lies whole in one of them. Every segment that scores ``min_score`` is retrieved. A word
-    of its item is matched if it lies in a run of ``run_words`` that also occurs around the passage. The item has
-    leaked if ``min_overlap`` of its question and of its answer are matched, and ``min_words`` in all; fewer would
-    match by chance. With ``min_words_alone`` matched, the question or the answer alone is enough.
+    Questions and answers are indexed apart, in segments of ``segment_words`` at most. Passages are twice as long and
+    overlap by half, so a copied segment lies whole in one of them. Every segment that scores ``min_score`` is
+    retrieved. A word of its item is matched if it lies in a run of ``run_words`` that also occurs around the passage.
+    The item has leaked if ``min_overlap`` of its question and of its answer are matched, and ``min_words`` in all;
+    fewer would match by chance. With ``min_words_alone`` matched, the question or the answer alone is enough.
+
+    An unbroken copy of ``stretch_words`` is a leak too, wherever it lies in the item and whatever it scores.
     """
 
     segment_words: int = 64
@@ -34,6 +39,7 @@ class Matching(NamedTuple):
     min_overlap: float = 0.7
     min_words: int = 8
     min_words_alone: int = 13
+    stretch_words: int = 13
 
 
 class Leak(NamedTuple):
@@ -52,7 +58,7 @@ class SegmentedItems:
     """Test items as numbered words, cut into segments. An item without an answer has its last third as one.
 
     Item ``i`` has the ``words`` from ``starts[i]`` up to ``starts[i + 1]``. Term ``terms[j]``, a place among the
-    sorted ``keys``, occurs in segment ``segments[j]``.
+    sorted ``keys``, occurs in segment ``segments[j]``. A segment's terms all begin in one question or in one answer.
     """
 
     def __init__(self, questions: Sequence[bytes], answers: Sequence[bytes], segment_words: int):
@@ -63,16 +69,17 @@ class SegmentedItems:
         lengths, answer_words = np.diff(self.starts), words.counts[1::2]
         self.answer_starts = self.starts[1:] - np.where(answer_words, answer_words, -(-lengths // 3))
 
-        item_of = words.text_of // 2
-        positions, keys = self.term_keys(self.words, item_of)
+        self.item_of_word = words.text_of // 2
+        positions, keys = self.term_keys(self.words, self.item_of_word)
         self.keys, firsts, self.terms = np.unique(keys, return_index=True, return_inverse=True)
         self._term_starts = positions[firsts]
-        items = item_of[positions]
-        term_counts = np.maximum(lengths - _TERM_WORDS + 1, 0)
+        items = self.item_of_word[positions]
+        sides = 2 * items + (positions >= self.answer_starts[items])
+        term_counts = np.bincount(sides, minlength=2 * len(lengths))
         cuts = -(-term_counts // segment_words)
-        within = (positions - self.starts[items]) * cuts[items] // term_counts[items]
-        self.segments = (np.cumsum(cuts) - cuts)[items] + within
-        self.item_of_segment = np.repeat(np.arange(len(lengths)), cuts)
+        places = np.arange(len(sides)) - (np.cumsum(term_counts) - term_counts)[sides]
+        self.segments = (np.cumsum(cuts) - cuts)[sides] + places * cuts[sides] // term_counts[sides]
+        self.item_of_segment = np.repeat(np.arange(len(cuts)) // 2, cuts)
 
     def term_keys(self, numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and key of every possible term among words that are numbered by this vocabulary."""
@@ -93,6 +100,9 @@ class ItemIndex:
     ):
         self._item_ids, self._items, self._matching = list(item_ids), items, matching
         self._index = Bm25Index(items.segments, items.terms, whole=whole)
+        positions, keys = known_ngrams(items.words, items.item_of_word, matching.stretch_words, _STRETCH_BASE)
+        order = np.argsort(keys)
+        self._stretch_keys, self._stretch_items = keys[order], items.item_of_word[positions[order]]
 
     def find(self, texts: Sequence[bytes]) -> list[list[Leak]]:
         """For each text, its fullest copy of every item that has leaked into it."""
@@ -109,14 +119,34 @@ class ItemIndex:
         queries = np.concatenate([passages, passages[later] - stride])
         hits = self._index.search(queries, np.concatenate([terms, terms[later]]), self._matching.min_score)
 
-        best: list[dict[int, tuple]] = [{} for _ in texts]
+        scores: dict[tuple[int, int], float] = {}
         for passage, segment, score in zip(*(column.tolist() for column in hits)):
-            text, item = words.text_of[passage], self._items.item_of_segment[segment]
+            candidate = passage, int(self._items.item_of_segment[segment])
+            scores[candidate] = max(scores.get(candidate, 0.0), score)
+        for passage, item in set(self._sharing_a_stretch(words, numbers)) - scores.keys():
+            end = min(passage + 2 * stride, words.offsets[words.text_of[passage] + 1])
+            own = terms[slice(*np.searchsorted(positions, [passage, end]))]
+            segments = range(*np.searchsorted(self._items.item_of_segment, [item, item + 1]))
+            scores[passage, item] = max((self._index.score(segment, own) for segment in segments), default=0.0)
+
+        best: list[dict[int, tuple]] = [{} for _ in texts]
+        for (passage, item), score in scores.items():
+            text = words.text_of[passage]
             if leak := self._verify(item, score, words, numbers, passage):
-                merit = (leak.question_overlap + leak.answer_overlap, score, -leak.start, -leak.end)
+                overlap = leak.question_overlap + leak.answer_overlap
+                merit = (leak.leaked != STRETCH, overlap, score, -leak.start, -leak.end)
                 best[text][item] = max(best[text].get(item, ((), None)), (merit, leak))
         return [[own[item][1] for item in sorted(own)] for own in best]
 
+    def _sharing_a_stretch(self, words: Words, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Every passage whose first half holds the start of a stretch, with each item that has this stretch."""
+        positions, keys = known_ngrams(numbers, words.text_of, self._matching.stretch_words, _STRETCH_BASE)
+        indexed, firsts = find_sorted(self._stretch_keys, keys)
+        positions, stops = positions[indexed], np.searchsorted(self._stretch_keys, keys[indexed], "right")
+        passages = positions - (positions - words.offsets[words.text_of[positions]]) % self._matching.segment_words
+        for passage, first, stop in zip(passages.tolist(), firsts.tolist(), stops.tolist()):
+            yield from ((passage, item) for item in self._stretch_items[first:stop].tolist())
+
     def _verify(self, item: int, score: float, words: Words, numbers: np.ndarray, passage: int) -> Leak | None:
         rules, items, text = self._matching, self._items, words.text_of[passage]
         first, middle, stop = items.starts[item], items.answer_starts[item], items.starts[item + 1]
@@ -131,9 +161,12 @@ class ItemIndex:
             matched += covered
             places += found if overlaps[-1] >= rules.min_overlap else []
         has_question, has_answer = (overlap >= rules.min_overlap for overlap in overlaps)
-        if not places or matched < (rules.min_words if has_question and has_answer else rules.min_words_alone):
-            return None
-        leaked = BOTH if has_question and has_answer else QUESTION if has_question else ANSWER
+        if places and matched >= (rules.min_words if has_question and has_answer else rules.min_words_alone):
+            leaked = BOTH if has_question and has_answer else QUESTION if has_question else ANSWER
+        else:
+            leaked, (_, places) = STRETCH, _matched(items.words[first:stop].tolist(), around, rules.stretch_words)
+            if not places or stop - first < rules.stretch_words:
+                return None
         span = np.array([words.starts[low + min(places)], words.ends[low + max(places)]]) - words.text_starts[text]
         return Leak(self._item_ids[item], leaked, score, *overlaps, *span.tolist())
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tremorlake.llm.words import distinct_pairs
+from tremorlake.llm.words import distinct_pairs, find_sorted
 
 BLOCK_POSTINGS = 16
 K1, B = 1.2, 0.75
@@ -92,6 +92,11 @@ class Bm25Index:
                 queries, terms, entries = queries[more], terms[more], entries[more]
         return Hits(*map(np.concatenate, zip(*found)))
 
+    def score(self, entry: int, terms: np.ndarray) -> float:
+        """One entry's score for the terms of one query, however low it is."""
+        _, postings = find_sorted(self._postings, np.unique(terms) << 32 | entry)
+        return min(int(self._impacts[postings].sum()) * _UNIT, 1.0)
+
     def _pivots(self, queries: np.ndarray, terms: np.ndarray, entries: np.ndarray, needed: int) -> np.ndarray:
         """For each cursor, the first entry at which its query's terms could reach the threshold, or -1."""
         starts, sizes = _stretches(queries)
