@@ -6,6 +6,7 @@ An n-gram is one integer whose digits are its symbols, the last symbol in the lo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -34,16 +35,34 @@ def _ending(ngrams: np.ndarray, length: int) -> np.ndarray:
     return ngrams & (1 << length * SYMBOL_BITS) - 1
 
 
+class Unpruned(NamedTuple):
+    """What was counted over all trigrams, where a model holds only some of them.
+
+    Each of the sorted ``bigrams`` ends as many distinct trigrams as its ``predecessors`` say. ``context_totals`` has,
+    for each class, how often the context of each trigram of the model occurred.
+    """
+
+    bigrams: np.ndarray
+    predecessors: np.ndarray
+    context_totals: Sequence[np.ndarray]
+
+
 class _Order:
-    """The discounted counts of one order, and the share that each context leaves to the order below."""
+    """The discounted counts of one order, and the share that each context leaves to the order below.
+
+    What the ``counts`` lack of each n-gram's ``context_totals`` was pruned, and is left to the order below too.
+    """
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
-        self._ngrams = ngrams
-        contexts = ngrams >> SYMBOL_BITS
-        self._contexts, context_of, followers = np.unique(contexts, return_inverse=True, return_counts=True)
-        totals = np.bincount(context_of, counts)
+    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, context_totals: np.ndarray | None = None):
+        seen = counts > 0
+        self._ngrams, counts = ngrams[seen], counts[seen]
+        self._contexts, firsts, context_of, followers = np.unique(
+            self._ngrams >> SYMBOL_BITS, return_index=True, return_inverse=True, return_counts=True
+        )
+        held = np.bincount(context_of, counts)
+        totals = held if context_totals is None else context_totals[seen][firsts]
         self._own = (counts - DISCOUNT) / totals[context_of]
-        self._left_over = DISCOUNT * followers / totals
+        self._left_over = (DISCOUNT * followers + (totals - held)) / totals
 
     def interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         probabilities = lower.copy()
@@ -62,12 +81,22 @@ class ClassModels:
     penalised for its gaps.
     """
 
-    def __init__(self, sorted_trigrams: np.ndarray, class_counts: Sequence[np.ndarray], symbols: int):
-        bigrams, predecessors = np.unique(_ending(sorted_trigrams, 2), return_counts=True)
+    def __init__(
+        self,
+        sorted_trigrams: np.ndarray,
+        class_counts: Sequence[np.ndarray],
+        symbols: int,
+        unpruned: Unpruned | None = None,
+    ):
+        if unpruned:
+            bigrams, predecessors, totals = unpruned
+        else:
+            bigrams, predecessors = np.unique(_ending(sorted_trigrams, 2), return_counts=True)
+            totals = [None] * len(class_counts)
         self._symbols = symbols
         self._unigrams = _Order(*np.unique(_ending(bigrams, 1), return_counts=True))
         self._bigrams = _Order(bigrams, predecessors)
-        self._classes = [_Order(sorted_trigrams[counts > 0], counts[counts > 0]) for counts in class_counts]
+        self._classes = [_Order(sorted_trigrams, *own) for own in zip(class_counts, totals)]
 
     def probabilities(self, wanted: np.ndarray) -> list[np.ndarray]:
         """For each class, how likely each trigram's last symbol is after its first two."""
