@@ -13,6 +13,7 @@ from tremorlake.plans.maintenance import compact_table
 from tremorlake.schemas import DOUBLE, TEXT, TIME, schema_of
 from tremorlake.sources import files, tables
 from tremorlake.sources.database import Database, DatabaseTable
+from tremorlake.sources.parquet import write_parquet
 from tremorlake.sources.table_log import ExpiredVersion, TableLog
 from tremorlake.sources.tables import KeyedTable
 
@@ -138,6 +139,31 @@ def test_compaction_frees_what_no_retained_version_needs(spark, table):
     assert contents(table.read()) == [*expected, ("d", 2020, "later")]
 
 
+def numbered_notes(spark, numbers: range, note: str):
+    moment = "make_timestamp_ntz(2005 + id % 21, 1, 1, 0, 0, 0) AS moment"
+    return spark.range(numbers.start, numbers.stop, numbers.step, 3).selectExpr("id", moment, f"'{note}' AS note")
+
+
+def test_upserts_and_compaction_write_sorted_files_without_shuffling_their_rows(spark, names, monkeypatch, capsys):
+    def explained(written, path):
+        written.explain()
+        return write_parquet(written, path)
+
+    monkeypatch.setattr(tables, "write_parquet", explained)
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", 0)
+    table = KeyedTable(spark, names.silver, NOTES, ("id",), "moment").create()
+    batches = {"old": range(30_000), "new": range(0, 40_000, 3), "last": range(0, 50_000, 7)}
+    for note, numbers in batches.items():
+        table.upsert(numbered_notes(spark, numbers, note))
+    compact_table(table)
+    assert "hashpartitioning" not in capsys.readouterr().out
+    expected = {str(number): note for note, numbers in batches.items() for number in numbers}
+    stored = table.stored_rows().collect()
+    assert sorted((row.id, row.note) for row in stored) == sorted(expected.items())
+    assert len(table.stored_rows().inputFiles()) == 1
+    assert [row.moment for row in stored] == sorted(row.moment for row in stored)
+
+
 @pytest.mark.parametrize("table", ["moment"], indirect=True)
 def test_the_folders_of_an_earlier_run_are_listed_but_never_removed(spark, table, monkeypatch):
     monkeypatch.setattr(files, "_OWN_PATHS", set())

@@ -2,21 +2,23 @@
 
 Spark has no MERGE for Parquet. So an upsert only appends its rows, as a *delta*, and the table's name is a view
 that takes the newest row of each key: the deltas' own, and those of the *base* whose keys no delta has. Deltas are
-merged with each other when they get many, and with the base when they get large.
+merged when they get many: with the base if they are large beside it, and else with each other.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tremorlake.operators.bitmaps import with_membership
 from tremorlake.operators.cleaning import conform
 from tremorlake.operators.joins import BROADCAST_BYTES, BROADCAST_KEYS, Measured, size_aggregates
 from tremorlake.operators.keyed import first_per_key
@@ -30,6 +32,9 @@ from tremorlake.sources.table_log import Part, Snapshot, TableLog
 MAX_DELTAS = 12
 MAX_DELTA_SHARE = 0.25
 
+# A merge writes no more files than it takes to give each about so many rows.
+MERGED_FILE_ROWS = 250_000
+
 # Beside its own columns, a stored row has the version that wrote it, and whether it only marks its key as deleted.
 _VERSION, _DELETED = "row_version", "row_deleted"
 _BOOKKEEPING = schema_of(row_version=LONG, row_deleted=BooleanType())
@@ -41,7 +46,7 @@ _SHOWS = "version "
 class KeyedTable:
     """A table ``namespace.name`` with a declared schema and a key that is never null, for one writer at a time.
 
-    With ``time_column``, files are clustered by that column, so that filters on it skip most of them.
+    With ``time_column``, each file is sorted by that column, so that filters on it skip most of its pages.
     """
 
     spark: SparkSession
@@ -138,7 +143,7 @@ class KeyedTable:
     ) -> int:
         """Insert or replace rows, one per key, remove the other keys in ``deleted``, and record ``notes``, all at once.
 
-        Returns the number of rows written. They are computed once, and shuffled to cluster them, which ``regroup``
+        Returns the number of rows written. They are computed once, and sorted by time in their tasks, which ``regroup``
         turns off for rows that come straight from another such table.
         """
         self._tidy()
@@ -162,7 +167,7 @@ class KeyedTable:
         """Rewrite the table as one base of large files without replaced rows. Readers see the same rows throughout."""
         snapshot = self.log.latest()
         if len(snapshot.parts) > 1:
-            merged = self._write(self.spark.sql(self._live_sql(snapshot.parts)), self.log.next_version())
+            merged = self._write(self._merged(snapshot.parts).where(f"NOT {_DELETED}"), self.log.next_version())
             self._commit(snapshot, (), merged)
 
     def expire(self, retain: int) -> list[str]:
@@ -175,25 +180,37 @@ class KeyedTable:
         return left
 
     def _tidy(self) -> None:
-        """Keep reads cheap. The base is only rewritten once upserts have brought a fixed share of its rows."""
+        """Keep reads cheap. The base is only rewritten once many upserts have brought a fixed share of its rows."""
         snapshot = self.log.latest()
         base, deltas = snapshot.parts[:1], snapshot.parts[1:]
-        if len(deltas) < MAX_DELTAS and _keys_fit_a_broadcast(deltas):
+        if len(deltas) < MAX_DELTAS:
             return
         if _rows_in(deltas) > MAX_DELTA_SHARE * _rows_in(base):
             self.compact()
-        elif len(deltas) >= MAX_DELTAS:
+        else:
             # A delta is left alone while it outweighs all later ones, so each row is merged only a few times.
             settled = next(
                 at for at, part in enumerate(deltas) if part.rows <= _rows_in(deltas[at + 1 :]) or at == len(deltas) - 2
             )
-            merged = self._write(self.spark.sql(self._newest_sql(deltas[settled:])), self.log.next_version())
+            merged = self._write(self._merged(deltas[settled:]), self.log.next_version())
             self._commit(snapshot, base + deltas[:settled], merged)
 
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        """Some parts without their replaced rows, for large files. Only keys are shuffled, to find these rows."""
+        stored = self.spark.table(self._parts_name).where(F.col("part").isin([part.number for part in parts]))
+        placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+        turns = {"_turn": F.row_number().over(newest_first), "_newest_part": F.first("part").over(newest_first)}
+        # As for readers, a row of the base gives way only to an equal key in a delta.
+        in_delta = F.expr(" AND ".join(["_newest_part != part", *(f"{name} IS NOT NULL" for name in self.key)]))
+        in_base = F.col("part") == self.log.latest().parts[0].number
+        replaced = placed.withColumns(turns).where(F.when(in_base, in_delta).otherwise(F.col("_turn") > 1))
+        newest = with_membership(placed, replaced, F.col("_row"), ["part", "_file"]).where("NOT is_member")
+        return newest.select(*self._stored_schema.names).coalesce(math.ceil(_rows_in(parts) / MERGED_FILE_ROWS))
+
     def _write(self, rows: DataFrame, version: int, regroup: bool = True) -> Part:
         if regroup and self.time_column:
-            by_month = rows.withColumn("month", F.trunc(self.time_column, "month")).hint("rebalance", "month")
-            rows = by_month.drop("month").sortWithinPartitions(self.time_column)
+            rows = rows.sortWithinPartitions(self.time_column)
         files.claim(self.spark, self.log.part_folder(version))
         census = Observation()
         write_parquet(rows.observe(census, *size_aggregates(self._key_schema)), self.log.part_folder(version))
