@@ -7,9 +7,12 @@ import pytest
 
 from tests.samples import HEADER, SECOND_DELIVERY, bronze_of, event, frame, md5, report, rows, write_files
 from tremorlake import schemas
-from tremorlake.plans import layers, refresh
+from tremorlake.operators import bitmaps
+from tremorlake.operators.joins import measure
+from tremorlake.plans import layers, refresh, rollback
 from tremorlake.plans.bronze import load_bronze, status_folder
 from tremorlake.plans.rollback import withdraw_delivery
+from tremorlake.sources import tables
 from tremorlake.sources.table_log import TableLog
 
 # Two events pass through Brief one after the other, so it ends with the statistics of the second alone.
@@ -114,3 +117,29 @@ def test_withdrawn_deliveries_leave_the_tables_as_if_they_had_never_come(spark,
     assert versions(spark, names) == before
     with pytest.raises(LookupError):
         withdraw(9)
+
+
+def test_a_delivery_too_large_to_broadcast_is_withdrawn_without_a_rewrite(
+    spark, tmp_path, geocoder, names, monkeypatch, capsys
+):
+    for module in (tables, rollback):
+        monkeypatch.setattr(module, "BROADCAST_KEYS", 0)
+    # With so few bits, other ids get past the bitmap too.
+    monkeypatch.setattr(bitmaps, "HASH_BITS", 2)
+    sent = {1: (1.0, 5.0), 2: (1.0, 2.0, 4.0), 3: (4.0, 6.0)}
+    reports = [report(int(size), day, magnitude=size, title=f"day {day}") for day in sent for size in sent[day]]
+    for delivered in (reports[:2], reports):
+        refresh.refresh(spark, bronze_of(spark, tmp_path / "bronze", delivered), geocoder, names)
+    silver, detail, _ = layers.all_tables(spark, names)
+    before = [table.log.latest().parts for table in (silver, detail)]
+
+    outcomes = withdraw_delivery(spark, datetime(2025, 3, 2), names)
+    assert rows(outcomes, "outcome") == [("deleted",), ("restored",), ("superseded",)]
+    expected = [(1.0, "day 1"), (4.0, "day 3"), (5.0, "day 1"), (6.0, "day 3")]
+    for table, parts in zip((silver, detail), before):
+        assert table.log.latest().parts[:-1] == parts
+        assert rows(spark.table(table.name), "magnitude", "title") == expected
+    found = silver.lookup(measure(outcomes.select("id"), 0))
+    found.explain()
+    assert "getbit" in capsys.readouterr().out
+    assert rows(found, "magnitude", "title") == expected[:2]

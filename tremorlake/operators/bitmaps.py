@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import BROADCAST_KEYS, measure
+from tremorlake.operators.joins import BROADCAST_KEYS, Measured, measure
+
+# The bits that keys are hashed to. They take 16 MB, and ten million keys let 7% of the other rows pass.
+HASH_BITS = 2**27
 
 
 def with_membership(rows: DataFrame, members: DataFrame, number: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -26,3 +29,15 @@ def with_membership(rows: DataFrame, members: DataFrame, number: Column, within:
     joined = measure(blocks, BROADCAST_KEYS).join_to(rows.withColumn("_block", block), [*within, "_block"], "left")
     is_set = F.getbit(F.try_element_at("_words", word.cast("byte")), bit.cast("int")).eqNullSafe(1)
     return joined.withColumn("is_member", is_set).drop("_block", "_words")
+
+
+def rows_of_keys(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows with one of the ``wanted`` keys, which are never null and have few rows each.
+
+    If the keys are too many to broadcast, a bitmap of their hashes drops most other rows before the exact join.
+    """
+    if wanted.is_small:
+        return wanted.join_to(rows, keys, "left_semi")
+    typed = wanted.rows.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    likely = with_membership(rows, typed, F.pmod(F.xxhash64(*keys), HASH_BITS)).where("is_member")
+    return likely.join(typed, list(keys), "left_semi").select(*rows.columns)

@@ -70,7 +70,7 @@ def update_detail(silver: KeyedTable, table_name: str) -> DataFrame:
     """
     table = detail_table(silver.spark, table_name)
     if (seen := table.behind(silver)) is not None:
-        withdrawn = table.read().join(silver.read(), "id", "left_anti") if silver.has_deleted_since(seen) else None
+        withdrawn = silver.deleted_since(seen, table.read()) if silver.has_deleted_since(seen) else None
         events = classify(null_non_finite(silver.written_since(seen)))
         table.upsert(events, deleted=withdrawn, notes=silver.position, regroup=False)
     return table.read()

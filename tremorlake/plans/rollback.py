@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake import schemas
 from tremorlake.functions.times import time_literal
+from tremorlake.operators.bitmaps import rows_of_keys
 from tremorlake.operators.joins import BROADCAST_KEYS, Measured, measure
 from tremorlake.operators.keyed import first_per_key
 from tremorlake.plans.gold import load_gold
@@ -79,7 +80,7 @@ def _plan(silver: KeyedTable, entries: DataFrame, entry: Row, this_load: Column)
     standing = void.join_to(history, ["ingest_timestamp"], "left_anti").unionByName(
         silver.read(clean).select("id", _event().alias("event")), allowMissingColumns=True
     )
-    heirs = latest(ids.join_to(standing, ["id"], "left_semi"), "heir")
+    heirs = latest(rows_of_keys(standing, ids, ["id"]), "heir")
     outcome = (
         F.when(F.col("heir_turn") > F.col("withdrawn_turn"), SUPERSEDED)
         .when(F.col("heir").isNotNull(), RESTORED)

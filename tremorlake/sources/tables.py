@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tremorlake.operators.bitmaps import with_membership
+from tremorlake.operators.bitmaps import rows_of_keys, with_membership
 from tremorlake.operators.cleaning import conform
 from tremorlake.operators.joins import BROADCAST_BYTES, BROADCAST_KEYS, Measured, size_aggregates
 from tremorlake.operators.keyed import first_per_key
@@ -123,9 +123,20 @@ class KeyedTable:
         """Whether an upsert after a version has removed keys."""
         return self.notes.get(_LAST_DELETION, 0) > version
 
+    def deleted_since(self, version: int, known: DataFrame) -> DataFrame:
+        """The keys that have been removed after a version, at which the table had those in ``known``.
+
+        The deltas name them. Only if the base has been rewritten since are all keys compared.
+        """
+        parts = self.log.latest().parts
+        if not parts or parts[0].number > version:
+            return known.join(self.read(), list(self.key), "left_anti").select(*self.key)
+        recent = self.spark.sql(self._newest_sql([part for part in parts if part.number > version]))
+        return recent.where(f"{_VERSION} > {version} AND {_DELETED}").select(*self.key)
+
     def lookup(self, keys: Measured) -> DataFrame:
-        """The present rows of some keys. The files are filtered as they are scanned, and only matches are shuffled."""
-        found = keys.join_to(self.spark.sql(self._rows_sql(self.log.latest().parts)), self.key, "left_semi")
+        """The present rows of some keys. The files are filtered as they are scanned, so few others are shuffled."""
+        found = rows_of_keys(self.spark.sql(self._rows_sql(self.log.latest().parts)), keys, self.key)
         return conform(first_per_key(found, self.key, [F.desc(_VERSION)]).where(f"NOT {_DELETED}"), self.schema)
 
     def stored_rows(self) -> DataFrame:
@@ -267,6 +278,11 @@ class KeyedTable:
         base, deltas = parts[:1], parts[1:]
         if not deltas:
             return self._rows_sql(base)
+        if len(deltas) > 1 and not _keys_fit_a_broadcast(deltas):
+            # One shuffle of all parts, where the join below would need a second one of the deltas.
+            turn = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {_VERSION} DESC) AS turn"
+            ranked = f"SELECT *, {turn} FROM ({self._rows_sql(parts)})"
+            return f"SELECT * EXCEPT (turn) FROM ({ranked}) WHERE turn = 1 AND NOT {_DELETED}"
         hint = "/*+ BROADCAST(newer) */" if _keys_fit_a_broadcast(deltas) else ""
         same_key = " AND ".join(f"base.{name} = newer.{name}" for name in self.key)
         return f"""
