@@ -9,15 +9,16 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import FIRST_DELIVERY, HEADER, SECOND_DELIVERY, frame, rows, write_files
 from tremorlake import schemas
 from tremorlake.analytics import csv_checks
 from tremorlake.functions import csv_fields
-from tremorlake.operators import joins
+from tremorlake.operators import csv_extras, joins
 from tremorlake.operators.csv_extras import join_quoted_lines
 from tremorlake.plans.bronze import CsvOptions, load_bronze, salvage_lines
-from tremorlake.sources.csv_files import numbered_lines, scan_folder
+from tremorlake.sources.csv_files import numbered_lines, scan_folder, write_file_per_value
 
 
 def archive(spark, *files: list[str]):
@@ -127,6 +128,35 @@ def test_records_that_span_lines_are_joined_across_splits_and_blocks(spark, tmp_
     assert '"' in runaway and max(text.count("\n") for text in runaway) < 20
 
 
+def test_more_lines_are_joined_by_more_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(csv_extras, "TASK_BYTES", 8000)
+    texts = [("day1", number, 'a"b') for number in range(1, 2001)]
+    lines = spark.createDataFrame(texts, "source_file string, line_no long, line_text string")
+    joined = join_quoted_lines(lines, block_lines=10)
+    assert rows(joined, "line_no", "line_text") == [(number, 'a"b\na"b') for number in range(1, 2001, 2)]
+    assert len(joined.inputFiles()) >= 16
+
+
+def test_a_file_per_value_is_written_without_sorting_its_rows(spark, tmp_path, monkeypatch, names):
+    def explained(writer, folder):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {names.silver} SELECT id, id % 3 FROM range(9)").first()[0])
+        write(writer, folder)
+
+    plans, write = [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", explained)
+    # A writer can't be explained, so an insert into a table of the same layout is planned at the same moment.
+    spark.sql(f"CREATE TABLE {names.silver} (id long, day long) USING csv PARTITIONED BY (day)")
+    days = spark.range(0, 3000, 1, 4).selectExpr("id", "id % 3 AS day")
+    write_file_per_value(days, "day", str(tmp_path / "days"), header=True)
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    for day in range(3):
+        [file] = (tmp_path / "days" / f"day={day}").glob("*.csv")
+        header, *records = file.read_text().splitlines()
+        assert (header, sorted(map(int, records))) == ("id", list(range(day, 3000, 3)))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_extra_columns_are_typed_by_their_values_in_all_files(spark, tmp_path):
     source = write_files(
         tmp_path / "in",
