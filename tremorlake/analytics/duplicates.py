@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from operator import ge, gt, le, lt
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import magnitude_class
 from tremorlake.functions.sphere import AXES, great_circle_km, squared_chord
 from tremorlake.functions.times import SECOND
-from tremorlake.operators.graph import describe_components, thin_edges
+from tremorlake.operators.graph import thin_edges
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.joins import measure
 from tremorlake.operators.knots import KNOT_CROWD, knot_bounds, knot_name
 from tremorlake.operators.proximity import CROWD, Limit, Search, locate
+from tremorlake.operators.tiles import TILE_CROWD, Linkage
 from tremorlake.sources.scratch import materialize
 
 ORIGIN = ("date_time", "latitude", "longitude")
@@ -24,6 +26,7 @@ ORIGIN = ("date_time", "latitude", "longitude")
 SAME_QUAKE_KM, SAME_QUAKE_TIME = 25.0, 60 * SECOND
 _GRID = Grid(10 * SAME_QUAKE_KM, 30 * SAME_QUAKE_TIME)
 _KNOT_GRID = Grid(4 * SAME_QUAKE_KM, 4 * SAME_QUAKE_TIME)
+_TILE_GRID = Grid(80 * SAME_QUAKE_KM, 240 * SAME_QUAKE_TIME)
 
 # Up to so many solutions in a knot, their pairs are simply listed.
 _SPARSE_KNOT = 8
@@ -148,7 +151,7 @@ def _links_to_knots(loose: DataFrame, knotted: DataFrame, knots: DataFrame, crow
     return _other_networks(crowd).witnessed(visits, members, by=["node", "knot"])
 
 
-def merge_duplicates(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
+def merge_duplicates(events: DataFrame, *, crowd: int = TILE_CROWD) -> DataFrame:
     """Group all solutions of a quake, and prefer the one with the most stations, then the lowest id.
 
     Events with the same origin are one node from the start, so copies add no links however many there are.
@@ -157,7 +160,10 @@ def merge_duplicates(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
     origins = events.withColumn("node", F.expr("concat_ws(' ', date_time, latitude + 0, longitude + 0)"))
     best = F.expr("min(struct(nst IS NULL AS unknown, -bigint(nst) AS fewer, id)).id")
     summary = {"preferred_id": best, "group_size": F.count("*")}
-    return describe_components(origins.select("id", "nst", "node"), duplicate_links(origins, crowd), summary)
+    crowd_links = partial(duplicate_links, crowd=min(crowd, CROWD))
+    return Linkage(SAME_QUAKE_KM, SAME_QUAKE_TIME, _TILE_GRID, crowd_links, crowd, across="net").describe_groups(
+        origins.select("id", "nst", "net", "node", *ORIGIN), ["nst"], summary, if_alone=["id", F.lit(1)]
+    )
 
 
 def preferred_events(events: DataFrame, merged: DataFrame) -> DataFrame:

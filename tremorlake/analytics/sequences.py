@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from operator import ge, gt, le, lt
 
 from pyspark.sql import Column, DataFrame
@@ -9,16 +10,21 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
 from tremorlake.functions.numbers import sum_or_zero
-from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, squared_chord
+from tremorlake.functions.sphere import AXES, EARTH_RADIUS_KM, chord, squared_chord
 from tremorlake.functions.times import DAY, time_slot
-from tremorlake.operators.graph import describe_components, follow_to_roots
+from tremorlake.operators.box_trees import find_mainshocks
+from tremorlake.operators.graph import follow_to_roots
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.joins import salted_join
 from tremorlake.operators.knots import KNOT_CROWD, knot_bounds, knot_name
 from tremorlake.operators.proximity import CROWD, Limit, Search, locate
 from tremorlake.operators.ranking import number
+from tremorlake.operators.tiles import TILE_CROWD, Linkage, Tiles
 from tremorlake.sources.scratch import materialize
 
+# About the extent of an ordinary aftershock window. It shapes the boxes of a search, and no result depends on it.
+_USUAL_WINDOW = dict.fromkeys(AXES, chord(30.0)) | {"time": 30 * DAY, "magnitude": 2.0}
+
 
 def aftershock_counts(
     events: DataFrame, *, min_magnitude: float = 6.0, km: float = 100.0, days: int = 30, crowd: int = CROWD
@@ -66,22 +72,29 @@ def _with_id_of(rows: DataFrame, rank: str, ranked: DataFrame) -> DataFrame:
     return salted_join(rows, ranked.selectExpr(f"rank AS {rank}", f"id AS {rank}_id"), [rank], "left")
 
 
-def decluster(events: DataFrame, *, crowd: int = CROWD) -> DataFrame:
+def decluster(events: DataFrame, *, crowd: int = TILE_CROWD) -> DataFrame:
     """Mark the events that lie in no larger event's window, and give the others the largest such event."""
+    magnitude = F.col("magnitude")
+    located = locate(events.where(magnitude <= MAX_PLAUSIBLE_MAGNITUDE), "id", "magnitude")
+    windows = located.withColumns({"km": window_km(magnitude), "length": F.floor(window_days(magnitude) * DAY)})
+    windows = windows.withColumns({"reach": squared_chord(F.col("km")), "end": F.col("time") + F.col("length")})
+    tiles = Tiles.of(windows, Grid(300.0, 512 * DAY), "km", 0, "length", crowd)
+    undated = located.where("time IS NULL").selectExpr("id", "true AS independent", "nullif(id, id) AS mainshock_id")
+    parts = tiles.partitioned("id", "magnitude", "reach", "end")
+    marked = parts.mapInArrow(partial(find_mainshocks, _USUAL_WINDOW), undated.schema.toNullable()).union(undated)
+    return marked if tiles.crowded is None else marked.union(_decluster_crowds(tiles.crowded, min(crowd, CROWD)))
+
+
+def _decluster_crowds(tiles: DataFrame, crowd: int) -> DataFrame:
+    """``decluster`` for the events of the tiles that are too full for one task."""
     magnitude, time = F.col("magnitude"), F.col("time")
-    plausible = events.where(magnitude <= MAX_PLAUSIBLE_MAGNITUDE)
-    ranked = number(locate(plausible, "id", "magnitude"), magnitude.desc(), "time", "id")
-    windows = ranked.withColumns({"km": window_km(magnitude), "length": F.floor(window_days(magnitude) * DAY)})
-    windows = windows.withColumns({"reach": squared_chord(F.col("km")), "end": time + F.col("length")})
-    grid = Grid(100.0, 128 * DAY)
-    columns = ["bucket", *AXES, "time", "magnitude", "rank"]
+    ranked = number(tiles, magnitude.desc(), "time", "id")
+    own, columns = ranked.where("at_home"), ["bucket", *AXES, "time", "magnitude", "rank"]
     limits = [Limit("magnitude", gt, magnitude), Limit("time", le, time), Limit("end", ge, time)]
     covered = Search("reach", limits, crowd).first(
-        grid.home(ranked).select(*columns),
-        grid.around(windows, "km", 0, "length").select(*columns, "reach", "end"),
-        by=["rank"],
+        own.select(*columns), ranked.select(*columns, "reach", "end"), by=["rank"]
     )
-    marked = materialize(ranked.join(covered, "rank", "left").selectExpr("id", "found AS mainshock"), "mainshocks")
+    marked = materialize(own.join(covered, "rank", "left").selectExpr("id", "found AS mainshock"), "mainshocks")
     return _with_id_of(marked, "mainshock", ranked).selectExpr("id", "mainshock IS NULL AS independent", "mainshock_id")
 
 
@@ -106,13 +119,26 @@ def trigger_chains(events: DataFrame, *, km: float = 50.0, days: int = 7, crowd:
     return named.selectExpr("id", "parent_id", "root_id", "steps AS generation")
 
 
-def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY, crowd: int = KNOT_CROWD) -> DataFrame:
+def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY, crowd: int = TILE_CROWD) -> DataFrame:
     """Chain events at most ``km`` and ``pause`` microseconds apart into sequences, named after their first event.
 
     Events are first gathered into *knots*: cells of space and time so small that all their events are
     linked. Only knots are then chained, and two knots need one linked pair of events, not all of them.
     """
-    located = locate(events, "id", "magnitude").withColumn("node", knot_name(km, pause))
+    knotted = locate(events, "id", "magnitude", "date_time").withColumn("node", knot_name(km, pause))
+    summary = {
+        "sequence_id": F.expr("min(struct(date_time, id)).id"),
+        "sequence_size": F.count("*"),
+        "sequence_max": F.max("magnitude"),
+    }
+    crowd_links = partial(_knot_links, km=km, pause=pause, crowd=min(crowd, KNOT_CROWD))
+    return Linkage(km, pause, Grid(40 * km, 32 * pause), crowd_links, crowd).describe_groups(
+        knotted.drop(*AXES, "time"), ["magnitude", "date_time"], summary, if_alone=["id", F.lit(1), "magnitude"]
+    )
+
+
+def _knot_links(located: DataFrame, km: float, pause: int, crowd: int) -> DataFrame:
+    """The linked knots (a, b) among the events of the tiles that are too full for one task."""
     close = materialize(_close_knots(located, km, pause), "close-knots")
     doubtful = salted_join(located.withColumnRenamed("node", "a"), close.where("NOT certain"), ["a"], "inner")
     witnessed = Search(squared_chord(km), [Limit("time", le, F.col("time") + pause)], crowd).witnessed(
@@ -120,13 +146,7 @@ def sequence_clusters(events: DataFrame, *, km: float = 25.0, pause: int = DAY,
         located.selectExpr("xxhash64(node) AS bucket", *AXES, "time"),
         by=["a", "b"],
     )
-    summary = {
-        "sequence_id": F.expr("min(struct(time, id)).id"),
-        "sequence_size": F.count("*"),
-        "sequence_max": F.max("magnitude"),
-    }
-    links = close.where("certain").select("a", "b").union(witnessed.select("a", "b"))
-    return describe_components(located.select("id", "magnitude", "time", "node"), links, summary)
+    return close.where("certain").select("a", "b").union(witnessed.select("a", "b"))
 
 
 def _close_knots(located: DataFrame, km: float, pause: int) -> DataFrame:

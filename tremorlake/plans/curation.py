@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
-from tremorlake.analytics.duplicates import merge_duplicates, preferred_events
+from tremorlake.analytics.duplicates import ORIGIN, merge_duplicates, preferred_events
 from tremorlake.analytics.repairs import apply_repairs
 from tremorlake.analytics.sequences import decluster, sequence_clusters
 from tremorlake.functions.events import MAX_PLAUSIBLE_MAGNITUDE
 from tremorlake.functions.sphere import on_globe
 from tremorlake.operators.cleaning import conform, null_non_finite
+from tremorlake.operators.joins import task_count
 from tremorlake.sources.parquet import write_parquet
-from tremorlake.sources.scratch import materialize
+from tremorlake.sources.scratch import materialize, materialize_counted
 
 IMPLAUSIBLE, DUPLICATE, AFTERSHOCK, INDEPENDENT = "implausible", "duplicate", "aftershock", "independent"
 _FATE = ("fate", "related_id", "sequence_id", "sequence_size")
@@ -41,22 +42,28 @@ def curate(events: DataFrame, places: DataFrame, curated_path: str, quarantine_p
     Events keep their ids. ``related_id`` names a duplicate's preferred solution, or an aftershock's mainshock.
     Both paths must be new, and the input isn't changed.
     """
-    repaired = materialize(apply_repairs(events, places), "repaired")
+    repaired, count = materialize_counted(apply_repairs(events, places), "repaired")
     is_plausible = (F.col("magnitude") <= MAX_PLAUSIBLE_MAGNITUDE) & on_globe()
     quarantine = write_parquet(repaired.where(~is_plausible), quarantine_path)
 
+    def by_id(rows: DataFrame) -> DataFrame:
+        """Partitions of a bounded size can be joined by hashing, which spares sorting the whole rows."""
+        return rows.repartition(task_count(events.sparkSession, count), "id")
+
     plausible = repaired.where(is_plausible)
-    merged = materialize(merge_duplicates(plausible), "merged")
-    preferred = materialize(preferred_events(plausible, merged), "preferred")
+    merged = materialize(merge_duplicates(plausible).where("id != preferred_id"), "merged")
+    origins = by_id(plausible.select("id", "magnitude", *ORIGIN))
+    preferred = materialize(preferred_events(origins, by_id(merged).hint("shuffle_hash")), "preferred")
     fate = F.when(F.col("independent"), INDEPENDENT).otherwise(AFTERSHOCK)
     marked = (
-        preferred.join(decluster(preferred), "id")
-        .join(sequence_clusters(preferred), "id")
+        by_id(plausible)
+        .join(by_id(decluster(preferred)).hint("shuffle_hash"), "id")
+        .join(by_id(sequence_clusters(preferred)).hint("shuffle_hash"), "id")
         .withColumns({"fate": fate, "related_id": F.col("mainshock_id")})
     )
     curated = write_parquet(marked.select(*events.columns, *_FATE), curated_path)
 
-    duplicates = merged.where("id != preferred_id").selectExpr("id", "preferred_id AS related_id")
+    duplicates = merged.selectExpr("id", "preferred_id AS related_id")
     fates = (
         curated.select("id", *_FATE)
         .unionByName(duplicates.withColumn("fate", F.lit(DUPLICATE)), allowMissingColumns=True)
