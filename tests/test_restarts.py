@@ -1,6 +1,10 @@
 """What it costs to start a run again."""
 
-from tests.samples import bronze_of, report, rows
+from pyspark.sql import functions as F
+
+from tests.samples import bronze_of, frame, report, rows
+from tremorlake import schemas
+from tremorlake.operators.cleaning import accepted_reports, latest_per_event
 from tremorlake.plans import full_run, layers
 from tremorlake.sources import tables
 
@@ -18,3 +22,18 @@ def test_a_restart_writes_only_its_delivery_even_if_that_is_too_large_to_broadca
         assert rows(table.read(), "magnitude") == [(1.0,), (2.0,), (3.0,), (4.0,)]
         assert table.stored_rows().count() == 3 + 2 + 2
     assert rows(stats.read(), "country", "eq_count") == [("Japan", 4)]
+
+
+def test_a_large_delivery_is_sorted_in_small_tasks_however_few_partitions_the_session_has(spark, setting):
+    setting("spark.sql.shuffle.partitions", "1")
+    numbers = spark.range(300_000).selectExpr("id AS report_id", "1 + least(id, 249999) / 1e4 AS latitude")
+    reports = numbers.crossJoin(F.broadcast(frame(spark, [report(1)], schemas.REPORTS).drop(*numbers.columns)))
+    tasks = latest_per_event(accepted_reports(reports)).withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, sizes, last_reports = zip(*rows(tasks.agg(F.count("*"), F.max("report_id"))))
+    assert (sum(sizes), max(last_reports)) == (250_000, 249_999)
+    assert max(sizes) <= 150_000
+
+
+def test_a_repeat_with_a_negative_zero_is_dropped_although_its_id_differs(spark):
+    reports = [report(1, latitude=0.0), report(2, latitude=-0.0), report(3, longitude=-0.0), report(4, longitude=0.0)]
+    assert rows(accepted_reports(frame(spark, reports, schemas.REPORTS)), "report_id") == [(1,), (3,)]

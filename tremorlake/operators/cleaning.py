@@ -17,7 +17,7 @@ from tremorlake.functions.evaluation import once
 from tremorlake.functions.events import NO_ALERT, event_id
 from tremorlake.functions.numbers import finite, is_finite
 from tremorlake.functions.times import parse_event_time, time_literal
-from tremorlake.operators.joins import Measured, measure
+from tremorlake.operators.joins import ROWS_PER_SALT, Measured, count_keys, measure, task_count
 from tremorlake.operators.keyed import first_per_key
 from tremorlake.schemas import DELIVERY, DOUBLE, NATURAL_KEY, RENAMED_COLUMNS
 
@@ -154,30 +154,48 @@ def rejected_deliveries(reports: DataFrame, ordering: Ordering = BY_LOAD_TIME) -
     return measure(faults.groupBy(*ordering.delivery).agg(F.min("reason").alias("reason")))
 
 
+def _thin_hot_keys(reports: DataFrame, ordering: Ordering) -> tuple[DataFrame, int]:
+    """Drop the repeats that can't wait for a shuffle by id. Also returns the number of reports before that.
+
+    These are the repeats of hot keys, which would overload a task, and those with a coordinate of zero,
+    since 0.0 and -0.0 are one key but give two ids.
+    """
+    hashed = reports.withColumn("_key", F.xxhash64(*NATURAL_KEY))
+    count, hot = count_keys(hashed, "_key", ROWS_PER_SALT)
+    marked = hot._replace(rows=hot.rows.withColumn("_hot", F.lit(True))).join_to(hashed, ["_key"], "left")
+    urgent = F.expr("_hot IS NOT NULL OR latitude = 0 OR longitude = 0")
+    early, others = (marked.where(side).select(*reports.columns) for side in (urgent, ~urgent))
+    return others.union(drop_repeats(early, ordering)), count
+
+
 def accepted_reports(
     reports: DataFrame, ordering: Ordering = BY_LOAD_TIME, rejected: Measured | None = None
 ) -> DataFrame:
-    """The cleaned and keyed reports of accepted deliveries. Several may still share an id."""
+    """The cleaned and keyed reports of accepted deliveries, without repeats. Several may still share an id.
+
+    One shuffle by id serves both to drop the repeats and to choose among the rows of an id afterwards. Its
+    partitions grow in number with the reports, so that each is sorted in memory.
+    """
     rejected = rejected or rejected_deliveries(reports, ordering)
+    thinned, count = _thin_hot_keys(rejected.join_to(usable(reports), ordering.delivery, "left_anti"), ordering)
     return (
-        rejected.join_to(usable(reports), ordering.delivery, "left_anti")
-        .transform(drop_repeats, ordering)
+        thinned.withColumn("_date_text", F.col("date_time"))
         .transform(parse_times)
         .transform(with_id)
+        .repartition(task_count(reports.sparkSession, count), "id")
+        .transform(first_per_key, ("id", "_date_text", *ordering.delivery), [ordering.position])
+        .drop("_date_text")
         .transform(null_non_finite)
         .transform(fill_alert)
     )
 
 
 def latest_per_event(accepted: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> DataFrame:
-    """The row that each id ends up with: that of the latest delivery, and the last one within it.
-
-    With the repeats gone no id is hot, so the rows are shuffled without being thinned out first.
-    """
+    """The row that each id ends up with: that of the latest delivery, and the last one within it."""
     latest_first = [F.desc(name) for name in (*ordering.delivery, ordering.position)]
-    return first_per_key(accepted.repartition("id"), ["id"], latest_first)
+    return first_per_key(accepted, ["id"], latest_first)
 
 
 def latest_per_delivery(accepted: DataFrame, ordering: Ordering = BY_LOAD_TIME) -> DataFrame:
-    """The row that each delivery writes for each id, partitioned by id for the steps that follow."""
-    return first_per_key(accepted.repartition("id"), ("id", *ordering.delivery), [F.desc(ordering.position)])
+    """The row that each delivery writes for each id, still partitioned by id for the steps that follow."""
+    return first_per_key(accepted, ("id", *ordering.delivery), [F.desc(ordering.position)])
