@@ -1,5 +1,6 @@
 """The daily job: stopping it anywhere, rejecting many files, and withdrawing what it has loaded."""
 
+import re
 from datetime import datetime
 from itertools import count
 
@@ -12,7 +13,8 @@ from tremorlake.operators.joins import measure
 from tremorlake.plans import layers, refresh, rollback
 from tremorlake.plans.bronze import load_bronze, status_folder
 from tremorlake.plans.rollback import withdraw_delivery
-from tremorlake.sources import tables
+from tremorlake.sources import scratch, tables
+from tremorlake.sources.parquet import write_parquet
 from tremorlake.sources.table_log import TableLog
 
 # Two events pass through Brief one after the other, so it ends with the statistics of the second alone.
@@ -143,3 +145,40 @@ def test_a_delivery_too_large_to_broadcast_is_withdrawn_without_a_rewrite(
     found.explain()
     assert "getbit" in capsys.readouterr().out
     assert rows(found, "magnitude", "title") == expected[:2]
+
+
+def test_a_withdrawal_reads_the_journals_events_once_and_only_recent_files_for_the_present_rows(
+    spark, tmp_path, geocoder, names, monkeypatch, setting, capsys
+):
+    def explained(written, path):
+        written.explain()
+        return write_parquet(written, path)
+
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    layers.silver_table(spark, names.silver).upsert(frame(spark, [event("old")], schemas.SILVER))
+    refresh.refresh(spark, bronze_of(spark, tmp_path / "bronze", [report(1, 1), report(2, 2)]), geocoder, names)
+    monkeypatch.setattr(scratch, "write_parquet", explained)
+    assert rows(withdraw_delivery(spark, datetime(2025, 3, 2), names), "outcome") == [("restored",)]
+    scans = re.findall("FileScan.*", capsys.readouterr().out)
+    assert len([scan for scan in scans if "_journal/" in scan and "title:string" in scan]) == 1
+    parts = [re.search(r"part#\d+L = (\d+)", scan)[1] for scan in scans if "silver_data_parts" in scan]
+    assert sorted(parts) == ["1", "2"]
+
+
+def test_a_withdrawal_copes_with_nulls_repeats_a_rejected_load_and_other_writers(spark, tmp_path, geocoder, names):
+    def stored(*magnitudes: float, title: str | None):
+        events = [event(md5(f"{size}|2020-02-01 03:04|36.0|140.0"), magnitude=size, title=title) for size in magnitudes]
+        return frame(spark, events, schemas.SILVER)
+
+    silver = layers.silver_table(spark, names.silver)
+    silver.upsert(stored(1.0, 1.0, title=None))
+    reports = [report(int(size), 2, magnitude=size, title=None) for size in (1.0, 2.0, 3.0, 4.0, 5.0, 5.0)]
+    reports += [report(6, magnitude=2.0, ingest_timestamp=None), report(7, 3, date_time="soon")]
+    refresh.refresh(spark, bronze_of(spark, tmp_path / "bronze", reports), geocoder, names)
+    silver.upsert(stored(3.0, title="amended"), deleted=stored(4.0, title=None))
+
+    assert rows(withdraw_delivery(spark, datetime(2025, 3, 3), names)) == []
+    outcomes = withdraw_delivery(spark, datetime(2025, 3, 2), names)
+    assert rows(outcomes, "outcome") == [("deleted",)] * 3 + [("restored",)] * 2
+    for name in (names.silver, names.detail):
+        assert rows(spark.table(name), "magnitude", "title") == [(1.0, None), (2.0, "report 6"), (3.0, "amended")]

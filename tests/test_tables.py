@@ -104,6 +104,7 @@ def test_deltas_are_merged_as_they_pile_up_and_rows_keep_their_versions(spark, t
     assert contents(table.written_since(second)) == [("c", 2021, "back"), ("d", 2022, "last")]
     keys = measure(notes(spark, ("b", 2020, None), ("d", 2020, None)).select("id"))
     assert contents(table.lookup(keys)) == [("d", 2022, "last")]
+    assert contents(table.lookup(keys, since=first)) == [("d", 2022, "last")]
     assert [note for *_, note in contents(table.read(first))] == ["old"] * 3
 
 

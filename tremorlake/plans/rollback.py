@@ -11,7 +11,6 @@ from tremorlake import schemas
 from tremorlake.functions.times import time_literal
 from tremorlake.operators.bitmaps import rows_of_keys
 from tremorlake.operators.joins import BROADCAST_KEYS, Measured, measure
-from tremorlake.operators.keyed import first_per_key
 from tremorlake.plans.gold import load_gold
 from tremorlake.plans.layers import DEFAULT_NAMES, TableNames, silver_table
 from tremorlake.plans.refresh import JOURNAL, WITHDRAWN, finish_started, journal_folder, ledger_table
@@ -32,20 +31,25 @@ def withdraw_delivery(spark: SparkSession, load_time: datetime, names: TableName
     """
     silver, ledger = silver_table(spark, names.silver), ledger_table(spark, names)
     finish_started(silver, ledger, names)
-    entries, this_load = ledger.read(), F.col("ingest_timestamp") == time_literal(load_time)
+    entries = materialize(ledger.read(), "ledger")
+    this_load = F.col("ingest_timestamp").eqNullSafe(time_literal(load_time))
     if (entry := entries.where(this_load).first()) is None:
         raise LookupError(f"nothing was loaded at {load_time}")
 
     plan, ids = _plan(silver, entries, entry, this_load)
-    if entry.status != WITHDRAWN and not ids.is_empty:
-        # A row that another job has written since is no longer the load's to take back.
-        present = silver.lookup(ids).select("id", _event().alias("present"))
-        due = plan.join(present, "id").where((F.col("outcome") != SUPERSEDED) & F.expr("present <=> withdrawn"))
-        restored = due.where(F.col("outcome") == RESTORED).select("heir.*")
-        silver.upsert(restored, deleted=due.where(F.col("outcome") == DELETED))
-        load_gold(spark, names)
-        marks = {"status": F.lit(WITHDRAWN), "withdrawn_at": F.lit(silver.log.latest().version)}
-        ledger.upsert(entries.where(this_load).withColumns(marks))
+    if entry.status == WITHDRAWN or ids.is_empty:
+        return materialize(plan.select("id", "outcome"), "withdrawal")
+
+    # A row that another job has written since is no longer the load's to take back.
+    present = silver.lookup(ids, since=entry.silver_version).select("id", _event().alias("present"))
+    compared = plan.join(present, "id", "left").selectExpr("id", "outcome", "heir", "present <=> withdrawn AS is_due")
+    plan = materialize(compared, "withdrawal")
+    due = plan.where("is_due")
+    restored = due.where(F.col("outcome") == RESTORED).select("heir.*")
+    silver.upsert(restored, deleted=due.where(F.col("outcome") == DELETED))
+    load_gold(spark, names)
+    marks = {"status": F.lit(WITHDRAWN), "withdrawn_at": F.lit(silver.log.latest().version)}
+    ledger.upsert(entries.where(this_load).withColumns(marks))
     return plan.select("id", "outcome")
 
 
@@ -71,20 +75,21 @@ def _plan(silver: KeyedTable, entries: DataFrame, entry: Row, this_load: Column)
     history = silver.spark.read.schema(JOURNAL).parquet(*folders)
     history = history.select("id", "delivery.ingest_timestamp", turn, _event().alias("event"))
 
-    def latest(versions: DataFrame, name: str) -> DataFrame:
-        chosen = first_per_key(versions, ["id"], [F.desc_nulls_last("turn")])
-        return chosen.selectExpr("id", f"event AS {name}", f"turn AS {name}_turn")
+    def latest(among: Column) -> Column:
+        """An id's last version. Silver's own rows have no turn, which within a struct ranks lowest."""
+        return F.max_by(F.struct("event", "turn"), F.when(among, F.struct("turn")))
 
     ids = measure(history.where(this_load).select("id").distinct(), BROADCAST_KEYS)
-    void = measure(entries.where(this_load | (F.col("status") == WITHDRAWN)).select("ingest_timestamp"))
+    void = measure(entries.where(~this_load & (F.col("status") == WITHDRAWN)).select("ingest_timestamp"))
     standing = void.join_to(history, ["ingest_timestamp"], "left_anti").unionByName(
         silver.read(clean).select("id", _event().alias("event")), allowMissingColumns=True
     )
-    heirs = latest(rows_of_keys(standing, ids, ["id"]), "heir")
+    versions = rows_of_keys(standing, ids, ["id"])
+    plan = versions.groupBy("id").agg(latest(this_load).alias("withdrawn"), latest(~this_load).alias("heir"))
     outcome = (
-        F.when(F.col("heir_turn") > F.col("withdrawn_turn"), SUPERSEDED)
+        F.when(F.col("heir.turn") > F.col("withdrawn.turn"), SUPERSEDED)
         .when(F.col("heir").isNotNull(), RESTORED)
         .otherwise(DELETED)
     )
-    plan = latest(history.where(this_load), "withdrawn").join(heirs, "id", "left")
-    return materialize(plan.select("id", "withdrawn", "heir", outcome.alias("outcome")), "withdrawal"), ids
+    events = (F.col(f"{name}.event").alias(name) for name in ("withdrawn", "heir"))
+    return plan.select("id", *events, outcome.alias("outcome")), ids

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import sum_or_zero
 from tremorlake.functions.times import time_literal
+from tremorlake.operators.joins import BROADCAST_KEYS, measure
 from tremorlake.plans import curation, full_run, gold, layers, maintenance, refresh, rollback
 from tremorlake.plans.maintenance import YEAR
 from tremorlake.queries import relations
@@ -86,12 +87,15 @@ def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     names = catalog_copy(data)
     gold.load_gold(spark, names)
+    detail = layers.detail_table(spark, names.detail)
+    before_deliveries = detail.log.latest().version
     refresh.refresh(spark, data.reports_path, geocoder_of(data), names)
     outcomes = spark.createDataFrame([], "id string, outcome string")
     if wrong := refresh.ledger_table(spark, names).read().orderBy("ingest_timestamp").offset(1).first():
         outcomes = rollback.withdraw_delivery(spark, wrong.ingest_timestamp, names)
+    events = detail.lookup(measure(outcomes.select("id"), BROADCAST_KEYS), since=before_deliveries)
     return (
-        outcomes.join(spark.table(names.detail), "id", "left")
+        outcomes.join(events, "id", "left")
         .join(spark.table(names.stats), "country", "left")
         .select("id", "outcome", "alert", "sig", "tsunami", "country", "eq_count")
     )

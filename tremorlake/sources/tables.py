@@ -134,9 +134,13 @@ class KeyedTable:
         recent = self.spark.sql(self._newest_sql([part for part in parts if part.number > version]))
         return recent.where(f"{_VERSION} > {version} AND {_DELETED}").select(*self.key)
 
-    def lookup(self, keys: Measured) -> DataFrame:
-        """The present rows of some keys. The files are filtered as they are scanned, so few others are shuffled."""
-        found = rows_of_keys(self.spark.sql(self._rows_sql(self.log.latest().parts)), keys, self.key)
+    def lookup(self, keys: Measured, *, since: int = 0) -> DataFrame:
+        """The present rows of some keys. The files are filtered as they are scanned, so few others are shuffled.
+
+        If every one of the keys has been upserted ``since`` a version, older files needn't be read.
+        """
+        parts = [part for part in self.log.latest().parts if part.number > since]
+        found = rows_of_keys(self.spark.sql(self._rows_sql(parts)), keys, self.key)
         return conform(first_per_key(found, self.key, [F.desc(_VERSION)]).where(f"NOT {_DELETED}"), self.schema)
 
     def stored_rows(self) -> DataFrame:
