@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 
+from tests import samples
 from tests.samples import HEADER, SECOND_DELIVERY, bronze_of, event, frame, md5, report, rows, write_files
 from tremorlake import schemas
 from tremorlake.operators import bitmaps
@@ -13,6 +14,7 @@ from tremorlake.operators.joins import measure
 from tremorlake.plans import layers, refresh, rollback
 from tremorlake.plans.bronze import load_bronze, status_folder
 from tremorlake.plans.rollback import withdraw_delivery
+from tremorlake.queries import upkeep
 from tremorlake.sources import scratch, tables
 from tremorlake.sources.parquet import write_parquet
 from tremorlake.sources.table_log import TableLog
@@ -89,6 +91,49 @@ def test_every_one_of_very_many_rejections_is_stored(spark, tmp_path, geocoder,
     assert f"1001 rejected in all; {names.silver}_rejections" in caplog.text
 
 
+def test_loads_are_split_oldest_first_and_each_scans_only_its_own_folder(spark, geocoder, capsys):
+    # The session's zone skips the second of these times.
+    times = [datetime(999, 1, 1), *(datetime(2025, 3, 9, *time) for time in [(2, 30), (3, 30), (3, 30, 0, 1)])]
+    reports = [report(number, ingest_timestamp=time) for number, time in enumerate(times)]
+    untitled = report(4, ingest_timestamp=times[1], title=None, magnitude=6.0)
+    reports += [reports[1], untitled, report(5, date_time="soon")]
+    delivered = refresh.delivered_versions(frame(spark, reports[::-1], schemas.REPORTS), geocoder).events
+    loads = list(refresh.split_by_load(delivered))
+    titles = [[title for (title,) in rows(load, "title")] for load in loads]
+    assert titles == [["report 0"], ["report 1", None], ["report 2"], ["report 3"]]
+    loads[0].explain("formatted")
+    assert re.search(r"PartitionFilters: .*ingest_timestamp#\d+ = ", capsys.readouterr().out)
+
+
+def test_no_reports_make_no_load_and_a_null_load_time_is_refused(spark, geocoder):
+    def split(*reports: dict):
+        delivered = refresh.delivered_versions(frame(spark, list(reports), schemas.REPORTS), geocoder).events
+        return list(refresh.split_by_load(delivered))
+
+    assert split() == []
+    with pytest.raises(ValueError):
+        split(report(1), report(2, ingest_timestamp=None))
+
+
+def test_the_upserts_before_a_compaction_do_not_scan_each_others_rows(spark, tmp_path, monkeypatch, capsys):
+    def explained(written, path):
+        written.explain("formatted")
+        return write_parquet(written, path)
+
+    inputs = {
+        "quake_catalog": frame(spark, [event("stored")], schemas.SILVER),
+        "quake_reports": frame(spark, WANDERING, schemas.REPORTS),
+        "places": samples.places(spark),
+        "countries": samples.countries(spark),
+    }
+    for name, table in inputs.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(tables, "write_parquet", explained)
+    counts = rows(upkeep.table_compaction(spark, str(tmp_path)), "row_count", "stored_before", "stored_after")
+    assert counts == [(3, 5, 3)] * 2
+    assert len(re.findall(r"PartitionFilters: .*ingest_timestamp#\d+ = ", capsys.readouterr().out)) == 3
+
+
 def test_withdrawn_deliveries_leave_the_tables_as_if_they_had_never_come(spark, tmp_path, geocoder, names):
     def id_of(magnitude: float) -> str:
         return md5(f"{magnitude}|2020-02-01 03:04|36.0|140.0")

table_compaction: let each upsert read only its own delivery

Symptom: Storing deliveries one after the other read all of them for each one, so the cost grew with rows times deliveries.
Evidence: The 800,521 cleaned rows lay mixed in one folder, which was scanned eight times: once to find the load times and once for each of seven upserts.
Fix: The cleaned rows are written to a folder per load time, sorted by event time. The folder names give the load times, and an upsert reads one folder and does not sort it again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 1422 s, shuffle 3.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 11.44 -> 7.85 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4828 -> 5123 s, shuffle 21.28 -> 21.24 GB, spill 0.00 -> 0.00 GB, read 68.55 -> 46.94 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1280 -> 1397 s, shuffle 3.58 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 11.68 -> 7.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import sum_or_zero
-from tremorlake.functions.times import time_literal
 from tremorlake.operators.joins import BROADCAST_KEYS, measure
 from tremorlake.plans import curation, full_run, gold, layers, maintenance, refresh, rollback
 from tremorlake.plans.maintenance import YEAR
@@ -17,7 +16,7 @@ from tremorlake.queries import sql_parts as sql
 from tremorlake.queries.quality import CATALOG_REPAIRS_SQL
 from tremorlake.queries.workspace import catalog_copy, fresh_names, geocoder_of, landing_folder
 from tremorlake.sources.datasets import Dataset
-from tremorlake.sources.scratch import materialize, scratch_path
+from tremorlake.sources.scratch import scratch_path
 from tremorlake.sources.tables import KeyedTable
 
 
@@ -65,11 +64,10 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     names = catalog_copy(data)
     silver, detail, _ = layers.all_tables(spark, names)
-    versions = materialize(refresh.delivered_versions(data.reports, geocoder_of(data)).events, "versions")
-    load_time = F.col("delivery.ingest_timestamp")
-    for (due,) in versions.select(load_time).distinct().orderBy("ingest_timestamp").toLocalIterator():
+    versions = refresh.delivered_versions(data.reports, geocoder_of(data)).events
+    for delivered in refresh.split_by_load(versions):
         gold.update_detail(silver, names.detail)
-        silver.upsert(versions.where(load_time == time_literal(due)))
+        silver.upsert(delivered, regroup=False)
     gold.load_gold(spark, names)
     return reduce(DataFrame.union, map(_compacted, ("silver", "gold_detail"), (silver, detail)))
 
